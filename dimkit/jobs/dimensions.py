@@ -78,6 +78,22 @@ def merge_deliveries(
         merge_batch(table, dimension, batch, delivery, delivery_done(delivery), null_safe=null_safe)
 
 
+def replay_dimension(
+    spark: SparkSession,
+    dimension: Dimension,
+    feed: Feed,
+    input_path: str,
+    dimension_path: str,
+    *,
+    null_safe: bool = False,
+) -> Commit | None:
+    """Bring a dimension up to date with one merge and one commit for each delivery that it lacks."""
+    table = dimension_table(spark, dimension, dimension_path)
+    before = table.head
+    merge_deliveries(table, dimension, feed, read_feed(spark, feed, input_path), null_safe=null_safe)
+    return None if table.head is before else table.head
+
+
 def rebuild_dimension(
     spark: SparkSession, dimension: Dimension, feed: Feed, input_path: str, dimension_path: str
 ) -> Commit:

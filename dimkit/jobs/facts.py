@@ -46,17 +46,18 @@ def load_facts(
     if if_exists not in ("skip", "upsert"):
         raise ValueError(f"if_exists must be 'skip' or 'upsert', not {if_exists!r}")
     table = fact_table(spark, fact_path)
-    stored = table.stored_rows() if table.exists else None
+    stored = table.read() if table.exists else None
     if table.exists and (if_exists == "skip" or is_done(table, delivery)):
         return None
     sales = spark.read.parquet(curated_path)
-    if table.exists:
-        sales = drop_stale(sales, stored, FACT_KEY, ["updated_date"])
     directory = property_directory(read_table(spark, property_path), read_table(spark, broker_path))
     facts = look_up_current(sales, directory)
     if keep_source_key:
         facts = facts.withColumn("property_id", F.col("source_property_id"))
-    return table.upsert(facts.select(*FACT_LAYOUT), delivery_done(delivery))
+    facts = facts.select(*FACT_LAYOUT)
+    if table.exists:
+        facts = drop_stale(facts, stored, FACT_KEY, ["updated_date"], origin=sales)
+    return table.upsert(facts, delivery_done(delivery))
 
 
 def backfill_brokers(

@@ -7,6 +7,8 @@ to the same place below ``processed``, ``duplicate`` or ``rejected``, and the ta
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from dimkit.model import FEEDS, Feed
 from dimkit.operators.joins import join_on_id
 from dimkit.sources import storage
 from dimkit.sources.file_tasks import move_files, write_files
+from dimkit.sources.landed_files import read_csv_files, read_json_files
 from dimkit.sources.versioned_table import VersionedTable
 
 UNPROCESSED = "unprocessed"
@@ -38,12 +41,15 @@ def land_files(files: DataFrame, raw_zone: str) -> None:
     write_files(files.withColumn("path", _path_in(F.lit(UNPROCESSED))), raw_zone)
 
 
-def archive_files(spark: SparkSession, raw_zone: str, register: DataFrame) -> DataFrame:
+def archive_files(
+    spark: SparkSession, raw_zone: str, register: DataFrame, process: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
     """File everything in ``register`` that the manifest lacks, and return the whole manifest.
 
     Empty files and invalid JSON are rejected. A file is a duplicate if the same feed sent the same bytes
-    earlier, in this run or a former one. Decisions are committed before any file moves, and a run first
-    completes the moves of the one before, so a stop loses and repeats nothing.
+    earlier, in this run or a former one. The register rows of the others go to ``process`` while the files
+    still wait, and do so again if the run is stopped before its decisions are committed. Only then do files
+    move, and a run first completes the moves of the one before, so a stop loses and repeats no file.
     """
     manifest = VersionedTable(spark, f"{raw_zone}/manifest")
     waiting, originals = register.select(*REGISTER_COLUMNS), None
@@ -52,13 +58,40 @@ def archive_files(spark: SparkSession, raw_zone: str, register: DataFrame) -> Da
         waiting = waiting.join(manifest.read(), "file_id", "left_anti")
         originals = manifest.read().where("zone = 'processed'")
     if not manifest.exists or not waiting.isEmpty():
-        manifest.append(_decide(_inspect(spark, raw_zone, waiting), originals))
+        decisions = _decide(_inspect(spark, raw_zone, waiting), originals)
+        if process:
+            process(decisions.where("zone = 'processed'").select(*REGISTER_COLUMNS))
+        manifest.append(decisions)
         _carry_out(manifest, raw_zone)
     return manifest.read()
 
 
+def read_waiting(spark: SparkSession, feed: Feed, raw_zone: str, files: DataFrame) -> DataFrame:
+    """A feed's records in the given unprocessed files, ordered by landing time and place in the file.
+
+    ``unsound`` marks ragged lines and corrupt files, whose values cannot be trusted.
+    """
+    folder = unprocessed_folder(raw_zone, feed)
+    storage.make_folder(spark, folder)
+    if feed.file_format == "json":
+        rows = read_json_files(spark, feed, folder).withColumnRenamed("corrupt", "unsound")
+    else:
+        rows = read_csv_files(spark, feed, folder).withColumnRenamed("ragged", "unsound")
+    landings = files.select(_stored_name().alias("file_name"), "file_id", "landed_at")
+    return join_on_id(rows, landings, "file_name", "inner").select(
+        *feed.columns,
+        F.to_date("landed_at").alias("load_date"),
+        F.struct("landed_at", "file_id", "position").alias("row_id"),
+        "unsound",
+    )
+
+
+def _stored_name() -> Column:
+    return F.concat("file_id", F.lit(".txt"))
+
+
 def _path_in(zone: Column) -> Column:
-    return F.format_string("%s/feed=%s/%d.txt", zone, F.url_encode("feed"), "file_id")
+    return F.format_string("%s/feed=%s/%s", zone, F.url_encode("feed"), _stored_name())
 
 
 def _inspect(spark: SparkSession, raw_zone: str, waiting: DataFrame) -> DataFrame:

@@ -14,10 +14,13 @@ from dimkit.jobs.curation import curate_feed
 from dimkit.jobs.dimensions import load_dimension
 from dimkit.jobs.facts import fact_table, load_facts
 from dimkit.jobs.progress import is_done
+from dimkit.jobs.raw_zone import archive_files, read_waiting
 from dimkit.model import BROKERS, CLOSED, DIM_BROKER, DIM_PROPERTY, FACT_TABLE, FEEDS, LISTINGS, TRANSACTIONS, Feed, ddl
+from dimkit.operators.curation import curate
 from dimkit.session import side_by_side
 from dimkit.sources.feeds import feed_path, list_deliveries
-from dimkit.sources.versioned_table import Commit, VersionedTable
+from dimkit.sources.storage import materialize, replace_parquet
+from dimkit.sources.versioned_table import Commit, VersionedTable, read_table
 
 _DIMENSION_OF = {BROKERS: DIM_BROKER, LISTINGS: DIM_PROPERTY}
 
@@ -56,27 +59,35 @@ def load_warehouse(
     is left alone unless ``upsert_facts``. Each job can be repeated, so after a stop simply run it all again.
     """
     run_time = in_utc(run_time)
-    commits: Commits = {}
 
-    def load_feed(feed: Feed) -> None:
+    def curate_one(feed: Feed) -> None:
         source, curated = feed_path(spark, zones.raw, feed), zones.curated_path(feed)
         curate_feed(spark, feed, source, curated, run_time, delivery=delivery, multi_line=multi_line)
-        if dimension := _DIMENSION_OF.get(feed):
-            target = zones.table_path(dimension.table)
-            commits[dimension.table] = load_dimension(
-                spark, dimension, curated, target, run_time.date(), null_safe=null_safe, delivery=delivery
-            )
 
-    side_by_side(spark, *(partial(load_feed, feed) for feed in FEEDS))
-    commits[FACT_TABLE] = load_facts(
-        spark,
-        zones.curated_path(TRANSACTIONS),
-        zones.table_path(DIM_PROPERTY.table),
-        zones.table_path(DIM_BROKER.table),
-        zones.table_path(FACT_TABLE),
-        if_exists="upsert" if upsert_facts else "skip",
-        delivery=delivery,
-    )
+    return _run_jobs(spark, zones, curate_one, run_time.date(), delivery, null_safe, upsert_facts)
+
+
+def load_landed_files(
+    spark: SparkSession, zones: Zones, register_path: str, run_date: date | None = None, *, null_safe: bool = False
+) -> Commits:
+    """Load whatever waits in the unprocessed raw zone into the warehouse, and then archive those files.
+
+    Duplicate and rejected files are passed over. Ragged lines and corrupt documents are set aside in
+    ``<curated table>_set_aside``. Facts are upserted, dated by when their file landed. With nothing waiting,
+    no table is touched and no commits are returned.
+    """
+    commits: Commits = {}
+
+    def curate_one(files: DataFrame, feed: Feed) -> None:
+        records, curated = materialize(read_waiting(spark, feed, zones.raw, files), "waiting"), zones.curated_path(feed)
+        replace_parquet(records.where("unsound").select("row_id.*", *feed.columns), f"{curated}_set_aside")
+        replace_parquet(curate(records.where("NOT unsound").drop("unsound"), feed, F.col("row_id.landed_at")), curated)
+
+    def load(files: DataFrame) -> None:
+        curate_files = partial(curate_one, materialize(files, "accepted"))
+        commits.update(_run_jobs(spark, zones, curate_files, run_date or in_utc().date(), None, null_safe, True))
+
+    archive_files(spark, zones.raw, read_table(spark, register_path), load)
     return commits
 
 
@@ -119,3 +130,35 @@ def load_report(spark: SparkSession, zones: Zones, commits: Commits) -> DataFram
             tallies.append(tally(name, table.written_by(commit), "false", f"NOT ({closed})", closed))
     sums = (F.sum(column).alias(column) for column in ("row_count", "added_rows", "closed_rows"))
     return reduce(DataFrame.union, tallies).groupBy("table_name").agg(*sums)
+
+
+def _run_jobs(
+    spark: SparkSession,
+    zones: Zones,
+    curate_one: Callable[[Feed], None],
+    run_date: date,
+    delivery: date | None,
+    null_safe: bool,
+    upsert_facts: bool,
+) -> Commits:
+    commits: Commits = {}
+
+    def load_feed(feed: Feed) -> None:
+        curate_one(feed)
+        if dimension := _DIMENSION_OF.get(feed):
+            paths = zones.curated_path(feed), zones.table_path(dimension.table)
+            commits[dimension.table] = load_dimension(
+                spark, dimension, *paths, run_date, null_safe=null_safe, delivery=delivery
+            )
+
+    side_by_side(spark, *(partial(load_feed, feed) for feed in FEEDS))
+    commits[FACT_TABLE] = load_facts(
+        spark,
+        zones.curated_path(TRANSACTIONS),
+        zones.table_path(DIM_PROPERTY.table),
+        zones.table_path(DIM_BROKER.table),
+        zones.table_path(FACT_TABLE),
+        if_exists="upsert" if upsert_facts else "skip",
+        delivery=delivery,
+    )
+    return commits

@@ -23,23 +23,16 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def drop_stale(batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """``batch`` without the rows whose key is stored with a later ``order``. Ties go to the batch."""
-    return _unbeaten(batch, _rivals(batch, stored, order), key, order)
+def drop_stale(
+    batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str], origin: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``batch`` that are news: not stored as they are, nor beaten by a later stored ``order``.
 
-
-def newest_arrivals(records: DataFrame, stored: DataFrame | None, key: str, order: Sequence[str]) -> DataFrame:
-    """The rows to upsert so that each key ends at its last record by ``order``, whenever that arrived."""
-    latest = latest_per_key(records, [key], order)
-    return latest if stored is None else _unbeaten(latest, _rivals(records, stored, order), key, order)
-
-
-def _rivals(batch: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Stored rows at least as new as the batch's oldest. Parquet statistics skip the rest of the table."""
-    return stored.where(F.col(order[0]) >= batch.agg(F.min(order[0])).scalar())
-
-
-def _unbeaten(batch: DataFrame, rivals: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    rivals = rivals.select(F.col(key).alias("_rival_key"), F.struct(*order).alias("_rival_order"))
-    beaten = (F.col(key) == F.col("_rival_key")) & (F.struct(*order) < F.col("_rival_order"))
-    return batch.join(rivals, beaten, "left_anti")
+    Only stored rows at least as new as the batch's oldest are joined; Parquet statistics skip the rest of the
+    table. That bound is taken from ``origin``, the rows that the batch was made of, if they are cheaper to scan.
+    """
+    oldest = (batch if origin is None else origin).agg(F.min(order[0])).scalar()
+    place, row = F.struct(*order), F.struct(*batch.drop(key).columns)
+    rivals = stored.where(F.col(order[0]) >= oldest).select(key, place, row).toDF("_key", "_place", "_row")
+    no_news = (F.col(key) == F.col("_key")) & ((place < F.col("_place")) | (row == F.col("_row")))
+    return batch.join(rivals, no_news, "left_anti")

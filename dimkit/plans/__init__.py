@@ -4,3 +4,22 @@
 Checks (``quality``), ``reports`` and ``models`` query it. ``loads`` and ``streams`` rehearse a job on it: they
 run the real entry point against tables in shared scratch space and return what it wrote.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import walk_packages
+
+from pyspark.sql import DataFrame
+
+
+def named_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan in this package, by the name of its function."""
+    return {
+        name: function
+        for module in walk_packages(__path__, f"{__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and not name.startswith("_")
+    }

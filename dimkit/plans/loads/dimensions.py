@@ -13,9 +13,9 @@ from dimkit.jobs.dimensions import (
     dimension_table,
     infer_properties,
     load_dimension,
-    merge_deliveries,
     rebuild_dimension,
     repair_dimension,
+    replay_dimension,
     retire_missing,
 )
 from dimkit.model import BROKERS, DIM_BROKER, DIM_PROPERTY, LISTINGS, TRANSACTIONS, Dimension, Feed
@@ -53,10 +53,9 @@ def dim_property_merge_null_safe(spark: SparkSession, data_dir: str, run_time: d
 
 def dim_broker_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """A broker dimension built from nothing by one merge and one commit per delivery."""
-    records = Dataset(spark, data_dir).records(BROKERS)
-    table = dimension_table(spark, DIM_BROKER, scratch_folder(spark, DIM_BROKER.table))
-    merge_deliveries(table, DIM_BROKER, BROKERS, records)
-    return table.read_or_empty(DIM_BROKER.layout)
+    path = scratch_folder(spark, DIM_BROKER.table)
+    replay_dimension(spark, DIM_BROKER, BROKERS, Dataset(spark, data_dir).feed_path(BROKERS), path)
+    return dimension_table(spark, DIM_BROKER, path).read_or_empty(DIM_BROKER.layout)
 
 
 def dim_property_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

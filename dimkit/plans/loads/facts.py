@@ -11,7 +11,7 @@ from dimkit.jobs.curation import curate_feed
 from dimkit.jobs.facts import backfill_brokers, fact_table, load_facts, publish_by_month, rekey_facts
 from dimkit.jobs.summaries import refresh_monthly_summary
 from dimkit.model import DIM_BROKER, DIM_PROPERTY, FACT_KEY, FACT_TABLE, TRANSACTIONS
-from dimkit.operators.curation import curate
+from dimkit.operators.curation import latest_records
 from dimkit.operators.dedupe import drop_stale
 from dimkit.plans.loads import RUN_TIME
 from dimkit.sources.dataset import Dataset
@@ -63,9 +63,9 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     before = summary.read().toDF("sale_month", "sales_before", "revenue_before")
 
     # The summary needs no broker, so this private copy of the facts takes the batch without lookups.
-    batch = curate(data.records(TRANSACTIONS), TRANSACTIONS, midnight("load_date"))
-    newer = drop_stale(batch, sales.stored_rows(), FACT_KEY, ["updated_date"])
-    sales.upsert(newer.selectExpr("*", "string(NULL) AS broker_id"))
+    records = data.records(TRANSACTIONS).withColumn("updated_date", midnight("load_date"))
+    batch = latest_records(records, TRANSACTIONS).selectExpr(*TRANSACTIONS.curated_layout, "string(NULL) AS broker_id")
+    sales.upsert(drop_stale(batch, sales.read(), FACT_KEY, ["updated_date"], origin=records))
     refresh_monthly_summary(sales, summary)
     after = summary.read().toDF("sale_month", "sales_after", "revenue_after")
     both = before.join(after, "sale_month", "full").fillna(0)

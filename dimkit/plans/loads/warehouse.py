@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dimkit.jobs.facts import fact_table
-from dimkit.jobs.warehouse import Zones, catch_up, load_report, load_warehouse
+from dimkit.jobs.raw_zone import land_files
+from dimkit.jobs.warehouse import Zones, catch_up, load_landed_files, load_report, load_warehouse
 from dimkit.model import DIMENSIONS, FACT_LAYOUT, FACT_TABLE, FEEDS
 from dimkit.plans.loads import RUN_TIME
 from dimkit.session import side_by_side
@@ -27,13 +28,19 @@ def warehouse_first_load(spark: SparkSession, data_dir: str, run_time: datetime
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """What each of the six jobs does to its table when the stored warehouse is loaded again."""
-    data, zones = Dataset(spark, data_dir), _scratch_zones(spark, raw=data_dir)
-    for dimension in DIMENSIONS:
-        data.branch_dimension(dimension, zones.analytics)
-    data.branch_facts(zones.analytics)
+    zones = _scratch_zones(spark, raw=data_dir)
+    _branch_star_schema(Dataset(spark, data_dir), zones)
     return load_report(spark, zones, load_warehouse(spark, zones, run_time))
 
 
+def warehouse_landed_load(spark: SparkSession, data_dir: str, run_date: date = date(2025, 10, 1)) -> DataFrame:
+    """What loading and archiving the files in the unprocessed raw zone does to each stored table."""
+    data, zones = Dataset(spark, data_dir), _scratch_zones(spark)
+    _branch_star_schema(data, zones)
+    land_files(data.landed_files(), zones.raw)
+    return load_report(spark, zones, load_landed_files(spark, zones, data.landed_files_path, run_date))
+
+
 def warehouse_delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a new warehouse that has caught up on every delivery, one after the other."""
     data, zones = Dataset(spark, data_dir), _scratch_zones(spark)
@@ -43,6 +50,12 @@ def warehouse_delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_table(spark, zones.table_path(FACT_TABLE)).read_or_empty(FACT_LAYOUT)
 
 
+def _branch_star_schema(data: Dataset, zones: Zones) -> None:
+    for dimension in DIMENSIONS:
+        data.branch_dimension(dimension, zones.analytics)
+    data.branch_facts(zones.analytics)
+
+
 def _scratch_zones(spark: SparkSession, raw: str | None = None) -> Zones:
     work = scratch_folder(spark, "warehouse")
     return Zones(raw or f"{work}/raw", f"{work}/curated", f"{work}/analytics")

@@ -31,6 +31,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.landed_files_path = f"{self.folder}/landed_files.parquet"
 
     def feed_path(self, feed: Feed) -> str:
         return feed_path(self.spark, self.folder, feed)
@@ -44,7 +45,7 @@ class Dataset:
         return read_feed(self.spark, feed, self.feed_path(feed))
 
     def landed_files(self) -> DataFrame:
-        return self.spark.read.schema(ddl(LANDED_FILES_LAYOUT)).parquet(f"{self.folder}/landed_files.parquet")
+        return self.spark.read.schema(ddl(LANDED_FILES_LAYOUT)).parquet(self.landed_files_path)
 
     def versions(self, dimension: Dimension) -> DataFrame:
         """Every version of a dimension."""

@@ -104,14 +104,15 @@ def _lines_of_large_files(spark: SparkSession, feed: Feed, folder: str, min_byte
         spark.read.text(folder, lineSep="\n")
         .where((F.col("_metadata.file_size") > min_bytes) & ~F.col("value").rlike(_BLANK_LINE))
         .select(
+            "_metadata.file_path",
             "_metadata.file_name",
             F.col("value").alias("line"),
             _position(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
         )
     )
-    first_lines = lines.groupBy("file_name").agg(F.min_by("line", "position").alias("first_line"))
+    first_lines = lines.groupBy("file_path", "file_name").agg(F.min_by("line", "position").alias("first_line"))
     headers = _with_header(first_lines, feed, F.col("first_line"))
-    headed = join_on_id(lines, headers, "file_name", "inner")
+    headed = join_on_id(lines, headers, ["file_path", "file_name"], "inner")
     # Line numbers differ between scans, so the header is told by its text and removed exactly once.
     like_header = F.col("line") == F.col("first_line")
     repeated_headers = (
@@ -120,4 +121,4 @@ def _lines_of_large_files(spark: SparkSession, feed: Feed, folder: str, min_byte
         .exceptAll(headers)
         .select("file_name", "header", F.col("first_line").alias("line"), _position(F.lit(0), F.lit(0)))
     )
-    return headed.where(~like_header).drop("first_line").unionByName(repeated_headers)
+    return headed.where(~like_header).drop("file_path", "first_line").unionByName(repeated_headers)

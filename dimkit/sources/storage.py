@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from dimkit.model import Layout, ddl
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -102,6 +105,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of a plain Parquet table, and return the table as written."""
     rows.write.mode("overwrite").parquet(path)
+    log.info("%s: replaced", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

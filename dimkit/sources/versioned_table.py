@@ -14,6 +14,7 @@ takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -22,14 +23,15 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.model import Layout, ddl
-from dimkit.operators.dedupe import latest_per_key
+from dimkit.model import Layout, ddl, quoted
 from dimkit.sources import storage
 
+log = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 _DATA = "data"
-# Stored with each row: the layer that it was first written to. Layer names sort in commit order.
-_WRITTEN_BY = "_layer"
+# Stored with each row: the number of the commit that wrote it. Adopted rows have none.
+_WRITTEN_BY = "_commit"
 
 # What a job has finished, such as its last delivery. It is published with the rows, never apart from them.
 Progress = Mapping[str, str | int]
@@ -78,7 +80,7 @@ class VersionedTable:
 
     def history(self, after: int = 0) -> list[Commit]:
         """The commits numbered above ``after``, oldest first."""
-        return [self.commit(number) for number in range(after + 1, self._next_number)]
+        return [self.commit(number) for number in self._commit_numbers() if number > after]
 
     def commit(self, number: int) -> Commit:
         try:
@@ -88,7 +90,8 @@ class VersionedTable:
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The table as of ``commit``, by default the newest."""
-        return self._resolve(commit or self._required_head()).drop(_WRITTEN_BY)
+        commit = commit or self._required_head()
+        return self._visible(commit.layers, commit.layout).drop(_WRITTEN_BY)
 
     def read_or_empty(self, layout: Layout) -> DataFrame:
         """The table, or no rows in the given layout if nothing has been committed."""
@@ -96,8 +99,9 @@ class VersionedTable:
 
     def read_marking(self, commit: Commit | None, flag: str) -> DataFrame:
         """The table with a column ``flag`` that tells which rows ``commit`` wrote."""
-        written = F.col(_WRITTEN_BY).eqNullSafe(commit.layers[-1]) if commit else F.lit(False)
-        return self._resolve(self._required_head()).withColumn(flag, written).drop(_WRITTEN_BY)
+        head = self._required_head()
+        written = F.col(_WRITTEN_BY).eqNullSafe(commit.number) if commit else F.lit(False)
+        return self._visible(head.layers, head.layout).withColumn(flag, written).drop(_WRITTEN_BY)
 
     def stored_rows(self) -> DataFrame:
         """All rows of all layers, hidden ones included. A plain scan, for when those do no harm."""
@@ -119,7 +123,7 @@ class VersionedTable:
         came, went = self.read(), self.read(self.commit(number))
         if all(commit.action == "upsert" for commit in commits):
             upserted = [commit.layers[-1] for commit in commits]
-            came = self._newest_rows(upserted, self.head.layout).drop(_WRITTEN_BY)
+            came = self._visible(upserted, self.head.layout).drop(_WRITTEN_BY)
             went = went.join(self._keys(upserted), self.key, "left_semi")
         return came.withColumn("sign", F.lit(1)).unionByName(went.withColumn("sign", F.lit(-1)), True)
 
@@ -137,9 +141,8 @@ class VersionedTable:
         head = origin._required_head()
         self.key = head.key
         layers = [storage.qualified(self.spark, origin._layer_path(layer)) for layer in head.layers]
-        if len(layers) > 1:
-            layers[1:] = [self._write(origin._newest_rows(head.layers[1:], head.layout))]
-        return self._publish("adopt", head.layout, layers)
+        # The shared rows carry the origin's commit numbers, so the branch counts on from there.
+        return self._advance(Commit(head.number + 1, "adopt", head.key, head.layout, {}, layers, {}))
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> Commit:
         """Create the table, or make ``rows`` its whole content."""
@@ -177,7 +180,7 @@ class VersionedTable:
         """Rewrite the table as one layer, so that reading it is a plain scan again."""
         head = self._required_head()
         layer = self._new_layer()
-        self._resolve(head).write.parquet(self._layer_path(layer))
+        self._visible(head.layers, head.layout).write.parquet(self._layer_path(layer))
         return self._publish("compact", head.layout, [layer])
 
     def unused_folders(self) -> list[str]:
@@ -202,11 +205,13 @@ class VersionedTable:
     def _new_layer(self) -> str:
         return f"{_DATA}/{self._next_number:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _newest_commit(self) -> Commit | None:
+    def _commit_numbers(self) -> list[int]:
         names = storage.list_names(self.spark, f"{self.path}/{_COMMITS}")
-        numbers = [int(name[:8]) for name in names if re.fullmatch(r"\d{8}\.json", name)]
-        if numbers:
-            return self.commit(max(numbers))
+        return [int(name[:8]) for name in names if re.fullmatch(r"\d{8}\.json", name)]
+
+    def _newest_commit(self) -> Commit | None:
+        if numbers := self._commit_numbers():
+            return self.commit(numbers[-1])
         # Without a commit, only the remains of a stopped first write count as "no table".
         foreign = set(storage.list_names(self.spark, self.path)) - {_COMMITS, _DATA}
         layers = [] if foreign else storage.list_names(self.spark, f"{self.path}/{_DATA}")
@@ -232,22 +237,18 @@ class VersionedTable:
     def _keys(self, layers: Sequence[str]) -> DataFrame:
         return self._scan(layers, {self.key: self.head.layout[self.key]})
 
-    def _newest_rows(self, layers: Sequence[str], layout: Layout) -> DataFrame:
-        rows = self._scan(layers, layout | {_WRITTEN_BY: "string"})
-        return latest_per_key(rows, [self.key], [_WRITTEN_BY]) if len(layers) > 1 else rows
-
-    def _resolve(self, commit: Commit) -> DataFrame:
-        layout = commit.layout | {_WRITTEN_BY: "string"}
-        base, *upserted = commit.layers
-        if not (self.key and upserted):
-            return self._scan(commit.layers, layout)
-        # The large first layer is only filtered: it is not sorted, and readers' predicates still reach it.
-        untouched = self._scan([base], layout).join(self._keys(upserted), self.key, "left_anti")
-        return self._newest_rows(upserted, commit.layout).unionByName(untouched)
+    def _visible(self, layers: Sequence[str], layout: Layout) -> DataFrame:
+        """The rows that no later layer hides. Only keys decide that, so readers' filters reach every scan."""
+        rows = self._scan(layers, layout | {_WRITTEN_BY: "int"})
+        if not self.key or len(layers) < 2:
+            return rows
+        upserted = self._scan(layers[1:], {self.key: layout[self.key], _WRITTEN_BY: "int"}).toDF("_key", "_number")
+        hidden = F.expr(f"{quoted(self.key)} = _key AND coalesce({_WRITTEN_BY}, 0) < _number")
+        return rows.join(upserted, hidden, "left_anti")
 
     def _write(self, rows: DataFrame) -> str:
         layer = self._new_layer()
-        rows.withColumn(_WRITTEN_BY, F.lit(layer)).write.parquet(self._layer_path(layer))
+        rows.withColumn(_WRITTEN_BY, F.lit(self._next_number)).write.parquet(self._layer_path(layer))
         return layer
 
     def _publish(
@@ -259,8 +260,11 @@ class VersionedTable:
         notes: Layout | None = None,
     ) -> Commit:
         reached = {**self.progress, **(progress or {})}
-        commit = Commit(self._next_number, action, self.key, layout, notes or {}, layers, reached)
+        return self._advance(Commit(self._next_number, action, self.key, layout, notes or {}, layers, reached))
+
+    def _advance(self, commit: Commit) -> Commit:
         storage.publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit), indent=1))
+        log.info("%s: commit %d (%s)", self.path, commit.number, commit.action)
         self.head = commit
         return commit
 

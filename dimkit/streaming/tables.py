@@ -8,8 +8,8 @@ from dimkit.functions.dates import midnight
 from dimkit.jobs.dimensions import merge_deliveries
 from dimkit.jobs.summaries import refresh_daily_totals
 from dimkit.model import ARRIVAL, FACT_KEY, TRANSACTIONS, Dimension, Feed
-from dimkit.operators.curation import keyed_records
-from dimkit.operators.dedupe import newest_arrivals
+from dimkit.operators.curation import latest_records
+from dimkit.operators.dedupe import drop_stale
 from dimkit.operators.lookups import look_up_current, property_directory
 from dimkit.sources.feeds import stream_feed
 from dimkit.sources.versioned_table import VersionedTable, read_table
@@ -54,12 +54,12 @@ def upsert_enriched_sales(
             return
         properties, brokers = read_table(table.spark, property_path), read_table(table.spark, broker_path)
         directory = property_directory(properties, brokers, ["city"], ["company_name"])
-        sales = look_up_current(_newer_than_stored(batch, table), directory).select(
+        sales = look_up_current(latest_records(batch.rows, TRANSACTIONS), directory).select(
             *(FACT_KEY, "property_id", "city", "broker_id", "company_name", *_SALE_VALUES),
             midnight("load_date").alias("updated_date"),
             *ARRIVAL,
         )
-        table.upsert(sales, batch.progress)
+        _upsert_newer(table, sales, batch)
 
     process_available(stream_feed(spark, TRANSACTIONS, landing_path), bookmark_path, upsert)
 
@@ -76,12 +76,13 @@ def total_daily_sales(
     def update(batch: Batch) -> None:
         sales = batch.table(sales_path, FACT_KEY)
         if not batch.is_in(sales):
-            sales.upsert(_newer_than_stored(batch, sales).select(FACT_KEY, *_SALE_VALUES, *ARRIVAL), batch.progress)
+            _upsert_newer(sales, latest_records(batch.rows, TRANSACTIONS).drop("property_id"), batch)
         refresh_daily_totals(sales, batch.table(totals_path))
 
     process_available(stream_feed(spark, TRANSACTIONS, landing_path), bookmark_path, update)
 
 
-def _newer_than_stored(batch: Batch, table: VersionedTable) -> DataFrame:
-    stored = table.stored_rows() if table.exists else None
-    return newest_arrivals(keyed_records(batch.rows, TRANSACTIONS), stored, FACT_KEY, ARRIVAL)
+def _upsert_newer(table: VersionedTable, sales: DataFrame, batch: Batch) -> None:
+    if table.exists:
+        sales = drop_stale(sales, table.read(), FACT_KEY, ARRIVAL, origin=batch.rows)
+    table.upsert(sales, batch.progress)
