@@ -16,7 +16,17 @@ from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from dimkit.jobs import curation, dimensions, facts, latest_state, maintenance, star_sql, warehouse
+from dimkit.jobs import (
+    curation,
+    dimensions,
+    evolution,
+    facts,
+    latest_state,
+    maintenance,
+    star_sql,
+    summaries,
+    warehouse,
+)
 from dimkit.model import DIMENSIONS, FEEDS, Dimension, Feed
 from dimkit.plans import named_plans
 from dimkit.session import session_builder
@@ -36,18 +46,25 @@ JOBS = (
     dimensions.rebuild_dimension,
     dimensions.retire_missing,
     dimensions.infer_properties,
+    dimensions.fill_placeholders,
     dimensions.repair_dimension,
     dimensions.compact_dimension,
+    evolution.load_listing_files,
     facts.load_facts,
     facts.backfill_brokers,
     facts.preview_facts,
     facts.rekey_facts,
     facts.publish_by_month,
+    summaries.refresh_monthly_summary,
     star_sql.run_sql,
     read_table,
     maintenance.adopt_table,
-    maintenance.compact_table,
+    maintenance.import_table,
     maintenance.table_history,
+    maintenance.table_changes,
+    maintenance.restore_table,
+    maintenance.compact_table,
+    maintenance.unused_folders,
     ingest.ingest_deliveries,
     ingest.drop_resends,
     tables.merge_dimension_stream,
@@ -58,7 +75,10 @@ JOBS = (
     listings.match_sales_to_listings,
 )
 
-_BY_NAME = {Feed: {feed.name: feed for feed in FEEDS}, Dimension: {dimension.name: dimension for dimension in DIMENSIONS}}
+_BY_NAME = {
+    Feed: {feed.name: feed for feed in FEEDS},
+    Dimension: {dimension.name: dimension for dimension in DIMENSIONS},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.dates import in_utc, midnight, time_literal
 from dimkit.functions.parsing import listing_values, sale_values
+from dimkit.functions.tax import tax_due
 from dimkit.functions.text import is_blank, names_where
-from dimkit.model import ARRIVAL, LISTINGS, TRANSACTIONS, Feed
+from dimkit.model import ARRIVAL, LISTINGS, TRANSACTIONS, Feed, quoted
 from dimkit.operators.curation import curate, latest_records, with_types
 from dimkit.session import side_by_side
 from dimkit.sources.feeds import read_delivery, read_feed
-from dimkit.sources.storage import materialize, replace_parquet
-
-TAX_PERCENT = 5
+from dimkit.sources.storage import replace_parquet
 
 _TYPED_VALUES = {LISTINGS: listing_values, TRANSACTIONS: sale_values}
 
@@ -49,6 +48,8 @@ def curate_feed(
 
 def curate_typed(spark: SparkSession, feed: Feed, input_path: str, output_path: str) -> DataFrame:
     """Like ``curate_feed`` for listings or transactions, but with real amounts and dates instead of text."""
+    if feed not in _TYPED_VALUES:
+        raise ValueError(f"the {feed.name} feed has nothing but text")
     latest = latest_records(read_feed(spark, feed, input_path), feed).drop(*ARRIVAL)
     return replace_parquet(with_types(latest, _TYPED_VALUES[feed]()), output_path)
 
@@ -62,19 +63,20 @@ def transaction_faults(price: Column, sale_date: Column, tax: Column) -> dict[st
         "bad_date": sale_date.isNull(),
         "future_date": sale_date > F.col("load_date"),
         "bad_tax": tax.isNull(),
-        "tax_mismatch": tax != F.floor(price * TAX_PERCENT / 100),
+        "tax_mismatch": tax != tax_due(price),
     }
 
 
 def quarantine_transactions(spark: SparkSession, input_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
     """Sort every transaction record, unaltered, into a clean table or a quarantine with its ``reasons``.
 
-    The records are checked once and both tables filled from that result. Returns the quarantine.
+    Both tables are filled from one listing of the input, so a file that lands meanwhile is in neither.
+    Returns the quarantine.
     """
     records = read_feed(spark, TRANSACTIONS, input_path).distinct()
     parsed = records.withColumns({f"_{name}": value for name, value in sale_values().items()})
     faults = transaction_faults(F.col("_sale_price"), F.col("_sale_date"), F.col("_tax_amount"))
-    checked = materialize(parsed.select(*records.columns, names_where(faults).alias("reasons")), "checked")
+    checked = parsed.select(*map(quoted, records.columns), names_where(faults).alias("reasons"))
     _, quarantine = side_by_side(
         spark,
         lambda: replace_parquet(checked.where("reasons = ''").drop("reasons"), clean_path),

@@ -16,8 +16,10 @@ from dimkit.jobs.progress import after_last_delivery, delivery_done, is_done
 from dimkit.model import DIM_PROPERTY, TRANSACTIONS, Dimension, Feed
 from dimkit.operators.curation import keyed_records, latest_per_delivery, latest_records
 from dimkit.operators.history import compacted_versions, repaired_versions
+from dimkit.operators.joins import join_on_id
 from dimkit.operators.keys import highest_key
 from dimkit.operators.scd2 import history_from_deliveries, merge_changes, open_versions, retired_versions
+from dimkit.operators.versions import current_rows
 from dimkit.sources.feeds import read_feed, split_deliveries
 from dimkit.sources.versioned_table import Commit, Progress, VersionedTable, read_table
 
@@ -74,7 +76,7 @@ def merge_deliveries(
 ) -> None:
     """Merge each delivery in ``records`` on its own date, resuming after the last one committed."""
     pending = latest_per_delivery(after_last_delivery(records, table), feed)
-    for delivery, batch in split_deliveries(pending).items():
+    for delivery, batch in split_deliveries(pending):
         merge_batch(table, dimension, batch, delivery, delivery_done(delivery), null_safe=null_safe)
 
 
@@ -115,7 +117,7 @@ def retire_missing(
 def infer_properties(spark: SparkSession, transactions_path: str, dimension_path: str) -> Commit | None:
     """Add a placeholder with null attributes for each sold property that the dimension has never held.
 
-    The commit notes each placeholder's number of ``waiting_sales``. A null-safe merge fills it in later.
+    The commit notes each placeholder's number of ``waiting_sales``. See ``fill_placeholders`` for the way out.
     """
     table = dimension_table(spark, DIM_PROPERTY, dimension_path)
     stored = table.stored_rows()
@@ -131,6 +133,20 @@ def infer_properties(spark: SparkSession, transactions_path: str, dimension_path
     return table.upsert(stored.limit(0).unionByName(placeholders, allowMissingColumns=True), notes=["waiting_sales"])
 
 
+def fill_placeholders(
+    spark: SparkSession, dimension: Dimension, curated_path: str, dimension_path: str
+) -> Commit | None:
+    """Give each current version that has no attribute at all those of its curated record.
+
+    The version keeps its key and dates, so the sales that already refer to it gain the attributes too. Run this
+    before the merge: the standard one never sees a change from null, and the null-safe one opens a new version.
+    """
+    table, attributes = dimension_table(spark, dimension, dimension_path), [*dimension.tracked, *dimension.carried]
+    placeholders = current_rows(table.read()).where(F.coalesce(*attributes).isNull()).drop(*attributes)
+    described = spark.read.parquet(curated_path).select(*dimension.member_columns).dropna("all", subset=attributes)
+    return table.upsert(join_on_id(placeholders, described, dimension.key, "inner"))
+
+
 def repair_dimension(spark: SparkSession, dimension: Dimension, dimension_path: str) -> Commit | None:
     """Give every member one unbroken history and one current version. No key changes or disappears."""
     table = dimension_table(spark, dimension, dimension_path)

@@ -18,12 +18,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.functions.dates import midnight
+from dimkit.functions.dates import date_literal, midnight
 from dimkit.jobs.dimensions import dimension_table, merge_batch
 from dimkit.jobs.progress import delivery_done, is_done
-from dimkit.model import ARRIVAL, Dimension, Feed
+from dimkit.model import ARRIVAL, DIM_PROPERTY, LISTINGS, Dimension, Feed
 from dimkit.operators.curation import curate
+from dimkit.operators.joins import narrowed_to
 from dimkit.operators.versions import current_versions
+from dimkit.sources.landed_files import json_objects, read_whole_files
 from dimkit.sources.storage import replace_parquet
 from dimkit.sources.versioned_table import Commit
 
@@ -33,6 +35,21 @@ OVERFLOW = "other_fields"
 LISTING_RENAMES = {"listedOn": "listing_date"}
 
 
+def load_listing_files(
+    spark: SparkSession, input_path: str, curated_path: str, dimension_path: str, run_date: date
+) -> Commit | None:
+    """Curate a folder of JSON listing files and merge it into the property dimension, extra fields included.
+
+    Files count in the order of their names. Corrupt ones are passed over.
+    """
+    objects = json_objects(read_whole_files(spark, input_path)).withColumns(
+        {"load_date": date_literal(run_date), "row_id": F.struct("file_name", "position")}
+    )
+    return load_evolving_dimension(
+        spark, DIM_PROPERTY, LISTINGS, objects, curated_path, dimension_path, run_date, renames=LISTING_RENAMES
+    )
+
+
 def load_evolving_dimension(
     spark: SparkSession,
     dimension: Dimension,
@@ -113,7 +130,8 @@ def _as_columns(entries: DataFrame, columns: Sequence[str], overflow: bool) -> D
 
 
 def _keeping_stored_values(batch: DataFrame, versions: DataFrame, dimension: Dimension, names: list[str]) -> DataFrame:
-    stored = current_versions(versions, dimension).select(dimension.key, F.struct(*names).alias("_stored"))
+    current = current_versions(narrowed_to(versions, batch, dimension.key), dimension)
+    stored = current.select(dimension.key, F.struct(*names).alias("_stored"))
     kept = {
         name: F.coalesce(name, f"_stored.{name}") if name in batch.columns else F.col(f"_stored.{name}")
         for name in names

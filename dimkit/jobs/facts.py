@@ -14,7 +14,7 @@ from dimkit.functions.parsing import parse_sale_date, sale_values
 from dimkit.jobs.progress import delivery_done, is_done
 from dimkit.model import FACT_KEY, FACT_LAYOUT
 from dimkit.operators.dedupe import drop_stale
-from dimkit.operators.joins import join_on_id
+from dimkit.operators.joins import look_up
 from dimkit.operators.lookups import look_up_current, look_up_on_sale_date, property_directory
 from dimkit.sources import storage
 from dimkit.sources.storage import replace_parquet
@@ -67,7 +67,8 @@ def backfill_brokers(
     table = fact_table(spark, fact_path)
     directory = property_directory(read_table(spark, property_path), read_table(spark, broker_path))
     brokerless = table.read().where("broker_id IS NULL").drop("broker_id")
-    filled = join_on_id(brokerless, directory.select("property_id", "broker_id").dropna(), "property_id", "inner")
+    brokered = directory.select("property_id", "broker_id").dropna()
+    filled = look_up(brokerless, brokered, "property_id", "inner", spread_by=FACT_KEY)
     return table.upsert(filled.withColumn("updated_date", time_literal(in_utc(run_time))))
 
 
@@ -78,9 +79,12 @@ def preview_facts(spark: SparkSession, fact_path: str, rows: int = 20) -> DataFr
     return newest.select(F.row_number().over(Window.orderBy(*newest_first)).alias("preview_rank"), *FACT_LAYOUT)
 
 
-def rekey_facts(spark: SparkSession, property_path: str, broker_path: str, fact_path: str, output_path: str) -> DataFrame:
+def rekey_facts(
+    spark: SparkSession, property_path: str, broker_path: str, fact_path: str, output_path: str
+) -> DataFrame:
     """Write each sale with the surrogate keys of the versions that were valid on its date."""
-    sales = read_table(spark, fact_path).select(FACT_KEY, "property_id", parse_sale_date("sale_date").alias("sale_date"))
+    sold_on = parse_sale_date("sale_date").alias("sale_date")
+    sales = read_table(spark, fact_path).select(FACT_KEY, "property_id", "broker_id", sold_on)
     rekeyed = look_up_on_sale_date(sales, read_table(spark, property_path), read_table(spark, broker_path))
     return replace_parquet(rekeyed.drop("broker_id"), output_path)
 
@@ -92,6 +96,7 @@ def publish_by_month(
 
     Given ``months``, only their folders are rewritten. Returns the whole published table.
     """
+    storage.check_replaceable(spark, output_path, "sale_month")
     values = sale_values()
     sales = read_table(spark, fact_path).select(
         *(values[name].alias(name) if name in values else name for name in FACT_LAYOUT if name != "updated_date")

@@ -13,6 +13,7 @@ from dimkit.jobs.progress import after_last_delivery, delivery_done, last_delive
 from dimkit.model import Feed
 from dimkit.operators.curation import trimmed
 from dimkit.operators.dedupe import latest_per_key
+from dimkit.operators.joins import narrowed_to
 from dimkit.sources.feeds import read_feed, split_deliveries
 from dimkit.sources.storage import small_table
 from dimkit.sources.versioned_table import VersionedTable
@@ -25,7 +26,7 @@ def upsert_deliveries(spark: SparkSession, feed: Feed, input_path: str, table_pa
     table = VersionedTable(spark, table_path, feed.key)
     records = trimmed(after_last_delivery(read_feed(spark, feed, input_path), table), feed)
     # Null keys are dropped after the split, so that a delivery without usable rows is committed too.
-    for delivery, winners in split_deliveries(latest_per_key(records, ["load_date", feed.key], ["row_id"])).items():
+    for delivery, winners in split_deliveries(latest_per_key(records, ["load_date", feed.key], ["row_id"])):
         batch = winners.select(*feed.columns).dropna(subset=feed.key)
         table.upsert(_with_effect(batch, table, feed), delivery_done(delivery), notes=["effect"])
     return table
@@ -48,6 +49,6 @@ def _with_effect(batch: DataFrame, table: VersionedTable, feed: Feed) -> DataFra
     if not table.exists:
         return batch.withColumn("effect", F.lit("inserted"))
     values = F.struct(*feed.attributes)
-    stored = table.read().select(feed.key, values.alias("stored"))
+    stored = narrowed_to(table.read(), batch, feed.key).select(feed.key, values.alias("stored"))
     effect = first_name_where({"inserted": F.isnull("stored"), "updated": values != F.col("stored")}, "unchanged")
     return batch.join(stored, feed.key, "left").select(*batch.columns, effect.alias("effect"))

@@ -1,27 +1,45 @@
-"""Housekeeping of versioned tables."""
+"""Bringing tables in, looking into their commits, and housekeeping."""
 
 from __future__ import annotations
 
 import json
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimkit.functions.text import first_name_where
+from dimkit.model import STAR_TABLES, quoted
 from dimkit.sources.storage import small_table
 from dimkit.sources.versioned_table import Commit, VersionedTable
 
 
 def adopt_table(spark: SparkSession, parquet_path: str, table_path: str, key: str) -> Commit:
     """Continue an existing Parquet table as a versioned one, without copying it. Its keys are checked first."""
-    faulty = spark.read.parquet(parquet_path).groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1))
-    if example := faulty.first():
-        raise ValueError(f"{key} is no key of {parquet_path}: {example[key]!r} occurs {example['count']} times")
+    _check_key(spark.read.parquet(parquet_path), key, parquet_path)
     return VersionedTable(spark, table_path, key).adopt(parquet_path)
 
 
-def compact_table(spark: SparkSession, table_path: str) -> Commit:
-    """Fold a table's upserts into one layer, for instance before heavy reporting."""
-    return VersionedTable(spark, table_path).compact()
+def import_table(
+    spark: SparkSession,
+    table: Literal["dim_broker", "dim_property", "fact_sales"],
+    source_path: str,
+    table_path: str,
+    source_format: str = "parquet",
+) -> Commit:
+    """Copy a table of the star schema that another tool wrote, so that the jobs can carry on from it.
+
+    ``source_format`` is any that the session can read, such as ``hudi`` or ``delta`` if their packages are
+    installed. Bookkeeping columns are left behind, and dates kept as text become real ones.
+    """
+    key, layout = STAR_TABLES[table]
+    target = VersionedTable(spark, table_path, key)
+    if target.exists:
+        raise FileExistsError(table_path)
+    source = spark.read.format(source_format).load(source_path)
+    rows = source.select(*(F.col(name).cast(kind) for name, kind in layout.items()))
+    _check_key(rows, key, source_path)
+    return target.replace(rows)
 
 
 def table_history(spark: SparkSession, table_path: str) -> DataFrame:
@@ -29,3 +47,44 @@ def table_history(spark: SparkSession, table_path: str) -> DataFrame:
     commits = VersionedTable(spark, table_path).history()
     rows = [(commit.number, commit.action, len(commit.layers), json.dumps(commit.progress)) for commit in commits]
     return small_table(spark, rows, {"number": "int", "action": "string", "layers": "int", "progress": "string"})
+
+
+def table_changes(spark: SparkSession, table_path: str, since: int) -> DataFrame:
+    """What became of a keyed table's rows after commit number ``since``, for systems that keep a copy of it.
+
+    ``change`` is ``insert``, ``delete``, or ``update_before`` and ``update_after`` for the two forms of a row.
+    """
+    table = VersionedTable(spark, table_path)
+    if not table.key:
+        raise ValueError(f"there is no keyed table at {table_path}")
+    net = (
+        table.changes_since(since)
+        .repartition(table.key)
+        .groupBy(*map(quoted, table.head.layout))
+        .agg(F.sum("sign").alias("sign"))
+        .where("sign <> 0")
+    )
+    came, paired = F.col("sign") > 0, F.count("*").over(Window.partitionBy(table.key)) > 1
+    change = first_name_where({"update_after": paired & came, "update_before": paired, "insert": came}, "delete")
+    return net.withColumn("change", change).drop("sign")
+
+
+def restore_table(spark: SparkSession, table_path: str, number: int) -> Commit:
+    """Undo a bad load by committing an earlier state again. The deliveries since then count as not done."""
+    return VersionedTable(spark, table_path).restore(number)
+
+
+def compact_table(spark: SparkSession, table_path: str) -> Commit:
+    """Fold a table's upserts into one layer, for instance before heavy reporting."""
+    return VersionedTable(spark, table_path).compact()
+
+
+def unused_folders(spark: SparkSession, table_path: str) -> DataFrame:
+    """The folders that a table's newest state does not need. Earlier states, and branches of them, may."""
+    folders = VersionedTable(spark, table_path).unused_folders()
+    return small_table(spark, [(folder,) for folder in folders], {"folder": "string"})
+
+
+def _check_key(rows: DataFrame, key: str, path: str) -> None:
+    if fault := rows.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).first():
+        raise ValueError(f"{key} is no key of {path}: {fault[key]!r} occurs {fault['count']} times")

@@ -17,7 +17,7 @@ from dimkit.functions.text import first_name_where
 from dimkit.model import FEEDS, Feed
 from dimkit.operators.joins import join_on_id
 from dimkit.sources import storage
-from dimkit.sources.file_tasks import move_files, write_files
+from dimkit.sources.file_tasks import move_files, with_sizes, write_files
 from dimkit.sources.landed_files import read_csv_files, read_json_files
 from dimkit.sources.versioned_table import VersionedTable
 
@@ -50,6 +50,7 @@ def archive_files(
     earlier, in this run or a former one. The register rows of the others go to ``process`` while the files
     still wait, and do so again if the run is stopped before its decisions are committed. Only then do files
     move, and a run first completes the moves of the one before, so a stop loses and repeats no file.
+    A file that is registered but has not arrived is left for a later run.
     """
     manifest = VersionedTable(spark, f"{raw_zone}/manifest")
     waiting, originals = register.select(*REGISTER_COLUMNS), None
@@ -57,26 +58,31 @@ def archive_files(
         _carry_out(manifest, raw_zone)
         waiting = waiting.join(manifest.read(), "file_id", "left_anti")
         originals = manifest.read().where("zone = 'processed'")
-    if not manifest.exists or not waiting.isEmpty():
-        decisions = _decide(_inspect(spark, raw_zone, waiting), originals)
-        if process:
-            process(decisions.where("zone = 'processed'").select(*REGISTER_COLUMNS))
-        manifest.append(decisions)
-        _carry_out(manifest, raw_zone)
+    with storage.scratch_space(spark, "archive") as scratch:
+        arrived = storage.create_parquet(_inspect(spark, raw_zone, waiting), f"{scratch}/arrived")
+        if not manifest.exists or not arrived.isEmpty():
+            decisions = _decide(arrived, originals)
+            if process:
+                process(decisions.where("zone = 'processed'").select(*REGISTER_COLUMNS))
+            manifest.append(decisions)
+            _carry_out(manifest, raw_zone)
     return manifest.read()
 
 
-def read_waiting(spark: SparkSession, feed: Feed, raw_zone: str, files: DataFrame) -> DataFrame:
+def read_waiting(
+    spark: SparkSession, feed: Feed, raw_zone: str, files: DataFrame, rejoin: str | None = None
+) -> DataFrame:
     """A feed's records in the given unprocessed files, ordered by landing time and place in the file.
 
-    ``unsound`` marks ragged lines and corrupt files, whose values cannot be trusted.
+    ``unsound`` marks ragged lines and corrupt files, whose values cannot be trusted. See ``read_csv_files``
+    for ``rejoin``.
     """
     folder = unprocessed_folder(raw_zone, feed)
     storage.make_folder(spark, folder)
     if feed.file_format == "json":
         rows = read_json_files(spark, feed, folder).withColumnRenamed("corrupt", "unsound")
     else:
-        rows = read_csv_files(spark, feed, folder).withColumnRenamed("ragged", "unsound")
+        rows = read_csv_files(spark, feed, folder, rejoin=rejoin).withColumnRenamed("ragged", "unsound")
     landings = files.select(_stored_name().alias("file_name"), "file_id", "landed_at")
     return join_on_id(rows, landings, "file_name", "inner").select(
         *feed.columns,
@@ -95,19 +101,19 @@ def _path_in(zone: Column) -> Column:
 
 
 def _inspect(spark: SparkSession, raw_zone: str, waiting: DataFrame) -> DataFrame:
-    """Size, digest and soundness of each file. Bodies are read once and never shuffled."""
+    """Size, digest and soundness of each file that has arrived. Bodies are read once and never shuffled."""
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{raw_zone}/{UNPROCESSED}")
     json_feeds = "|".join(feed.name for feed in FEEDS if feed.file_format == "json")
     should_be_json = F.col("path").rlike(rf"/feed=({json_feeds})/[^/]+\z")
     contents = scan.select(
         file_id_of("_metadata.file_name"),
-        F.col("length").alias("size_bytes"),
         F.sha2("content", 256).alias("digest"),
         (~should_be_json | json_items(F.col("content").cast("string"), "string").isNotNull()).alias("sound"),
     )
-    # Spark does not scan empty files.
-    inspected = waiting.join(contents, "file_id", "left").fillna({"size_bytes": 0, "sound": False})
-    return storage.materialize(inspected, "inspected")
+    # Spark's scan skips empty files, so only their size tells them from absent ones.
+    measured = with_sizes(waiting.withColumn("path", _path_in(F.lit(UNPROCESSED))), raw_zone).drop("path")
+    inspected = measured.join(contents, "file_id", "left").fillna({"sound": False})
+    return inspected.where("size_bytes = 0 OR digest IS NOT NULL")
 
 
 def _decide(files: DataFrame, originals: DataFrame | None) -> DataFrame:
@@ -129,4 +135,5 @@ def _decide(files: DataFrame, originals: DataFrame | None) -> DataFrame:
 
 def _carry_out(manifest: VersionedTable, raw_zone: str) -> None:
     decided = manifest.written_by(manifest.head)
-    move_files(decided.withColumns({"source": _path_in(F.lit(UNPROCESSED)), "path": _path_in(F.col("zone"))}), raw_zone)
+    moves = decided.withColumns({"source": _path_in(F.lit(UNPROCESSED)), "path": _path_in(F.col("zone"))})
+    move_files(moves, raw_zone)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.dates import month_label
@@ -12,10 +12,12 @@ from dimkit.functions.parsing import parse_amount, parse_sale_date
 from dimkit.sources.versioned_table import VersionedTable
 
 
-def refresh_monthly_summary(sales: VersionedTable, summary: VersionedTable) -> None:
+def refresh_monthly_summary(spark: SparkSession, fact_path: str, summary_path: str) -> DataFrame:
     """Bring sale count and revenue per ``sale_month`` up to date; undated sales count under ``unknown``."""
+    sales, summary = VersionedTable(spark, fact_path), VersionedTable(spark, summary_path)
     month = month_label(parse_sale_date("sale_date"))
     refresh_totals(sales, summary, "sale_month", month, {"revenue": parse_amount("sale_price")})
+    return summary.read()
 
 
 def refresh_daily_totals(sales: VersionedTable, totals: VersionedTable) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import partial, reduce
@@ -19,7 +20,7 @@ from dimkit.model import BROKERS, CLOSED, DIM_BROKER, DIM_PROPERTY, FACT_TABLE,
 from dimkit.operators.curation import curate
 from dimkit.session import side_by_side
 from dimkit.sources.feeds import feed_path, list_deliveries
-from dimkit.sources.storage import materialize, replace_parquet
+from dimkit.sources.storage import create_parquet, replace_parquet, scratch_space
 from dimkit.sources.versioned_table import Commit, VersionedTable, read_table
 
 _DIMENSION_OF = {BROKERS: DIM_BROKER, LISTINGS: DIM_PROPERTY}
@@ -64,28 +65,39 @@ def load_warehouse(
         source, curated = feed_path(spark, zones.raw, feed), zones.curated_path(feed)
         curate_feed(spark, feed, source, curated, run_time, delivery=delivery, multi_line=multi_line)
 
-    return _run_jobs(spark, zones, curate_one, run_time.date(), delivery, null_safe, upsert_facts)
+    run_date = run_time.date()
+    return _run_jobs(spark, zones, curate_one, run_date, delivery, null_safe=null_safe, upsert_facts=upsert_facts)
 
 
 def load_landed_files(
-    spark: SparkSession, zones: Zones, register_path: str, run_date: date | None = None, *, null_safe: bool = False
+    spark: SparkSession,
+    zones: Zones,
+    register_path: str,
+    run_date: date | None = None,
+    *,
+    null_safe: bool = False,
+    rejoin_prices: bool = False,
 ) -> Commits:
     """Load whatever waits in the unprocessed raw zone into the warehouse, and then archive those files.
 
     Duplicate and rejected files are passed over. Ragged lines and corrupt documents are set aside in
-    ``<curated table>_set_aside``. Facts are upserted, dated by when their file landed. With nothing waiting,
-    no table is touched and no commits are returned.
+    ``<curated table>_set_aside``; ``rejoin_prices`` saves the lines that only an unquoted price made ragged.
+    Facts are upserted, dated by when their file landed. With nothing waiting, no table is touched and no
+    commits are returned.
     """
+    run_date = run_date or in_utc().date()
     commits: Commits = {}
 
-    def curate_one(files: DataFrame, feed: Feed) -> None:
-        records, curated = materialize(read_waiting(spark, feed, zones.raw, files), "waiting"), zones.curated_path(feed)
-        replace_parquet(records.where("unsound").select("row_id.*", *feed.columns), f"{curated}_set_aside")
-        replace_parquet(curate(records.where("NOT unsound").drop("unsound"), feed, F.col("row_id.landed_at")), curated)
-
     def load(files: DataFrame) -> None:
-        curate_files = partial(curate_one, materialize(files, "accepted"))
-        commits.update(_run_jobs(spark, zones, curate_files, run_date or in_utc().date(), None, null_safe, True))
+        with scratch_space(spark, "landed") as scratch:
+            accepted = create_parquet(files, f"{scratch}/accepted")
+
+            def curate_one(feed: Feed) -> None:
+                rejoin = "sale_price" if rejoin_prices and feed is TRANSACTIONS else None
+                records = read_waiting(spark, feed, zones.raw, accepted, rejoin)
+                _curate_sound(create_parquet(records, f"{scratch}/{feed.name}"), feed, zones.curated_path(feed))
+
+            commits.update(_run_jobs(spark, zones, curate_one, run_date, null_safe=null_safe, upsert_facts=True))
 
     archive_files(spark, zones.raw, read_table(spark, register_path), load)
     return commits
@@ -132,12 +144,18 @@ def load_report(spark: SparkSession, zones: Zones, commits: Commits) -> DataFram
     return reduce(DataFrame.union, tallies).groupBy("table_name").agg(*sums)
 
 
+def _curate_sound(records: DataFrame, feed: Feed, curated: str) -> None:
+    replace_parquet(records.where("unsound").select("row_id.*", *feed.columns), f"{curated}_set_aside")
+    replace_parquet(curate(records.where("NOT unsound").drop("unsound"), feed, F.col("row_id.landed_at")), curated)
+
+
 def _run_jobs(
     spark: SparkSession,
     zones: Zones,
     curate_one: Callable[[Feed], None],
     run_date: date,
-    delivery: date | None,
+    delivery: date | None = None,
+    *,
     null_safe: bool,
     upsert_facts: bool,
 ) -> Commits:

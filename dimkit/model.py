@@ -174,3 +174,9 @@ FACT_LAYOUT: Layout = {
     "tax_amount": "string",
     "updated_date": "timestamp_ntz",
 }
+
+# The key and the layout of each table of the star schema.
+STAR_TABLES: dict[str, tuple[str, Layout]] = {
+    **{dimension.table: (dimension.surrogate, dimension.layout) for dimension in DIMENSIONS},
+    FACT_TABLE: (FACT_KEY, FACT_LAYOUT),
+}

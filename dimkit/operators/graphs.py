@@ -6,12 +6,14 @@ task. Each pass ends in shared storage, and a lost executor costs at most that p
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkit.operators.joins import join_on_id
-from dimkit.sources.storage import materialize
+from dimkit.sources.storage import create_parquet, materialize, scratch_space
 
 _STEPS_PER_PASS = 10
 
@@ -23,10 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014), whose passes grow with the logarithm of a chain's length.
     """
     pointing_down = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = materialize(pointing_down.distinct(), "components")
-    while not _are_stars(edges):
-        edges = materialize(_gather_roots(_skip_to_smaller_roots(edges)), "components")
-    return edges
+    edges = pointing_down.distinct()
+    with scratch_space(links.sparkSession, "passes") as scratch:
+        for number in count():
+            edges = create_parquet(edges, f"{scratch}/{number}")
+            if _are_stars(edges):
+                return materialize(edges, "components")
+            edges = _gather_roots(_skip_to_smaller_roots(edges))
 
 
 def _smallest_roots(edges: DataFrame) -> DataFrame:
@@ -61,12 +66,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    flows = materialize(_flows(edges, damping), "flows")
+    with scratch_space(edges.sparkSession, "passes") as scratch:
+        flows = create_parquet(_flows(edges, damping), f"{scratch}/flows")
+        return materialize(_converge(flows, damping, tolerance, scratch), "scores")
+
+
+def _converge(flows: DataFrame, damping: float, tolerance: float, scratch: str) -> DataFrame:
     scores = flows.where("keeps").select(F.col("source").alias("node"), F.lit(1.0).alias("x0"))
     last = f"x{_STEPS_PER_PASS}"
     earlier_movement, extrapolating = np.inf, True
-    while True:
-        steps = materialize(_take_steps(scores, flows), "scores")
+    for number in count():
+        steps = create_parquet(_take_steps(scores, flows), f"{scratch}/{number}")
         total, movement, products = _measure(steps)
         if not total or movement <= tolerance * total:
             return steps.select("node", (F.col(last) / F.lit(total)).alias("score"))

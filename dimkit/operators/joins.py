@@ -1,4 +1,4 @@
-"""Equi-joins whose hot keys Spark can split."""
+"""Equi-joins that hold up when one id has a third of all rows."""
 
 from __future__ import annotations
 
@@ -7,17 +7,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLE_FRACTION = 0.01
+# Several salts per shuffle partition even out the luck of hashing; the limit bounds the copies they cause.
+_SALTS_PER_PARTITION = 4
+_MAX_SALTS = 2000
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    how: str = "left",
+    where: Column | None = None,
+    *,
+    spread_by: str,
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, which one id or null may dominate, with a ``table`` that has few rows per id.
+
+    A table that passes ``fits_broadcast`` is broadcast. Otherwise both sides are shuffled, with the hot ids
+    salted: their rows are scattered by the column ``spread_by``, and the table's rows for them are copied to
+    every salt. A sample tells which ids are hot, which bears on speed only. It is drawn from ``origin``, rows
+    with about the same ids, if those are cheaper to scan.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be a {how} join")
+    if fits_broadcast(table):
+        return join_on_id(rows, F.broadcast(table), on, how, where)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
+    is_hot = F.xxhash64(on).isin(_hot_hashes(rows if origin is None else origin, on, salts))
+    scattered = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return join_on_id(scattered, copied, [on, "_salt"], how, where).drop("_salt")
+
 
 def join_on_id(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
     """Join on columns that both sides have, the first of them a text id, and optionally on ``where``.
 
-    ``rows`` may be dominated by one id, or by null. Spark broadcasts ``other`` when its measured size
-    allows, and otherwise shuffles and splits oversized partitions (adaptive skew join). It declines to split
-    when the join shares its partitioning with an aggregate or window next to it, as nearly every dimension
-    lookup would. Comparing the ids as bytes gives the join a partitioning of its own, so the split always
-    applies.
+    Spark measures the shuffle and splits oversized partitions (adaptive skew join), so this suits rows that
+    are too costly to sample beforehand. It declines to split when the join shares its partitioning with an
+    aggregate or window next to it. Comparing the ids as bytes gives the join a partitioning of its own.
     """
     id_column, *further = names = [on] if isinstance(on, str) else on
     twins = {name: f"_other_{name}" for name in names}
@@ -26,3 +58,29 @@ def join_on_id(
     if where is not None:
         matches.append(where)
     return rows.join(other.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those rows of ``stored`` whose key is in ``batch``.
+
+    A small batch picks them out during the scan, so that joining it afterwards shuffles no large table.
+    """
+    return stored.join(F.broadcast(batch.select(key)), key, "left_semi") if fits_broadcast(batch) else stored
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all inputs of ``rows`` together are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    That bounds whatever filters, aggregates and lookups make of them. Spark's own estimate multiplies the
+    sizes of joined inputs, and so never broadcasts the result of a join before it has shuffled the other side.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(number).stats().sizeInBytes())) for number in range(inputs.size()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_hashes(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """The hashes of the ids with more than one in ``parts`` of the sampled rows, so fewer than ``parts``."""
+    sample = rows.select(F.xxhash64(column).alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
+    largest = sample.rollup("digest").agg(F.count("*").alias("size")).orderBy(F.desc("size")).take(parts)
+    return [row.digest for row in largest if row.digest is not None and row.size * parts > largest[0].size]

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.model import DIM_BROKER, DIM_PROPERTY
-from dimkit.operators.joins import join_on_id
-from dimkit.operators.versions import current_versions, join_as_of
+from dimkit.model import DIM_BROKER, DIM_PROPERTY, FACT_KEY
+from dimkit.operators.joins import look_up
+from dimkit.operators.timelines import join_as_of
+from dimkit.operators.versions import current_rows, current_versions
 
 
 def property_directory(
@@ -23,28 +24,31 @@ def property_directory(
     ``source_broker_id`` is the broker that the property names; ``broker_id`` repeats it if that broker is
     current. Joining the two dimensions first means that the far larger sales are joined only once.
     """
-    listed = current_versions(properties, DIM_PROPERTY).select(
-        "property_id", F.col("broker_id").alias("source_broker_id"), *property_columns
-    )
-    active = current_versions(brokers, DIM_BROKER).select(
-        F.col("broker_id").alias("source_broker_id"), "broker_id", *broker_columns
-    )
-    return join_on_id(listed, active, "source_broker_id")
+    listed = current_versions(properties, DIM_PROPERTY).select("property_id", "broker_id", *property_columns)
+    active = current_versions(brokers, DIM_BROKER).select("broker_id", *broker_columns)
+    return _resolve(listed, active, "broker_id", "property_id", current_rows(properties))
 
 
-def look_up_current(sales: DataFrame, directory: DataFrame) -> DataFrame:
+def look_up_current(sales: DataFrame, directory: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Add the directory's columns to each sale, losing and multiplying none.
 
-    The id as delivered moves to ``source_property_id``; ``property_id`` is null if it was not found.
+    The id as delivered moves to ``source_property_id``; ``property_id`` is null if it was not found. See
+    ``look_up`` for ``origin``.
     """
-    return join_on_id(
-        sales.withColumnRenamed("property_id", "source_property_id"),
-        directory.withColumn("source_property_id", F.col("property_id")),
-        "source_property_id",
-    )
+    return _resolve(sales, directory, "property_id", FACT_KEY, origin)
 
 
 def look_up_on_sale_date(sales: DataFrame, properties: DataFrame, brokers: DataFrame) -> DataFrame:
-    """Add the keys of the property and broker versions valid on ``sale_date``, and that broker's company."""
-    listed = join_as_of(sales, properties, DIM_PROPERTY, "sale_date", ["property_key", "broker_id"])
-    return join_as_of(listed, brokers, DIM_BROKER, "sale_date", ["broker_key", "company_name"])
+    """Add the keys of the property and broker versions valid on ``sale_date``, and that broker's company.
+
+    The property version names the broker. A sale's own ``broker_id`` only tells which brokers are hot.
+    """
+    of_property, of_broker = ["property_key", "broker_id"], ["broker_key", "company_name"]
+    listed = join_as_of(sales.drop("broker_id"), properties, DIM_PROPERTY, "sale_date", of_property, spread_by=FACT_KEY)
+    return join_as_of(listed, brokers, DIM_BROKER, "sale_date", of_broker, spread_by=FACT_KEY, origin=sales)
+
+
+def _resolve(rows: DataFrame, members: DataFrame, key: str, spread_by: str, origin: DataFrame | None) -> DataFrame:
+    """Look up ``key``, keeping the id asked for as ``source_<key>`` and the id found as ``key``."""
+    found = look_up(rows, members.withColumn("_found", F.lit(True)), key, spread_by=spread_by, origin=origin)
+    return found.withColumns({f"source_{key}": F.col(key), key: F.when(F.col("_found"), F.col(key))}).drop("_found")

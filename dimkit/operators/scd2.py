@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimkit.functions.dates import date_literal
 from dimkit.functions.text import any_of
 from dimkit.model import CLOSED, CURRENT, OPEN_END, Dimension
-from dimkit.operators.joins import join_on_id
+from dimkit.operators.joins import fits_broadcast, join_on_id
 from dimkit.operators.keys import dense_keys, highest_key, sparse_keys
 from dimkit.operators.versions import current_rows
 
@@ -48,22 +48,22 @@ def close_versions(versions: DataFrame, run_date: date) -> DataFrame:
     return versions.withColumns({"end_date": date_literal(run_date), "is_current": F.lit(CLOSED)})
 
 
-def changed_members(
+def compare_members(
     batch: DataFrame, current: DataFrame, dimension: Dimension, null_safe: bool | Collection[str] = False
 ) -> DataFrame:
-    """The rows of ``batch`` that have no current row, or differ from any in a tracked attribute.
+    """Per member of ``batch`` that has current rows, whether it has ``changed`` against any of them.
 
     A change to or from null only counts for the attributes in ``null_safe``; ``True`` means all of them.
     """
     strict = dimension.tracked if null_safe is True else null_safe or ()
 
     def differs(name: str) -> Column:
-        new, old = F.col(name), F.col(f"_stored.{name}")
+        new, old = F.col(f"_new.{name}"), F.col(name)
         return ~new.eqNullSafe(old) if name in strict else new != old
 
-    stored = current.select(dimension.key, F.struct(*dimension.tracked).alias("_stored"))
-    compared = join_on_id(batch.select(*dimension.member_columns), stored, dimension.key)
-    return compared.where(F.isnull("_stored") | any_of(map(differs, dimension.tracked))).drop("_stored").distinct()
+    delivered = batch.select(dimension.key, F.struct(*dimension.tracked).alias("_new"))
+    changed = F.count_if(any_of(map(differs, dimension.tracked))) > 0
+    return join_on_id(current, delivered, dimension.key, "inner").groupBy(dimension.key).agg(changed.alias("changed"))
 
 
 def merge_changes(
@@ -80,18 +80,21 @@ def merge_changes(
 
     Members missing from the batch stay as they are, and attributes that are not stored yet count as null.
     ``versions`` is ``None`` on the first load. ``after`` is the highest key in use, for callers that have a
-    cheaper way to it.
+    cheaper way to it. Closed versions take no part, and for a small batch the dimension is not shuffled at all.
     """
-    start = date_literal(run_date)
+    batch, start = batch.select(*dimension.member_columns), date_literal(run_date)
     if versions is None:
-        return open_versions(batch.select(*dimension.member_columns), dimension, start, dense=dense)
+        return open_versions(batch, dimension, start, dense=dense)
     current = current_rows(versions)
     if added := [name for name in dimension.member_columns if name not in versions.columns]:
         current = current.withColumns({name: F.lit(None).cast(batch.schema[name].dataType) for name in added})
-    changed = changed_members(batch, current, dimension, null_safe)
-    superseded = join_on_id(current, changed.select(dimension.key), dimension.key, "left_semi")
+    compared = compare_members(batch, current, dimension, null_safe)
+    if fits_broadcast(batch):
+        compared = F.broadcast(compared)
+    superseded = join_on_id(current, compared.where("changed"), dimension.key, "left_semi")
+    news = batch.join(compared.where("NOT changed"), dimension.key, "left_anti")
     after = highest_key(versions, dimension.surrogate) if after is None else after
-    opened = open_versions(changed, dimension, start, after, dense)
+    opened = open_versions(news, dimension, start, after, dense)
     return close_versions(superseded, run_date).unionByName(opened, allowMissingColumns=True)
 
 

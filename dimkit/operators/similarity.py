@@ -2,65 +2,81 @@
 
 Cut the shorter text of a pair into segments. Two edits touch at most two of them, so with the right two
 blanked out, the rest also occurs in the longer text: the head at its start, the tail at its end, and the
-part in between shifted by at most one place. Texts are joined on hashes of those remainders, and only pairs
-that share one, and so agree in three quarters of their characters, have their distance computed. This extends
-the partition filter of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2012), from one segment to all but two.
+part in between shifted by at most one place. Texts are joined on hashes of those remainders (signatures), and
+only pairs that share one have their distance computed. With three segments this is the partition filter of
+Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2012).
+
+A signature that many texts share, such as a common surname in a large firm, is not joined. Its texts go into
+another pass with twice the segments, where they must agree in more characters, so no pair is lost.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimkit.operators.joins import join_on_id
+from dimkit.sources.storage import materialize
+
 MAX_EDITS = 2
-_SEGMENTS = 8
 
 # For each excess length of the longer text, how far the part between the two blanks can have moved.
-_SHIFTS = {0: (-1, 0, 1), 1: (0, 1), 2: (1,)}
-
-
-def near_duplicates(rows: DataFrame, group: str, text: str) -> DataFrame:
-    """Per ``group``, each pair ``text_a < text_b`` of its texts whose ``edit_distance`` is 1 or 2."""
-    texts = rows.select(group, text).distinct()
-    blanks = list(combinations(range(_SEGMENTS), 2))
-    as_shorter = [(first, second, 0, 0) for first, second in blanks]
-    as_longer = [
-        (first, second, excess, shift)
-        for first, second in blanks
-        for excess, shifts in _SHIFTS.items()
-        for shift in (shifts if second > first + 1 else (0,))
-    ]
-    shorter = _signatures(texts, group, text, as_shorter).withColumnRenamed(text, "shorter")
-    longer = _signatures(texts, group, text, as_longer).withColumnRenamed(text, "longer")
-    once = F.expr("(length(shorter), shorter) < (length(longer), longer)")
+_ALIGNMENTS = ((0, 0), (0, -1), (0, 1), (1, 0), (1, 1), (2, 1))
+
+
+def near_duplicates(rows: DataFrame, group: str, text: str, crowding: float = 4) -> DataFrame:
+    """Per ``group``, each pair ``text_a < text_b`` of its texts whose ``edit_distance`` is 1 or 2.
+
+    A signature is crowded beyond ``crowding * segments ** 2`` texts, about where another pass gets cheaper than
+    comparing them. That limit grows fourfold with each pass, so there are few. It does not affect the result.
+    """
+    texts = rows.select(group, text).toDF("group", "text").distinct()
+    segments, pairs = MAX_EDITS + 1, []
+    while True:
+        shorter, longer = _signatures(texts, segments, _ALIGNMENTS[:1]), _signatures(texts, segments, _ALIGNMENTS)
+        crowded = shorter.groupBy("group", "signature").count().where(F.col("count") > crowding * segments**2)
+        in_crowds = join_on_id(longer, crowded, ["group", "signature"], "left_semi")
+        texts = materialize(in_crowds.select("group", "text").distinct(), "crowded")
+        if texts.isEmpty():
+            found = reduce(DataFrame.union, pairs, _close_pairs(shorter, longer))
+            return found.distinct().withColumnRenamed("group", group)
+        pairs.append(_close_pairs(join_on_id(shorter, crowded, ["group", "signature"], "left_anti"), longer))
+        segments *= 2
+
+
+def _close_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
     return (
-        shorter.join(longer, ["signature", group])
-        .where(once)
+        shorter.join(longer.withColumnRenamed("text", "longer"), ["signature", "group"])
+        .where("(length(text), text) < (length(longer), longer)")
         .select(
-            group,
-            F.least("shorter", "longer").alias("text_a"),
-            F.greatest("shorter", "longer").alias("text_b"),
-            F.levenshtein("shorter", "longer", MAX_EDITS).alias("edit_distance"),
+            "group",
+            F.least("text", "longer").alias("text_a"),
+            F.greatest("text", "longer").alias("text_b"),
+            F.levenshtein("text", "longer", MAX_EDITS).alias("edit_distance"),
         )
         .where("edit_distance > 0")
-        .distinct()
     )
 
 
-def _signatures(texts: DataFrame, group: str, text: str, patterns: list[tuple[int, int, int, int]]) -> DataFrame:
-    """One hash per text and pattern: (first blank, second blank, excess length, shift)."""
-    listed = ", ".join(f"struct{pattern}" for pattern in patterns)
-    patterned = texts.selectExpr(
-        group, text, f"length({text}) AS size", f"inline(array({listed})) AS (blank_a, blank_b, excess, shift)"
-    ).where("size >= excess")
+def _signatures(texts: DataFrame, segments: int, alignments: tuple[tuple[int, int], ...]) -> DataFrame:
+    """One hash per text, choice of two blank segments, and alignment with a shorter text."""
+    listed = ", ".join(f"struct{alignment}" for alignment in alignments)
+    patterned = (
+        texts.selectExpr("*", "length(text) AS size", f"inline(array({listed})) AS (excess, shift)")
+        .where("size >= excess")
+        .selectExpr("*", f"explode(sequence(0, {segments - 2})) AS blank_a")
+        .selectExpr("*", f"explode(sequence(blank_a + 1, {segments - 1})) AS blank_b")
+        # Between neighbouring blanks there is nothing to shift, so one shift per excess will do.
+        .where("blank_b > blank_a + 1 OR shift = sign(excess)")
+    )
 
     def edge(segment: str) -> Column:
-        return F.expr(f"int((size - excess) * bigint({segment}) div {_SEGMENTS})")
+        return F.expr(f"int((size - excess) * bigint({segment}) div {segments})")
 
-    head = F.left(text, edge("blank_a"))
-    middle = F.substr(text, edge("blank_a + 1") + F.col("shift") + 1, edge("blank_b") - edge("blank_a + 1"))
-    tail = F.substr(text, edge("blank_b + 1") + F.col("excess") + 1)
+    head = F.left("text", edge("blank_a"))
+    middle = F.substr("text", edge("blank_a + 1") + F.col("shift") + 1, edge("blank_b") - edge("blank_a + 1"))
+    tail = F.substr("text", edge("blank_b + 1") + F.col("excess") + 1)
     signature = F.xxhash64(F.expr("size - excess"), "blank_a", "blank_b", head, middle, tail)
-    return patterned.select(signature.alias("signature"), group, text)
+    return patterned.select(signature.alias("signature"), "group", "text")

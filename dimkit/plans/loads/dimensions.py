@@ -11,6 +11,7 @@ from dimkit.jobs.curation import curate_feed
 from dimkit.jobs.dimensions import (
     compact_dimension,
     dimension_table,
+    fill_placeholders,
     infer_properties,
     load_dimension,
     rebuild_dimension,
@@ -21,6 +22,7 @@ from dimkit.jobs.dimensions import (
 from dimkit.model import BROKERS, DIM_BROKER, DIM_PROPERTY, LISTINGS, TRANSACTIONS, Dimension, Feed
 from dimkit.operators.keys import dense_keys, highest_key
 from dimkit.plans.loads import RUN_DATE, RUN_TIME
+from dimkit.session import side_by_side
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import scratch_folder
 from dimkit.sources.versioned_table import read_table
@@ -90,6 +92,21 @@ def inferred_property_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("property_key", "property_id", "start_date", "end_date", "is_current", "waiting_sales")
 
 
+def inferred_members_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The placeholders of ``inferred_property_members`` that the listing feed then describes, as filled in."""
+    data, work = Dataset(spark, data_dir), scratch_folder(spark, "fill")
+    path = data.branch_dimension(DIM_PROPERTY, work)
+    side_by_side(
+        spark,
+        lambda: infer_properties(spark, data.feed_path(TRANSACTIONS), path),
+        lambda: curate_feed(spark, LISTINGS, data.feed_path(LISTINGS), f"{work}/curated"),
+    )
+    commit = fill_placeholders(spark, DIM_PROPERTY, f"{work}/curated", path)
+    table = dimension_table(spark, DIM_PROPERTY, path)
+    filled = table.written_by(commit) if commit else table.read().limit(0)
+    return filled.select(*DIM_PROPERTY.member_columns, "start_date")
+
+
 def dim_property_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property dimension without gaps, overlaps or wrong flags; changed versions are marked ``repaired``."""
     path = Dataset(spark, data_dir).branch_dimension(DIM_PROPERTY, scratch_folder(spark, "repair"))

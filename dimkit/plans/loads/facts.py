@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkit.functions.dates import midnight
 from dimkit.jobs.curation import curate_feed
 from dimkit.jobs.facts import backfill_brokers, fact_table, load_facts, publish_by_month, rekey_facts
+from dimkit.jobs.maintenance import table_changes
 from dimkit.jobs.summaries import refresh_monthly_summary
 from dimkit.model import DIM_BROKER, DIM_PROPERTY, FACT_KEY, FACT_TABLE, TRANSACTIONS
 from dimkit.operators.curation import latest_records
@@ -16,7 +17,7 @@ from dimkit.operators.dedupe import drop_stale
 from dimkit.plans.loads import RUN_TIME
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import scratch_folder
-from dimkit.sources.versioned_table import VersionedTable, read_table
+from dimkit.sources.versioned_table import read_table
 
 
 def fact_property_sales_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -29,11 +30,13 @@ def fact_property_sales_load(spark: SparkSession, data_dir: str, run_time: datet
 
 def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after upserting new and corrected transactions; the newer record wins."""
-    data, work = Dataset(spark, data_dir), scratch_folder(spark, FACT_TABLE)
-    path = data.branch_facts(work)
-    curate_feed(spark, TRANSACTIONS, data.feed_path(TRANSACTIONS), f"{work}/curated", stamp_delivery=True)
-    load_facts(spark, f"{work}/curated", *_dimension_paths(data), path, if_exists="upsert")
-    return read_table(spark, path)
+    return read_table(spark, _upsert_into_branch(Dataset(spark, data_dir)))
+
+
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that ``fact_incremental_upsert`` inserts, and those that it updates before and after."""
+    path = _upsert_into_branch(Dataset(spark, data_dir))
+    return table_changes(spark, path, since=fact_table(spark, path).history()[0].number)
 
 
 def fact_as_of_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +61,25 @@ def fact_publish_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly summary before and after it is refreshed with new, late and corrected sales."""
     data, work = Dataset(spark, data_dir), scratch_folder(spark, "summary")
-    sales, summary = fact_table(spark, data.branch_facts(work)), VersionedTable(spark, f"{work}/summary")
-    refresh_monthly_summary(sales, summary)
-    before = summary.read().toDF("sale_month", "sales_before", "revenue_before")
+    sales, summary = fact_table(spark, data.branch_facts(work)), f"{work}/summary"
+    before = refresh_monthly_summary(spark, sales.path, summary).toDF("sale_month", "sales_before", "revenue_before")
 
     # The summary needs no broker, so this private copy of the facts takes the batch without lookups.
     records = data.records(TRANSACTIONS).withColumn("updated_date", midnight("load_date"))
     batch = latest_records(records, TRANSACTIONS).selectExpr(*TRANSACTIONS.curated_layout, "string(NULL) AS broker_id")
     sales.upsert(drop_stale(batch, sales.read(), FACT_KEY, ["updated_date"], origin=records))
-    refresh_monthly_summary(sales, summary)
-    after = summary.read().toDF("sale_month", "sales_after", "revenue_after")
+    after = refresh_monthly_summary(spark, sales.path, summary).toDF("sale_month", "sales_after", "revenue_after")
     both = before.join(after, "sale_month", "full").fillna(0)
     return both.select("sale_month", "sales_before", "sales_after", "revenue_before", "revenue_after")
 
 
+def _upsert_into_branch(data: Dataset) -> str:
+    work = scratch_folder(data.spark, FACT_TABLE)
+    path = data.branch_facts(work)
+    curate_feed(data.spark, TRANSACTIONS, data.feed_path(TRANSACTIONS), f"{work}/curated", stamp_delivery=True)
+    load_facts(data.spark, f"{work}/curated", *_dimension_paths(data), path, if_exists="upsert")
+    return path
+
+
 def _dimension_paths(data: Dataset) -> tuple[str, str]:
     return data.table_path(DIM_PROPERTY.table), data.table_path(DIM_BROKER.table)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.dates import date_literal
+from dimkit.functions.parsing import parse_amount
+from dimkit.functions.tax import tax_due
 from dimkit.jobs.dimensions import dimension_table
 from dimkit.jobs.evolution import LISTING_RENAMES, load_evolving_dimension
 from dimkit.jobs.raw_zone import archive_files, file_id_of, land_files, unprocessed_folder
@@ -30,6 +32,16 @@ def read_transaction_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(file_id_of("file_name"), *TRANSACTIONS.columns, "ragged")
 
 
+def recover_shifted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed transaction lines that an unquoted price had shifted, put right again.
+
+    ``tax_agrees`` tells whether the line's own tax bears out the recovered price.
+    """
+    lines = read_csv_files(spark, TRANSACTIONS, _landed_folder(spark, data_dir, TRANSACTIONS), rejoin="sale_price")
+    tax_agrees = (parse_amount("tax_amount") == tax_due(parse_amount("sale_price"))).eqNullSafe(True)
+    return lines.where("rejoined").select(file_id_of("file_name"), *TRANSACTIONS.columns, tax_agrees.alias("tax_agrees"))
+
+
 def read_listing_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object of the landed listing files, and one row for each corrupt file."""
     objects = read_json_files(spark, LISTINGS, _landed_folder(spark, data_dir, LISTINGS))

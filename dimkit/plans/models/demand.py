@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.dates import date_literal, month_label, months_since
-from dimkit.model import DIM_PROPERTY
-from dimkit.operators.joins import join_on_id
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import materialize
 
@@ -33,14 +31,12 @@ def city_sales_forecast(
     The level of the last six months is carried forward at a constant growth rate. Small cities are too noisy
     for a rate of their own, so each city's rate is drawn towards that of the whole market.
     """
-    data, month = Dataset(spark, data_dir), F.col("month")
-    sales = (
-        data.sales()
-        .where(F.col("sale_date") >= date_literal(learn_from))
-        .select("property_id", months_since(first_month, "sale_date").alias("month"))
-    )
+    month = F.col("month")
     cities = materialize(
-        join_on_id(sales, data.current(DIM_PROPERTY, "city").dropna(), "property_id", "inner")
+        Dataset(spark, data_dir)
+        .listed_sales("city")
+        .where(F.isnotnull("city") & (F.col("sale_date") >= date_literal(learn_from)))
+        .withColumn("month", months_since(first_month, "sale_date"))
         .groupBy("city")
         .agg(
             F.count_if(month < 0).alias("known"),

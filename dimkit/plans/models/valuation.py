@@ -23,7 +23,6 @@ from dimkit.functions.text import fold_name
 from dimkit.model import DIM_PROPERTY
 from dimkit.operators.dedupe import earliest_per_key
 from dimkit.operators.history import version_order
-from dimkit.operators.joins import join_on_id
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import materialize, scratch_folder, small_table
 
@@ -41,9 +40,7 @@ def sale_price_model(
 
     The logarithm of the price is the sum of effects of city, property type and bedrooms, and a trend.
     """
-    data = Dataset(spark, data_dir)
-    priced = data.sales().where("sale_date IS NOT NULL AND sale_price > 0")
-    sales = join_on_id(priced, _with_folded_attributes(data.current(DIM_PROPERTY, *_ATTRIBUTES)), "property_id", "inner")
+    sales = Dataset(spark, data_dir).listed_sales(*_folded_attributes()).where("sale_price > 0")
     sales = sales.withColumn("trend", _clamped(months_since(cutoff, "sale_date"), *_TREND_MONTHS) / 12)
     is_past = F.col("sale_date") < date_literal(cutoff)
 
@@ -80,7 +77,7 @@ def quick_sale_model(
     log_price = F.ln(parse_amount("price"))
     listings = first_versions.select(
         "property_id",
-        *_ATTRIBUTES,
+        *_folded_attributes(),
         parse_listing_date("listing_date").alias("listed_on"),
         F.zeroifnull(F.round(log_price - F.lit(16), 1)).alias("log_price"),
         log_price.isNull().alias("unpriced"),
@@ -88,7 +85,7 @@ def quick_sale_model(
     sale_days = data.sales().select("property_id", "sale_date").distinct().toDF("sold_id", "sale_date")
     in_time = F.expr("property_id = sold_id") & F.datediff("sale_date", "listed_on").between(0, within_days)
     outcomes = listings.join(sale_days, in_time, "left").groupBy(*listings.columns)
-    outcomes = materialize(_with_folded_attributes(outcomes.agg(F.expr("count(sold_id) > 0 AS sold_quickly"))), "outcomes")
+    outcomes = materialize(outcomes.agg(F.expr("count(sold_id) > 0 AS sold_quickly")), "outcomes")
     is_past, terms = F.col("listed_on") < date_literal(score_from), ["log_price", "unpriced"]
 
     cells = (
@@ -108,9 +105,9 @@ def _clamped(value: Column, low: int, high: int) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _with_folded_attributes(rows: DataFrame) -> DataFrame:
+def _folded_attributes() -> list[Column]:
     """Spellings that differ in case or spacing become one value, and so do null and blank."""
-    return rows.withColumns({name: F.coalesce(fold_name(name), F.lit("")) for name in _ATTRIBUTES})
+    return [F.coalesce(fold_name(name), F.lit("")).alias(name) for name in _ATTRIBUTES]
 
 
 def _with_features(rows: DataFrame, terms: list[str]) -> DataFrame:
@@ -121,5 +118,5 @@ def _with_features(rows: DataFrame, terms: list[str]) -> DataFrame:
 def _fit(estimator: Estimator, cells: DataFrame, terms: list[str]) -> Model:
     """Fit with a faint prior on both 0 and 1, which keeps the model defined when there is nothing to learn."""
     prior = small_table(cells.sparkSession, [(0.0, 1e-6), (1.0, 1e-6)], {"label": "double", "weight": "double"})
-    training = cells.unionByName(prior, allowMissingColumns=True).hint("rebalance")
+    training = materialize(cells, "cells").unionByName(prior.coalesce(1), allowMissingColumns=True)
     return estimator.fit(_with_features(training, terms))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from dimkit.functions.dates import month_label
 from dimkit.functions.documents import csv_fields, json_member_names, unquote
 from dimkit.functions.parsing import parse_amount, parse_sale_date, sale_values
-from dimkit.functions.text import fold_id, names_where
-from dimkit.model import BROKERS, FEEDS, LISTINGS, TRANSACTIONS, Feed
+from dimkit.functions.text import fold_id, fold_name, is_blank, names_where
+from dimkit.model import BROKERS, DIM_PROPERTY, FEEDS, LISTINGS, TRANSACTIONS, Feed
 from dimkit.operators.curation import keyed_records, latest_per_delivery, latest_records, trimmed
+from dimkit.operators.dedupe import earliest_per_key
 from dimkit.operators.joins import join_on_id
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import materialize, replace_parquet, scratch_folder, small_table
@@ -156,6 +157,24 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans("sale_property", TRANSACTIONS, LISTINGS).union(orphans("listing_broker", LISTINGS, BROKERS))
 
 
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each way in which listings and stored versions write a city, with the commonest way as the standard.
+
+    Reports compare cities exactly, so every spelling that differs in case or spacing is a city of its own there.
+    """
+    data = Dataset(spark, data_dir)
+    mentions = data.records(LISTINGS).select("city").union(data.versions(DIM_PROPERTY).select("city"))
+    spellings = (
+        mentions.where(~is_blank("city"))
+        .groupBy("city")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", fold_name("city"))
+    )
+    commonest = earliest_per_key(spellings, ["folded"], [F.desc("row_count"), "city"])
+    standards = commonest.selectExpr("folded", "city AS standard_city")
+    return join_on_id(spellings, standards, "folded").select("city", "standard_city", "row_count")
+
+
 def double_booked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that repeat the property, date and price of a sale with a smaller transaction id."""
     deal = ["property_id", "sale_date", "sale_price"]

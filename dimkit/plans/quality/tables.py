@@ -118,8 +118,9 @@ def fact_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     status = first_name_where({failure: F.isnull(column) for column, failure in steps.items()}, "matched")
     directory = property_directory(data.versions(DIM_PROPERTY), data.versions(DIM_BROKER))
-    sales = latest_records(data.records(TRANSACTIONS), TRANSACTIONS)
-    return look_up_current(sales, directory).select(FACT_KEY, *steps, status.alias("lookup_status"))
+    records = data.records(TRANSACTIONS)
+    sales = look_up_current(latest_records(records, TRANSACTIONS), directory, origin=records)
+    return sales.select(FACT_KEY, *steps, status.alias("lookup_status"))
 
 
 def fact_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from dimkit.functions.parsing import parse_amount
 from dimkit.model import DIM_BROKER, DIM_PROPERTY
 from dimkit.operators.graphs import pagerank
 from dimkit.operators.history import attribute_changes, value_spells, version_order
-from dimkit.operators.joins import join_on_id
+from dimkit.operators.joins import join_on_id, look_up
 from dimkit.operators.neighbours import with_previous
-from dimkit.operators.versions import covering_versions, timeline, truthy_rows, versions_on
+from dimkit.operators.timelines import timeline
+from dimkit.operators.versions import covering_versions, truthy_rows, versions_on
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import materialize, replace_parquet, scratch_folder
 
@@ -27,12 +28,13 @@ def dim_current_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings_as_of_date(spark: SparkSession, data_dir: str, day: date = date(2024, 6, 30)) -> DataFrame:
     """Every property with its broker and company as the warehouse knew them on ``day``."""
     data = Dataset(spark, data_dir)
-    properties = versions_on(data.versions(DIM_PROPERTY), DIM_PROPERTY, day)
-    brokers = versions_on(data.versions(DIM_BROKER), DIM_BROKER, day)
-    return join_on_id(
-        properties.select("property_id", "property_key", *DIM_PROPERTY.tracked),
-        brokers.select("broker_id", "broker_key", *DIM_BROKER.tracked),
+    properties, brokers = data.versions(DIM_PROPERTY), data.versions(DIM_BROKER)
+    return look_up(
+        versions_on(properties, DIM_PROPERTY, day).select("property_id", "property_key", *DIM_PROPERTY.tracked),
+        versions_on(brokers, DIM_BROKER, day).select("broker_id", "broker_key", *DIM_BROKER.tracked),
         "broker_id",
+        spread_by="property_id",
+        origin=properties,
     )
 
 
@@ -62,9 +64,34 @@ def property_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_changes(Dataset(spark, data_dir).versions(DIM_PROPERTY), DIM_PROPERTY)
 
 
+def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An accumulating snapshot: per property, when it appeared, how its asking price moved and when it sold.
+
+    Versions without a readable price are passed over when prices are compared.
+    """
+    data, order = Dataset(spark, data_dir), version_order(DIM_PROPERTY)
+    versions = data.versions(DIM_PROPERTY).select("property_id", *order, parse_amount("price").alias("price"))
+    known = versions.groupBy("property_id").agg(
+        F.min("start_date").alias("first_seen"), F.count("*").alias("version_count")
+    )
+    priced = with_previous(versions.dropna(subset="price"), "property_id", order, ["price"])
+    prices = priced.groupBy("property_id").agg(
+        F.min_by("price", F.struct(*order)).alias("first_price"),
+        F.max_by("price", F.struct(*order)).alias("latest_price"),
+        F.expr("count_if(price < previous.price)").alias("price_cuts"),
+        F.expr("count_if(price > previous.price)").alias("price_rises"),
+    )
+    sales = data.sales().groupBy("property_id").agg(
+        F.count("*").alias("sale_count"), F.min("sale_date").alias("first_sold"), F.max("sale_date").alias("last_sold")
+    )
+    lifecycles = known.join(prices, "property_id", "left").join(sales, "property_id", "left")
+    return lifecycles.fillna(0, ["price_cuts", "price_rises", "sale_count"])
+
+
 def broker_company_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often brokers moved from one company to another, and how long they had stayed before."""
-    stays = materialize(value_spells(Dataset(spark, data_dir).versions(DIM_BROKER), DIM_BROKER, "company_name"), "stays")
+    versions = Dataset(spark, data_dir).versions(DIM_BROKER)
+    stays = materialize(value_spells(versions, DIM_BROKER, "company_name"), "stays")
     return (
         with_previous(stays, "broker_id", version_order(DIM_BROKER), ["start_date"])
         .where("previous IS NOT NULL")

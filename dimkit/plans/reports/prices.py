@@ -15,16 +15,14 @@ from dimkit.model import DIM_PROPERTY
 from dimkit.operators.joins import join_on_id
 from dimkit.operators.neighbours import with_previous
 from dimkit.operators.quantiles import exact_quantiles
-from dimkit.operators.versions import join_as_of
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import small_table
 
 
 def sale_price_outliers(spark: SparkSession, data_dir: str, factor: float = 4, min_sales: int = 10) -> DataFrame:
     """Sales priced more than ``factor`` times above or below the median of their city and property type."""
-    data, segment = Dataset(spark, data_dir), ["city", "property_type"]
-    priced = data.sales().dropna(subset="sale_price")
-    sales = join_on_id(priced, data.current(DIM_PROPERTY, *segment).dropna(), "property_id", "inner")
+    segment = ["city", "property_type"]
+    sales = Dataset(spark, data_dir).listed_sales(*segment).dropna(subset="sale_price").dropna(subset=segment)
     medians = exact_quantiles(sales, segment, "sale_price", {"median_price": 0.5}, interpolate=False)
     price, median = F.col("sale_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
@@ -37,21 +35,19 @@ def sale_price_outliers(spark: SparkSession, data_dir: str, factor: float = 4, m
 
 def sale_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of the sale prices per city, property type and bedroom count."""
-    data, segment = Dataset(spark, data_dir), ["city", "property_type", "bedrooms"]
-    priced = data.sales().where("sale_price > 0")
-    sales = join_on_id(priced, data.current(DIM_PROPERTY, *segment), "property_id", "inner")
+    segment = ["city", "property_type", "bedrooms"]
+    sales = Dataset(spark, data_dir).listed_sales(*segment).where("sale_price > 0")
     quartiles = {"price_p25": 0.25, "price_median": 0.5, "price_p75": 0.75}
     return exact_quantiles(sales, segment, "sale_price", quartiles).withColumnRenamed("row_count", "sale_count")
 
 
 def sale_to_asking_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and month, how sale prices compare with the asking price in force on the sale date."""
-    data = Dataset(spark, data_dir)
-    versions = data.versions(DIM_PROPERTY).withColumn("asking", parse_amount("price"))
-    sales = data.sales().where("sale_price > 0")
     return (
-        join_as_of(sales, versions, DIM_PROPERTY, "sale_date", ["city", "asking"], "inner")
-        .where("asking > 0")
+        Dataset(spark, data_dir)
+        .sales_as_of(DIM_PROPERTY, "city", "price")
+        .withColumn("asking", parse_amount("price"))
+        .where("sale_price > 0 AND asking > 0")
         .groupBy("city", month_label("sale_date").alias("sale_month"))
         .agg(
             F.count("*").alias("sale_count"),
@@ -123,6 +119,5 @@ def _fit_index(steps: Sequence[Row]) -> list[tuple[str, float | None, int]]:
     free = connected & ~is_base
     levels = np.zeros(len(months))
     levels[free] = np.linalg.solve(normal[np.ix_(free, free)], rises[free])
-    return [
-        (month, float(100 * np.exp(levels[i])) if connected[i] else None, int(normal[i, i])) for month, i in place.items()
-    ]
+    index = (100 * np.exp(levels)).tolist()
+    return [(month, index[i] if connected[i] else None, int(normal[i, i])) for month, i in place.items()]

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.dates import date_literal, month_label
 from dimkit.functions.parsing import parse_listing_date
+from dimkit.functions.tax import tax_due
 from dimkit.jobs.star_sql import run_sql
-from dimkit.model import DIM_BROKER, DIM_PROPERTY
-from dimkit.operators.joins import join_on_id
-from dimkit.operators.versions import covers, join_as_of, timeline
+from dimkit.model import DIM_BROKER, DIM_PROPERTY, FACT_KEY
+from dimkit.operators.joins import look_up
+from dimkit.operators.timelines import timeline
+from dimkit.operators.versions import covers
 from dimkit.sources.dataset import Dataset
 
 CITY_MONTH_STATEMENT = """
@@ -45,7 +47,8 @@ def company_broker_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("broker_id", "property_id")
         .agg(F.count("*").alias("sales"), F.sum("sale_price").alias("amount"))
     )
-    sales = join_on_id(per_property, data.current(DIM_BROKER, "company_name"), "broker_id")
+    companies = data.current(DIM_BROKER, "company_name")
+    sales = look_up(per_property, companies, "broker_id", spread_by="property_id", origin=data.facts())
     figures = [
         F.zeroifnull(F.sum("sales")).alias("sale_count"),
         F.count_distinct("property_id").alias("property_count"),
@@ -62,25 +65,24 @@ def company_broker_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_brokers_per_city(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """The brokers with the highest revenue in each city and year."""
-    data = Dataset(spark, data_dir)
-    ranking = Window.partitionBy("city", "sale_year").orderBy(F.desc("revenue"), "broker_id")
-    sales = data.sales().dropna(subset=["broker_id", "sale_date", "sale_price"])
+    rank = F.row_number().over(Window.partitionBy("city", "sale_year").orderBy(F.desc("revenue"), "broker_id"))
     return (
-        join_on_id(sales, data.current(DIM_PROPERTY, "city").dropna(), "property_id", "inner")
+        Dataset(spark, data_dir)
+        .listed_sales("city")
+        .dropna(subset=["city", "broker_id", "sale_date", "sale_price"])
         .groupBy("city", F.year("sale_date").alias("sale_year"), "broker_id")
         .agg(F.sum("sale_price").alias("revenue"), F.count("*").alias("sale_count"))
-        .select("city", "sale_year", F.row_number().over(ranking).alias("broker_rank"), "broker_id", "revenue", "sale_count")
+        .select("city", "sale_year", rank.alias("broker_rank"), "broker_id", "revenue", "sale_count")
         .where(F.col("broker_rank") <= places)
     )
 
 
 def company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's share of a month's revenue, crediting a sale to its broker's company on that day."""
-    data = Dataset(spark, data_dir)
-    sales = data.sales().where("sale_price > 0")
     revenues = (
-        join_as_of(sales, data.versions(DIM_BROKER), DIM_BROKER, "sale_date", ["company_name"], "inner")
-        .dropna(subset="company_name")
+        Dataset(spark, data_dir)
+        .sales_as_of(DIM_BROKER, "company_name")
+        .where("sale_price > 0 AND company_name IS NOT NULL")
         .groupBy(F.trunc("sale_date", "month").alias("month"), "company_name")
         .agg(F.sum("sale_price").alias("revenue"))
     )
@@ -105,10 +107,10 @@ def broker_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker's revenue if sales follow the property's present broker, and its broker on the sale date."""
     data = Dataset(spark, data_dir)
     past = timeline(data.versions(DIM_PROPERTY), DIM_PROPERTY, ["broker_id"]).withColumnRenamed("broker_id", "past")
-    present = data.current(DIM_PROPERTY, F.col("broker_id").alias("present"))
-    sales = data.sales().dropna(subset="sale_price")
+    brokers = past.join(data.current(DIM_PROPERTY, F.col("broker_id").alias("present")), "property_id").dropna()
     shifts = (
-        join_on_id(sales, past.join(present, "property_id").dropna(), "property_id", "inner", covers(F.col("sale_date")))
+        look_up(data.sales(), brokers, "property_id", "inner", covers(F.col("sale_date")), spread_by=FACT_KEY)
+        .dropna(subset="sale_price")
         .groupBy("present", "past")
         .agg(F.sum("sale_price").alias("revenue"), F.expr("count_if(present <> past)").alias("moved"))
     )
@@ -117,13 +119,55 @@ def broker_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.toDF("broker_id", *figures).groupBy("broker_id").agg(*(F.sum(name).alias(name) for name in figures))
 
 
+def broker_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the brokers who first sold in a month, how many sold in each later month, and for how much."""
+    # However much a broker sells, these windows hold one row per calendar month.
+    broker, cohort = Window.partitionBy("broker_id"), Window.partitionBy("cohort_month")
+    return (
+        Dataset(spark, data_dir)
+        .sales()
+        .dropna(subset=["broker_id", "sale_date"])
+        .groupBy("broker_id", F.trunc("sale_date", "month").alias("month"))
+        .agg(F.sum("sale_price").alias("revenue"))
+        .withColumn("debut", F.min("month").over(broker))
+        .groupBy(
+            month_label("debut").alias("cohort_month"),
+            F.months_between("month", "debut").cast("int").alias("months_later"),
+        )
+        .agg(F.count("*").alias("active_brokers"), F.zeroifnull(F.sum("revenue")).alias("revenue"))
+        .withColumn("retention", F.col("active_brokers") / F.max("active_brokers").over(cohort))
+    )
+
+
+def tax_shortfall_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and month, the tax due on the stored sales and how far the recorded tax is below or above it.
+
+    Only sales with a readable price count. A tax that cannot be read counts as none recorded.
+    """
+    due = tax_due(F.col("sale_price"))
+    return (
+        Dataset(spark, data_dir)
+        .listed_sales("city")
+        .dropna(subset="sale_price")
+        .withColumns({"due": due, "missing": due - F.zeroifnull("tax_amount")})
+        .groupBy("city", month_label("sale_date").alias("sale_month"))
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.expr("count_if(missing <> 0)").alias("mistaxed_sales"),
+            F.sum("due").alias("tax_due"),
+            F.expr("sum(greatest(missing, 0))").alias("shortfall"),
+            F.expr("sum(greatest(-missing, 0))").alias("excess"),
+        )
+    )
+
+
 def listing_time_to_sale(spark: SparkSession, data_dir: str, report_date: date = date(2024, 12, 31)) -> DataFrame:
     """For each current listing, the days until its first sale, or until ``report_date`` if it is unsold."""
     data, report_day = Dataset(spark, data_dir), date_literal(report_date)
     listings = data.current(DIM_PROPERTY, "city", parse_listing_date("listing_date").alias("listing_date"))
     # However often a property sells, it has at most one row per date here.
     sale_days = data.sales().select("property_id", "sale_date").distinct().toDF("sold_id", "sale_date")
-    on_market = (F.col("property_id") == F.col("sold_id")) & F.col("sale_date").between(F.col("listing_date"), report_day)
+    on_market = F.expr("property_id = sold_id") & F.col("sale_date").between(F.col("listing_date"), report_day)
     return (
         listings.where(F.col("listing_date") <= report_day)
         .join(sale_days, on_market, "left")
@@ -136,12 +180,12 @@ def listing_time_to_sale(spark: SparkSession, data_dir: str, report_date: date =
 
 def rolling_city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily sales with trailing 30-day and year-to-date totals. Unpriced sales count too."""
-    data = Dataset(spark, data_dir)
-    sales = data.sales().dropna(subset="sale_date")
     trailing = Window.partitionBy("city").orderBy(F.unix_date("sale_date")).rangeBetween(-29, 0)
     year_to_date = Window.partitionBy("city", F.year("sale_date")).orderBy("sale_date")
     return (
-        join_on_id(sales, data.current(DIM_PROPERTY, "city").dropna(), "property_id", "inner")
+        Dataset(spark, data_dir)
+        .listed_sales("city")
+        .dropna(subset=["city", "sale_date"])
         .groupBy("city", "sale_date")
         .agg(F.count("*").alias("sale_count"), F.zeroifnull(F.sum("sale_price")).alias("revenue"))
         .withColumns(

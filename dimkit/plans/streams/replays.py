@@ -6,7 +6,7 @@ backlog, and once more when the newest delivery lands.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,24 +46,29 @@ class Replay:
 
     def run(self, job: Callable[..., None], *arguments: object, **options: object) -> None:
         """Land the backlog and run the job; then land the newest delivery and run it again."""
-        names = self._landing_names
-        staging = [partial(write_feed, self.data.records(feed), feed, self.path(f"staged/{names[feed]}")) for feed in names]
-        side_by_side(self.spark, *staging)
-        staged = {name: landed_deliveries(self.spark, self.path(f"staged/{name}")) for name in names.values()}
+        staged = self.stage()
         for wave in (slice(None, -1), slice(-1, None)):
-            self._land({name: deliveries[wave] for name, deliveries in staged.items()})
+            self.land(drop for drops in staged for drop in drops[wave])
             job(self.spark, *arguments, **options)
 
+    def stage(self) -> list[list[str]]:
+        """Write each feed's deliveries beside its landing folder. Returns them per feed, in date order."""
+        return side_by_side(self.spark, *(partial(self._stage, *landing) for landing in self._landing_names.items()))
+
+    def land(self, drops: Iterable[str]) -> None:
+        """Move staged deliveries into their landing folders, each as a whole."""
+        for drop in drops:
+            storage.move(self.spark, self.path(f"staged/{drop}"), self.path(f"landing/{drop}"))
+
     def result(self, layout: Layout) -> DataFrame:
         """The given columns of the table at ``output``, which has no rows if nothing was delivered."""
         return VersionedTable(self.spark, self.output).read_or_empty(layout).select(*layout)
 
-    def _land(self, deliveries: Mapping[str, list]) -> None:
-        for name, dates in deliveries.items():
-            staged, landing = self.path(f"staged/{name}"), self.path(f"landing/{name}")
-            storage.make_folder(self.spark, landing)
-            for day in dates:
-                storage.move(self.spark, delivery_folder(staged, day), delivery_folder(landing, day))
+    def _stage(self, feed: Feed, name: str) -> list[str]:
+        staged = self.path(f"staged/{name}")
+        storage.make_folder(self.spark, self.path(f"landing/{name}"))
+        write_feed(self.data.records(feed), feed, staged)
+        return [delivery_folder(name, day) for day in landed_deliveries(self.spark, staged)]
 
 
 def stream_bookmarked_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dimkit.functions.parsing import sale_values
-from dimkit.model import FACT_KEY, FACT_LAYOUT, FACT_TABLE, Dimension, Feed, Layout, ddl
+from dimkit.model import DIM_PROPERTY, FACT_KEY, FACT_TABLE, STAR_TABLES, Dimension, Feed, Layout, ddl
+from dimkit.operators.joins import look_up
+from dimkit.operators.timelines import join_as_of
 from dimkit.operators.versions import current_versions
 from dimkit.sources import storage
 from dimkit.sources.feeds import feed_path, read_feed
@@ -49,7 +51,7 @@ class Dataset:
 
     def versions(self, dimension: Dimension) -> DataFrame:
         """Every version of a dimension."""
-        return self._read(dimension.table, dimension.layout)
+        return self._read(dimension.table)
 
     def current(self, dimension: Dimension, *columns: Column | str) -> DataFrame:
         """The id and the given columns of each member's current version."""
@@ -57,28 +59,37 @@ class Dataset:
 
     def facts(self) -> DataFrame:
         """The fact table as stored, with dates and amounts as text."""
-        return self._read(FACT_TABLE, FACT_LAYOUT)
+        return self._read(FACT_TABLE)
 
     def sales(self) -> DataFrame:
         """The fact table with real dates and amounts, null where the text is malformed."""
         return self.facts().withColumns(sale_values())
 
+    def listed_sales(self, *columns: Column | str) -> DataFrame:
+        """The ``sales`` whose property has a current version, with the given columns of it."""
+        return look_up(self.sales(), self.current(DIM_PROPERTY, *columns), "property_id", "inner", spread_by=FACT_KEY)
+
+    def sales_as_of(self, dimension: Dimension, *columns: str) -> DataFrame:
+        """The ``sales`` whose property or broker had a version on the sale date, with the given columns of it."""
+        versions = self.versions(dimension)
+        return join_as_of(self.sales(), versions, dimension, "sale_date", columns, "inner", spread_by=FACT_KEY)
+
     def branch_dimension(self, dimension: Dimension, folder: str) -> str:
         """Start a writable table in ``folder`` from a dimension, without copying it. Returns its path."""
-        return self._branch(dimension.table, dimension.surrogate, dimension.layout, folder)
+        return self._branch(dimension.table, folder)
 
     def branch_facts(self, folder: str) -> str:
         """Start a writable table in ``folder`` from the fact table, without copying it. Returns its path."""
-        return self._branch(FACT_TABLE, FACT_KEY, FACT_LAYOUT, folder)
+        return self._branch(FACT_TABLE, folder)
 
-    def _read(self, table: str, layout: Layout) -> DataFrame:
-        path = self.table_path(table)
+    def _read(self, table: str) -> DataFrame:
+        path, (_, layout) = self.table_path(table), STAR_TABLES[table]
         if path.endswith(".parquet"):
             return self.spark.read.schema(ddl(layout)).parquet(path)
         return VersionedTable(self.spark, path).read()
 
-    def _branch(self, table: str, key: str, layout: Layout, folder: str) -> str:
-        origin = self.table_path(table)
+    def _branch(self, table: str, folder: str) -> str:
+        origin, (key, layout) = self.table_path(table), STAR_TABLES[table]
         branch = VersionedTable(self.spark, f"{folder}/{table}", key)
         if origin.endswith(".parquet"):
             branch.adopt(origin, layout)

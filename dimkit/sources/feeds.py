@@ -8,9 +8,10 @@ business fields as text under their curated names, plus ``load_date`` and ``row_
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.model import Feed, ddl, quoted
@@ -61,13 +62,17 @@ def list_deliveries(spark: SparkSession, feed: Feed, path: str, *, multi_line: b
     return sorted(row.load_date for row in dates.collect())
 
 
-def split_deliveries(records: DataFrame) -> dict[date, DataFrame]:
-    """``records`` by delivery in date order, computed once so that each part reads only its own files."""
+def split_deliveries(records: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """Each delivery's date and records, in date order.
+
+    ``records`` are computed once, so that each part reads only its own files. Those last until the loop ends.
+    """
     spark = records.sparkSession
-    path = storage.scratch_folder(spark, "deliveries")
-    records.write.partitionBy("load_date").parquet(path)
-    reader = spark.read.schema(records.drop("load_date").schema)
-    return {day: reader.parquet(delivery_folder(path, day)) for day in landed_deliveries(spark, path)}
+    with storage.scratch_space(spark, "deliveries") as folder:
+        records.write.partitionBy("load_date").mode("append").parquet(folder)
+        reader = spark.read.schema(records.drop("load_date").schema)
+        for day in landed_deliveries(spark, folder):
+            yield day, reader.parquet(delivery_folder(folder, day))
 
 
 def read_feed(spark: SparkSession, feed: Feed, path: str, *, multi_line: bool = False) -> DataFrame:
@@ -86,7 +91,7 @@ def read_feed(spark: SparkSession, feed: Feed, path: str, *, multi_line: bool =
         files = _read_csv(spark, feed, path, multi_line)
     unclaimed = {name.lower(): F.col(quoted(name)) for name in files.columns}
 
-    def claim(name: str):
+    def claim(name: str) -> Column:
         return unclaimed.pop(name.lower(), F.lit(None).cast(feed.delivery_layout[name]))
 
     written_on = F.expr("date_from_unix_date(int(unix_seconds(_metadata.file_modification_time) div 86400))")

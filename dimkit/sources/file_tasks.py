@@ -1,7 +1,7 @@
-"""Writing and moving individual files from Spark tasks, which Spark's own writers cannot do.
+"""Writing, measuring and moving individual files from Spark tasks, which Spark's own sources cannot do.
 
-Both operations can be repeated, so a retried task or a restarted job does no harm. The task functions are
-closures over plain values and need only pyarrow on the executors.
+Every operation can be repeated, so a retried task or a restarted job does no harm. The task functions are
+closures over plain values and need only pyarrow on the executors. Each row's ``path`` lies below ``root``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dimkit.sources import storage
 
@@ -18,53 +21,67 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def write_files(files: DataFrame, root: str) -> None:
-    """Write each row's ``body``, byte for byte in UTF-8, to its ``path`` below ``root``."""
+    """Write each row's ``body``, byte for byte in UTF-8, to its ``path``."""
 
-    def write(filesystem, base, row):
-        with filesystem.open_output_stream(f"{base}/{row['path']}", compression=None) as stream:
+    def write(folder: FileSystem, row: dict) -> None:
+        with folder.open_output_stream(row["path"], compression=None) as stream:
             stream.write(row["body"])
 
-    _for_each_file(files.selectExpr("path", "binary(body) AS body"), root, write)
+    _create_each(files.selectExpr("path", "binary(body) AS body"), root, write)
 
 
 def move_files(moves: DataFrame, root: str) -> None:
-    """Move each row's ``source`` to its ``path``, both below ``root``. No file is ever replaced."""
+    """Move each row's ``source`` to its ``path``. No file is ever replaced by another."""
 
-    def move(filesystem, base, row):
-        source, target = filesystem.get_file_info([f"{base}/{row['source']}", f"{base}/{row['path']}"])
+    def move(folder: FileSystem, row: dict) -> None:
+        source, target = folder.get_file_info([row["source"], row["path"]])
         if target.is_file and source.is_file:
             # An object store moves by copying first, so a stop can leave the same file in both places.
-            with filesystem.open_input_file(source.path) as old, filesystem.open_input_file(target.path) as new:
+            with folder.open_input_file(source.path) as old, folder.open_input_file(target.path) as new:
                 if old.read() != new.read():
                     raise FileExistsError(target.path)
         if source.is_file or not target.is_file:
-            filesystem.move(source.path, target.path)
+            folder.move(source.path, target.path)
 
-    _for_each_file(moves.select("source", "path"), root, move)
+    _create_each(moves.select("source", "path"), root, move)
 
 
-def _arrow_uri(qualified_path: str) -> str:
-    scheme, rest = qualified_path.split(":", 1)
-    authority, _, path = rest.removeprefix("//").partition("/")
-    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/{quote(path)}"
+def with_sizes(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``size_bytes`` of the file at each row's ``path``, null if there is none."""
+
+    def measure(folder: FileSystem, batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes = [entry.size for entry in folder.get_file_info(batch["path"].to_pylist())]
+        return batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+    return _map_batches(files, root, measure, StructType([*files.schema, StructField("size_bytes", LongType())]))
+
+
+def _create_each(rows: DataFrame, root: str, create: Callable[[FileSystem, dict], None]) -> None:
+    def create_all(folder: FileSystem, batch: pa.RecordBatch) -> pa.RecordBatch:
+        files = batch.to_pylist()
+        for parent in {row["path"].rpartition("/")[0] for row in files}:
+            folder.create_dir(parent)
+        for row in files:
+            create(folder, row)
+        return batch.select(["path"])
 
+    _map_batches(rows, root, create_all, "path string").write.format("noop").mode("append").save()
 
-def _for_each_file(rows: DataFrame, root: str, action: Callable) -> None:
+
+def _map_batches(rows: DataFrame, root: str, task: Callable, schema: StructType | str) -> DataFrame:
     spark = rows.sparkSession
     uri = _arrow_uri(storage.qualified(spark, root))
 
     def run(batches):
-        from pyarrow.fs import FileSystem
-
         filesystem, base = FileSystem.from_uri(uri)
-        for batch in batches:
-            files = batch.to_pylist()
-            for folder in {f"{base}/{row['path']}".rpartition("/")[0] for row in files}:
-                filesystem.create_dir(folder)
-            for row in files:
-                action(filesystem, base, row)
-            yield batch.select(["path"])
+        return (task(SubTreeFileSystem(base, filesystem), batch) for batch in batches)
 
     # The cost is per file and not per byte, so the rows are spread over all cores however small they are.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    rows.repartition(tasks, "path").mapInArrow(run, "path string").write.format("noop").mode("append").save()
+    return rows.repartition(tasks, "path").mapInArrow(run, schema)
+
+
+def _arrow_uri(qualified_path: str) -> str:
+    scheme, rest = qualified_path.split(":", 1)
+    authority, _, path = rest.removeprefix("//").partition("/")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/{quote(path)}"

@@ -17,6 +17,7 @@ from dimkit.operators.joins import join_on_id
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _BLANK_LINE = r"\A *+\r?\z"
+_GROUPED_DIGITS = r"\A[0-9]{1,3}(?:,[0-9]{3})++\z"
 
 
 def read_whole_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
@@ -28,20 +29,22 @@ def read_whole_files(spark: SparkSession, folder: str, max_bytes: int | None = N
 
 
 def read_csv_files(
-    spark: SparkSession, feed: Feed, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, feed: Feed, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, rejoin: str | None = None
 ) -> DataFrame:
     """One row per data line, its fields found by name in its own file's header, ignoring case.
 
     Absent and empty fields are null. ``ragged`` marks lines with more or fewer fields than their header,
-    which is what an unquoted comma in a price causes.
+    which is what an unquoted comma in a price causes. If ``rejoin`` names such a column, lines whose surplus
+    fields are just its groups of thousands are mended instead, and marked ``rejoined``.
     """
     lines = _lines_of_small_files(spark, feed, folder, whole_file_bytes).unionByName(
         _lines_of_large_files(spark, feed, folder, whole_file_bytes)
     )
     split = lines.select("file_name", "position", "header", csv_fields(_without_cr("line")).alias("fields"))
+    if rejoin:
+        split = _rejoin_amount(split, rejoin)
     picked = split.select(
-        "file_name",
-        "position",
+        *split.drop("header", "fields").columns,
         *(F.get("fields", F.col(f"header.index_of.{name}")).alias(name) for name in feed.columns),
         (F.size("fields") != F.col("header.width")).alias("ragged"),
     )
@@ -70,6 +73,15 @@ def _without_cr(line: Column | str) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def _rejoin_amount(lines: DataFrame, column: str) -> DataFrame:
+    at, width = F.col(f"header.index_of.{column}"), F.col("header.width")
+    pieces = F.size("fields") - width + 1
+    amount = F.when((at >= 0) & (pieces > 1), F.array_join(F.slice("fields", at + 1, pieces), ","))
+    mended = F.concat(F.slice("fields", 1, at), F.array(amount), F.slice("fields", at + pieces + 1, width))
+    fits = amount.rlike(_GROUPED_DIGITS).eqNullSafe(True)
+    return lines.withColumns({"fields": F.when(fits, mended).otherwise(F.col("fields")), "rejoined": fits})
+
+
 def _position(block: Column, line: Column) -> Column:
     return F.struct(block.cast("bigint").alias("block"), line.cast("bigint").alias("line")).alias("position")
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -102,21 +104,46 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/dimkit/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new ``scratch_folder`` that is removed afterwards, for what no returned DataFrame depends on."""
+    folder = scratch_folder(spark, label)
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
+
+
+def create_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new plain Parquet table, and return the table as written."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def check_replaceable(spark: SparkSession, path: str, partition_column: str | None = None) -> None:
+    """Raise unless ``path`` is absent or holds only Parquet that Spark wrote, so a mistyped path costs no data."""
+    own_names = r"[._].*|part-.*\.parquet" + (f"|{partition_column}=.*" if partition_column else "")
+    for name in list_names(spark, path):
+        if not re.fullmatch(own_names, name):
+            raise FileExistsError(f"{path} holds {name}, so it is not a table that may be replaced")
+
+
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of a plain Parquet table, and return the table as written."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     log.info("%s: replaced", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space.
+    """Compute ``rows`` once into a ``scratch_folder``, where they stay for whoever holds the result.
 
     This cuts the lineage in a way that outlives lost executors, and tells the planner the true size.
     """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return create_parquet(rows, scratch_folder(rows.sparkSession, label))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], layout: Layout) -> DataFrame:

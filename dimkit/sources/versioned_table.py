@@ -18,7 +18,7 @@ import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,6 +183,10 @@ class VersionedTable:
         self._visible(head.layers, head.layout).write.parquet(self._layer_path(layer))
         return self._publish("compact", head.layout, [layer])
 
+    def restore(self, number: int) -> Commit:
+        """Commit the content and the progress of an earlier commit again. No rows are written."""
+        return self._advance(replace(self.commit(number), number=self._next_number, action="restore", notes={}))
+
     def unused_folders(self) -> list[str]:
         """Layers of stopped writes and of replaced states, for a retention policy to clear."""
         names = storage.list_names(self.spark, f"{self.path}/{_DATA}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimkit.model import Feed
 from dimkit.operators.curation import keyed_records, latest_per_delivery
+from dimkit.operators.joins import narrowed_to
 from dimkit.sources import storage
 from dimkit.sources.feeds import delivery_folder, landed_deliveries, stream_feed
 from dimkit.streaming.bookmarks import Batch, process_available
@@ -50,7 +51,8 @@ def drop_resends(spark: SparkSession, feed: Feed, landing_path: str, bookmark_pa
         output = batch.table(output_path)
         if output.exists:
             same = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in feed.columns]
-            fresh = fresh.alias("fresh").join(output.read().alias("seen"), same, "left_anti")
+            seen = narrowed_to(output.read(), batch.rows, feed.key)
+            fresh = fresh.alias("fresh").join(seen.alias("seen"), same, "left_anti")
         batch.append_once(output_path, fresh)
 
     process_available(stream_feed(spark, feed, landing_path), bookmark_path, append)

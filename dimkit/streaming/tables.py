@@ -54,7 +54,7 @@ def upsert_enriched_sales(
             return
         properties, brokers = read_table(table.spark, property_path), read_table(table.spark, broker_path)
         directory = property_directory(properties, brokers, ["city"], ["company_name"])
-        sales = look_up_current(latest_records(batch.rows, TRANSACTIONS), directory).select(
+        sales = look_up_current(latest_records(batch.rows, TRANSACTIONS), directory, origin=batch.rows).select(
             *(FACT_KEY, "property_id", "city", "broker_id", "company_name", *_SALE_VALUES),
             midnight("load_date").alias("updated_date"),
             *ARRIVAL,

@@ -44,11 +44,16 @@ def current_properties(versions):
     return {row["property_id"]: row for row in in_key_order if row["is_current"] == "Y"}
 
 
-def csv_rows(body, names):
-    """The named fields of each data line, and whether it is ragged."""
+def csv_lines(body):
+    """The header in lower case, and the fields of each data line."""
     lines = [line for line in re.split("\r?\n", body.removeprefix(BOM)) if line.strip(" ")]
     header, *rows = csv.reader(lines or [""])
-    header = [name.lower() for name in header]
+    return [name.lower() for name in header], rows
+
+
+def csv_rows(body, names):
+    """The named fields of each data line, and whether it is ragged."""
+    header, rows = csv_lines(body)
     for fields in rows:
         by_name = dict(reversed(list(zip(header, fields + [None] * len(header)))))
         yield *(by_name.get(name.lower()) or None for name in names), len(fields) != len(header)

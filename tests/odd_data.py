@@ -32,6 +32,9 @@ CSV_BODIES = [
     BOM,
     "{0},{1},{2}",
     "{0},{1},{2}\n1,a,x\n1,a,x\n2,b\n3,c,y,surplus\n",
+    "{0},{1},{2}\n7,1,200,x\n8,1,20,x\n9,12,345,678,x\n10,1,200,x,surplus\n",
+    "{1},{0}\n1,200,11\n1234,567,12\n",
+    "{0},{1}\n13,1,200\n",
     BOM + '"{2}","{0}",{1}\r\n"x, y",4,"say ""hi"""\r\n\r\n   \r\n"",,""""\r\n',
     "\n  \n{1},remark,{1},{0}\n first ,r,second,5\n{1},remark,{1},{0}\n\t\n,,,",
     "{0}\n6\ntrailing,\n" + '"' + 'long ""text"", ' * 3000 + '"\n',

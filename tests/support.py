@@ -2,11 +2,13 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from importlib.resources import files
 from itertools import count
 from pathlib import Path
 from threading import Lock
 from unittest.mock import patch
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +24,7 @@ LAYOUTS = {
     "landed_files": LANDED_FILES_LAYOUT,
 }
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "date": pa.date32(), "timestamp_ntz": pa.timestamp("us")}
+STATEMENTS = {path.stem: path.read_text() for path in sorted(files("dimkit.plans").glob("*/*.sql"))}
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -52,6 +55,14 @@ def read_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def sql_result(name, data_dir):
+    """What DuckDB makes of the SQL file beside a plan, as an Arrow table."""
+    with duckdb.connect() as database:
+        for table in LAYOUTS:
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return database.sql(STATEMENTS[name]).to_arrow_table()
+
+
 def rows_of(frame, *columns):
     """The rows of a DataFrame as a multiset of tuples."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))

@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 
 from dimkit.jobs import dimensions
-from dimkit.jobs.evolution import load_evolving_dimension
+from dimkit.jobs.evolution import load_evolving_dimension, load_listing_files
 from dimkit.model import BROKERS, DIM_BROKER, DIM_PROPERTY, LISTINGS, OPEN_END, TRANSACTIONS, Dimension
 from dimkit.operators.history import violations
 from dimkit.sources.dataset import Dataset
@@ -71,6 +71,17 @@ def test_dense_keys_start_at_one_and_continue_without_gaps(spark, path, load):
     assert sorted(rows_of(read_table(spark, path), "shop_key", "shop_id")) == [(1, "a"), (2, "b"), (3, "a"), (4, "c")]
 
 
+def test_a_placeholder_is_filled_in_place_once(spark, tmp_path, path, load):
+    load([("waiting", None, None, None), ("unknown", None, None, None), ("known", "Ash", None, None)], MAY)
+    keys = rows_of(read_table(spark, path), "shop_key", "shop_id")
+    members = [("waiting", "Birch", None, "2"), ("unknown", None, None, None), ("known", "Birch", "Bo", "2")]
+    curated = write_parquet(tmp_path / "later.parquet", dict.fromkeys(SHOP.member_columns, "string"), members)
+    assert [bool(dimensions.fill_placeholders(spark, SHOP, curated, path)) for _ in range(2)] == [True, False]
+    assert rows_of(read_table(spark, path), "shop_key", "shop_id") == keys
+    assert histories(spark, path)["waiting"] == [("Birch", None, "2", MAY, OPEN_END, "Y")]
+    assert histories(spark, path)["known"] == [("Ash", None, None, MAY, OPEN_END, "Y")]
+
+
 def test_an_unreadable_dimension_is_never_replaced(tmp_path, path, load):
     load([("shop", "Ash", "Ana", "")], MAY)
     # Made-up damage: a second commit that was cut short.
@@ -153,6 +164,15 @@ def test_fields_beyond_the_column_limit_are_kept_as_json(spark, path, evolve):
     assert set(kept) == {("P1", "3", '{"a":"1","b":"2"}'), ("P2", "4", None)}
 
 
+def test_a_folder_of_listing_files_is_merged_in_name_order(spark, tmp_path, path):
+    write_text(tmp_path / "files/1.json", json.dumps([{"propertyId": "P1", "floorArea": 70}]))
+    write_text(tmp_path / "files/2.json", json.dumps({"propertyId": "P1", "floorArea": 80, "listedOn": "01-05-2025"}))
+    # Made-up damage: a file that was cut short.
+    write_text(tmp_path / "files/3.json", '[{"propertyId": "P1", "floorArea": 90}, {"prop')
+    load_listing_files(spark, str(tmp_path / "files"), str(tmp_path / "curated"), path, MAY)
+    assert rows_of(read_table(spark, path), "floor_area", "listing_date") == {("80", "01-05-2025"): 1}
+
+
 def test_odd_files_do_not_break_the_history(spark, odd_data, tmp_path, path):
     files = Dataset(spark, odd_data).landed_files().selectExpr("date(landed_at) AS load_date", "file_id AS row_id", "body")
     load_evolving_dimension(spark, DIM_PROPERTY, LISTINGS, json_objects(files), str(tmp_path / "curated"), path, MAY)

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from dimkit.jobs.facts import backfill_brokers, fact_table, load_facts, publish_by_month
+from dimkit.jobs.facts import backfill_brokers, load_facts, publish_by_month
 from dimkit.jobs.summaries import refresh_monthly_summary
 from dimkit.model import DIM_BROKER, DIM_PROPERTY, OPEN_END, TRANSACTIONS
-from dimkit.sources.versioned_table import UnreadableTable, VersionedTable, read_table
+from dimkit.sources.versioned_table import UnreadableTable, read_table
 from tests.support import rows_of, run_with_stops, write_parquet, write_text
 
 SINCE = date(2024, 1, 1)
@@ -100,9 +100,7 @@ def test_republishing_months_leaves_the_others_untouched(spark, tmp_path, path,
 
 def test_the_summary_follows_corrections_and_counts_nothing_twice(spark, tmp_path, path, load):
     def refreshed():
-        summary = VersionedTable(spark, str(tmp_path / "summary"))
-        refresh_monthly_summary(fact_table(spark, path), summary)
-        return sorted(summary.read().collect())
+        return sorted(refresh_monthly_summary(spark, path, str(tmp_path / "summary")).collect())
 
     load([sale("T1"), sale("T2", sold_on=None)])
     assert refreshed() == refreshed() == [("2025-01", 1, 100), ("unknown", 1, 100)]

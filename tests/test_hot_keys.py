@@ -1,17 +1,19 @@
 """A key that holds a third of the rows must not end up in one task."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from dimkit.jobs.star_sql import run_sql
-from dimkit.model import DIM_PROPERTY
+from dimkit.model import DIM_PROPERTY, LISTINGS
 from dimkit.operators.dedupe import latest_per_key
-from dimkit.operators.joins import join_on_id
+from dimkit.operators.joins import join_on_id, look_up
 from dimkit.operators.neighbours import with_previous
+from dimkit.operators.scd2 import merge_changes
 from dimkit.sources.dataset import Dataset
-from tests.support import final_plan, settings
+from tests.support import final_plan, rows_of, settings
 
 ROWS = 60_000
 
@@ -55,6 +57,31 @@ def test_lookup_in_a_deduplicated_table_splits_the_hot_key(skewed, as_on_a_clust
     assert "skew=true" in final_plan(joined.groupBy("property_id", "latest").agg(F.max("payload")))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot", ["'hot'", "NULL"])
+def test_salting_spreads_the_hot_key_and_changes_no_result(spark, skewed, as_on_a_cluster, how, hot):
+    rows = skewed.withColumn("property_id", F.expr(f"if(property_id = 'hot', {hot}, property_id)"))
+    members = skewed.where("number < 4000").groupBy("property_id").agg(F.max("number").alias("latest"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = look_up(rows, members, "property_id", how, spread_by="number")
+        assert rows_of(joined) == rows_of(rows.join(members, "property_id", how))
+        assert largest_partition(joined) < ROWS / 10
+
+
+@pytest.mark.parametrize("threshold, broadcast", [("10m", True), ("1k", False)])
+def test_a_lookup_broadcasts_only_what_is_small(spark, small_data, threshold, broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = final_plan(Dataset(spark, small_data).listed_sales("city"))
+    assert ("BroadcastHashJoin" in plan, "_salt" in plan) == (broadcast, not broadcast)
+
+
+def test_merging_a_small_batch_shuffles_no_versions(spark, small_data):
+    data = Dataset(spark, small_data)
+    changes = merge_changes(data.versions(DIM_PROPERTY), data.records(LISTINGS), DIM_PROPERTY, date(2025, 9, 15))
+    shuffled = re.findall(r"- Exchange hashpartitioning[^\n]*\n([^\n]*)", final_plan(changes))
+    assert len(shuffled) == 1 and "HashAggregate" in shuffled[0]
+
+
 def test_sql_views_let_spark_split_the_hot_key(spark, small_data, skewed, as_on_a_cluster):
     skewed.createOrReplaceTempView("skewed")
     joined = run_sql(spark, small_data, "SELECT payload, city FROM skewed LEFT JOIN current_property USING (property_id)")

@@ -15,7 +15,7 @@ from dimkit.operators.keys import dense_keys, highest_key, sparse_keys
 from dimkit.operators.neighbours import with_following, with_previous
 from dimkit.operators.quantiles import exact_quantiles
 from dimkit.operators.similarity import near_duplicates
-from dimkit.operators.versions import join_as_of
+from dimkit.operators.timelines import join_as_of
 from tests import brute_force
 from tests.odd_data import EMOJI, WIDE_A
 from tests.support import assert_same_rows, rows_of, table_of
@@ -61,8 +61,17 @@ def test_neighbours_are_exact_wherever_sequences_are_cut(spark, block_rows):
     assert_same_rows(following.collect(), [(name, after.get(name)) for *_, name in rows])
 
 
-def test_as_of_join_picks_the_highest_key_among_overlapping_versions(spark):
-    draw, days = random.Random(2), [date(2024, 1, 1) + timedelta(n) for n in range(25)]
+@pytest.mark.parametrize(
+    "days",
+    [
+        [date(2024, 1, 1) + timedelta(n) for n in range(25)],
+        [date(1969, 12, 20) + timedelta(n) for n in range(25)],
+        [date.min, date.max, *(date(1, 1, 2) + timedelta(151_111 * n) for n in range(23))],
+    ],
+    ids=["one month", "around day zero", "whole calendar"],
+)
+def test_as_of_join_picks_the_highest_key_among_overlapping_versions(spark, days):
+    draw = random.Random(2)
     versions = [(key, draw.choice("aaaabcdefgh"), draw.choice(days), draw.choice(days)) for key in range(70)]
     probes = list(product([*"abcdefghz", None], [*days, None]))
     joined = join_as_of(
@@ -99,7 +108,8 @@ def test_quantiles_are_exact(spark, interpolate, method):
     assert_same_rows(found.collect(), expected)
 
 
-def test_near_duplicates_misses_no_pair(spark):
+@pytest.mark.parametrize("crowding", [0.02, 4])
+def test_near_duplicates_misses_no_pair(spark, crowding):
     draw, letters = random.Random(4), f"ab{EMOJI}{WIDE_A}"
 
     def edited(text):
@@ -115,7 +125,8 @@ def test_near_duplicates_misses_no_pair(spark):
         for (group, a), (other, b) in combinations(sorted(texts), 2)
         if group == other and (distance := brute_force.edit_distance(a, b)) <= 2
     ]
-    assert_same_rows(near_duplicates(table_of(spark, "firm string, name string", texts), "firm", "name").collect(), expected)
+    names = table_of(spark, "firm string, name string", texts)
+    assert_same_rows(near_duplicates(names, "firm", "name", crowding).collect(), expected)
 
 
 def test_near_duplicates_reads_long_texts_to_their_end(spark):

@@ -1,5 +1,6 @@
 """The plans that SQL cannot state well, compared with plain Python."""
 
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 from math import exp, log
@@ -36,6 +37,23 @@ def test_landed_files_are_read_as_python_reads_them(spark, data_dir, plan, feed)
     assert_same_rows(plan(spark, data_dir).collect(), expected)
 
 
+def test_shifted_prices(spark, data_dir):
+    expected = []
+    for file in read_rows(data_dir, "landed_files"):
+        header, lines = brute_force.csv_lines(file["body"] if file["feed"] == "transaction" else "")
+        for fields in lines:
+            if "saleprice" not in header or len(fields) <= len(header):
+                continue
+            pieces = slice(header.index("saleprice"), header.index("saleprice") + len(fields) - len(header) + 1)
+            fields[pieces] = [",".join(fields[pieces])]
+            line = dict(zip(header, fields))
+            if re.fullmatch("[0-9]{1,3}(,[0-9]{3})+", line["saleprice"]):
+                values = [line.get(field.delivered.lower()) or None for field in TRANSACTIONS.fields]
+                price = amount(line["saleprice"])
+                expected.append((file["file_id"], *values, price is not None and amount(values[-1]) == price // 20))
+    assert_same_rows(landing.recover_shifted_prices(spark, data_dir).collect(), expected)
+
+
 def test_schema_drift(spark, data_dir):
     def field_names(file):
         if file["feed"] == "listing":

@@ -1,14 +1,9 @@
 """Every plan with a SQL file beside it returns what DuckDB gets from that file."""
 
-from importlib.resources import files
-
-import duckdb
 import pytest
 
 from dimkit.plans import named_plans
-from tests.support import LAYOUTS, assert_same_rows, read_rows
-
-STATEMENTS = {path.stem: path.read_text() for path in sorted(files("dimkit.plans").glob("*/*.sql"))}
+from tests.support import STATEMENTS, assert_same_rows, read_rows, settings, sql_result
 
 # Plans that allocate surrogate keys freely, with the stored table whose keys they must stay above.
 FREE_KEYS = {
@@ -24,11 +19,31 @@ FREE_KEYS = {
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_matches_its_sql(spark, data_dir, name):
-    actual = named_plans()[name](spark, data_dir).toArrow()
-    with duckdb.connect() as database:
-        for table in LAYOUTS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = database.sql(STATEMENTS[name]).to_arrow_table()
+    assert_matches_sql(spark, data_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dim_property_merge",
+        "fact_incremental_upsert",
+        "fact_as_of_keys",
+        "fact_broker_backfill",
+        "company_broker_rollup",
+        "broker_attribution_drift",
+        "listings_as_of_date",
+        "sale_price_quartiles",
+        "stream_dedup_transactions",
+        "stream_fact_upsert",
+    ],
+)
+def test_plan_matches_its_sql_when_nothing_fits_a_broadcast(spark, odd_data, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(spark, odd_data, name)
+
+
+def assert_matches_sql(spark, data_dir, name):
+    actual, expected = named_plans()[name](spark, data_dir).toArrow(), sql_result(name, data_dir)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
 
     rows = [tuple(row.values()) for row in actual.to_pylist()]

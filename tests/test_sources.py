@@ -1,6 +1,7 @@
 """Reading senders' files. All people, firms and malformed lines here are made up."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -62,6 +63,23 @@ def test_large_csv_files_are_split_between_tasks_with_the_same_result(spark, tmp
             assert_same_rows(lines.select(*BROKERS.columns, "ragged").collect(), expected)
 
 
+@pytest.mark.parametrize("name", ["brokers.csv", "data/00000001-0a0a0a0a/part-0.parquet", "load_date=2025-02-01/a.csv"])
+def test_only_a_plain_parquet_table_is_ever_replaced(spark, tmp_path, name):
+    kept = write_text(tmp_path / name, "made up: someone else's data")
+    with pytest.raises(FileExistsError):
+        storage.replace_parquet(spark.range(1), str(tmp_path))
+    assert Path(kept).exists()
+
+
+def test_scratch_space_is_removed_even_after_a_failure(spark):
+    neighbour = storage.materialize(spark.range(3), "x")
+    with pytest.raises(InterruptedError), storage.scratch_space(spark, "x") as folder:
+        storage.create_parquet(spark.range(3), f"{folder}/rows")
+        raise InterruptedError
+    assert not Path(folder).exists()
+    assert neighbour.count() == 3
+
+
 def test_scratch_space_is_in_the_shared_folder(spark):
     first, second = (storage.scratch_folder(spark, "x") for _ in range(2))
     assert first != second

@@ -1,6 +1,10 @@
+from datetime import date
+
 import pytest
 
-from dimkit.jobs.maintenance import adopt_table, compact_table, table_history
+from dimkit.jobs import maintenance
+from dimkit.jobs.maintenance import adopt_table, compact_table, table_changes, table_history
+from dimkit.model import OPEN_END
 from dimkit.sources.versioned_table import UnreadableTable, VersionedTable, read_checked, read_table
 from tests.support import rows_of, stopping_after, table_of, write_parquet, write_text
 
@@ -51,7 +55,7 @@ def test_a_stopped_write_is_invisible_and_a_retry_completes(spark, path):
         assert (content(table.read()) if table.exists else None) == before
         table.upsert(rows(spark, **batch))
         assert content(read_table(spark, path)) == batch
-    assert len(table.unused_folders()) == 2
+    assert maintenance.unused_folders(spark, path).count() == 2
 
 
 def test_the_slower_of_two_writers_fails(spark, path):
@@ -107,6 +111,31 @@ def test_changes_across_a_replacement(spark, path):
     assert set(rows_of(table.changes_since(1))) == {("a", 1, -1), ("b", 2, 1)}
 
 
+def test_a_restore_undoes_rows_and_progress_and_shows_in_the_change_feed(spark, path):
+    table = VersionedTable(spark, path, "id")
+    table.upsert(rows(spark, same=1, altered=1), {"delivery": "2025-02-01"})
+    table.upsert(rows(spark, same=1, altered=2, added=2), {"delivery": "2025-03-01"})
+    forward = {("altered", 1, "update_before"), ("altered", 2, "update_after"), ("added", 2, "insert")}
+    assert set(rows_of(table_changes(spark, path, since=1))) == forward
+
+    assert maintenance.restore_table(spark, path, 1).progress == {"delivery": "2025-02-01"}
+    back = {("altered", 2, "update_before"), ("altered", 1, "update_after"), ("added", 2, "delete")}
+    assert set(rows_of(table_changes(spark, path, since=2))) == back
+    VersionedTable(spark, path).upsert(rows(spark, altered=3))
+    assert content(read_table(spark, path)) == {"same": 1, "altered": 3}
+
+
+def test_a_table_of_another_tool_is_imported_once(spark, tmp_path, path):
+    schema = "_written_at string, broker_id string, broker_name string, company_name string, start_date date"
+    schema += ", end_date string, is_current string, broker_key bigint"
+    source, since = str(tmp_path / "foreign"), date(2024, 1, 1)
+    table_of(spark, schema, [("20240101", "B1", "Ana", "Elm", since, "9999-12-31", "Y", 7)]).write.orc(source)
+    maintenance.import_table(spark, "dim_broker", source, path, "orc")
+    assert read_table(spark, path).collect() == [(7, "B1", "Ana", "Elm", since, OPEN_END, "Y")]
+    with pytest.raises(FileExistsError):
+        maintenance.import_table(spark, "dim_broker", source, path, "orc")
+
+
 def test_adopted_and_branched_tables_leave_their_origin_alone(spark, tmp_path, path):
     plain = write_parquet(tmp_path / "plain.parquet", LAYOUT, [("a", 1), ("b", 1)])
     adopt_table(spark, plain, path, "id")

@@ -14,7 +14,7 @@ from dimkit.model import DIMENSIONS
 from dimkit.plans import named_plans
 from dimkit.sources.dataset import Dataset
 from tests.odd_data import DELIVERIES
-from tests.support import read_rows, rows_of, run_with_stops, write_text
+from tests.support import read_rows, rows_of, run_with_stops, write_dataset, write_text
 
 RUN_TIME = datetime(2025, 9, 15)
 
@@ -79,6 +79,25 @@ def test_duplicates_are_recognised_across_runs(spark, odd_data, tmp_path):
     assert rows_of(manifest) == rows_of(raw_zone.archive_files(spark, at_once, files))
 
 
+def test_a_registered_file_waits_until_it_has_arrived(spark, odd_data, tmp_path):
+    files, zone = Dataset(spark, odd_data).landed_files(), str(tmp_path / "raw")
+    raw_zone.land_files(files.where("feed = 'broker'"), zone)
+    assert {row.feed for row in raw_zone.archive_files(spark, zone, files).collect()} == {"broker"}
+    raw_zone.land_files(files.where("feed <> 'broker'"), zone)
+    assert rows_of(raw_zone.archive_files(spark, zone, files), "file_id") == rows_of(files, "file_id")
+
+
+@pytest.mark.parametrize("rejoin_prices, loaded", [(False, {"T1": "900"}), (True, {"T1": "900", "T2": "1,200"})])
+def test_ragged_lines_are_mended_or_set_aside(spark, tmp_path, rejoin_prices, loaded):
+    body = "Transaction_ID,SalePrice,TaxAmount\nT1,900,45\nT2,1,200,60\nT3,900,45,checked\n"
+    files = [(1, "transaction", "sales.csv", RUN_TIME, body)]
+    data, zones = Dataset(spark, write_dataset(tmp_path, landed_files=files)), zones_in(tmp_path, tmp_path / "raw")
+    raw_zone.land_files(data.landed_files(), zones.raw)
+    load_landed_files(spark, zones, data.landed_files_path, rejoin_prices=rejoin_prices)
+    assert dict(Dataset(spark, zones.analytics).facts().select("transaction_id", "sale_price").collect()) == loaded
+    assert spark.read.parquet(f"{zones.curated}/curated_transactions_set_aside").count() == 3 - len(loaded)
+
+
 def test_landed_files_are_archived_only_once_they_are_loaded(spark, odd_data, tmp_path):
     data, results = Dataset(spark, odd_data), []
     for name, run in [("smooth", lambda job: job()), ("stopped", run_with_stops)]:
