@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
@@ -45,6 +45,7 @@ JOBS = (
     dimensions.replay_dimension,
     dimensions.rebuild_dimension,
     dimensions.retire_missing,
+    dimensions.overwrite_attributes,
     dimensions.infer_properties,
     dimensions.fill_placeholders,
     dimensions.repair_dimension,

@@ -40,13 +40,10 @@ def parse_listing_date(column: Column | str) -> Column:
     return _day_first_date(column, "-")
 
 
-def sale_values() -> dict[str, Column]:
-    """The typed form of each text column of a sale, for ``DataFrame.withColumns``."""
-    return {
-        "sale_price": parse_amount("sale_price"),
-        "sale_date": parse_sale_date("sale_date"),
-        "tax_amount": parse_amount("tax_amount"),
-    }
+def sale_values(*names: str) -> dict[str, Column]:
+    """The typed form of the named text columns of a sale, by default all, for ``DataFrame.withColumns``."""
+    parsers = {"sale_price": parse_amount, "sale_date": parse_sale_date, "tax_amount": parse_amount}
+    return {name: parsers[name](name) for name in names or parsers}
 
 
 def listing_values() -> dict[str, Column]:

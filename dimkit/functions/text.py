@@ -1,4 +1,4 @@
-"""Text clean-up and comparison. Only spaces (U+0020) and ASCII letters are ever touched."""
+"""Text clean-up and comparison. Letters outside ASCII keep their case, and white space means U+0020 only."""
 
 from __future__ import annotations
 
@@ -16,9 +16,9 @@ def is_blank(column: Column | str) -> Column:
     return F.coalesce(F.trim(column), F.lit("")) == ""
 
 
-def fold_id(column: Column | str) -> Column:
-    """An id without the padding and lower-casing that keep it from matching."""
-    return F.translate(F.trim(column), ascii_lowercase, ascii_uppercase)
+def fold_id(column: Column | str, padding: str = " ") -> Column:
+    """An id without the ``padding`` characters and the lower-casing that keep it from matching."""
+    return F.translate(F.btrim(column, F.lit(padding)), ascii_lowercase, ascii_uppercase)
 
 
 def fold_name(column: Column | str) -> Column:

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from dimkit.functions.dates import in_utc, midnight, time_literal
 from dimkit.functions.parsing import listing_values, sale_values
-from dimkit.functions.tax import tax_due
-from dimkit.functions.text import is_blank, names_where
-from dimkit.model import ARRIVAL, LISTINGS, TRANSACTIONS, Feed, quoted
+from dimkit.model import ARRIVAL, LISTINGS, TRANSACTIONS, Feed
 from dimkit.operators.curation import curate, latest_records, with_types
+from dimkit.operators.validation import with_reasons
 from dimkit.session import side_by_side
 from dimkit.sources.feeds import read_delivery, read_feed
 from dimkit.sources.storage import replace_parquet
@@ -54,29 +52,13 @@ def curate_typed(spark: SparkSession, feed: Feed, input_path: str, output_path:
     return replace_parquet(with_types(latest, _TYPED_VALUES[feed]()), output_path)
 
 
-def transaction_faults(price: Column, sale_date: Column, tax: Column) -> dict[str, Column]:
-    """What can be wrong with a transaction record, given its parsed values, in reporting order."""
-    return {
-        "missing_id": is_blank("transaction_id"),
-        "missing_property": is_blank("property_id"),
-        "bad_price": price.isNull() | (price == 0),
-        "bad_date": sale_date.isNull(),
-        "future_date": sale_date > F.col("load_date"),
-        "bad_tax": tax.isNull(),
-        "tax_mismatch": tax != tax_due(price),
-    }
-
-
 def quarantine_transactions(spark: SparkSession, input_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
     """Sort every transaction record, unaltered, into a clean table or a quarantine with its ``reasons``.
 
     Both tables are filled from one listing of the input, so a file that lands meanwhile is in neither.
     Returns the quarantine.
     """
-    records = read_feed(spark, TRANSACTIONS, input_path).distinct()
-    parsed = records.withColumns({f"_{name}": value for name, value in sale_values().items()})
-    faults = transaction_faults(F.col("_sale_price"), F.col("_sale_date"), F.col("_tax_amount"))
-    checked = parsed.select(*map(quoted, records.columns), names_where(faults).alias("reasons"))
+    checked = with_reasons(read_feed(spark, TRANSACTIONS, input_path)).distinct()
     _, quarantine = side_by_side(
         spark,
         lambda: replace_parquet(checked.where("reasons = ''").drop("reasons"), clean_path),

@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.dates import in_utc
-from dimkit.jobs.progress import after_last_delivery, delivery_done, is_done
+from dimkit.jobs.progress import is_done, not_yet_loaded, progress_after
 from dimkit.model import DIM_PROPERTY, TRANSACTIONS, Dimension, Feed
 from dimkit.operators.curation import keyed_records, latest_per_delivery, latest_records
 from dimkit.operators.history import compacted_versions, repaired_versions
 from dimkit.operators.joins import join_on_id
 from dimkit.operators.keys import highest_key
-from dimkit.operators.scd2 import history_from_deliveries, merge_changes, open_versions, retired_versions
+from dimkit.operators.scd2 import (
+    history_from_deliveries,
+    merge_changes,
+    open_versions,
+    overwritten_versions,
+    retired_versions,
+)
 from dimkit.operators.versions import current_rows
 from dimkit.sources.feeds import read_feed, split_deliveries
 from dimkit.sources.versioned_table import Commit, Progress, VersionedTable, read_table
@@ -48,9 +54,9 @@ def load_dimension(
     table = dimension_table(spark, dimension, dimension_path)
     if is_done(table, delivery):
         return None
-    batch = spark.read.parquet(curated_path)
+    batch, progress = spark.read.parquet(curated_path), progress_after(table, delivery)
     run_date = run_date or delivery or in_utc().date()
-    return merge_batch(table, dimension, batch, run_date, delivery_done(delivery), null_safe=null_safe, dense=dense)
+    return merge_batch(table, dimension, batch, run_date, progress, null_safe=null_safe, dense=dense)
 
 
 def merge_batch(
@@ -74,10 +80,10 @@ def merge_batch(
 def merge_deliveries(
     table: VersionedTable, dimension: Dimension, feed: Feed, records: DataFrame, *, null_safe: bool = False
 ) -> None:
-    """Merge each delivery in ``records`` on its own date, resuming after the last one committed."""
-    pending = latest_per_delivery(after_last_delivery(records, table), feed)
+    """Merge each delivery in ``records`` that the table lacks, on its own date."""
+    pending = latest_per_delivery(not_yet_loaded(records, table), feed)
     for delivery, batch in split_deliveries(pending):
-        merge_batch(table, dimension, batch, delivery, delivery_done(delivery), null_safe=null_safe)
+        merge_batch(table, dimension, batch, delivery, progress_after(table, delivery), null_safe=null_safe)
 
 
 def replay_dimension(
@@ -114,6 +120,18 @@ def retire_missing(
     return table.upsert(retired_versions(table.read(), roster, dimension, run_date))
 
 
+def overwrite_attributes(
+    spark: SparkSession, dimension: Dimension, curated_path: str, dimension_path: str, attributes: Collection[str]
+) -> Commit | None:
+    """Correct ``attributes`` throughout each curated member's history, without opening versions (type 1).
+
+    Use it for values that were wrong rather than changed, such as a misspelt name. A null overwrites nothing.
+    Run before the merge, it leaves that only the other attributes to version.
+    """
+    table = dimension_table(spark, dimension, dimension_path)
+    return table.upsert(overwritten_versions(table.read(), spark.read.parquet(curated_path), dimension, attributes))
+
+
 def infer_properties(spark: SparkSession, transactions_path: str, dimension_path: str) -> Commit | None:
     """Add a placeholder with null attributes for each sold property that the dimension has never held.
 

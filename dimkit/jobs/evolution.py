@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.dates import date_literal, midnight
 from dimkit.jobs.dimensions import dimension_table, merge_batch
-from dimkit.jobs.progress import delivery_done, is_done
+from dimkit.jobs.progress import is_done, progress_after
 from dimkit.model import ARRIVAL, DIM_PROPERTY, LISTINGS, Dimension, Feed
 from dimkit.operators.curation import curate
 from dimkit.operators.joins import narrowed_to
@@ -88,7 +88,7 @@ def load_evolving_dimension(
     added = list(dict.fromkeys([*stored_extras, *records.drop(*ARRIVAL, *feed.columns).columns]))
     batch = _keeping_stored_values(curated, table.read(), dimension, stored_extras) if stored_extras else curated
     widened = replace(dimension, tracked=(*dimension.tracked, *added))
-    return merge_batch(table, widened, batch, run_date, delivery_done(run_date), null_safe=added)
+    return merge_batch(table, widened, batch, run_date, progress_after(table, run_date), null_safe=added)
 
 
 def _column_name(member: Column) -> Column:

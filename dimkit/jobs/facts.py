@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.dates import in_utc, month_label, time_literal
 from dimkit.functions.parsing import parse_sale_date, sale_values
-from dimkit.jobs.progress import delivery_done, is_done
+from dimkit.jobs.progress import is_done, progress_after
 from dimkit.model import FACT_KEY, FACT_LAYOUT
 from dimkit.operators.dedupe import drop_stale
 from dimkit.operators.joins import look_up
-from dimkit.operators.lookups import look_up_current, look_up_on_sale_date, property_directory
+from dimkit.operators.lookups import look_up_current, look_up_on_sale_date, mend_property_ids, property_directory
 from dimkit.sources import storage
 from dimkit.sources.storage import replace_parquet
 from dimkit.sources.versioned_table import Commit, VersionedTable, read_table
@@ -35,13 +35,15 @@ def load_facts(
     *,
     if_exists: Literal["skip", "upsert"] = "skip",
     keep_source_key: bool = False,
+    mend_ids: bool = False,
     delivery: date | None = None,
 ) -> Commit | None:
     """Load curated transactions with their current property and that property's current broker.
 
     An existing table is left alone, or with ``if_exists="upsert"`` takes each transaction unless it holds a
     later ``updated_date`` for it. A failed lookup leaves the id null; ``keep_source_key`` keeps the delivered
-    ``property_id`` all the same. Naming the batch's ``delivery`` records it, and skips one that is done.
+    ``property_id`` all the same, and ``mend_ids`` first removes padding and wrong case from it where the match
+    is unambiguous. Naming the batch's ``delivery`` records it, and skips one that is done.
     """
     if if_exists not in ("skip", "upsert"):
         raise ValueError(f"if_exists must be 'skip' or 'upsert', not {if_exists!r}")
@@ -49,15 +51,15 @@ def load_facts(
     stored = table.read() if table.exists else None
     if table.exists and (if_exists == "skip" or is_done(table, delivery)):
         return None
-    sales = spark.read.parquet(curated_path)
-    directory = property_directory(read_table(spark, property_path), read_table(spark, broker_path))
-    facts = look_up_current(sales, directory)
+    sales, properties = spark.read.parquet(curated_path), read_table(spark, property_path)
+    directory = property_directory(properties, read_table(spark, broker_path))
+    facts = look_up_current(mend_property_ids(sales, properties) if mend_ids else sales, directory, origin=sales)
     if keep_source_key:
         facts = facts.withColumn("property_id", F.col("source_property_id"))
     facts = facts.select(*FACT_LAYOUT)
     if table.exists:
         facts = drop_stale(facts, stored, FACT_KEY, ["updated_date"], origin=sales)
-    return table.upsert(facts, delivery_done(delivery))
+    return table.upsert(facts, progress_after(table, delivery))
 
 
 def backfill_brokers(

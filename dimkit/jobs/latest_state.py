@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.dates import date_literal
 from dimkit.functions.text import first_name_where
-from dimkit.jobs.progress import after_last_delivery, delivery_done, last_delivery
+from dimkit.jobs.progress import loaded_deliveries, not_yet_loaded, progress_after
 from dimkit.model import Feed
 from dimkit.operators.curation import trimmed
 from dimkit.operators.dedupe import latest_per_key
@@ -24,11 +24,11 @@ _EFFECTS = ("inserted", "updated", "unchanged")
 def upsert_deliveries(spark: SparkSession, feed: Feed, input_path: str, table_path: str) -> VersionedTable:
     """Commit each delivery that the table has not seen yet, in date order."""
     table = VersionedTable(spark, table_path, feed.key)
-    records = trimmed(after_last_delivery(read_feed(spark, feed, input_path), table), feed)
+    records = trimmed(not_yet_loaded(read_feed(spark, feed, input_path), table), feed)
     # Null keys are dropped after the split, so that a delivery without usable rows is committed too.
     for delivery, winners in split_deliveries(latest_per_key(records, ["load_date", feed.key], ["row_id"])):
         batch = winners.select(*feed.columns).dropna(subset=feed.key)
-        table.upsert(_with_effect(batch, table, feed), delivery_done(delivery), notes=["effect"])
+        table.upsert(_with_effect(batch, table, feed), progress_after(table, delivery), notes=["effect"])
     return table
 
 
@@ -36,7 +36,7 @@ def commit_report(table: VersionedTable) -> DataFrame:
     """Per delivery, how many rows were inserted, updated and unchanged, and the table's size afterwards."""
     counts = [F.expr(f"count_if(effect = '{effect}') AS {effect}") for effect in _EFFECTS]
     commits = [
-        table.written_by(commit).agg(date_literal(last_delivery(commit)).alias("load_date"), *counts)
+        table.written_by(commit).agg(date_literal(loaded_deliveries(commit)[-1]).alias("load_date"), *counts)
         for commit in table.history()
         if "effect" in commit.notes
     ]

@@ -1,7 +1,12 @@
-"""How far a table has come through a feed's deliveries. It is kept in the table's own commits."""
+"""Which of a feed's deliveries a table holds. That is kept in the table's own commits.
+
+Deliveries build on each other, so they must be loaded in date order. One that turns up after a later one is
+neither skipped nor loaded on top: it is an error until the table has been taken back to before its date.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,23 +16,44 @@ from dimkit.functions.dates import date_literal
 from dimkit.sources.versioned_table import Commit, Progress, VersionedTable
 
 
-def delivery_done(delivery: date | None) -> Progress:
-    """The progress to commit together with a delivery's rows."""
-    return {"delivery": delivery.isoformat()} if delivery else {}
+class LateDelivery(RuntimeError):
+    """A delivery is older than one that the table already holds."""
 
 
-def last_delivery(state: VersionedTable | Commit) -> date | None:
-    done = state.progress.get("delivery")
-    return date.fromisoformat(done) if done else None
+def loaded_deliveries(state: VersionedTable | Commit) -> list[date]:
+    """The deliveries in a table, or in one of its earlier states, in date order."""
+    return [date.fromisoformat(day) for day in state.progress.get("deliveries", [])]
 
 
 def is_done(table: VersionedTable, delivery: date | None) -> bool:
-    """Whether the table already holds ``delivery`` or a later one."""
-    last = last_delivery(table)
-    return bool(delivery and last and delivery <= last)
-
-
-def after_last_delivery(records: DataFrame, table: VersionedTable) -> DataFrame:
-    """The records of the deliveries that the table still lacks."""
-    last = last_delivery(table)
-    return records.where(F.col("load_date") > date_literal(last)) if last else records
+    return delivery in loaded_deliveries(table)
+
+
+def not_yet_loaded(records: DataFrame, table: VersionedTable) -> DataFrame:
+    """The records of the deliveries that the table lacks."""
+    return records.where(~F.col("load_date").isin(*map(date_literal, loaded_deliveries(table))))
+
+
+def progress_after(table: VersionedTable, delivery: date | None) -> Progress:
+    """The progress to commit together with a delivery's rows. Raises ``LateDelivery`` if it is out of order."""
+    if delivery is None:
+        return {}
+    loaded = loaded_deliveries(table)
+    if loaded and delivery < loaded[-1]:
+        raise LateDelivery(f"{table.path} holds {loaded[-1]} but not {delivery}; take it back to before that date")
+    return {"deliveries": [day.isoformat() for day in (*loaded, delivery)]}
+
+
+def rewind(table: VersionedTable, available: Collection[date]) -> None:
+    """Take a table back to before the first ``available`` delivery that it has passed over, if there is one."""
+    loaded = loaded_deliveries(table)
+    missed = min(set(available) - set(loaded), default=date.max)
+    undone = {day for day in loaded if day > missed}
+    if not undone:
+        return
+    earlier = [commit for commit in table.history() if max(loaded_deliveries(commit), default=date.min) < missed]
+    if not earlier:
+        raise LateDelivery(f"{table.path} has no state from before {missed}; load a new table instead")
+    if gone := undone - set(available):
+        raise LateDelivery(f"{table.path} cannot be rewound, as {min(gone)} is no longer there to be loaded again")
+    table.restore(earlier[-1].number)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.dates import month_label
+from dimkit.functions.parsing import sale_values
 from dimkit.model import DIMENSIONS, FACT_TABLE
 from dimkit.operators.versions import current_versions
 from dimkit.sources.dataset import Dataset
@@ -20,7 +21,8 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
     """
     data = Dataset(spark, data_dir)
     data.facts().createOrReplaceTempView(FACT_TABLE)
-    data.sales().withColumn("sale_month", month_label("sale_date")).createOrReplaceTempView("typed_sales")
+    typed_sales = data.facts().withColumns(sale_values()).withColumn("sale_month", month_label("sale_date"))
+    typed_sales.createOrReplaceTempView("typed_sales")
     for dimension in DIMENSIONS:
         versions = data.versions(dimension)
         versions.createOrReplaceTempView(dimension.table)

@@ -14,17 +14,26 @@ from dimkit.functions.dates import in_utc
 from dimkit.jobs.curation import curate_feed
 from dimkit.jobs.dimensions import load_dimension
 from dimkit.jobs.facts import fact_table, load_facts
-from dimkit.jobs.progress import is_done
+from dimkit.jobs.progress import loaded_deliveries, rewind
 from dimkit.jobs.raw_zone import archive_files, read_waiting
-from dimkit.model import BROKERS, CLOSED, DIM_BROKER, DIM_PROPERTY, FACT_TABLE, FEEDS, LISTINGS, TRANSACTIONS, Feed, ddl
+from dimkit.model import (
+    CLOSED,
+    DIM_BROKER,
+    DIM_PROPERTY,
+    DIMENSION_OF,
+    FACT_TABLE,
+    FEEDS,
+    STAR_TABLES,
+    TRANSACTIONS,
+    Feed,
+    ddl,
+)
 from dimkit.operators.curation import curate
 from dimkit.session import side_by_side
 from dimkit.sources.feeds import feed_path, list_deliveries
 from dimkit.sources.storage import create_parquet, replace_parquet, scratch_space
 from dimkit.sources.versioned_table import Commit, VersionedTable, read_table
 
-_DIMENSION_OF = {BROKERS: DIM_BROKER, LISTINGS: DIM_PROPERTY}
-
 # What a run did to each table of the star schema; None where it left the table alone.
 Commits = dict[str, Commit | None]
 
@@ -103,19 +112,25 @@ def load_landed_files(
     return commits
 
 
-def catch_up(spark: SparkSession, zones: Zones, *, multi_line: bool = False) -> list[date]:
+def catch_up(
+    spark: SparkSession, zones: Zones, *, reload_after_late: bool = False, multi_line: bool = False
+) -> list[date]:
     """Load every delivery that is not done yet, in date order, and return their dates.
 
     Each delivery's facts see the dimensions as of that delivery. The fact commit comes last and records the
-    delivery as finished.
+    delivery as finished. A delivery that turns up after a later one was loaded raises ``LateDelivery``. With
+    ``reload_after_late`` the tables are instead taken back to before it and all deliveries from there on are
+    loaded again, which gives their versions new surrogate keys and undoes any repairs made since.
     """
     delivered = {
         delivery
         for feed in FEEDS
         for delivery in list_deliveries(spark, feed, feed_path(spark, zones.raw, feed), multi_line=multi_line)
     }
-    facts = fact_table(spark, zones.table_path(FACT_TABLE))
-    pending = sorted(delivery for delivery in delivered if not is_done(facts, delivery))
+    if reload_after_late:
+        for table in STAR_TABLES:
+            rewind(VersionedTable(spark, zones.table_path(table)), delivered)
+    pending = sorted(delivered - set(loaded_deliveries(fact_table(spark, zones.table_path(FACT_TABLE)))))
     for delivery in pending:
         start = datetime.combine(delivery, time.min)
         load_warehouse(spark, zones, start, delivery=delivery, null_safe=True, upsert_facts=True, multi_line=multi_line)
@@ -163,7 +178,7 @@ def _run_jobs(
 
     def load_feed(feed: Feed) -> None:
         curate_one(feed)
-        if dimension := _DIMENSION_OF.get(feed):
+        if dimension := DIMENSION_OF.get(feed):
             paths = zones.curated_path(feed), zones.table_path(dimension.table)
             commits[dimension.table] = load_dimension(
                 spark, dimension, *paths, run_date, null_safe=null_safe, delivery=delivery

@@ -162,6 +162,7 @@ DIM_PROPERTY = Dimension(
 )
 
 DIMENSIONS = (DIM_BROKER, DIM_PROPERTY)
+DIMENSION_OF = {BROKERS: DIM_BROKER, LISTINGS: DIM_PROPERTY}
 
 FACT_TABLE = "fact_sales"
 FACT_KEY = "transaction_id"

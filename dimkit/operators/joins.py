@@ -69,14 +69,19 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all inputs of ``rows`` together are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``, judging by the sizes of their files.
 
-    That bounds whatever filters, aggregates and lookups make of them. Spark's own estimate multiplies the
-    sizes of joined inputs, and so never broadcasts the result of a join before it has shuffled the other side.
+    Spark's own estimate allows for unread columns, but multiplies the sizes of joined inputs. So the sum of all
+    inputs counts too, as it bounds whatever filters, aggregates and lookups make of them.
     """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(number).stats().sizeInBytes())) for number in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    query, threshold = rows._jdf.queryExecution(), rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+    def size(plan) -> int:
+        return int(str(plan.stats().sizeInBytes()))
+
+    inputs = query.analyzed().collectLeaves()
+    input_size = sum(size(inputs.apply(number)) for number in range(inputs.size()))
+    return input_size <= threshold or size(query.optimizedPlan()) <= threshold
 
 
 def _hot_hashes(rows: DataFrame, column: str, parts: int) -> list[int]:

@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimkit.functions.text import fold_id
 from dimkit.model import DIM_BROKER, DIM_PROPERTY, FACT_KEY
 from dimkit.operators.joins import look_up
 from dimkit.operators.timelines import join_as_of
 from dimkit.operators.versions import current_rows, current_versions
 
+# What senders pad ids with.
+_PADDING = " \t\N{NO-BREAK SPACE}"
+
 
 def property_directory(
     properties: DataFrame,
@@ -38,6 +42,22 @@ def look_up_current(sales: DataFrame, directory: DataFrame, origin: DataFrame |
     return _resolve(sales, directory, "property_id", FACT_KEY, origin)
 
 
+def mend_property_ids(sales: DataFrame, properties: DataFrame) -> DataFrame:
+    """Spell each sale's ``property_id`` like the current property that differs from it only in padding and case.
+
+    Where several current properties do, the id stays as delivered.
+    """
+    folded = fold_id("property_id", _PADDING)
+    spellings = (
+        current_rows(properties)
+        .groupBy(folded.alias("_folded"))
+        .agg(F.min("property_id").alias("_first"), F.max("property_id").alias("_last"))
+    )
+    unambiguous = spellings.where("_first = _last").drop("_last")
+    matched = look_up(sales.withColumn("_folded", folded), unambiguous, "_folded", spread_by=FACT_KEY)
+    return matched.withColumn("property_id", F.coalesce("_first", "property_id")).drop("_folded", "_first")
+
+
 def look_up_on_sale_date(sales: DataFrame, properties: DataFrame, brokers: DataFrame) -> DataFrame:
     """Add the keys of the property and broker versions valid on ``sale_date``, and that broker's company.
 

@@ -2,7 +2,8 @@
 
 A window partitioned by key sorts all rows of a key in one task. Here some rows, picked by hash, cut each
 long sequence into blocks, and the window runs per block. A cutting row is copied into the blocks on both
-its sides, so every row still finds its true neighbour and the result is exact.
+its sides, so every row still finds its true neighbour and the result is exact. An input that is small
+enough to broadcast also fits one task, and is not cut.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimkit.operators.joins import fits_broadcast
+
 # About one row in this many cuts its sequence, until the limit below is reached; beyond it blocks grow evenly.
 BLOCK_ROWS = 20_000
 _SEARCH_STEPS = 15
@@ -40,6 +43,9 @@ def with_following(
 
 
 def _in_blocks(rows: DataFrame, key: str, order: Sequence[str], block_rows: int) -> DataFrame:
+    """Number each row's ``_block``. A row that ``_is_cut`` ends one block, and its copy ``_opens_block`` the next."""
+    if fits_broadcast(rows):
+        return rows.withColumns({"_block": F.lit(0), "_is_cut": F.lit(False), "_opens_block": F.lit(False)})
     placed = rows.withColumn("_place", F.struct(*order))
     draw = F.xxhash64(key, "_place")
     cuts = (

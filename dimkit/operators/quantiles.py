@@ -56,4 +56,5 @@ def exact_quantiles(
         lower, upper = (F.max(F.when(holds(rank), F.col(amount))) for rank in ranks[name])
         return (lower + (upper - lower) * (positions[name] - ranks[name][0]) if interpolate else lower).alias(name)
 
-    return ranked.groupBy("group", "row_count").agg(*map(quantile, quantiles)).select("group.*", "row_count", *quantiles)
+    found = ranked.groupBy("group", "row_count").agg(*map(quantile, quantiles))
+    return found.select("group.*", "row_count", *quantiles)

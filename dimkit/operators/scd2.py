@@ -108,6 +108,16 @@ def retired_versions(versions: DataFrame, roster: DataFrame, dimension: Dimensio
     return close_versions(missing.where(F.lit(not ids.isEmpty())), run_date)
 
 
+def overwritten_versions(
+    versions: DataFrame, batch: DataFrame, dimension: Dimension, attributes: Collection[str]
+) -> DataFrame:
+    """The versions, closed ones too, that change if the batch's non-null ``attributes`` always held."""
+    delivered = batch.select(dimension.key, F.struct(*attributes).alias("_new"))
+    values = {name: F.coalesce(f"_new.{name}", name) for name in attributes}
+    differs = any_of(~value.eqNullSafe(F.col(name)) for name, value in values.items())
+    return join_on_id(versions, delivered, dimension.key, "inner", differs).withColumns(values).drop("_new")
+
+
 def history_from_deliveries(records: DataFrame, dimension: Dimension) -> DataFrame:
     """A whole dimension in one pass, from one record per member and ``load_date``.
 

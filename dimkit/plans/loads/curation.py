@@ -16,22 +16,38 @@ from dimkit.sources.storage import scratch_folder
 
 
 def curate_brokers(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Each broker's latest record, trimmed of spaces, curated from CSV files."""
+    """Each broker's latest record, trimmed of spaces, curated from CSV files.
+
+    This is the batch that the broker dimension is loaded from. Trimming comes first, so ids that differ only in
+    surrounding spaces are one broker. CSV cannot tell an empty field from a missing one; both are null.
+    """
     return _curate_from_files(spark, data_dir, BROKERS, run_time)
 
 
 def curate_properties(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Each property's latest listing record, unaltered, curated from JSON files."""
+    """Each property's latest listing record, unaltered, curated from JSON files.
+
+    This is the batch that the property dimension is loaded from. Members get their warehouse names, but no value is
+    trimmed or parsed, so a padded id is a property of its own.
+    """
     return _curate_from_files(spark, data_dir, LISTINGS, run_time)
 
 
 def curate_transactions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Each sale's latest record, unaltered, curated from CSV files."""
+    """Each sale's latest record, unaltered, curated from CSV files.
+
+    This is the batch that the fact table is loaded from. Re-sends and corrections collapse into the last record of
+    their id; prices and dates stay text.
+    """
     return _curate_from_files(spark, data_dir, TRANSACTIONS, run_time)
 
 
 def curated_latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated listings after one run per delivery: each run replaces the last, so only the newest stays."""
+    """The curated listings after one run per delivery: each run replaces the last, so only the newest stays.
+
+    The same job thus serves the first full extract and every later increment. Rows are stamped with their
+    delivery's date.
+    """
     source, curated = Dataset(spark, data_dir).feed_path(LISTINGS), scratch_folder(spark, LISTINGS.curated_table)
     for delivery in list_deliveries(spark, LISTINGS, source) or [None]:
         written = curate_feed(spark, LISTINGS, source, curated, delivery=delivery, stamp_delivery=True)
@@ -39,25 +55,39 @@ def curated_latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_upsert_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each listing delivery inserts, updates and leaves unchanged in a latest-state table."""
+    """What each listing delivery inserts, updates and leaves unchanged in a latest-state table.
+
+    The table answers what a property looks like now, without the cost of a history. The counts show how much of
+    each delivery was news. A change to or from null is an update.
+    """
     source = Dataset(spark, data_dir).feed_path(LISTINGS)
     return commit_report(upsert_deliveries(spark, LISTINGS, source, scratch_folder(spark, "latest_listings")))
 
 
 def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's latest record with real amounts and date, and how many of them were malformed."""
+    """Each sale's latest record with real amounts and date, and how many of them were malformed.
+
+    Unlike the curated text these can be summed and compared. A malformed value becomes null and costs no row.
+    """
     source = Dataset(spark, data_dir).feed_path(TRANSACTIONS)
     return curate_typed(spark, TRANSACTIONS, source, scratch_folder(spark, "typed_transactions"))
 
 
 def typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each property's latest record with real price, bedrooms and date, and how many were malformed."""
+    """Each property's latest record with real price, bedrooms and date, and how many were malformed.
+
+    Only plain digits are a bedroom count, so ``3.0`` and ``5+`` become null. No row is dropped for its values.
+    """
     source = Dataset(spark, data_dir).feed_path(LISTINGS)
     return curate_typed(spark, LISTINGS, source, scratch_folder(spark, "typed_listings"))
 
 
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction records that validation sets aside, with every rule that they break."""
+    """The transaction records that validation sets aside, with every rule that they break.
+
+    This is the list to send back to the senders. Superseded records are checked too, and the tax must be 5% of the
+    price, rounded down.
+    """
     source, work = Dataset(spark, data_dir).feed_path(TRANSACTIONS), scratch_folder(spark, "validation")
     rejected = quarantine_transactions(spark, source, f"{work}/clean", f"{work}/quarantine")
     return rejected.select("row_id", "load_date", "transaction_id", "reasons")

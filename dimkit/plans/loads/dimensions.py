@@ -14,6 +14,7 @@ from dimkit.jobs.dimensions import (
     fill_placeholders,
     infer_properties,
     load_dimension,
+    overwrite_attributes,
     rebuild_dimension,
     repair_dimension,
     replay_dimension,
@@ -29,61 +30,111 @@ from dimkit.sources.versioned_table import read_table
 
 
 def dim_broker_initial_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """A new broker dimension, with one open version per curated broker."""
+    """A new broker dimension, with one open version per curated broker.
+
+    This is what the dimension job does when it finds no table. All versions start on the run date, and their
+    surrogate keys are distinct but have gaps.
+    """
     return _curate_and_load(Dataset(spark, data_dir), BROKERS, DIM_BROKER, run_time, onto_stored=False)
 
 
 def dim_property_initial_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """A new property dimension, with one open version per curated listing."""
+    """A new property dimension, with one open version per curated listing.
+
+    This is what the dimension job does when it finds no table. All versions start on the run date, whatever their
+    listing date.
+    """
     return _curate_and_load(Dataset(spark, data_dir), LISTINGS, DIM_PROPERTY, run_time, onto_stored=False)
 
 
 def dim_broker_merge(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The stored broker dimension after merging the curated brokers into it."""
+    """The stored broker dimension after merging the curated brokers into it.
+
+    A new name or company closes the broker's current versions on the run date and opens another, so past sales can
+    still be credited to the firm of the time. A null is never a difference.
+    """
     return _curate_and_load(Dataset(spark, data_dir), BROKERS, DIM_BROKER, run_time)
 
 
 def dim_property_merge(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The stored property dimension after merging the curated listings; a null is never a difference."""
+    """The stored property dimension after merging the curated listings; a null is never a difference.
+
+    A new broker, type, bedroom count, city or price closes the property's current versions on the run date and
+    opens another. A new listing date alone changes nothing.
+    """
     return _curate_and_load(Dataset(spark, data_dir), LISTINGS, DIM_PROPERTY, run_time)
 
 
 def dim_property_merge_null_safe(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Like ``dim_property_merge``, but filling or clearing an attribute also opens a version."""
+    """Like ``dim_property_merge``, but filling or clearing an attribute also opens a version.
+
+    Prefer it where senders leave values out and supply them later, which the standard merge never picks up.
+    """
     return _curate_and_load(Dataset(spark, data_dir), LISTINGS, DIM_PROPERTY, run_time, null_safe=True)
 
 
 def dim_broker_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A broker dimension built from nothing by one merge and one commit per delivery."""
+    """A broker dimension built from nothing by one merge and one commit per delivery.
+
+    Versions are dated by their delivery. Each record is compared with the broker's current version, not with the
+    record before it, so the result is what running the job on time would have left.
+    """
     path = scratch_folder(spark, DIM_BROKER.table)
     replay_dimension(spark, DIM_BROKER, BROKERS, Dataset(spark, data_dir).feed_path(BROKERS), path)
     return dimension_table(spark, DIM_BROKER, path).read_or_empty(DIM_BROKER.layout)
 
 
 def dim_property_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The property history that all archived deliveries tell, rebuilt in a single pass."""
+    """The property history that all archived deliveries tell, rebuilt in a single pass.
+
+    Use it to replace a lost or damaged dimension at far less cost than a replay. Changes to and from null open
+    versions, and the result has neither gaps nor overlaps.
+    """
     path = scratch_folder(spark, DIM_PROPERTY.table)
     rebuild_dimension(spark, DIM_PROPERTY, LISTINGS, Dataset(spark, data_dir).feed_path(LISTINGS), path)
     return read_table(spark, path)
 
 
 def dim_broker_retire_missing(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The broker dimension after closing the brokers that no delivery mentions, marked ``retired``."""
+    """The broker dimension after closing the brokers that no delivery mentions, marked ``retired``.
+
+    The merge never closes an absent broker, since a delivery may be partial. Run this when the feed is known to be
+    the whole roster.
+    """
     data = Dataset(spark, data_dir)
     path = data.branch_dimension(DIM_BROKER, scratch_folder(spark, "retire"))
     commit = retire_missing(spark, DIM_BROKER, BROKERS, data.feed_path(BROKERS), path, run_date)
     return dimension_table(spark, DIM_BROKER, path).read_marking(commit, "retired")
 
 
+def dim_broker_name_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broker dimension with each broker's latest name in all versions; changed ones are marked ``corrected``.
+
+    Reports on past dates then show one spelling per broker, while the company still follows the history.
+    """
+    data, work = Dataset(spark, data_dir), scratch_folder(spark, "overwrite")
+    path = data.branch_dimension(DIM_BROKER, work)
+    curate_feed(spark, BROKERS, data.feed_path(BROKERS), f"{work}/curated")
+    commit = overwrite_attributes(spark, DIM_BROKER, f"{work}/curated", path, ["broker_name"])
+    return dimension_table(spark, DIM_BROKER, path).read_marking(commit, "corrected")
+
+
 def dense_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free key for each delivered property, in id order, continuing after the highest stored key."""
+    """A gap-free key for each delivered property, in id order, continuing after the highest stored key.
+
+    They cost a sort, but unlike the default keys they stay small and come out the same on every run.
+    """
     data = Dataset(spark, data_dir)
     ids = data.records(LISTINGS).select("property_id").dropna().distinct()
     return dense_keys(ids, "property_key", ["property_id"], highest_key(data.versions(DIM_PROPERTY), "property_key"))
 
 
 def inferred_property_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The placeholders added to the property dimension for sales that came before their listing."""
+    """The placeholders added to the property dimension for sales that came before their listing.
+
+    Without one, the fact load would null such a sale's property id. A placeholder starts with the first delivery
+    among its ``waiting_sales``.
+    """
     data = Dataset(spark, data_dir)
     path = data.branch_dimension(DIM_PROPERTY, scratch_folder(spark, "infer"))
     commit = infer_properties(spark, data.feed_path(TRANSACTIONS), path)
@@ -93,7 +144,10 @@ def inferred_property_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inferred_members_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The placeholders of ``inferred_property_members`` that the listing feed then describes, as filled in."""
+    """The placeholders of ``inferred_property_members`` that the listing feed then describes, as filled in.
+
+    They keep their key and start date, so the sales that came early gain a city and a type in every report.
+    """
     data, work = Dataset(spark, data_dir), scratch_folder(spark, "fill")
     path = data.branch_dimension(DIM_PROPERTY, work)
     side_by_side(
@@ -108,14 +162,22 @@ def inferred_members_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_property_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The property dimension without gaps, overlaps or wrong flags; changed versions are marked ``repaired``."""
+    """The property dimension without gaps, overlaps or wrong flags; changed versions are marked ``repaired``.
+
+    Stopped runs and hand edits leave such damage. Start dates are trusted: each version is made to end where the
+    next starts, and only the last stays current.
+    """
     path = Dataset(spark, data_dir).branch_dimension(DIM_PROPERTY, scratch_folder(spark, "repair"))
     commit = repair_dimension(spark, DIM_PROPERTY, path)
     return dimension_table(spark, DIM_PROPERTY, path).read_marking(commit, "repaired")
 
 
 def dim_property_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The property history without empty versions, and with neighbours that say the same joined."""
+    """The property history without empty versions, and with neighbours that say the same joined.
+
+    It covers the same dates with fewer rows, which speeds up every point-in-time join. ``version_count`` tells how
+    many versions a row stands for.
+    """
     output = scratch_folder(spark, "compacted")
     compact_dimension(spark, DIM_PROPERTY, Dataset(spark, data_dir).table_path(DIM_PROPERTY.table), output)
     return read_table(spark, output)

@@ -21,32 +21,56 @@ from dimkit.sources.versioned_table import read_table
 
 
 def fact_property_sales_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """A new fact table: each curated transaction with its current property and that property's broker."""
-    data, work = Dataset(spark, data_dir), scratch_folder(spark, FACT_TABLE)
-    curate_feed(spark, TRANSACTIONS, data.feed_path(TRANSACTIONS), f"{work}/curated", run_time)
-    load_facts(spark, f"{work}/curated", *_dimension_paths(data), f"{work}/{FACT_TABLE}")
-    return read_table(spark, f"{work}/{FACT_TABLE}")
+    """A new fact table: each curated transaction with its current property and that property's broker.
+
+    The ids are those found in the dimensions, so a sale of an unknown property keeps its amounts but has neither
+    id. ``fact_lookup_status`` tells why a lookup failed.
+    """
+    return _load_new_table(Dataset(spark, data_dir), run_time, mend_ids=False)
+
+
+def fact_load_mended_ids(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Like ``fact_property_sales_load``, but a padded or lower-cased property id still finds its property.
+
+    Such sales otherwise lose their property and broker for good, as the fact keeps only the ids it found.
+    """
+    return _load_new_table(Dataset(spark, data_dir), run_time, mend_ids=True)
 
 
 def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact table after upserting new and corrected transactions; the newer record wins."""
+    """The stored fact table after upserting new and corrected transactions; the newer record wins.
+
+    A record is as new as its delivery and wins a tie. A stored row that was corrected by hand after that delivery
+    therefore survives a re-send.
+    """
     return read_table(spark, _upsert_into_branch(Dataset(spark, data_dir)))
 
 
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that ``fact_incremental_upsert`` inserts, and those that it updates before and after."""
+    """The rows that ``fact_incremental_upsert`` inserts, and those that it updates before and after.
+
+    A system that keeps a copy of the facts can apply these rows instead of reading the whole table again.
+    """
     path = _upsert_into_branch(Dataset(spark, data_dir))
     return table_changes(spark, path, since=fact_table(spark, path).history()[0].number)
 
 
 def fact_as_of_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored sale with the keys of the property and broker versions that were valid on its date."""
+    """Each stored sale with the keys of the property and broker versions that were valid on its date.
+
+    Joining on these keys shows a sale with the price, broker and company of its day rather than of today. Without a
+    readable date or a valid version the keys are null.
+    """
     data = Dataset(spark, data_dir)
     return rekey_facts(spark, *_dimension_paths(data), data.table_path(FACT_TABLE), scratch_folder(spark, "rekeyed"))
 
 
 def fact_broker_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The stored fact table with missing brokers filled in where now possible, marked ``backfilled``."""
+    """The stored fact table with missing brokers filled in where now possible, marked ``backfilled``.
+
+    A sale has no broker if it was loaded before the dimensions knew that broker. One that is there is never
+    replaced.
+    """
     data = Dataset(spark, data_dir)
     path = data.branch_facts(scratch_folder(spark, "backfill"))
     commit = backfill_brokers(spark, *_dimension_paths(data), path, run_time)
@@ -54,12 +78,20 @@ def fact_broker_backfill(spark: SparkSession, data_dir: str, run_time: datetime
 
 
 def fact_publish_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table as outside SQL engines get it: typed, in one folder per sale month."""
+    """The fact table as outside SQL engines get it: typed, in one folder per sale month.
+
+    They need no knowledge of commits, and a query on a month reads only its folder. Sales without a readable date
+    are under ``unknown``.
+    """
     return publish_by_month(spark, Dataset(spark, data_dir).table_path(FACT_TABLE), scratch_folder(spark, "published"))
 
 
 def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored monthly summary before and after it is refreshed with new, late and corrected sales."""
+    """The stored monthly summary before and after it is refreshed with new, late and corrected sales.
+
+    The refresh adds what the batch brought and takes out what it replaced, so a corrected date moves a sale from
+    one month to another.
+    """
     data, work = Dataset(spark, data_dir), scratch_folder(spark, "summary")
     sales, summary = fact_table(spark, data.branch_facts(work)), f"{work}/summary"
     before = refresh_monthly_summary(spark, sales.path, summary).toDF("sale_month", "sales_before", "revenue_before")
@@ -73,6 +105,13 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("sale_month", "sales_before", "sales_after", "revenue_before", "revenue_after")
 
 
+def _load_new_table(data: Dataset, run_time: datetime, mend_ids: bool) -> DataFrame:
+    work = scratch_folder(data.spark, FACT_TABLE)
+    curate_feed(data.spark, TRANSACTIONS, data.feed_path(TRANSACTIONS), f"{work}/curated", run_time)
+    load_facts(data.spark, f"{work}/curated", *_dimension_paths(data), f"{work}/{FACT_TABLE}", mend_ids=mend_ids)
+    return read_table(data.spark, f"{work}/{FACT_TABLE}")
+
+
 def _upsert_into_branch(data: Dataset) -> str:
     work = scratch_folder(data.spark, FACT_TABLE)
     path = data.branch_facts(work)

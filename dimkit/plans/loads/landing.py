@@ -21,13 +21,21 @@ from dimkit.sources.storage import scratch_folder
 
 
 def read_broker_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the landed broker files, whatever each file's header and quoting."""
+    """Every data line of the landed broker files, whatever each file's header and quoting.
+
+    Senders reorder, add and omit columns, so fields are found by name in each file's own header. ``ragged`` flags
+    lines that do not have as many fields as that header.
+    """
     lines = read_csv_files(spark, BROKERS, _landed_folder(spark, data_dir, BROKERS))
     return lines.select(file_id_of("file_name"), *BROKERS.columns, "ragged")
 
 
 def read_transaction_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the landed transaction files; ``ragged`` flags those that a bare comma shifted."""
+    """Every data line of the landed transaction files; ``ragged`` flags those that a bare comma shifted.
+
+    An unquoted ``7,500,000`` reads as three fields and pushes date and tax out of place, so such lines must not be
+    loaded as they are. See ``recover_shifted_prices``.
+    """
     lines = read_csv_files(spark, TRANSACTIONS, _landed_folder(spark, data_dir, TRANSACTIONS))
     return lines.select(file_id_of("file_name"), *TRANSACTIONS.columns, "ragged")
 
@@ -39,17 +47,26 @@ def recover_shifted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_csv_files(spark, TRANSACTIONS, _landed_folder(spark, data_dir, TRANSACTIONS), rejoin="sale_price")
     tax_agrees = (parse_amount("tax_amount") == tax_due(parse_amount("sale_price"))).eqNullSafe(True)
-    return lines.where("rejoined").select(file_id_of("file_name"), *TRANSACTIONS.columns, tax_agrees.alias("tax_agrees"))
+    mended = lines.where("rejoined")
+    return mended.select(file_id_of("file_name"), *TRANSACTIONS.columns, tax_agrees.alias("tax_agrees"))
 
 
 def read_listing_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every object of the landed listing files, and one row for each corrupt file."""
+    """Every object of the landed listing files, and one row for each corrupt file.
+
+    A file that was cut short yields none of its objects, so that it can be asked for again as a whole. Numbers and
+    nested values are kept as their JSON text.
+    """
     objects = read_json_files(spark, LISTINGS, _landed_folder(spark, data_dir, LISTINGS))
     return objects.select(file_id_of("file_name"), *LISTINGS.columns, "corrupt")
 
 
 def raw_zone_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest after filing every landed file as processed, duplicate or rejected."""
+    """The manifest after filing every landed file as processed, duplicate or rejected.
+
+    Empty files and invalid JSON are rejected. A duplicate repeats the bytes of an earlier file of its feed, under
+    any name, and ``duplicate_of`` points to that file.
+    """
     files, raw_zone = Dataset(spark, data_dir).landed_files(), scratch_folder(spark, "raw")
     land_files(files, raw_zone)
     manifest = archive_files(spark, raw_zone, files)

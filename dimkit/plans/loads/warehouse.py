@@ -19,7 +19,10 @@ from dimkit.sources.storage import scratch_folder
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The fact table of a new warehouse, loaded by all six jobs from CSV and JSON files."""
+    """The fact table of a new warehouse, loaded by all six jobs from CSV and JSON files.
+
+    The three feeds are curated, both dimensions are created from them, and the sales are looked up in those.
+    """
     data, zones = Dataset(spark, data_dir), _scratch_zones(spark)
     side_by_side(spark, *(partial(write_feed, data.records(feed), feed, f"{zones.raw}/{feed.name}") for feed in FEEDS))
     load_warehouse(spark, zones, run_time, multi_line=True)
@@ -27,14 +30,22 @@ def warehouse_first_load(spark: SparkSession, data_dir: str, run_time: datetime
 
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """What each of the six jobs does to its table when the stored warehouse is loaded again."""
+    """What each of the six jobs does to its table when the stored warehouse is loaded again.
+
+    Curated tables are replaced, the dimensions gain and close versions, and the existing fact table is left alone.
+    Check these counts for surprises before the real run.
+    """
     zones = _scratch_zones(spark, raw=data_dir)
     _branch_star_schema(Dataset(spark, data_dir), zones)
     return load_report(spark, zones, load_warehouse(spark, zones, run_time))
 
 
 def warehouse_landed_load(spark: SparkSession, data_dir: str, run_date: date = date(2025, 10, 1)) -> DataFrame:
-    """What loading and archiving the files in the unprocessed raw zone does to each stored table."""
+    """What loading and archiving the files in the unprocessed raw zone does to each stored table.
+
+    Records count in the order in which their files landed. Duplicate files, corrupt documents and ragged lines are
+    kept out, and the facts are upserted.
+    """
     data, zones = Dataset(spark, data_dir), _scratch_zones(spark)
     _branch_star_schema(data, zones)
     land_files(data.landed_files(), zones.raw)
@@ -42,10 +53,15 @@ def warehouse_landed_load(spark: SparkSession, data_dir: str, run_date: date = d
 
 
 def warehouse_delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table of a new warehouse that has caught up on every delivery, one after the other."""
+    """The fact table of a new warehouse that has caught up on every delivery, one after the other.
+
+    A sale is looked up in the dimensions as they stood after its own delivery, so an outage leaves the same facts
+    as loading on time.
+    """
     data, zones = Dataset(spark, data_dir), _scratch_zones(spark)
     # Splitting the archives by delivery once spares every delivery a scan of all the others.
-    side_by_side(spark, *(partial(write_feed, data.records(feed), feed, archive_path(zones.raw, feed)) for feed in FEEDS))
+    splits = (partial(write_feed, data.records(feed), feed, archive_path(zones.raw, feed)) for feed in FEEDS)
+    side_by_side(spark, *splits)
     catch_up(spark, zones)
     return fact_table(spark, zones.table_path(FACT_TABLE)).read_or_empty(FACT_LAYOUT)
 

@@ -34,7 +34,7 @@ def city_sales_forecast(
     month = F.col("month")
     cities = materialize(
         Dataset(spark, data_dir)
-        .listed_sales("city")
+        .listed_sales(["sale_date"], ["city"])
         .where(F.isnotnull("city") & (F.col("sale_date") >= date_literal(learn_from)))
         .withColumn("month", months_since(first_month, "sale_date"))
         .groupBy("city")

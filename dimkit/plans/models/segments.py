@@ -17,11 +17,12 @@ _NO_SPREAD = 1e-9
 def broker_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each broker's k-means ``segment`` by standardised log sale count and mean log price.
 
-    Segments are numbered from the lowest sales volume to the highest.
+    It lets a broker be compared with peers rather than with the whole market. Segments are numbered from the lowest
+    sales volume to the highest.
     """
     brokers = materialize(
         Dataset(spark, data_dir)
-        .sales()
+        .sales("sale_price")
         .where("broker_id IS NOT NULL AND sale_price > 0")
         .groupBy("broker_id")
         .agg(F.count("*").alias("sale_count"), F.avg(F.ln("sale_price")).alias("mean_log_price")),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -24,24 +24,27 @@ from dimkit.model import DIM_PROPERTY
 from dimkit.operators.dedupe import earliest_per_key
 from dimkit.operators.history import version_order
 from dimkit.sources.dataset import Dataset
-from dimkit.sources.storage import materialize, scratch_folder, small_table
+from dimkit.sources.storage import exists, materialize, scratch_folder, small_table
 
 _ATTRIBUTES = ["city", "property_type", "bedrooms"]
 _HASHED_FEATURES = 2**15
 
 # The price trend is followed for this many months before and after the end of training, and is flat beyond.
 _TREND_MONTHS = (-36, 12)
+# Time is counted from a fixed date, so that a saved model means the same under a later cutoff.
+_TREND_ORIGIN = date(2024, 1, 1)
 
 
 def sale_price_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1), model_path: str | None = None
 ) -> DataFrame:
-    """Value the sales from ``cutoff`` on with a model of the earlier ones, saved at the new ``model_path``.
+    """Value the sales from ``cutoff`` on with a model of the earlier ones.
 
-    The logarithm of the price is the sum of effects of city, property type and bedrooms, and a trend.
+    The logarithm of the price is the sum of effects of city, property type and bedrooms, and a trend. The model is
+    saved at ``model_path`` and loaded from there; if one is there already, nothing is learnt again.
     """
-    sales = Dataset(spark, data_dir).listed_sales(*_folded_attributes()).where("sale_price > 0")
-    sales = sales.withColumn("trend", _clamped(months_since(cutoff, "sale_date"), *_TREND_MONTHS) / 12)
+    sales = Dataset(spark, data_dir).listed_sales(["sale_date", "sale_price"], _folded_attributes())
+    sales = sales.where("sale_price > 0").withColumn("trend", _trend(cutoff))
     is_past = F.col("sale_date") < date_literal(cutoff)
 
     # The square root keeps one large development from setting the level of its whole city.
@@ -52,7 +55,7 @@ def sale_price_model(
     )
     regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="l-bfgs", maxIter=30, tol=1e-4)
     model_path = model_path or scratch_folder(spark, "sale_price_model")
-    _fit(regression, cells, ["trend"]).save(model_path)
+    _fit_unless_saved(regression, cells, ["trend"], model_path)
 
     scored = LinearRegressionModel.load(model_path).transform(_with_features(sales.where(~is_past), ["trend"]))
     return scored.select("transaction_id", "sale_price", F.exp("prediction").alias("predicted_price"))
@@ -69,8 +72,9 @@ def quick_sale_model(
 ) -> DataFrame:
     """For listings from ``score_from`` on, the chance of a sale ``within_days``, next to what happened.
 
-    A logistic model of earlier listings, on the attributes and asking price of each property's first version,
-    is saved at the new ``model_path``.
+    It points to listings that will need a price cut or more marketing. A logistic model of earlier listings, on the
+    attributes and asking price of each property's first version, is saved at ``model_path`` and loaded from there;
+    if one is there already, nothing is learnt again.
     """
     data = Dataset(spark, data_dir)
     first_versions = earliest_per_key(data.versions(DIM_PROPERTY), ["property_id"], version_order(DIM_PROPERTY))
@@ -82,7 +86,7 @@ def quick_sale_model(
         F.zeroifnull(F.round(log_price - F.lit(16), 1)).alias("log_price"),
         log_price.isNull().alias("unpriced"),
     ).where(F.col("listed_on").between(date_literal(learn_from), date_literal(score_until)))
-    sale_days = data.sales().select("property_id", "sale_date").distinct().toDF("sold_id", "sale_date")
+    sale_days = data.sales("sale_date").selectExpr("property_id AS sold_id", "sale_date").distinct()
     in_time = F.expr("property_id = sold_id") & F.datediff("sale_date", "listed_on").between(0, within_days)
     outcomes = listings.join(sale_days, in_time, "left").groupBy(*listings.columns)
     outcomes = materialize(outcomes.agg(F.expr("count(sold_id) > 0 AS sold_quickly")), "outcomes")
@@ -95,14 +99,17 @@ def quick_sale_model(
     )
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
     model_path = model_path or scratch_folder(spark, "quick_sale_model")
-    _fit(regression, cells, terms).save(model_path)
+    _fit_unless_saved(regression, cells, terms, model_path)
 
     scored = LogisticRegressionModel.load(model_path).transform(_with_features(outcomes.where(~is_past), terms))
     return scored.select("property_id", "sold_quickly", vector_to_array("probability")[1].alias("probability"))
 
 
-def _clamped(value: Column, low: int, high: int) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def _trend(cutoff: date) -> Column:
+    """A sale's month in years since ``_TREND_ORIGIN``, kept within ``_TREND_MONTHS`` of the cutoff."""
+    earliest, latest = map(F.lit, _TREND_MONTHS)
+    from_cutoff = F.least(F.greatest(months_since(cutoff, "sale_date"), earliest), latest)
+    return (months_since(_TREND_ORIGIN, date_literal(cutoff)) + from_cutoff) / 12
 
 
 def _folded_attributes() -> list[Column]:
@@ -115,8 +122,11 @@ def _with_features(rows: DataFrame, terms: list[str]) -> DataFrame:
     return hasher.transform(rows)
 
 
-def _fit(estimator: Estimator, cells: DataFrame, terms: list[str]) -> Model:
-    """Fit with a faint prior on both 0 and 1, which keeps the model defined when there is nothing to learn."""
-    prior = small_table(cells.sparkSession, [(0.0, 1e-6), (1.0, 1e-6)], {"label": "double", "weight": "double"})
+def _fit_unless_saved(estimator: Estimator, cells: DataFrame, terms: list[str], model_path: str) -> None:
+    spark = cells.sparkSession
+    if exists(spark, model_path):
+        return
+    # A faint prior on both 0 and 1 keeps the model defined when there is nothing to learn.
+    prior = small_table(spark, [(0.0, 1e-6), (1.0, 1e-6)], {"label": "double", "weight": "double"})
     training = materialize(cells, "cells").unionByName(prior.coalesce(1), allowMissingColumns=True)
-    return estimator.fit(_with_features(training, terms))
+    estimator.fit(_with_features(training, terms)).save(model_path)

@@ -16,7 +16,11 @@ _IS_NAMED = "name <> '' AND company <> ''"
 
 
 def broker_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of names within a company that are at most two edits apart, ignoring case and spacing."""
+    """Every pair of names within a company that are at most two edits apart, ignoring case and spacing.
+
+    Such names probably belong to one person, and are worth a look before ids are merged. Delivered records and
+    stored versions both count, whatever their dates.
+    """
     pairs = near_duplicates(_mentions(spark, data_dir).where(_IS_NAMED), "company", "name")
     return pairs.toDF("company", "name_a", "name_b", "edit_distance")
 

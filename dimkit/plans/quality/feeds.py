@@ -15,6 +15,8 @@ from dimkit.model import BROKERS, DIM_PROPERTY, FEEDS, LISTINGS, TRANSACTIONS, F
 from dimkit.operators.curation import keyed_records, latest_per_delivery, latest_records, trimmed
 from dimkit.operators.dedupe import earliest_per_key
 from dimkit.operators.joins import join_on_id
+from dimkit.operators.projection import with_computed
+from dimkit.operators.validation import count_faults
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import materialize, replace_parquet, scratch_folder, small_table
 
@@ -22,15 +24,15 @@ from dimkit.sources.storage import materialize, replace_parquet, scratch_folder,
 def feed_load_audit(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Account for every row of every delivery, and count the keys that it brought for the first time.
 
-    The audit table is written to ``output_path``, by default in scratch space.
+    A row is dropped for a null key, dropped as a duplicate, or kept, so the counts explain any difference between
+    what a sender sent and what was curated. The audit table is written to ``output_path``, by default in scratch
+    space.
     """
     data = Dataset(spark, data_dir)
-    keys = [
-        trimmed(data.records(feed), feed).select(F.lit(feed.name).alias("feed"), "load_date", F.col(feed.key).alias("key"))
-        for feed in FEEDS
-    ]
+    keys = [trimmed(data.records(feed), feed).select(F.lit(feed.name), feed.key, "load_date") for feed in FEEDS]
     audit = (
         reduce(DataFrame.union, keys)
+        .toDF("feed", "key", "load_date")
         .groupBy("feed", "key", "load_date")
         .agg(F.count("*").alias("copies"))
         .withColumn("first_delivery", F.min("load_date").over(Window.partitionBy("key", "feed")))
@@ -47,7 +49,11 @@ def feed_load_audit(spark: SparkSession, data_dir: str, output_path: str | None
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, padding, exact variety and length of each business column of the archived feeds."""
+    """Nulls, blanks, padding, exact variety and length of each business column of the archived feeds.
+
+    It shows which columns need trimming or a null rule, and how wide a copy elsewhere must be. Repeated rows count
+    each time.
+    """
     data = Dataset(spark, data_dir)
     columns = [(feed, field) for feed in FEEDS for field in feed.fields]
 
@@ -67,7 +73,10 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("number", "value")
         .agg(F.count("*").alias("copies"))
         .groupBy("number")
-        .agg(*(F.expr(count).alias(name) for name, count in counts.items()), F.max(F.length("value")).alias("max_length"))
+        .agg(
+            *(F.expr(count).alias(name) for name, count in counts.items()),
+            F.max(F.length("value")).alias("max_length"),
+        )
     )
     names = small_table(
         spark,
@@ -78,7 +87,11 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed, every field that is declared or found in a landed file, and how many files have and lack it."""
+    """Per feed, every field that is declared or found in a landed file, and how many files have and lack it.
+
+    A declared schema silently ignores new and renamed fields; this is where they show up, with the time they were
+    first seen. Names are compared in lower case.
+    """
     body = F.col("body")
     header = F.regexp_replace(F.substring_index(body, "\n", 1), r"\A\uFEFF|\r\z", "")
     names = F.when(_is_sent_as("json"), json_member_names(body)).when(
@@ -115,15 +128,25 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction ids whose records disagree, so that the choice of survivor changes the warehouse."""
+    """Transaction ids whose records disagree, so that the choice of survivor changes the warehouse.
+
+    Plain re-sends are not listed. A few variants of an id are usually corrections; many mean that a sender uses it
+    as a placeholder, and that curation drops real sales.
+    """
     archived = {field.name: field.archived for field in TRANSACTIONS.fields}
     values = ["property_id", "sale_date", "sale_price", "tax_amount"]
     variants = (
         keyed_records(Dataset(spark, data_dir).records(TRANSACTIONS), TRANSACTIONS)
         .groupBy("transaction_id", *values)
-        .agg(F.count_distinct("row_id").alias("records"), F.min("load_date").alias("first"), F.max("load_date").alias("last"))
+        .agg(
+            F.count_distinct("row_id").alias("records"),
+            F.min("load_date").alias("first"),
+            F.max("load_date").alias("last"),
+        )
     )
-    varies = {archived[name]: F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))") for name in values}
+    varies = {
+        archived[name]: F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))") for name in values
+    }
     return (
         variants.groupBy("transaction_id")
         .agg(
@@ -138,7 +161,11 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that curated records name but no delivery holds, with the id that padding or case may be hiding."""
+    """Ids that curated records name but no delivery holds, with the id that padding or case may be hiding.
+
+    Sales must name a delivered property and listings a delivered broker. ``referring_rows`` tells how many lookups
+    each missing id will fail.
+    """
     data = Dataset(spark, data_dir)
 
     def orphans(relation: str, referring: Feed, referred: Feed) -> DataFrame:
@@ -176,11 +203,15 @@ def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_booked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales that repeat the property, date and price of a sale with a smaller transaction id."""
+    """Sales that repeat the property, date and price of a sale with a smaller transaction id.
+
+    Curation removes repeats of an id only, so these would count twice in every total. Prices are compared as
+    numbers, and each copy points to the original of its group.
+    """
     deal = ["property_id", "sale_date", "sale_price"]
+    latest = latest_records(Dataset(spark, data_dir).records(TRANSACTIONS), TRANSACTIONS)
     sales = (
-        latest_records(Dataset(spark, data_dir).records(TRANSACTIONS), TRANSACTIONS)
-        .withColumns(sale_values())
+        with_computed(latest, sale_values("sale_date", "sale_price"))
         .select("transaction_id", *deal)
         .where("property_id IS NOT NULL AND sale_date IS NOT NULL AND sale_price > 0")
     )
@@ -194,7 +225,11 @@ def double_booked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery and sale month, how many sales were new or repeated, and how many days after the sale."""
+    """Per delivery and sale month, how many sales were new or repeated, and how many days after the sale.
+
+    It tells which published months a delivery makes stale, and how long a grace period should be. Records without a
+    readable date are left out.
+    """
     is_first = F.col("load_date") == F.min("load_date").over(Window.partitionBy("transaction_id"))
     lag = F.datediff("load_date", "sold_on")
     return (
@@ -211,8 +246,35 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_fault_rates(spark: SparkSession, data_dir: str, sigmas: float = 4) -> DataFrame:
+    """Per transaction delivery and validation rule, the share of rows that break it, now and in earlier deliveries.
+
+    Run it before a load: ``alarm`` marks a share more than ``sigmas`` standard errors above the earlier one,
+    which points to a change at the sender rather than to the usual dirt. Repeated rows count each time.
+    """
+    # This window holds one row per delivery.
+    before = Window.partitionBy("fault").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    faulty, records = F.col("faulty_records"), F.col("records")
+    earlier_faulty, earlier_records = F.sum(faulty).over(before), F.sum(records).over(before)
+    rate, earlier_rate = faulty / records, earlier_faulty / earlier_records
+    pooled = (faulty + earlier_faulty) / (records + earlier_records)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / records + 1 / earlier_records))
+    return count_faults(Dataset(spark, data_dir).records(TRANSACTIONS), by="load_date").select(
+        "load_date",
+        "fault",
+        records,
+        faulty,
+        rate.alias("rate"),
+        earlier_rate.alias("earlier_rate"),
+        (rate - earlier_rate > standard_error * sigmas).eqNullSafe(True).alias("alarm"),
+    )
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 5000) -> DataFrame:
-    """Each delivery's price distribution, to within ``1 / accuracy`` in rank, to notice shifted amounts."""
+    """Each delivery's price distribution, to within ``1 / accuracy`` in rank, to notice shifted amounts.
+
+    A sender who switches units moves all four quantiles at once. Every row with a readable price counts.
+    """
     quantiles = {"price_p05": 0.05, "price_p50": 0.5, "price_p95": 0.95, "price_p99": 0.99}
     estimates = F.percentile_approx("price", list(quantiles.values()), accuracy)
     return (
@@ -245,7 +307,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.001) ->
         archived = next(field.archived for field in feed.fields if field.name == column)
         return counts.select(F.lit(archived).alias("key_column"), "*")
 
-    counts = hot(TRANSACTIONS, "transaction_id").union(hot(TRANSACTIONS, "property_id")).union(hot(LISTINGS, "broker_id"))
+    join_columns = [(TRANSACTIONS, "transaction_id"), (TRANSACTIONS, "property_id"), (LISTINGS, "broker_id")]
+    counts = reduce(DataFrame.union, (hot(feed, column) for feed, column in join_columns))
     least_rows = F.col("total_rows") * F.lit(f"{share:.12f}").cast("decimal(13, 12)")
     return counts.withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("key_column"))).where(
         F.isnotnull("key_value") & (F.col("estimated_rows") >= least_rows)

@@ -33,7 +33,8 @@ from dimkit.sources.versioned_table import read_checked
 def warehouse_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, current rows, highest key and last change of each stored table.
 
-    A table that is absent, unreadable or not in its declared layout raises.
+    Run it before a load: a table that is absent, unreadable or not in its declared layout raises, and a dimension
+    with more current rows than ids needs repair.
     """
     data = Dataset(spark, data_dir)
 
@@ -63,20 +64,24 @@ def warehouse_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_table_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """The fact rows written last, to eye a load."""
+    """The fact rows written last, to eye a load.
+
+    Rows written at the same time are ranked by transaction id, so the preview is the same on every run.
+    """
     return preview_facts(spark, Dataset(spark, data_dir).table_path(FACT_TABLE), rows)
 
 
 def dim_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member of either dimension whose history is broken, with one row for each way in which it is."""
+    """Every member of either dimension whose history is broken, with one row for each way in which it is.
+
+    A plain join to such a member loses or multiplies sales. The faults are no or several current rows, a flag that
+    is unknown or contradicts the end date, reversed dates, overlaps and gaps.
+    """
     data = Dataset(spark, data_dir)
     findings = [
-        violations(data.versions(dimension), dimension).select(
-            F.lit(dimension.name).alias("dimension"), F.col(dimension.key).alias("natural_id"), "violation", "version_count"
-        )
-        for dimension in DIMENSIONS
+        violations(data.versions(dimension), dimension).select(F.lit(dimension.name), "*") for dimension in DIMENSIONS
     ]
-    return reduce(DataFrame.union, findings)
+    return reduce(DataFrame.union, findings).toDF("dimension", "natural_id", "violation", "version_count")
 
 
 def property_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +113,11 @@ def property_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact lookups with the ids of both sides, and the first step at which each transaction fails."""
+    """The fact lookups with the ids of both sides, and the first step at which each transaction fails.
+
+    The fact table shows only a null. This tells an id that the sender left out from one that the dimension lacks,
+    and so whom to ask.
+    """
     data = Dataset(spark, data_dir)
     steps = {
         "source_property_id": "no_property_id",
@@ -124,7 +133,11 @@ def fact_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sale in the fact table or the feed, whether the two agree on date, price and tax."""
+    """For each sale in the fact table or the feed, whether the two agree on date, price and tax.
+
+    ``only_feed`` sales are still to be loaded, and ``differs`` marks corrections on one side or the other. Texts
+    are compared exactly; ``price_delta`` is what loading the feed's price would add.
+    """
     data = Dataset(spark, data_dir)
 
     def side(sales: DataFrame, name: str) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH stays AS (
     SELECT * FROM stored_dim_broker
     WHERE company_name IS NOT NULL
-    QUALIFY company_name IS DISTINCT FROM lag(company_name) OVER (PARTITION BY broker_id ORDER BY start_date, broker_key)
+    QUALIFY company_name
+        IS DISTINCT FROM lag(company_name) OVER (PARTITION BY broker_id ORDER BY start_date, broker_key)
 ), moves AS (
     SELECT broker_id, company_name AS from_company, lead(company_name) OVER career AS to_company,
            lead(start_date) OVER career - start_date AS stay_days

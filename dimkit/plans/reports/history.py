@@ -21,12 +21,19 @@ from dimkit.sources.storage import materialize, replace_parquet, scratch_folder
 
 
 def dim_current_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The property versions that a SQL filter ``is_current = true`` takes, with ``y``, ``1`` and the like."""
+    """The property versions that a SQL filter ``is_current = true`` takes, with ``y``, ``1`` and the like.
+
+    The jobs accept only ``Y``, so this shows what tools that read the flag as a truth value see instead. Unlike
+    their cast, it does not fail on a flag such as ``X``.
+    """
     return truthy_rows(Dataset(spark, data_dir).versions(DIM_PROPERTY))
 
 
 def listings_as_of_date(spark: SparkSession, data_dir: str, day: date = date(2024, 6, 30)) -> DataFrame:
-    """Every property with its broker and company as the warehouse knew them on ``day``."""
+    """Every property with its broker and company as the warehouse knew them on ``day``.
+
+    It reproduces a past report or settles who held a listing. Only validity dates decide, not the current flag.
+    """
     data = Dataset(spark, data_dir)
     properties, brokers = data.versions(DIM_PROPERTY), data.versions(DIM_BROKER)
     return look_up(
@@ -41,7 +48,8 @@ def listings_as_of_date(spark: SparkSession, data_dir: str, day: date = date(202
 def property_broker_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a property version and a version of its broker held together.
 
-    A property version that meets no broker version keeps its own dates.
+    It tells which company marketed a property when, although that changes with either history. A property version
+    that meets no broker version keeps its own dates.
     """
     data = Dataset(spark, data_dir)
     brokers = covering_versions(data.versions(DIM_BROKER)).selectExpr(
@@ -60,7 +68,10 @@ def property_broker_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def property_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The property history as an audit trail, with one row per changed attribute."""
+    """The property history as an audit trail, with one row per changed attribute.
+
+    Each row has the old and the new text and the date of the change. Filling or clearing a value counts.
+    """
     return attribute_changes(Dataset(spark, data_dir).versions(DIM_PROPERTY), DIM_PROPERTY)
 
 
@@ -81,7 +92,7 @@ def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(price < previous.price)").alias("price_cuts"),
         F.expr("count_if(price > previous.price)").alias("price_rises"),
     )
-    sales = data.sales().groupBy("property_id").agg(
+    sales = data.sales("sale_date").groupBy("property_id").agg(
         F.count("*").alias("sale_count"), F.min("sale_date").alias("first_sold"), F.max("sale_date").alias("last_sold")
     )
     lifecycles = known.join(prices, "property_id", "left").join(sales, "property_id", "left")
@@ -89,7 +100,11 @@ def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_company_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often brokers moved from one company to another, and how long they had stayed before."""
+    """How often brokers moved from one company to another, and how long they had stayed before.
+
+    It shows which firms recruit from which. A new version for a changed name does not end a stay, and versions
+    without a company are passed over.
+    """
     versions = Dataset(spark, data_dir).versions(DIM_BROKER)
     stays = materialize(value_spells(versions, DIM_BROKER, "company_name"), "stays")
     return (
@@ -105,7 +120,11 @@ def broker_company_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_handover_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brokers scored by PageRank over the listings that passed from one to another."""
+    """Brokers scored by PageRank over the listings that passed from one to another.
+
+    Unlike a count of listings won, the score weighs a listing more if it came from a broker who attracts listings
+    too. Scores add up to 1.
+    """
     spells = value_spells(Dataset(spark, data_dir).versions(DIM_PROPERTY), DIM_PROPERTY, "broker_id")
     handovers = materialize(
         spells.dropna(subset="earlier_value")
@@ -130,8 +149,8 @@ def month_end_inventory(
 ) -> DataFrame:
     """Listed properties and their asking value per city on the last day of each month of a period.
 
-    The snapshot table is written to ``output_path``, by default in scratch space. Versions are summed by the
-    months they span before they are repeated for each of them.
+    This periodic snapshot spares stock reports a point-in-time join. It is written to ``output_path``, by default
+    in scratch space. Versions are summed by the months they span before they are repeated for each of them.
     """
     periods = timeline(Dataset(spark, data_dir).versions(DIM_PROPERTY), DIM_PROPERTY, ["city", "price"])
     first = F.greatest(months_since(first_month, "start_date"), F.lit(0))

@@ -16,33 +16,46 @@ from dimkit.operators.joins import join_on_id
 from dimkit.operators.neighbours import with_previous
 from dimkit.operators.quantiles import exact_quantiles
 from dimkit.sources.dataset import Dataset
-from dimkit.sources.storage import small_table
+from dimkit.sources.storage import materialize, small_table
 
 
 def sale_price_outliers(spark: SparkSession, data_dir: str, factor: float = 4, min_sales: int = 10) -> DataFrame:
-    """Sales priced more than ``factor`` times above or below the median of their city and property type."""
+    """Sales priced more than ``factor`` times above or below the median of their city and property type.
+
+    Most are a digit too many or too few. The median is exact, the lower one for an even count, and segments with
+    fewer than ``min_sales`` are not judged.
+    """
     segment = ["city", "property_type"]
-    sales = Dataset(spark, data_dir).listed_sales(*segment).dropna(subset="sale_price").dropna(subset=segment)
+    sales = Dataset(spark, data_dir).listed_sales(["sale_price"], segment).dropna(subset=segment)
     medians = exact_quantiles(sales, segment, "sale_price", {"median_price": 0.5}, interpolate=False)
+    # Once Spark knows how few the medians are, it joins them without shuffling the sales again.
+    medians = materialize(medians.where(F.col("row_count") >= min_sales), "medians")
     price, median = F.col("sale_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        join_on_id(sales, medians.where(F.col("row_count") >= min_sales), segment, "inner")
+        join_on_id(sales, medians, segment, "inner")
         .select("transaction_id", *segment, "sale_price", "median_price", direction.alias("direction"))
         .dropna(subset="direction")
     )
 
 
 def sale_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles of the sale prices per city, property type and bedroom count."""
+    """Exact quartiles of the sale prices per city, property type and bedroom count.
+
+    They give the usual price range of comparable homes, which slipped digits do not distort as they would a mean.
+    Only positive prices count, under the property's current attributes.
+    """
     segment = ["city", "property_type", "bedrooms"]
-    sales = Dataset(spark, data_dir).listed_sales(*segment).where("sale_price > 0")
+    sales = Dataset(spark, data_dir).listed_sales(["sale_price"], segment).where("sale_price > 0")
     quartiles = {"price_p25": 0.25, "price_median": 0.5, "price_p75": 0.75}
     return exact_quantiles(sales, segment, "sale_price", quartiles).withColumnRenamed("row_count", "sale_count")
 
 
 def sale_to_asking_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city and month, how sale prices compare with the asking price in force on the sale date."""
+    """Per city and month, how sale prices compare with the asking price in force on the sale date.
+
+    A rising ratio, or many sales above asking, marks a seller's market. Both prices must be positive.
+    """
     return (
         Dataset(spark, data_dir)
         .sales_as_of(DIM_PROPERTY, "city", "price")
@@ -58,7 +71,11 @@ def sale_to_asking_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_sale_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale compared with the sale of the same property just before it."""
+    """Each sale compared with the sale of the same property just before it.
+
+    It shows holding times, gains and quick resales. Sales of one day are ordered by transaction id, and the units
+    of a development, which share an id, follow each other like resales.
+    """
     order = ["sale_date", "transaction_id"]
     sales = _priced_sales(Dataset(spark, data_dir)).select("transaction_id", "property_id", "sale_date", "sale_price")
     return (
@@ -99,7 +116,8 @@ def repeat_sales_price_index(
 
 
 def _priced_sales(data: Dataset) -> DataFrame:
-    return data.sales().where("property_id IS NOT NULL AND sale_date IS NOT NULL AND sale_price > 0")
+    sales = data.sales("sale_date", "sale_price")
+    return sales.where("property_id IS NOT NULL AND sale_date IS NOT NULL AND sale_price > 0")
 
 
 def _fit_index(steps: Sequence[Row]) -> list[tuple[str, float | None, int]]:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkit.functions.dates import date_literal, month_label
-from dimkit.functions.parsing import parse_listing_date
+from dimkit.functions.parsing import parse_amount, parse_listing_date, parse_sale_date
 from dimkit.functions.tax import tax_due
 from dimkit.jobs.star_sql import run_sql
-from dimkit.model import DIM_BROKER, DIM_PROPERTY, FACT_KEY
+from dimkit.model import DIM_BROKER, DIM_PROPERTY, FACT_KEY, TRANSACTIONS
+from dimkit.operators.curation import latest_per_delivery
 from dimkit.operators.joins import look_up
 from dimkit.operators.timelines import timeline
 from dimkit.operators.versions import covers
@@ -35,15 +36,23 @@ _SKETCH_BITS = 14
 
 
 def star_sql_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales, revenue and tax by city and property type, asked in SQL. Every sale counts."""
+    """Monthly sales, revenue and tax by city and property type, asked in SQL. Every sale counts.
+
+    The statement doubles as an example for ``run_sql``. Sales without a current property have a null city and type,
+    and undated ones the month ``unknown``.
+    """
     return run_sql(spark, data_dir, CITY_MONTH_STATEMENT)
 
 
 def company_broker_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, distinct properties and revenue per broker, per current company and overall. Every sale counts."""
+    """Sales, distinct properties and revenue per broker, per current company and overall. Every sale counts.
+
+    Sales and revenue add up to the same totals at each ``grain``, which also tells a subtotal from the group of
+    sales without a broker or company.
+    """
     data = Dataset(spark, data_dir)
     per_property = (
-        data.sales()
+        data.sales("sale_price")
         .groupBy("broker_id", "property_id")
         .agg(F.count("*").alias("sales"), F.sum("sale_price").alias("amount"))
     )
@@ -64,11 +73,14 @@ def company_broker_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_brokers_per_city(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """The brokers with the highest revenue in each city and year."""
+    """The brokers with the highest revenue in each city and year.
+
+    A sale counts for the broker stored with it, in its property's current city. Ties go to the smaller broker id.
+    """
     rank = F.row_number().over(Window.partitionBy("city", "sale_year").orderBy(F.desc("revenue"), "broker_id"))
     return (
         Dataset(spark, data_dir)
-        .listed_sales("city")
+        .listed_sales(["sale_date", "sale_price"], ["city"])
         .dropna(subset=["city", "broker_id", "sale_date", "sale_price"])
         .groupBy("city", F.year("sale_date").alias("sale_year"), "broker_id")
         .agg(F.sum("sale_price").alias("revenue"), F.count("*").alias("sale_count"))
@@ -78,7 +90,11 @@ def top_brokers_per_city(spark: SparkSession, data_dir: str, places: int = 3) ->
 
 
 def company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's share of a month's revenue, crediting a sale to its broker's company on that day."""
+    """Each company's share of a month's revenue, crediting a sale to its broker's company on that day.
+
+    A broker who changes firm thus takes no past revenue along. ``previous_share`` is null unless the company sold
+    in the calendar month before.
+    """
     revenues = (
         Dataset(spark, data_dir)
         .sales_as_of(DIM_BROKER, "company_name")
@@ -104,12 +120,17 @@ def company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each broker's revenue if sales follow the property's present broker, and its broker on the sale date."""
+    """Each broker's revenue if sales follow the property's present broker, and its broker on the sale date.
+
+    The fact load looks up the present one, so the difference shows whose commission figures that choice distorts.
+    Sales that lack either broker are left out.
+    """
     data = Dataset(spark, data_dir)
     past = timeline(data.versions(DIM_PROPERTY), DIM_PROPERTY, ["broker_id"]).withColumnRenamed("broker_id", "past")
     brokers = past.join(data.current(DIM_PROPERTY, F.col("broker_id").alias("present")), "property_id").dropna()
+    sales, valid = data.sales("sale_date", "sale_price"), covers(F.col("sale_date"))
     shifts = (
-        look_up(data.sales(), brokers, "property_id", "inner", covers(F.col("sale_date")), spread_by=FACT_KEY)
+        look_up(sales, brokers, "property_id", "inner", valid, spread_by=FACT_KEY, origin=data.facts())
         .dropna(subset="sale_price")
         .groupBy("present", "past")
         .agg(F.sum("sale_price").alias("revenue"), F.expr("count_if(present <> past)").alias("moved"))
@@ -120,12 +141,15 @@ def broker_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the brokers who first sold in a month, how many sold in each later month, and for how much."""
+    """Of the brokers who first sold in a month, how many sold in each later month, and for how much.
+
+    Comparing cohorts at equal ``months_later`` shows whether newer brokers stay active as long as earlier ones.
+    """
     # However much a broker sells, these windows hold one row per calendar month.
     broker, cohort = Window.partitionBy("broker_id"), Window.partitionBy("cohort_month")
     return (
         Dataset(spark, data_dir)
-        .sales()
+        .sales("sale_date", "sale_price")
         .dropna(subset=["broker_id", "sale_date"])
         .groupBy("broker_id", F.trunc("sale_date", "month").alias("month"))
         .agg(F.sum("sale_price").alias("revenue"))
@@ -147,7 +171,7 @@ def tax_shortfall_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     due = tax_due(F.col("sale_price"))
     return (
         Dataset(spark, data_dir)
-        .listed_sales("city")
+        .listed_sales(["sale_date", "sale_price", "tax_amount"], ["city"])
         .dropna(subset="sale_price")
         .withColumns({"due": due, "missing": due - F.zeroifnull("tax_amount")})
         .groupBy("city", month_label("sale_date").alias("sale_month"))
@@ -161,12 +185,51 @@ def tax_shortfall_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale month's figures as they stood after every delivery that touched them, and what moved them.
+
+    This tells how long a month takes to settle, and explains why a report no longer matches last month's.
+    ``new_revenue`` comes from sales delivered for the first time. ``corrected_revenue`` is the net effect of
+    changed prices and of sales moved between months. Undated sales count under ``unknown``.
+    """
+    booking = F.struct(
+        month_label(parse_sale_date("sale_date")).alias("month"),
+        F.zeroifnull(parse_amount("sale_price")).alias("price"),
+    )
+    # Both windows hold at most one row per delivery.
+    of_sale, of_month = (Window.partitionBy(name).orderBy("load_date") for name in (FACT_KEY, "sale_month"))
+    return (
+        latest_per_delivery(Dataset(spark, data_dir).records(TRANSACTIONS), TRANSACTIONS)
+        .select(FACT_KEY, "load_date", booking.alias("booked"))
+        .withColumn("replaced", F.lag("booked").over(of_sale))
+        .where("booked IS DISTINCT FROM replaced")
+        .selectExpr("load_date", "replaced IS NULL AS is_new", "stack(2, booked, 1, replaced, -1) AS (entry, sign)")
+        .where("entry IS NOT NULL")
+        .groupBy(F.col("entry.month").alias("sale_month"), "load_date")
+        .agg(
+            F.sum("sign").alias("net_sales"),
+            F.expr("sum(if(is_new, entry.price, 0))").alias("new_revenue"),
+            F.expr("sum(if(is_new, 0, sign * entry.price))").alias("corrected_revenue"),
+        )
+        .withColumns(
+            {
+                "sale_count": F.sum("net_sales").over(of_month),
+                "revenue": F.expr("sum(new_revenue + corrected_revenue)").over(of_month),
+            }
+        )
+    )
+
+
 def listing_time_to_sale(spark: SparkSession, data_dir: str, report_date: date = date(2024, 12, 31)) -> DataFrame:
-    """For each current listing, the days until its first sale, or until ``report_date`` if it is unsold."""
+    """For each current listing, the days until its first sale, or until ``report_date`` if it is unsold.
+
+    Unsold listings are kept, since averaging the sold ones alone would make the market look faster than it is.
+    Sales before the listing date belong to an earlier listing and are ignored.
+    """
     data, report_day = Dataset(spark, data_dir), date_literal(report_date)
     listings = data.current(DIM_PROPERTY, "city", parse_listing_date("listing_date").alias("listing_date"))
     # However often a property sells, it has at most one row per date here.
-    sale_days = data.sales().select("property_id", "sale_date").distinct().toDF("sold_id", "sale_date")
+    sale_days = data.sales("sale_date").selectExpr("property_id AS sold_id", "sale_date").distinct()
     on_market = F.expr("property_id = sold_id") & F.col("sale_date").between(F.col("listing_date"), report_day)
     return (
         listings.where(F.col("listing_date") <= report_day)
@@ -179,12 +242,15 @@ def listing_time_to_sale(spark: SparkSession, data_dir: str, report_date: date =
 
 
 def rolling_city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily sales with trailing 30-day and year-to-date totals. Unpriced sales count too."""
+    """Each city's daily sales with trailing 30-day and year-to-date totals. Unpriced sales count too.
+
+    The trailing totals smooth out weekdays. They span calendar days, however few of those had a sale.
+    """
     trailing = Window.partitionBy("city").orderBy(F.unix_date("sale_date")).rangeBetween(-29, 0)
     year_to_date = Window.partitionBy("city", F.year("sale_date")).orderBy("sale_date")
     return (
         Dataset(spark, data_dir)
-        .listed_sales("city")
+        .listed_sales(["sale_date", "sale_price"], ["city"])
         .dropna(subset=["city", "sale_date"])
         .groupBy("city", "sale_date")
         .agg(F.count("*").alias("sale_count"), F.zeroifnull(F.sum("sale_price")).alias("revenue"))
@@ -207,7 +273,7 @@ def approx_properties_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("property_id"), _SKETCH_BITS)
     months = (
         Dataset(spark, data_dir)
-        .sales()
+        .sales("sale_date")
         .dropna(subset=["property_id", "sale_date"])
         .groupBy(month_label("sale_date").alias("sale_month"))
         .agg(F.count("*").alias("sale_count"), sketch.alias("sketch"))

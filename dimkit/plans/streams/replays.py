@@ -7,6 +7,7 @@ backlog, and once more when the newest delivery lands.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,127 +16,159 @@ from dimkit.model import DIM_BROKER, DIM_PROPERTY, LISTINGS, TRANSACTIONS, Feed,
 from dimkit.session import side_by_side
 from dimkit.sources import storage
 from dimkit.sources.dataset import Dataset
-from dimkit.sources.feeds import delivery_folder, landed_deliveries, write_feed
+from dimkit.sources.feeds import archive_path, delivery_folder, landed_deliveries, write_feed
 from dimkit.sources.versioned_table import VersionedTable
 from dimkit.streaming.ingest import drop_resends, ingest_deliveries
-from dimkit.streaming.listings import alert_price_changes, match_sales_to_listings
-from dimkit.streaming.tables import merge_dimension_stream, total_daily_sales, upsert_enriched_sales
+from dimkit.streaming.listings import ALERT_LAYOUT, MATCH_LAYOUT, alert_price_changes, match_sales_to_listings
+from dimkit.streaming.tables import (
+    DAILY_LAYOUT,
+    ENRICHED_LAYOUT,
+    merge_dimension_stream,
+    total_daily_sales,
+    upsert_enriched_sales,
+)
 from dimkit.streaming.weekly import FIGURES, total_weeks
 
 _RECORD = dict.fromkeys(TRANSACTIONS.columns, "string")
 
+Delivery = tuple[Feed, date]
+
 
 class Replay:
-    """Scratch space for one streaming job, into which archived deliveries are landed."""
+    """Scratch space for one streaming job, into which the archived deliveries of ``feeds`` are landed.
+
+    They land as Parquet, or with ``as_delivered`` in the senders' own format.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, *feeds: Feed, as_delivered: bool = False):
         self.spark = spark
         self.data = Dataset(spark, data_dir)
+        self.feeds = feeds
+        self.as_delivered = as_delivered
         self.folder = storage.scratch_folder(spark, "stream")
         self.bookmark = self.path("bookmark")
         self.output = self.path("output")
-        self._landing_names: dict[Feed, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def landing(self, feed: Feed, as_delivered: bool = False) -> str:
-        """The folder in which ``run`` lands a feed: as Parquet, or in the senders' own format."""
-        self._landing_names[feed] = feed.name if as_delivered else f"{feed.name}.parquet"
-        return self.path(f"landing/{self._landing_names[feed]}")
+    def landing(self, feed: Feed) -> str:
+        return self._feed_path("landing", feed)
 
     def run(self, job: Callable[..., None], *arguments: object, **options: object) -> None:
         """Land the backlog and run the job; then land the newest delivery and run it again."""
         staged = self.stage()
-        for wave in (slice(None, -1), slice(-1, None)):
-            self.land(drop for drops in staged for drop in drops[wave])
+        backlog = [delivery for deliveries in staged for delivery in deliveries[:-1]]
+        newest = [deliveries[-1] for deliveries in staged if deliveries]
+        for deliveries in (backlog, newest):
+            self.land(deliveries)
             job(self.spark, *arguments, **options)
 
-    def stage(self) -> list[list[str]]:
+    def stage(self) -> list[list[Delivery]]:
         """Write each feed's deliveries beside its landing folder. Returns them per feed, in date order."""
-        return side_by_side(self.spark, *(partial(self._stage, *landing) for landing in self._landing_names.items()))
+        return side_by_side(self.spark, *(partial(self._stage, feed) for feed in self.feeds))
 
-    def land(self, drops: Iterable[str]) -> None:
+    def land(self, deliveries: Iterable[Delivery]) -> None:
         """Move staged deliveries into their landing folders, each as a whole."""
-        for drop in drops:
-            storage.move(self.spark, self.path(f"staged/{drop}"), self.path(f"landing/{drop}"))
+        for feed, day in deliveries:
+            staged, landed = (delivery_folder(self._feed_path(zone, feed), day) for zone in ("staged", "landing"))
+            storage.move(self.spark, staged, landed)
 
     def result(self, layout: Layout) -> DataFrame:
         """The given columns of the table at ``output``, which has no rows if nothing was delivered."""
         return VersionedTable(self.spark, self.output).read_or_empty(layout).select(*layout)
 
-    def _stage(self, feed: Feed, name: str) -> list[str]:
-        staged = self.path(f"staged/{name}")
-        storage.make_folder(self.spark, self.path(f"landing/{name}"))
+    def _feed_path(self, zone: str, feed: Feed) -> str:
+        return self.path(f"{zone}/{feed.name}") if self.as_delivered else archive_path(self.path(zone), feed)
+
+    def _stage(self, feed: Feed) -> list[Delivery]:
+        staged = self._feed_path("staged", feed)
+        storage.make_folder(self.spark, self.landing(feed))
         write_feed(self.data.records(feed), feed, staged)
-        return [delivery_folder(name, day) for day in landed_deliveries(self.spark, staged)]
+        return [(feed, day) for day in landed_deliveries(self.spark, staged)]
 
 
 def stream_bookmarked_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of transaction deliveries, each curated on its own from CSV files, exactly once."""
-    replay = Replay(spark, data_dir)
-    landing, processed = replay.landing(TRANSACTIONS, as_delivered=True), replay.path("processed")
+    """The log of transaction deliveries, each curated on its own from CSV files, exactly once.
+
+    Unlike the curated table, which holds one batch, the log keeps each delivery's last record of every sale.
+    """
+    replay = Replay(spark, data_dir, TRANSACTIONS, as_delivered=True)
+    landing, processed = replay.landing(TRANSACTIONS), replay.path("processed")
     replay.run(ingest_deliveries, TRANSACTIONS, landing, processed, replay.bookmark, replay.output, multi_line=True)
     return replay.result({"load_date": "date", **_RECORD})
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct transaction record once: re-sends are dropped and corrections pass."""
-    replay = Replay(spark, data_dir)
+    """Each distinct transaction record once: re-sends are dropped and corrections pass.
+
+    Systems downstream can then take every row as news. Records are compared by the exact text of all fields.
+    """
+    replay = Replay(spark, data_dir, TRANSACTIONS)
     replay.run(drop_resends, TRANSACTIONS, replay.landing(TRANSACTIONS), replay.bookmark, replay.output)
     return replay.result(_RECORD)
 
 
 def stream_dim_property_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored property dimension after every listing delivery has been merged on its own date."""
-    replay = Replay(spark, data_dir)
+    """The stored property dimension after every listing delivery has been merged on its own date.
+
+    One batch merge would keep only each property's final state; this also records the states in between.
+    """
+    replay = Replay(spark, data_dir, LISTINGS)
     path = replay.data.branch_dimension(DIM_PROPERTY, replay.folder)
     replay.run(merge_dimension_stream, DIM_PROPERTY, LISTINGS, replay.landing(LISTINGS), replay.bookmark, path)
     return VersionedTable(spark, path).read()
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's latest record, enriched with its current property, city, broker and company."""
-    replay = Replay(spark, data_dir)
+    """Each transaction's latest record, enriched with its current property, city, broker and company.
+
+    Dashboards can read this table as deliveries land, without joining the dimensions themselves.
+    """
+    replay = Replay(spark, data_dir, TRANSACTIONS)
     properties, brokers = replay.data.table_path(DIM_PROPERTY.table), replay.data.table_path(DIM_BROKER.table)
     replay.run(upsert_enriched_sales, replay.landing(TRANSACTIONS), properties, brokers, replay.bookmark, replay.output)
-    texts = ["transaction_id", "property_id", "city", "broker_id", "company_name", "sale_date", "sale_price", "tax_amount"]
-    return replay.result({**dict.fromkeys(texts, "string"), "updated_date": "timestamp_ntz"})
+    return replay.result(ENRICHED_LAYOUT)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per sale date that stay right when sales are re-sent, corrected or late."""
-    replay = Replay(spark, data_dir)
+    """Totals per sale date that stay right when sales are re-sent, corrected or late.
+
+    A sale without a readable date counts nowhere; an unreadable amount adds nothing.
+    """
+    replay = Replay(spark, data_dir, TRANSACTIONS)
     replay.run(total_daily_sales, replay.landing(TRANSACTIONS), replay.bookmark, replay.path("sales"), replay.output)
-    return replay.result({"sale_date": "date", "sale_count": "bigint", "revenue": "bigint", "tax_total": "bigint"})
+    return replay.result(DAILY_LAYOUT)
 
 
 def stream_weekly_cutoff(spark: SparkSession, data_dir: str, grace_days: int = 35) -> DataFrame:
-    """Per sale week, the records that came within the grace period, their amount, and the late ones."""
-    replay = Replay(spark, data_dir)
-    replay.run(total_weeks, replay.landing(TRANSACTIONS), replay.bookmark, replay.output, replay.path("late"), grace_days)
+    """Per sale week, the records that came within the grace period, their amount, and the late ones.
+
+    Weeks start on Monday. Once ``grace_days`` have passed, a week's on-time figures are final and can be published.
+    """
+    replay = Replay(spark, data_dir, TRANSACTIONS)
+    late = replay.path("late")
+    replay.run(total_weeks, replay.landing(TRANSACTIONS), replay.bookmark, replay.output, late, grace_days)
     return replay.result({"week_start": "date", **dict.fromkeys(FIGURES, "bigint")})
 
 
 def stream_price_change_alerts(spark: SparkSession, data_dir: str, percent: float = 5) -> DataFrame:
-    """The listing records whose asking price moved by at least ``percent`` against the one before."""
-    replay = Replay(spark, data_dir)
+    """The listing records whose asking price moved by at least ``percent`` against the one before.
+
+    Such a move is either news for buyers or a typing error. Records without a positive price are passed over.
+    """
+    replay = Replay(spark, data_dir, LISTINGS)
     prices = replay.path("prices")
     replay.run(alert_price_changes, replay.landing(LISTINGS), replay.bookmark, prices, replay.output, percent)
-    return replay.result(
-        {"row_id": "bigint", "property_id": "string", "load_date": "date", "old_price": "bigint", "new_price": "bigint"}
-    )
+    return replay.result(ALERT_LAYOUT)
 
 
 def stream_listing_sale_match(spark: SparkSession, data_dir: str, max_days: int = 31) -> DataFrame:
-    """Each transaction record paired with its property's listing records delivered within ``max_days``."""
-    replay = Replay(spark, data_dir)
+    """Each transaction record paired with its property's listing records delivered within ``max_days``.
+
+    It shows what was being asked just before a sale, and listings that were still updated after one.
+    """
+    replay = Replay(spark, data_dir, TRANSACTIONS, LISTINGS)
     streams = replay.landing(TRANSACTIONS), replay.landing(LISTINGS)
     replay.run(match_sales_to_listings, *streams, replay.bookmark, replay.path("records"), replay.output, max_days)
-    return replay.result(
-        {
-            **dict.fromkeys(["transaction_row_id", "listing_row_id"], "bigint"),
-            **dict.fromkeys(["property_id", "sale_price", "asking_price"], "string"),
-            "days_apart": "int",
-        }
-    )
+    return replay.result(MATCH_LAYOUT)

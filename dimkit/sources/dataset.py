@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dimkit.functions.parsing import sale_values
 from dimkit.model import DIM_PROPERTY, FACT_KEY, FACT_TABLE, STAR_TABLES, Dimension, Feed, Layout, ddl
 from dimkit.operators.joins import look_up
+from dimkit.operators.projection import with_computed
 from dimkit.operators.timelines import join_as_of
 from dimkit.operators.versions import current_versions
 from dimkit.sources import storage
@@ -34,6 +37,7 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.landed_files_path = f"{self.folder}/landed_files.parquet"
+        self._opened: dict[str, DataFrame] = {}
 
     def feed_path(self, feed: Feed) -> str:
         return feed_path(self.spark, self.folder, feed)
@@ -61,18 +65,21 @@ class Dataset:
         """The fact table as stored, with dates and amounts as text."""
         return self._read(FACT_TABLE)
 
-    def sales(self) -> DataFrame:
-        """The fact table with real dates and amounts, null where the text is malformed."""
-        return self.facts().withColumns(sale_values())
+    def sales(self, *values: str) -> DataFrame:
+        """Each stored sale's three ids, and the named ``values`` parsed, null where the text is malformed."""
+        return with_computed(self.facts().select(FACT_KEY, "property_id", "broker_id", *values), sale_values(*values))
 
-    def listed_sales(self, *columns: Column | str) -> DataFrame:
-        """The ``sales`` whose property has a current version, with the given columns of it."""
-        return look_up(self.sales(), self.current(DIM_PROPERTY, *columns), "property_id", "inner", spread_by=FACT_KEY)
+    def listed_sales(self, values: Sequence[str], attributes: Sequence[Column | str]) -> DataFrame:
+        """The ``sales`` whose property has a current version, with the given ``attributes`` of it."""
+        listed = self.current(DIM_PROPERTY, *attributes)
+        return look_up(self.sales(*values), listed, "property_id", "inner", spread_by=FACT_KEY, origin=self.facts())
 
-    def sales_as_of(self, dimension: Dimension, *columns: str) -> DataFrame:
-        """The ``sales`` whose property or broker had a version on the sale date, with the given columns of it."""
-        versions = self.versions(dimension)
-        return join_as_of(self.sales(), versions, dimension, "sale_date", columns, "inner", spread_by=FACT_KEY)
+    def sales_as_of(self, dimension: Dimension, *attributes: str) -> DataFrame:
+        """Date and price of the sales whose property or broker had a version that day, with its ``attributes``."""
+        sales, versions = self.sales("sale_date", "sale_price"), self.versions(dimension)
+        return join_as_of(
+            sales, versions, dimension, "sale_date", attributes, "inner", spread_by=FACT_KEY, origin=self.facts()
+        )
 
     def branch_dimension(self, dimension: Dimension, folder: str) -> str:
         """Start a writable table in ``folder`` from a dimension, without copying it. Returns its path."""
@@ -83,10 +90,14 @@ class Dataset:
         return self._branch(FACT_TABLE, folder)
 
     def _read(self, table: str) -> DataFrame:
-        path, (_, layout) = self.table_path(table), STAR_TABLES[table]
-        if path.endswith(".parquet"):
-            return self.spark.read.schema(ddl(layout)).parquet(path)
-        return VersionedTable(self.spark, path).read()
+        """A table as it was when first asked for, so that a load running meanwhile cannot split a plan's view."""
+        if table not in self._opened:
+            path, (_, layout) = self.table_path(table), STAR_TABLES[table]
+            if path.endswith(".parquet"):
+                self._opened[table] = self.spark.read.schema(ddl(layout)).parquet(path)
+            else:
+                self._opened[table] = VersionedTable(self.spark, path).read()
+        return self._opened[table]
 
     def _branch(self, table: str, folder: str) -> str:
         origin, (key, layout) = self.table_path(table), STAR_TABLES[table]

@@ -11,10 +11,12 @@ import csv
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from dimkit.model import Feed, ddl, quoted
+from dimkit.functions.dates import date_literal
+from dimkit.model import Feed, Layout, ddl, quoted
 from dimkit.sources import storage
 
 # Inner quotes are doubled, padding belongs to the value, and a header must match the schema.
@@ -29,6 +31,8 @@ _DELIVERY_PREFIX = "load_date="
 _RECORDS_PER_CSV_FILE = 1_000_000
 _RECORDS_PER_JSON_FILE = 20_000
 
+_Reader = DataFrameReader | DataStreamReader
+
 
 def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -83,57 +87,36 @@ def read_feed(spark: SparkSession, feed: Feed, path: str, *, multi_line: bool =
     beyond the declared ones are passed on. Set ``multi_line`` if quoted CSV values may hold line breaks,
     at the price that a file is no longer split between tasks.
     """
-    if is_archive(path):
-        return _from_archive_names(spark.read.schema(ddl(feed.archive_layout)).parquet(path), feed)
-    if feed.file_format == "json":
-        files = spark.read.schema(ddl(feed.delivery_layout)).json(path, multiLine=True, mode="FAILFAST")
-    else:
-        files = _read_csv(spark, feed, path, multi_line)
-    unclaimed = {name.lower(): F.col(quoted(name)) for name in files.columns}
+    records = _load(spark, spark.read, feed, path, multi_line)
+    return records if is_archive(path) else numbered(records)
 
-    def claim(name: str) -> Column:
-        return unclaimed.pop(name.lower(), F.lit(None).cast(feed.delivery_layout[name]))
 
-    written_on = F.expr("date_from_unix_date(int(unix_seconds(_metadata.file_modification_time) div 86400))")
-    declared = [
-        F.coalesce(claim("row_id"), F.monotonically_increasing_id()).alias("row_id"),
-        *(claim(field.delivered).alias(field.name) for field in feed.fields),
-        F.coalesce(claim("load_date"), written_on).alias("load_date"),
-    ]
-    return files.select(*declared, *unclaimed.values())
+def numbered(records: DataFrame) -> DataFrame:
+    """Give the records that came without a ``row_id`` one that rises through each file."""
+    return records.withColumn("row_id", F.coalesce("row_id", F.monotonically_increasing_id()))
 
 
 def read_delivery(
     spark: SparkSession, feed: Feed, path: str, delivery: date, *, multi_line: bool = False
 ) -> DataFrame:
     """The records of one delivery. If it has a folder of its own, no other files are listed or read."""
-    day = F.lit(delivery.isoformat()).cast("date")
-    folder = delivery_folder(path, delivery)
+    day, folder = date_literal(delivery), delivery_folder(path, delivery)
     if not storage.exists(spark, folder):
         return read_feed(spark, feed, path, multi_line=multi_line).where(F.col("load_date") == day)
     if is_archive(path):
-        records = _from_archive_names(spark.read.schema(ddl(feed.archive_layout)).parquet(folder), feed)
-    else:
-        records = read_feed(spark, feed, folder, multi_line=multi_line)
-    return records.withColumn("load_date", day)
+        return _load_archive(spark.read, feed, folder).withColumn("load_date", day)
+    return read_feed(spark, feed, folder, multi_line=multi_line).withColumn("load_date", day)
 
 
 def stream_feed(spark: SparkSession, feed: Feed, path: str, *, multi_line: bool = False) -> DataFrame:
-    """The delivery folders in ``path`` as a stream; their files must be laid out as ``write_feed`` does.
+    """The declared fields of ``read_feed`` as a stream. A missing ``row_id`` stays null until it is ``numbered``.
 
     Move each complete delivery into ``path`` as a whole folder. A batch takes all files that have landed,
     so it then holds whole deliveries, however many files they have.
     """
     # By default Spark skips files that are a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if is_archive(path):
-        return _from_archive_names(reader.schema(ddl(feed.archive_layout)).parquet(path), feed)
-    reader = reader.schema(ddl(feed.delivery_layout))
-    if feed.file_format == "json":
-        files = reader.json(path, multiLine=True, mode="FAILFAST")
-    else:
-        files = reader.options(**_CSV_DIALECT, multiLine=multi_line).csv(path)
-    return files.toDF("row_id", *feed.columns, "load_date")
+    return _load(spark, reader, feed, path, multi_line).select("row_id", *feed.columns, "load_date")
 
 
 def write_feed(records: DataFrame, feed: Feed, path: str) -> None:
@@ -153,15 +136,42 @@ def write_feed(records: DataFrame, feed: Feed, path: str) -> None:
         writer.options(**_CSV_DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_CSV_FILE).csv(path)
 
 
-def _from_archive_names(records: DataFrame, feed: Feed) -> DataFrame:
-    return records.toDF("row_id", *feed.columns, "load_date")
+def _load(spark: SparkSession, reader: _Reader, feed: Feed, path: str, multi_line: bool) -> DataFrame:
+    if is_archive(path):
+        return _load_archive(reader, feed, path)
+    if feed.file_format == "json":
+        files = reader.schema(ddl(feed.delivery_layout)).json(path, multiLine=True, mode="FAILFAST")
+    else:
+        reader = reader.schema(ddl(_csv_layout(spark, feed, path)))
+        files = reader.options(**_CSV_DIALECT, multiLine=multi_line).csv(path)
+    return _under_curated_names(files, feed)
 
 
-def _read_csv(spark: SparkSession, feed: Feed, path: str, multi_line: bool) -> DataFrame:
+def _load_archive(reader: _Reader, feed: Feed, path: str) -> DataFrame:
+    return reader.schema(ddl(feed.archive_layout)).parquet(path).toDF("row_id", *feed.columns, "load_date")
+
+
+def _csv_layout(spark: SparkSession, feed: Feed, path: str) -> Layout:
+    """The declared types in the order of the files' header, since Spark assigns CSV columns by position."""
     first = spark.read.text(path).where(F.trim("value") != "").first()
     header = next(csv.reader([first.value])) if first else list(feed.delivery_layout)
-    layout = {name: feed.delivery_layout.get(name.lower(), "string") for name in header}
-    return spark.read.schema(ddl(layout)).options(**_CSV_DIALECT, multiLine=multi_line).csv(path)
+    return {name: feed.delivery_layout.get(name.lower(), "string") for name in header}
+
+
+def _under_curated_names(files: DataFrame, feed: Feed) -> DataFrame:
+    """The declared fields, found without regard to case and null where absent, and then any others."""
+    found = {name.lower(): F.col(quoted(name)) for name in files.columns}
+
+    def take(name: str) -> Column:
+        return found.pop(name.lower(), F.lit(None).cast(feed.delivery_layout[name]))
+
+    written_on = F.expr("date_from_unix_date(int(unix_seconds(_metadata.file_modification_time) div 86400))")
+    declared = [
+        take("row_id").alias("row_id"),
+        *(take(field.delivered).alias(field.name) for field in feed.fields),
+        F.coalesce(take("load_date"), written_on).alias("load_date"),
+    ]
+    return files.select(*declared, *found.values())
 
 
 def _json_arrays(records: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ _DATA = "data"
 # Stored with each row: the number of the commit that wrote it. Adopted rows have none.
 _WRITTEN_BY = "_commit"
 
-# What a job has finished, such as its last delivery. It is published with the rows, never apart from them.
-Progress = Mapping[str, str | int]
+# What a job has finished, such as a delivery. It is published with the rows, never apart from them.
+Progress = Mapping[str, str | int | list[str]]
 
 
 class UnreadableTable(RuntimeError):

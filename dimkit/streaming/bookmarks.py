@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from dimkit.sources.feeds import numbered
 from dimkit.sources.versioned_table import Progress, VersionedTable
 
 
@@ -41,14 +42,12 @@ class Batch:
         return table
 
 
-def process_available(
-    stream: DataFrame, bookmark_path: str, handle: Callable[[Batch], object], output_mode: str = "append"
-) -> None:
-    """Pass everything that the bookmark has not seen to ``handle``, and return when that is done."""
+def process_available(records: DataFrame, bookmark_path: str, handle: Callable[[Batch], object]) -> None:
+    """Pass the streamed ``records`` that the bookmark has not seen to ``handle``, and return when that is done."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, stream_id, number))
+        handle(Batch(numbered(rows), stream_id, number))
 
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
-    writer.option("checkpointLocation", bookmark_path).trigger(availableNow=True).start().awaitTermination()
+    writer = records.writeStream.foreachBatch(on_batch).option("checkpointLocation", bookmark_path)
+    writer.trigger(availableNow=True).start().awaitTermination()

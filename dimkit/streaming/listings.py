@@ -6,13 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.parsing import parse_amount
-from dimkit.model import ARRIVAL, LISTINGS, TRANSACTIONS
+from dimkit.model import ARRIVAL, LISTINGS, TRANSACTIONS, Layout
 from dimkit.operators.dedupe import latest_per_key
 from dimkit.operators.joins import join_on_id
 from dimkit.operators.neighbours import with_previous
 from dimkit.sources.feeds import stream_feed
 from dimkit.streaming.bookmarks import Batch, process_available
 
+ALERT_LAYOUT: Layout = {
+    "row_id": "bigint",
+    "property_id": "string",
+    "load_date": "date",
+    "old_price": "bigint",
+    "new_price": "bigint",
+}
+MATCH_LAYOUT: Layout = {
+    "transaction_row_id": "bigint",
+    "listing_row_id": "bigint",
+    "property_id": "string",
+    "sale_price": "string",
+    "asking_price": "string",
+    "days_apart": "int",
+}
+
 
 def alert_price_changes(
     spark: SparkSession, landing_path: str, bookmark_path: str, prices_path: str, alerts_path: str, percent: float = 5
@@ -96,6 +112,5 @@ def _pairs(sales_from: DataFrame, listings_from: DataFrame, max_days: int) -> Da
         "property_id", "row_id AS listing_row_id", "price AS asking_price", "load_date AS listing_delivered"
     )
     days_apart = F.datediff("sale_delivered", "listing_delivered")
-    return join_on_id(sales, listings, "property_id", "inner", F.abs(days_apart) <= max_days).select(
-        "transaction_row_id", "listing_row_id", "property_id", "sale_price", "asking_price", days_apart.alias("days_apart")
-    )
+    pairs = join_on_id(sales, listings, "property_id", "inner", F.abs(days_apart) <= max_days)
+    return pairs.withColumn("days_apart", days_apart).select(*MATCH_LAYOUT)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimkit.functions.dates import midnight
 from dimkit.jobs.dimensions import merge_deliveries
 from dimkit.jobs.summaries import refresh_daily_totals
-from dimkit.model import ARRIVAL, FACT_KEY, TRANSACTIONS, Dimension, Feed
+from dimkit.model import ARRIVAL, FACT_KEY, TRANSACTIONS, Dimension, Feed, Layout
 from dimkit.operators.curation import latest_records
 from dimkit.operators.dedupe import drop_stale
 from dimkit.operators.lookups import look_up_current, property_directory
@@ -15,7 +15,12 @@ from dimkit.sources.feeds import stream_feed
 from dimkit.sources.versioned_table import VersionedTable, read_table
 from dimkit.streaming.bookmarks import Batch, process_available
 
-_SALE_VALUES = ("sale_date", "sale_price", "tax_amount")
+ENRICHED_LAYOUT: Layout = {
+    **dict.fromkeys([FACT_KEY, "property_id", "city", "broker_id", "company_name"], "string"),
+    **dict.fromkeys(["sale_date", "sale_price", "tax_amount"], "string"),
+    "updated_date": "timestamp_ntz",
+}
+DAILY_LAYOUT: Layout = {"sale_date": "date", "sale_count": "bigint", "revenue": "bigint", "tax_total": "bigint"}
 
 
 def merge_dimension_stream(
@@ -54,12 +59,9 @@ def upsert_enriched_sales(
             return
         properties, brokers = read_table(table.spark, property_path), read_table(table.spark, broker_path)
         directory = property_directory(properties, brokers, ["city"], ["company_name"])
-        sales = look_up_current(latest_records(batch.rows, TRANSACTIONS), directory, origin=batch.rows).select(
-            *(FACT_KEY, "property_id", "city", "broker_id", "company_name", *_SALE_VALUES),
-            midnight("load_date").alias("updated_date"),
-            *ARRIVAL,
-        )
-        _upsert_newer(table, sales, batch)
+        sales = look_up_current(latest_records(batch.rows, TRANSACTIONS), directory, origin=batch.rows)
+        stamped = sales.withColumn("updated_date", midnight("load_date"))
+        _upsert_newer(table, stamped.select(*ENRICHED_LAYOUT, *ARRIVAL), batch)
 
     process_available(stream_feed(spark, TRANSACTIONS, landing_path), bookmark_path, upsert)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.parsing import parse_amount, parse_sale_date
 from dimkit.model import TRANSACTIONS
+from dimkit.operators.projection import with_computed
 from dimkit.sources.feeds import stream_feed
 from dimkit.streaming.bookmarks import Batch, process_available
 
@@ -42,7 +43,7 @@ def total_weeks(
 
 def _in_weeks(records: DataFrame, clock: Column, grace_days: int) -> DataFrame:
     return (
-        records.withColumn("sold_on", parse_sale_date("sale_date"))
+        with_computed(records, {"sold_on": parse_sale_date("sale_date")})
         .where("sold_on <= load_date")
         .withColumn("week_start", F.date_sub("sold_on", F.weekday("sold_on")))
         .withColumn("late", F.datediff(clock, "week_start") > 7 + grace_days)

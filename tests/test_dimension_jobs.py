@@ -100,7 +100,8 @@ def test_a_stopped_replay_resumes_and_equals_the_one_pass_rebuild(spark, odd_dat
     assert histories(spark, path) == histories(spark, rebuilt)
 
     table = dimensions.dimension_table(spark, DIM_PROPERTY, path)
-    first, _, last = (rows_of(table.read(commit), "property_key", "property_id", "start_date") for commit in table.history())
+    identity = ["property_key", "property_id", "start_date"]
+    first, _, last = (rows_of(table.read(commit), *identity) for commit in table.history())
     assert first <= last
 
 
@@ -174,6 +175,7 @@ def test_a_folder_of_listing_files_is_merged_in_name_order(spark, tmp_path, path
 
 
 def test_odd_files_do_not_break_the_history(spark, odd_data, tmp_path, path):
-    files = Dataset(spark, odd_data).landed_files().selectExpr("date(landed_at) AS load_date", "file_id AS row_id", "body")
+    landed = Dataset(spark, odd_data).landed_files()
+    files = landed.selectExpr("date(landed_at) AS load_date", "file_id AS row_id", "body")
     load_evolving_dimension(spark, DIM_PROPERTY, LISTINGS, json_objects(files), str(tmp_path / "curated"), path, MAY)
     assert set(histories(spark, path)) == {"P1", " P2", "P3", "P4"}

@@ -37,7 +37,8 @@ def test_dates(spark, any_ansi_mode):
         "10/10/1582": date(1582, 10, 10),
         "01/01/0001": date(1, 1, 1),
         "31/12/9999": date(9999, 12, 31),
-        **dict.fromkeys([*BAD_DATES, "01-02-2024", "00/01/2024", "01/01/0000", "1 /02/2024", "01/02/+024", "1T/02/2024"]),
+        **dict.fromkeys([*BAD_DATES, "01-02-2024", "00/01/2024", "01/01/0000"]),
+        **dict.fromkeys(["1 /02/2024", "01/02/+024", "1T/02/2024"]),
     }
     assert evaluate(spark, parse_sale_date, expected) == expected
     assert evaluate(spark, parse_listing_date, ["05-11-2025", "05/11/2025"]) == {

@@ -71,7 +71,7 @@ def test_salting_spreads_the_hot_key_and_changes_no_result(spark, skewed, as_on_
 @pytest.mark.parametrize("threshold, broadcast", [("10m", True), ("1k", False)])
 def test_a_lookup_broadcasts_only_what_is_small(spark, small_data, threshold, broadcast):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        plan = final_plan(Dataset(spark, small_data).listed_sales("city"))
+        plan = final_plan(Dataset(spark, small_data).listed_sales(["sale_price"], ["city"]))
     assert ("BroadcastHashJoin" in plan, "_salt" in plan) == (broadcast, not broadcast)
 
 
@@ -84,8 +84,8 @@ def test_merging_a_small_batch_shuffles_no_versions(spark, small_data):
 
 def test_sql_views_let_spark_split_the_hot_key(spark, small_data, skewed, as_on_a_cluster):
     skewed.createOrReplaceTempView("skewed")
-    joined = run_sql(spark, small_data, "SELECT payload, city FROM skewed LEFT JOIN current_property USING (property_id)")
-    assert "skew=true" in final_plan(joined)
+    statement = "SELECT payload, city FROM skewed LEFT JOIN current_property USING (property_id)"
+    assert "skew=true" in final_plan(run_sql(spark, small_data, statement))
 
 
 def test_neighbours_of_the_hot_key_are_found_in_many_tasks(skewed, as_on_a_cluster):

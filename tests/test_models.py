@@ -60,6 +60,15 @@ def test_later_prices_do_not_reach_the_price_model(spark, small_data, tmp_path):
     assert_same_rows(altered, original, rel=1e-6)
 
 
+def test_a_saved_price_model_values_later_sales_without_learning_again(spark, small_data, tmp_path):
+    saved = str(tmp_path / "model")
+    first = sale_price_model(spark, small_data, model_path=saved).collect()
+    later = sale_price_model(spark, small_data, date(2024, 12, 1), saved).collect()
+    december = {s["transaction_id"] for s in listed_sales(small_data) if s["day"].isoformat()[:7] == "2024-12"}
+    assert december
+    assert_same_rows(*([row for row in rows if row.transaction_id in december] for rows in (later, first)))
+
+
 def test_models_without_anything_to_learn_still_score(spark, odd_data):
     prices = sale_price_model(spark, odd_data, cutoff=date(1800, 1, 1)).collect()
     assert prices and all(isfinite(row.predicted_price) and row.predicted_price > 0 for row in prices)
@@ -91,8 +100,8 @@ def test_quick_sale_model_ranks_held_out_listings(spark, medium_data):
 
 
 def test_later_outcomes_do_not_reach_the_quick_sale_model(spark, small_data, tmp_path):
-    listed = first_listings(small_data)
-    sales = [s for s in read_rows(small_data, "stored_fact_sales") if listed.get(s["property_id"], date.min).year < 2024]
+    listed, stored = first_listings(small_data), read_rows(small_data, "stored_fact_sales")
+    sales = [s for s in stored if listed.get(s["property_id"], date.min).year < 2024]
     original, altered = (
         quick_sale_model(spark, folder).drop("sold_quickly").collect()
         for folder in (small_data, with_sales(small_data, tmp_path, sales))
@@ -101,7 +110,8 @@ def test_later_outcomes_do_not_reach_the_quick_sale_model(spark, small_data, tmp
 
 
 def test_every_selling_broker_gets_a_segment(spark, data_dir):
-    priced = [s for s in read_rows(data_dir, "stored_fact_sales") if s["broker_id"] is not None and amount(s["sale_price"])]
+    stored = read_rows(data_dir, "stored_fact_sales")
+    priced = [s for s in stored if s["broker_id"] is not None and amount(s["sale_price"])]
     expected = [
         (broker, len(sales), fmean(log(amount(sale["sale_price"])) for sale in sales))
         for broker, sales in grouped(priced, lambda sale: sale["broker_id"]).items()

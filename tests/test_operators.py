@@ -48,7 +48,7 @@ def test_dense_keys_follow_the_order_however_rows_are_split(spark, uncoalesced,
 
 
 @pytest.mark.parametrize("block_rows", [1, 3, 50, 10**9])
-def test_neighbours_are_exact_wherever_sequences_are_cut(spark, block_rows):
+def test_neighbours_are_exact_wherever_sequences_are_cut(spark, nothing_is_small, block_rows):
     draw = random.Random(1)
     rows = [(draw.choice(["hot", "hot", "", f"k{n % 40}"]), draw.randrange(4), f"r{n}") for n in range(900)]
     frame = table_of(spark, "id string, day int, name string", rows)
@@ -141,7 +141,8 @@ def test_components_follow_long_chains(spark):
     random.Random(5).shuffle(nodes)
     links = [*pairwise(nodes[:150]), *((nodes[150], node) for node in nodes[150:250]), *pairwise(sorted(nodes[250:]))]
     roots = connected_components(table_of(spark, "a string, b string", links))
-    expected = [(node, min(group)) for node, group in brute_force.components(nodes, links).items() if node != min(group)]
+    groups = brute_force.components(nodes, links)
+    expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
     assert_same_rows(roots.collect(), expected)
 
 

@@ -62,9 +62,9 @@ def test_schema_drift(spark, data_dir):
         header = file["body"].removeprefix(BOM).split("\n")[0].removesuffix("\r")
         return {name.strip('"').lower() for name in header.split(",")} if header else set()
 
-    expected = []
+    expected, landed = [], read_rows(data_dir, "landed_files")
     for feed in FEEDS:
-        files = [file for file in read_rows(data_dir, "landed_files") if file["feed"] == feed.name and field_names(file)]
+        files = [file for file in landed if file["feed"] == feed.name and field_names(file)]
         declared = {field.delivered.lower() for field in feed.fields}
         for name in declared.union(*map(field_names, files)):
             times = [file["landed_at"] for file in files if name in field_names(file)]
@@ -93,7 +93,8 @@ def test_landed_load(spark, data_dir):
     for feed, dimension in [(BROKERS, DIM_BROKER), (LISTINGS, DIM_PROPERTY)]:
         stored = read_rows(data_dir, f"stored_{dimension.table}")
         merged = brute_force.merged_by_delivery(stored, latest[feed].values(), feed, dimension)
-        expected.append((dimension.table, len(merged), len(merged) - len(stored), sum(r[-2] == "today" for r in merged)))
+        closed = sum(row[-2] == "today" for row in merged)
+        expected.append((dimension.table, len(merged), len(merged) - len(stored), closed))
     written = {row["transaction_id"]: row["updated_date"] for row in read_rows(data_dir, "stored_fact_sales")}
     newer = [key for key, row in latest[TRANSACTIONS].items() if row["landed_at"] >= written.get(key, row["landed_at"])]
     expected.append(("fact_sales", len({*written, *newer}), len(newer), 0))
@@ -122,7 +123,9 @@ def test_merging_delivery_by_delivery(spark, data_dir, plan, feed, dimension, st
 
 def mentions(data_dir):
     rows = read_rows(data_dir, "raw_brokers") + read_rows(data_dir, "stored_dim_broker")
-    return {((row["broker_id"] or "").strip(" "), folded(row["broker_name"]), folded(row["company_name"])) for row in rows}
+    return {
+        ((row["broker_id"] or "").strip(" "), folded(row["broker_name"]), folded(row["company_name"])) for row in rows
+    }
 
 
 def test_near_duplicates(spark, data_dir):
@@ -166,7 +169,8 @@ def dated_sales(data_dir):
 
 def test_price_index(spark, data_dir):
     usable = [sale for sale in dated_sales(data_dir) if sale[2] and "2023-01" <= sale[1] <= "2024-12"]
-    means = sorted((*key, fmean(log(sale[2]) for sale in group)) for key, group in grouped(usable, lambda s: s[:2]).items())
+    by_month = grouped(usable, lambda sale: sale[:2])
+    means = sorted((*key, fmean(log(sale[2]) for sale in group)) for key, group in by_month.items())
     pairs = [(a[1], b[1], b[2] - a[2]) for a, b in pairwise(means) if a[0] == b[0]]
     months = sorted({month for pair in pairs for month in pair[:2]})
     design = [[(month == later) - (month == earlier) for month in months[1:]] for earlier, later, _ in pairs]

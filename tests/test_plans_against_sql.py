@@ -3,7 +3,7 @@
 import pytest
 
 from dimkit.plans import named_plans
-from tests.support import STATEMENTS, assert_same_rows, read_rows, settings, sql_result
+from tests.support import STATEMENTS, assert_same_rows, read_rows, sql_result
 
 # Plans that allocate surrogate keys freely, with the stored table whose keys they must stay above.
 FREE_KEYS = {
@@ -35,11 +35,17 @@ def test_plan_matches_its_sql(spark, data_dir, name):
         "sale_price_quartiles",
         "stream_dedup_transactions",
         "stream_fact_upsert",
+        "stream_price_change_alerts",
+        "dim_property_repair",
+        "property_change_log",
+        "broker_company_moves",
+        "listing_lifecycle",
+        "repeat_sale_gains",
+        "fact_load_mended_ids",
     ],
 )
-def test_plan_matches_its_sql_when_nothing_fits_a_broadcast(spark, odd_data, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(spark, odd_data, name)
+def test_plan_matches_its_sql_when_nothing_fits_a_broadcast(spark, odd_data, nothing_is_small, name):
+    assert_matches_sql(spark, odd_data, name)
 
 
 def assert_matches_sql(spark, data_dir, name):

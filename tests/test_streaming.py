@@ -1,5 +1,6 @@
 """The streaming jobs, fed one delivery at a time and stopped before each of their commits."""
 
+import json
 from datetime import date
 from itertools import chain, zip_longest
 from pathlib import Path
@@ -12,6 +13,7 @@ from dimkit.plans.streams import replays
 from dimkit.plans.streams.replays import Replay
 from dimkit.sources.versioned_table import VersionedTable, read_table
 from dimkit.streaming.ingest import ingest_deliveries
+from dimkit.streaming.tables import merge_dimension_stream
 from dimkit.streaming.weekly import FIGURES, total_weeks
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, run_with_stops, sql_result, write_text
@@ -102,3 +104,28 @@ def test_a_delivery_out_of_order_cannot_alter_a_closed_week(spark, tmp_path):
         total_weeks(spark, landing, bookmark, totals, late)
     assert rows_of(read_table(spark, totals), "week_start", *FIGURES) == {(date(2025, 1, 6), 1, 2, 100): 1}
     assert rows_of(read_table(spark, late), "transaction_id") == {("T1",): 1, ("T2",): 1}
+
+
+def test_senders_own_csv_files_are_streamed_in_line_order(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("landing", "processed", "bookmark", "log")]
+    for delivery in ("2025-02-01", "2025-03-01"):
+        write_text(f"{paths[0]}/load_date={delivery}/sales.csv", 'SalePrice,TRANSACTION_ID\n"9,000",T1\n"1,000",T1\n')
+        ingest_deliveries(spark, TRANSACTIONS, *paths)
+    assert rows_of(read_table(spark, paths[-1]), "load_date", "transaction_id", "sale_price", "sale_date") == {
+        (date(2025, 2, 1), "T1", "1,000", None): 1,
+        (date(2025, 3, 1), "T1", "1,000", None): 1,
+    }
+
+
+def test_a_dimension_stream_does_not_pass_over_a_late_delivery(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("landing", "bookmark", "dimension")]
+
+    def merge(delivery, *prices):
+        listings = [{"propertyId": "P1", "price": price} for price in prices]
+        write_text(f"{paths[0]}/load_date={delivery}/listings.json", json.dumps(listings, indent=4))
+        merge_dimension_stream(spark, DIM_PROPERTY, LISTINGS, *paths)
+
+    merge("2025-03-01", "9", "2")
+    with pytest.raises(Exception, match="but not 2025-02-01"):
+        merge("2025-02-01", "1")
+    assert rows_of(read_table(spark, paths[-1]), "price") == {("2",): 1}

@@ -9,11 +9,12 @@ import pytest
 
 from dimkit import cli
 from dimkit.jobs import raw_zone
+from dimkit.jobs.progress import LateDelivery
 from dimkit.jobs.warehouse import Zones, catch_up, load_landed_files, load_warehouse
-from dimkit.model import DIMENSIONS
+from dimkit.model import DIMENSIONS, FEEDS
 from dimkit.plans import named_plans
 from dimkit.sources.dataset import Dataset
-from tests.odd_data import DELIVERIES
+from tests.odd_data import DELIVERIES, odd_tables
 from tests.support import read_rows, rows_of, run_with_stops, write_dataset, write_text
 
 RUN_TIME = datetime(2025, 9, 15)
@@ -45,6 +46,27 @@ def test_a_restarted_catch_up_gives_the_same_warehouse(spark, odd_data, tmp_path
     assert catch_up(spark, stopped) == []
 
 
+def test_a_late_delivery_is_refused_or_loaded_in_its_place(spark, odd_data, tmp_path):
+    in_order, late = zones_in(tmp_path / "in order", odd_data), zones_in(tmp_path / "late", tmp_path / "raw")
+
+    def deliver(*days):
+        feeds = {feed.archive_table: odd_tables(seed=7)[feed.archive_table] for feed in FEEDS}
+        write_dataset(late.raw, **{name: [row for row in rows if row[-1] in days] for name, rows in feeds.items()})
+
+    first, second, third = DELIVERIES
+    deliver(first, third)
+    catch_up(spark, late)
+    deliver(first, second)
+    with pytest.raises(LateDelivery, match=f"but not {second}"):
+        catch_up(spark, late)
+    with pytest.raises(LateDelivery, match=f"{third} is no longer there"):
+        catch_up(spark, late, reload_after_late=True)
+    deliver(*DELIVERIES)
+    assert run_with_stops(lambda: catch_up(spark, late, reload_after_late=True))
+    catch_up(spark, in_order)
+    assert star_schema(spark, late) == star_schema(spark, in_order)
+
+
 def filed(folder):
     """Zone and bytes of each file in a raw zone, by id."""
     paths = list(Path(folder).glob("*/feed=*/*.txt"))
