@@ -25,6 +25,7 @@ from dimkit.operators.scd2 import (
     overwritten_versions,
     retired_versions,
 )
+from dimkit.operators.sizes import for_few_files
 from dimkit.operators.versions import current_rows
 from dimkit.sources.feeds import read_feed, split_deliveries
 from dimkit.sources.versioned_table import Commit, Progress, VersionedTable, read_table
@@ -117,7 +118,7 @@ def retire_missing(
     """Take a feed as the complete roster, and close the current versions of members it lacks."""
     table = dimension_table(spark, dimension, dimension_path)
     roster = keyed_records(read_feed(spark, feed, roster_path), feed)
-    return table.upsert(retired_versions(table.read(), roster, dimension, run_date))
+    return _amend(table, retired_versions(table.read(), roster, dimension, run_date))
 
 
 def overwrite_attributes(
@@ -129,7 +130,7 @@ def overwrite_attributes(
     Run before the merge, it leaves that only the other attributes to version.
     """
     table = dimension_table(spark, dimension, dimension_path)
-    return table.upsert(overwritten_versions(table.read(), spark.read.parquet(curated_path), dimension, attributes))
+    return _amend(table, overwritten_versions(table.read(), spark.read.parquet(curated_path), dimension, attributes))
 
 
 def infer_properties(spark: SparkSession, transactions_path: str, dimension_path: str) -> Commit | None:
@@ -162,13 +163,13 @@ def fill_placeholders(
     table, attributes = dimension_table(spark, dimension, dimension_path), [*dimension.tracked, *dimension.carried]
     placeholders = current_rows(table.read()).where(F.coalesce(*attributes).isNull()).drop(*attributes)
     described = spark.read.parquet(curated_path).select(*dimension.member_columns).dropna("all", subset=attributes)
-    return table.upsert(join_on_id(placeholders, described, dimension.key, "inner"))
+    return _amend(table, join_on_id(placeholders, described, dimension.key, "inner"))
 
 
 def repair_dimension(spark: SparkSession, dimension: Dimension, dimension_path: str) -> Commit | None:
     """Give every member one unbroken history and one current version. No key changes or disappears."""
     table = dimension_table(spark, dimension, dimension_path)
-    return table.upsert(repaired_versions(table.read(), dimension))
+    return _amend(table, repaired_versions(table.read(), dimension))
 
 
 def compact_dimension(spark: SparkSession, dimension: Dimension, dimension_path: str, output_path: str) -> Commit:
@@ -178,3 +179,8 @@ def compact_dimension(spark: SparkSession, dimension: Dimension, dimension_path:
     """
     versions = read_table(spark, dimension_path)
     return dimension_table(spark, dimension, output_path).replace(compacted_versions(versions, dimension))
+
+
+def _amend(table: VersionedTable, versions: DataFrame) -> Commit | None:
+    """Commit new forms of some stored versions."""
+    return table.upsert(for_few_files(versions, table.key))

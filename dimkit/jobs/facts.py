@@ -16,6 +16,7 @@ from dimkit.model import FACT_KEY, FACT_LAYOUT
 from dimkit.operators.dedupe import drop_stale
 from dimkit.operators.joins import look_up
 from dimkit.operators.lookups import look_up_current, look_up_on_sale_date, mend_property_ids, property_directory
+from dimkit.operators.sizes import for_few_files
 from dimkit.sources import storage
 from dimkit.sources.storage import replace_parquet
 from dimkit.sources.versioned_table import Commit, VersionedTable, read_table
@@ -71,7 +72,7 @@ def backfill_brokers(
     brokerless = table.read().where("broker_id IS NULL").drop("broker_id")
     brokered = directory.select("property_id", "broker_id").dropna()
     filled = look_up(brokerless, brokered, "property_id", "inner", spread_by=FACT_KEY)
-    return table.upsert(filled.withColumn("updated_date", time_literal(in_utc(run_time))))
+    return table.upsert(for_few_files(filled, FACT_KEY).withColumn("updated_date", time_literal(in_utc(run_time))))
 
 
 def preview_facts(spark: SparkSession, fact_path: str, rows: int = 20) -> DataFrame:

@@ -34,15 +34,17 @@ def upsert_deliveries(spark: SparkSession, feed: Feed, input_path: str, table_pa
 
 def commit_report(table: VersionedTable) -> DataFrame:
     """Per delivery, how many rows were inserted, updated and unchanged, and the table's size afterwards."""
-    counts = [F.expr(f"count_if(effect = '{effect}') AS {effect}") for effect in _EFFECTS]
-    commits = [
-        table.written_by(commit).agg(date_literal(loaded_deliveries(commit)[-1]).alias("load_date"), *counts)
-        for commit in table.history()
-        if "effect" in commit.notes
-    ]
-    nothing = small_table(table.spark, [], {"load_date": "date", **dict.fromkeys(_EFFECTS, "bigint")})
-    report = reduce(DataFrame.union, commits, nothing)
-    return report.withColumn("table_rows", F.sum("inserted").over(Window.orderBy("load_date")))
+    loaded = loaded_deliveries(table)
+    # A delivery that was undone and loaded again counts by its last commit.
+    commits = {loaded_deliveries(commit)[-1]: commit for commit in table.history() if "effect" in commit.notes}
+    effects = [table.written_by(commits[day]).select(date_literal(day), "effect") for day in loaded]
+    deliveries = small_table(table.spark, [(day, "") for day in loaded], {"load_date": "date", "effect": "string"})
+    return (
+        reduce(DataFrame.union, effects, deliveries)
+        .groupBy("load_date")
+        .agg(*(F.count_if(F.col("effect") == effect).alias(effect) for effect in _EFFECTS))
+        .withColumn("table_rows", F.sum("inserted").over(Window.orderBy("load_date")))
+    )
 
 
 def _with_effect(batch: DataFrame, table: VersionedTable, feed: Feed) -> DataFrame:

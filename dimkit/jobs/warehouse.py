@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.dates import in_utc
@@ -34,6 +34,8 @@ from dimkit.sources.feeds import feed_path, list_deliveries
 from dimkit.sources.storage import create_parquet, replace_parquet, scratch_space
 from dimkit.sources.versioned_table import Commit, VersionedTable, read_table
 
+_REPORTED_COUNTS = ("row_count", "added_rows", "closed_rows")
+
 # What a run did to each table of the star schema; None where it left the table alone.
 Commits = dict[str, Commit | None]
 
@@ -140,22 +142,21 @@ def catch_up(
 def load_report(spark: SparkSession, zones: Zones, commits: Commits) -> DataFrame:
     """Per table, its rows after a run of ``load_warehouse`` and how many the run wrote and closed."""
 
-    def tally(name: str, rows: DataFrame, counted: str, added: str, closed: str) -> DataFrame:
-        conditions = {"row_count": counted, "added_rows": added, "closed_rows": closed}
-        counts = (F.expr(f"count_if({condition}) AS {column}") for column, condition in conditions.items())
+    def tally(name: str, rows: DataFrame, **counted_where: Column | bool) -> DataFrame:
+        counts = (F.count_if(F.lit(counted_where.get(count, False))).alias(count) for count in _REPORTED_COUNTS)
         return rows.agg(F.lit(name).alias("table_name"), *counts)
 
     tallies = []
     for feed in FEEDS:
         curated = spark.read.schema(ddl(feed.curated_layout)).parquet(zones.curated_path(feed))
-        tallies.append(tally(feed.curated_table, curated, "true", "true", "false"))
+        tallies.append(tally(feed.curated_table, curated, row_count=True, added_rows=True))
     for name, commit in commits.items():
         table = VersionedTable(spark, zones.table_path(name))
-        tallies.append(tally(name, table.read(), "true", "false", "false"))
+        tallies.append(tally(name, table.read(), row_count=True))
         if commit:
-            closed = "false" if name == FACT_TABLE else f"is_current = '{CLOSED}'"
-            tallies.append(tally(name, table.written_by(commit), "false", f"NOT ({closed})", closed))
-    sums = (F.sum(column).alias(column) for column in ("row_count", "added_rows", "closed_rows"))
+            is_closed = F.lit(False) if name == FACT_TABLE else F.col("is_current") == CLOSED
+            tallies.append(tally(name, table.written_by(commit), added_rows=~is_closed, closed_rows=is_closed))
+    sums = (F.sum(count).alias(count) for count in _REPORTED_COUNTS)
     return reduce(DataFrame.union, tallies).groupBy("table_name").agg(*sums)
 
 

@@ -65,6 +65,10 @@ class Feed:
     def delivery_layout(self) -> Layout:
         return {"row_id": "bigint", **{field.delivered: "string" for field in self.fields}, "load_date": "date"}
 
+    @property
+    def record_layout(self) -> Layout:
+        return {"row_id": "bigint", **dict.fromkeys(self.columns, "string"), "load_date": "date"}
+
     @property
     def curated_layout(self) -> Layout:
         return {**dict.fromkeys(self.columns, "string"), self.audit_column: "timestamp_ntz"}

@@ -26,13 +26,13 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
 def drop_stale(
     batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str], origin: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of ``batch`` that are news: not stored as they are, nor beaten by a later stored ``order``.
+    """The rows of ``batch`` to upsert: those not stored as they are, nor beaten by a later stored ``order``.
 
     Only stored rows at least as new as the batch's oldest are joined; Parquet statistics skip the rest of the
     table. That bound is taken from ``origin``, the rows that the batch was made of, if they are cheaper to scan.
     """
     oldest = (batch if origin is None else origin).agg(F.min(order[0])).scalar()
-    place, row = F.struct(*order), F.struct(*batch.drop(key).columns)
-    rivals = stored.where(F.col(order[0]) >= oldest).select(key, place, row).toDF("_key", "_place", "_row")
-    no_news = (F.col(key) == F.col("_key")) & ((place < F.col("_place")) | (row == F.col("_row")))
-    return batch.join(rivals, no_news, "left_anti")
+    position, values = F.struct(*order), F.struct(*batch.drop(key).columns)
+    recent = stored.where(F.col(order[0]) >= oldest).select(key, position, values).toDF("_key", "_position", "_values")
+    is_stale = (F.col(key) == F.col("_key")) & ((position < F.col("_position")) | (values == F.col("_values")))
+    return batch.join(recent, is_stale, "left_anti")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimkit.operators.sizes import fits_broadcast
+
 _SAMPLE_FRACTION = 0.01
 # Several salts per shuffle partition even out the luck of hashing; the limit bounds the copies they cause.
 _SALTS_PER_PARTITION = 4
@@ -68,22 +70,6 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.join(F.broadcast(batch.select(key)), key, "left_semi") if fits_broadcast(batch) else stored
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``, judging by the sizes of their files.
-
-    Spark's own estimate allows for unread columns, but multiplies the sizes of joined inputs. So the sum of all
-    inputs counts too, as it bounds whatever filters, aggregates and lookups make of them.
-    """
-    query, threshold = rows._jdf.queryExecution(), rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-    def size(plan) -> int:
-        return int(str(plan.stats().sizeInBytes()))
-
-    inputs = query.analyzed().collectLeaves()
-    input_size = sum(size(inputs.apply(number)) for number in range(inputs.size()))
-    return input_size <= threshold or size(query.optimizedPlan()) <= threshold
-
-
 def _hot_hashes(rows: DataFrame, column: str, parts: int) -> list[int]:
     """The hashes of the ids with more than one in ``parts`` of the sampled rows, so fewer than ``parts``."""
     sample = rows.select(F.xxhash64(column).alias("digest")).sample(_SAMPLE_FRACTION, seed=0)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimkit.operators.joins import fits_broadcast
+from dimkit.operators.sizes import fits_broadcast
 
 # About one row in this many cuts its sequence, until the limit below is reached; beyond it blocks grow evenly.
 BLOCK_ROWS = 20_000

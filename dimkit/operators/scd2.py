@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from dimkit.functions.dates import date_literal
 from dimkit.functions.text import any_of
 from dimkit.model import CLOSED, CURRENT, OPEN_END, Dimension
-from dimkit.operators.joins import fits_broadcast, join_on_id
+from dimkit.operators.joins import join_on_id
 from dimkit.operators.keys import dense_keys, highest_key, sparse_keys
+from dimkit.operators.sizes import fits_broadcast, for_few_files
 from dimkit.operators.versions import current_rows
 
 
@@ -92,10 +93,11 @@ def merge_changes(
     if fits_broadcast(batch):
         compared = F.broadcast(compared)
     superseded = join_on_id(current, compared.where("changed"), dimension.key, "left_semi")
-    news = batch.join(compared.where("NOT changed"), dimension.key, "left_anti")
+    closed = close_versions(for_few_files(superseded, dimension.surrogate), run_date)
+    new_or_changed = batch.join(compared.where("NOT changed"), dimension.key, "left_anti")
     after = highest_key(versions, dimension.surrogate) if after is None else after
-    opened = open_versions(news, dimension, start, after, dense)
-    return close_versions(superseded, run_date).unionByName(opened, allowMissingColumns=True)
+    opened = open_versions(new_or_changed, dimension, start, after, dense)
+    return closed.unionByName(opened, allowMissingColumns=True)
 
 
 def retired_versions(versions: DataFrame, roster: DataFrame, dimension: Dimension, run_date: date) -> DataFrame:

@@ -12,7 +12,7 @@ from dimkit.functions.parsing import parse_amount
 from dimkit.model import DIM_BROKER, DIM_PROPERTY
 from dimkit.operators.graphs import pagerank
 from dimkit.operators.history import attribute_changes, value_spells, version_order
-from dimkit.operators.joins import join_on_id, look_up
+from dimkit.operators.joins import look_up
 from dimkit.operators.neighbours import with_previous
 from dimkit.operators.timelines import timeline
 from dimkit.operators.versions import covering_versions, truthy_rows, versions_on
@@ -52,11 +52,12 @@ def property_broker_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     that meets no broker version keeps its own dates.
     """
     data = Dataset(spark, data_dir)
+    properties = covering_versions(data.versions(DIM_PROPERTY))
     brokers = covering_versions(data.versions(DIM_BROKER)).selectExpr(
         "broker_id", "broker_key", "company_name", "start_date AS broker_start", "end_date AS broker_end"
     )
     overlap = F.expr("start_date < broker_end AND broker_start < end_date")
-    return join_on_id(covering_versions(data.versions(DIM_PROPERTY)), brokers, "broker_id", where=overlap).select(
+    return look_up(properties, brokers, "broker_id", where=overlap, spread_by="property_key").select(
         "property_key",
         "broker_key",
         "property_id",

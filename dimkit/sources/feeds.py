@@ -99,10 +99,12 @@ def numbered(records: DataFrame) -> DataFrame:
 def read_delivery(
     spark: SparkSession, feed: Feed, path: str, delivery: date, *, multi_line: bool = False
 ) -> DataFrame:
-    """The records of one delivery. If it has a folder of its own, no other files are listed or read."""
-    day, folder = date_literal(delivery), delivery_folder(path, delivery)
-    if not storage.exists(spark, folder):
+    """The records of one delivery. Where deliveries have folders, the files of the others are not even listed."""
+    landed, day, folder = landed_deliveries(spark, path), date_literal(delivery), delivery_folder(path, delivery)
+    if not landed:
         return read_feed(spark, feed, path, multi_line=multi_line).where(F.col("load_date") == day)
+    if delivery not in landed:
+        return storage.small_table(spark, [], feed.record_layout)
     if is_archive(path):
         return _load_archive(spark.read, feed, folder).withColumn("load_date", day)
     return read_feed(spark, feed, folder, multi_line=multi_line).withColumn("load_date", day)
@@ -116,7 +118,7 @@ def stream_feed(spark: SparkSession, feed: Feed, path: str, *, multi_line: bool
     """
     # By default Spark skips files that are a week older than the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return _load(spark, reader, feed, path, multi_line).select("row_id", *feed.columns, "load_date")
+    return _load(spark, reader, feed, path, multi_line).select(*feed.record_layout)
 
 
 def write_feed(records: DataFrame, feed: Feed, path: str) -> None:
@@ -125,7 +127,7 @@ def write_feed(records: DataFrame, feed: Feed, path: str) -> None:
     This is how archived deliveries are sent through the file-based jobs again. Files have a bounded
     number of records, so reading them is parallel even where the format cannot be split.
     """
-    records = records.select("row_id", *feed.columns, "load_date")
+    records = records.select(*feed.record_layout)
     if is_archive(path):
         records.toDF(*feed.archive_layout).write.partitionBy("load_date").parquet(path)
     elif feed.file_format == "json":
@@ -148,7 +150,7 @@ def _load(spark: SparkSession, reader: _Reader, feed: Feed, path: str, multi_lin
 
 
 def _load_archive(reader: _Reader, feed: Feed, path: str) -> DataFrame:
-    return reader.schema(ddl(feed.archive_layout)).parquet(path).toDF("row_id", *feed.columns, "load_date")
+    return reader.schema(ddl(feed.archive_layout)).parquet(path).toDF(*feed.record_layout)
 
 
 def _csv_layout(spark: SparkSession, feed: Feed, path: str) -> Layout:

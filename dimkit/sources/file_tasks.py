@@ -31,17 +31,18 @@ def write_files(files: DataFrame, root: str) -> None:
 
 
 def move_files(moves: DataFrame, root: str) -> None:
-    """Move each row's ``source`` to its ``path``. No file is ever replaced by another."""
+    """Move each row's ``source``, if it is still there, to its ``path``. No file is ever replaced by another."""
 
     def move(folder: FileSystem, row: dict) -> None:
         source, target = folder.get_file_info([row["source"], row["path"]])
-        if target.is_file and source.is_file:
+        if not source.is_file:
+            return
+        if target.is_file:
             # An object store moves by copying first, so a stop can leave the same file in both places.
             with folder.open_input_file(source.path) as old, folder.open_input_file(target.path) as new:
                 if old.read() != new.read():
                     raise FileExistsError(target.path)
-        if source.is_file or not target.is_file:
-            folder.move(source.path, target.path)
+        folder.move(source.path, target.path)
 
     _create_each(moves.select("source", "path"), root, move)
 

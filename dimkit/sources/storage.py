@@ -44,6 +44,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)

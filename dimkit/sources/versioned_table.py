@@ -173,15 +173,19 @@ class VersionedTable:
             return None
         commit = self._publish("upsert", layout, [*self._layers, layer], progress, noted)
         if len(commit.layers) > self.max_layers:
-            self.compact()
+            first, *upserted = (storage.size_in_bytes(self.spark, self._layer_path(layer)) for layer in commit.layers)
+            self.compact(keep_first=sum(upserted) < first)
         return commit
 
-    def compact(self) -> Commit:
-        """Rewrite the table as one layer, so that reading it is a plain scan again."""
-        head = self._required_head()
-        layer = self._new_layer()
-        self._visible(head.layers, head.layout).write.parquet(self._layer_path(layer))
-        return self._publish("compact", head.layout, [layer])
+    def compact(self, keep_first: bool = False) -> Commit:
+        """Rewrite the table as one layer, so that reading it is a plain scan again.
+
+        With ``keep_first`` only the upserts are joined into one, which spares a large table being rewritten.
+        """
+        head, layer = self._required_head(), self._new_layer()
+        kept = head.layers[:1] if keep_first else []
+        self._visible(head.layers[len(kept) :], head.layout).write.parquet(self._layer_path(layer))
+        return self._publish("compact", head.layout, [*kept, layer])
 
     def restore(self, number: int) -> Commit:
         """Commit the content and the progress of an earlier commit again. No rows are written."""

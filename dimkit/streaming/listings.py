@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimkit.functions.parsing import parse_amount
 from dimkit.model import ARRIVAL, LISTINGS, TRANSACTIONS, Layout
 from dimkit.operators.dedupe import latest_per_key
-from dimkit.operators.joins import join_on_id
+from dimkit.operators.joins import look_up
 from dimkit.operators.neighbours import with_previous
 from dimkit.sources.feeds import stream_feed
 from dimkit.streaming.bookmarks import Batch, process_available
@@ -112,5 +112,6 @@ def _pairs(sales_from: DataFrame, listings_from: DataFrame, max_days: int) -> Da
         "property_id", "row_id AS listing_row_id", "price AS asking_price", "load_date AS listing_delivered"
     )
     days_apart = F.datediff("sale_delivered", "listing_delivered")
-    pairs = join_on_id(sales, listings, "property_id", "inner", F.abs(days_apart) <= max_days)
+    is_near = F.abs(days_apart) <= max_days
+    pairs = look_up(sales, listings, "property_id", "inner", is_near, spread_by="transaction_row_id")
     return pairs.withColumn("days_apart", days_apart).select(*MATCH_LAYOUT)

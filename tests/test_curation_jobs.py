@@ -82,10 +82,14 @@ def test_latest_state_table_survives_stops_and_repeats(spark, odd_data, tmp_path
     assert rows_of(table.read()) == rows_of(latest_records(data.records(LISTINGS), LISTINGS), *LISTINGS.columns)
 
 
-def test_a_delivery_without_usable_rows_is_still_reported(spark, tmp_path):
+def test_each_delivery_is_reported_once_even_if_unusable_or_loaded_again(spark, tmp_path):
     first, second = date(2025, 2, 1), date(2025, 3, 1)
     records = [(1, None, "No Id", "Elm", first), (2, "B1", "Ana", "Elm", second)]
     source = write_parquet(tmp_path / "raw_brokers.parquet", BROKERS.archive_layout, records)
     upsert_deliveries(spark, BROKERS, source, str(tmp_path / "latest"))
     report = commit_report(VersionedTable(spark, str(tmp_path / "latest")))
     assert sorted(report.collect()) == [(first, 0, 0, 0, 0), (second, 1, 0, 0, 1)]
+
+    VersionedTable(spark, str(tmp_path / "latest")).restore(1)
+    reloaded = upsert_deliveries(spark, BROKERS, source, str(tmp_path / "latest"))
+    assert rows_of(commit_report(reloaded)) == rows_of(report)

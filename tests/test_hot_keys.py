@@ -12,6 +12,7 @@ from dimkit.operators.dedupe import latest_per_key
 from dimkit.operators.joins import join_on_id, look_up
 from dimkit.operators.neighbours import with_previous
 from dimkit.operators.scd2 import merge_changes
+from dimkit.operators.sizes import for_few_files
 from dimkit.sources.dataset import Dataset
 from tests.support import final_plan, rows_of, settings
 
@@ -82,6 +83,19 @@ def test_merging_a_small_batch_shuffles_no_versions(spark, small_data):
     assert len(shuffled) == 1 and "HashAggregate" in shuffled[0]
 
 
+def test_a_few_rows_from_many_tasks_make_one_file(skewed, nothing_is_small, tmp_path):
+    for_few_files(skewed.where("number % 1000 = 0"), "number").write.parquet(str(tmp_path / "picked"))
+    assert len(list(tmp_path.glob("picked/*.parquet"))) == 1
+
+
+def test_a_value_is_parsed_once_however_often_it_is_used(spark, small_data):
+    sales = Dataset(spark, small_data).sales("sale_price").where("sale_price BETWEEN 1 AND 9000000 AND broker_id > 'B'")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(sales)
+    assert plan.count("RLIKE") == 1
+    assert "GreaterThan(broker_id,B)" in plan
+
+
 def test_sql_views_let_spark_split_the_hot_key(spark, small_data, skewed, as_on_a_cluster):
     skewed.createOrReplaceTempView("skewed")
     statement = "SELECT payload, city FROM skewed LEFT JOIN current_property USING (property_id)"

@@ -42,6 +42,11 @@ def test_plan_matches_its_sql(spark, data_dir, name):
         "listing_lifecycle",
         "repeat_sale_gains",
         "fact_load_mended_ids",
+        "dim_broker_retire_missing",
+        "dim_broker_name_overwrite",
+        "inferred_members_filled",
+        "property_broker_timeline",
+        "stream_listing_sale_match",
     ],
 )
 def test_plan_matches_its_sql_when_nothing_fits_a_broadcast(spark, odd_data, nothing_is_small, name):

@@ -104,6 +104,15 @@ def test_compaction_keeps_content_and_changes(spark, path):
     assert VersionedTable(spark, path).changes_since(commit.number).isEmpty()
 
 
+def test_many_small_upserts_do_not_rewrite_a_large_table(spark, path):
+    table, stored = VersionedTable(spark, path, "id", max_layers=2), {f"k{n}": n for n in range(5000)}
+    first = table.upsert(rows(spark, **stored))
+    for value in range(3):
+        table.upsert(rows(spark, k9=-value, **{f"k{value}": None}))
+    assert table.head.layers[:-1] == first.layers
+    assert content(table.read()) == stored | {"k9": -2, "k0": None, "k1": None, "k2": None}
+
+
 def test_changes_across_a_replacement(spark, path):
     table = VersionedTable(spark, path, "id")
     table.upsert(rows(spark, a=1))

@@ -92,6 +92,15 @@ def test_a_stopped_archive_run_loses_and_repeats_no_file(spark, odd_data, tmp_pa
     assert filed(zone) == {row.file_id: (row.zone, bodies[row.file_id]) for row in manifest}
 
 
+def test_taking_a_rejected_file_away_does_not_block_later_runs(spark, tmp_path):
+    files = Dataset(spark, write_dataset(tmp_path, landed_files=[(1, "broker", "a.csv", RUN_TIME, "")])).landed_files()
+    zone = tmp_path / "raw"
+    raw_zone.land_files(files, str(zone))
+    manifest = rows_of(raw_zone.archive_files(spark, str(zone), files))
+    (zone / "rejected/feed=broker/1.txt").rename(tmp_path / "returned to sender.txt")
+    assert rows_of(raw_zone.archive_files(spark, str(zone), files)) == manifest
+
+
 def test_duplicates_are_recognised_across_runs(spark, odd_data, tmp_path):
     files, in_steps, at_once = Dataset(spark, odd_data).landed_files(), str(tmp_path / "steps"), str(tmp_path / "once")
     for known in ("landed_at < '2025-09-10'", "landed_at >= '2025-09-10'"):
