@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.dates import month_label
 from dimkit.functions.parsing import parse_amount, parse_sale_date
+from dimkit.operators.projection import with_computed
 from dimkit.sources.versioned_table import VersionedTable
 
 
@@ -32,16 +33,15 @@ def refresh_totals(
     """Add the sales that came since the last refresh and take out the ones they replaced.
 
     The totals record which commit of ``sales`` they reflect, so a repeated or stopped refresh counts nothing
-    twice. A period whose last sale was corrected away disappears.
+    twice. ``period_of`` derives the period from ``sale_date``; one whose last sale was corrected away disappears.
     """
     reflected = totals.progress.get("sales_commit", 0)
     if not sales.exists or reflected == sales.head.number:
         return
-    changes = sales.changes_since(reflected).select(
-        period_of.alias(period),
-        F.col("sign").alias("sale_count"),
-        *((F.coalesce(amount, F.lit(0)) * F.col("sign")).alias(name) for name, amount in amounts.items()),
-    )
+    # Sales are first summed by the text of their date, so that each date is parsed once and not once per sale.
+    signed_sums = (F.sum(F.zeroifnull(amount) * F.col("sign")).alias(name) for name, amount in amounts.items())
+    by_date = sales.changes_since(reflected).groupBy("sale_date").agg(F.sum("sign").alias("sale_count"), *signed_sums)
+    changes = with_computed(by_date, {period: period_of}).select(period, "sale_count", *amounts)
     if totals.exists:
         changes = changes.unionByName(totals.read())
     sums = changes.groupBy(period).agg(*(F.sum(name).alias(name) for name in ["sale_count", *amounts]))

@@ -25,11 +25,13 @@ def exact_quantiles(
     Quantile q of n sorted values lies at position ``q * (n - 1)``, counted from 0. Between two values it is
     interpolated linearly, or without ``interpolate`` is the lower one. Nulls form groups.
     """
+    # Were the bucket nullable, the join below would add a filter to one use of ``counts`` and compute them twice.
+    bucket = F.shiftright(F.zeroifnull(amount), _BUCKET_BITS)
     counts = (
         rows.where(F.isnotnull(amount))
         .groupBy(*groups, amount)
         .agg(F.count("*").alias("size"))
-        .select(F.struct(*groups).alias("group"), F.shiftright(amount, _BUCKET_BITS).alias("bucket"), amount, "size")
+        .select(F.struct(*groups).alias("group"), bucket.alias("bucket"), amount, "size")
     )
     positions = {name: (F.col("row_count") - 1) * q for name, q in quantiles.items()}
     ranks = {name: (F.floor(position), F.ceil(position)) for name, position in positions.items()}

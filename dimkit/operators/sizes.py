@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``, judging by the sizes of their files.
 
-    Spark's own estimate allows for unread columns, but multiplies the sizes of joined inputs. So the sum of all
-    inputs counts too, as it bounds whatever filters, aggregates and lookups make of them.
+    This is Spark's own estimate, except that Spark multiplies the sizes of joined inputs. Here they are added, so
+    ``rows`` must come from lookups, which add columns but no rows.
     """
     query, threshold = rows._jdf.queryExecution(), rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-    def size(plan) -> int:
-        return int(str(plan.stats().sizeInBytes()))
-
-    inputs = query.analyzed().collectLeaves()
-    input_size = sum(size(inputs.apply(number)) for number in range(inputs.size()))
-    return input_size <= threshold or size(query.optimizedPlan()) <= threshold
+    # If the inputs fit whole, there is no need to have the optimizer work out which columns are read.
+    whole_inputs = sum(map(_estimate, _items(query.analyzed().collectLeaves())))
+    return whole_inputs <= threshold or _added_estimate(query.optimizedPlan()) <= threshold
 
 
 def for_few_files(rows: DataFrame, key: str) -> DataFrame:
     """Regroup rows that were picked out of a large table, as they would make one tiny file per task that read it."""
     return rows if fits_broadcast(rows) else rows.hint("rebalance", key)
+
+
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(number) for number in range(sequence.size())]
+
+
+def _estimate(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _added_estimate(plan: JavaObject) -> int:
+    inputs = _items(plan.children())
+    return min(_estimate(plan), sum(map(_added_estimate, inputs))) if inputs else _estimate(plan)

@@ -38,8 +38,8 @@ def timeline(versions: DataFrame, dimension: Dimension, columns: Sequence[str])
         (starts_early | ends_late).eqNullSafe(True).alias("overlaps"),
         (standing < F.max(standing).over(before)).eqNullSafe(True).alias("hidden"),
     )
-    periods = spans.where("NOT overlaps").drop("overlaps", "hidden")
-    periods = periods.unionByName(_resolve_overlaps(spans.where("overlaps AND NOT hidden"), key))
+    visible = spans.where("NOT hidden").drop("hidden")
+    periods = visible.where("NOT overlaps").drop("overlaps").union(_resolve_overlaps(visible.where("overlaps"), key))
     return periods.select(key, "start_date", "end_date", *(f"version.{name}" for name in columns))
 
 

@@ -14,7 +14,7 @@ from dimkit.functions.text import fold_id, fold_name, is_blank, names_where
 from dimkit.model import BROKERS, DIM_PROPERTY, FEEDS, LISTINGS, TRANSACTIONS, Feed
 from dimkit.operators.curation import keyed_records, latest_per_delivery, latest_records, trimmed
 from dimkit.operators.dedupe import earliest_per_key
-from dimkit.operators.joins import join_on_id
+from dimkit.operators.joins import join_on_id, look_up
 from dimkit.operators.projection import with_computed
 from dimkit.operators.validation import count_faults
 from dimkit.sources.dataset import Dataset
@@ -135,8 +135,12 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archived = {field.name: field.archived for field in TRANSACTIONS.fields}
     values = ["property_id", "sale_date", "sale_price", "tax_amount"]
+    records = keyed_records(Dataset(spark, data_dir).records(TRANSACTIONS), TRANSACTIONS)
+    # Most ids have a single record. Finding the others first spares those the wide shuffles below.
+    spread = records.groupBy("transaction_id").agg(F.expr("min(row_id) < max(row_id)").alias("recurs"))
+    recurring = materialize(spread.where("recurs").drop("recurs"), "recurring")
     variants = (
-        keyed_records(Dataset(spark, data_dir).records(TRANSACTIONS), TRANSACTIONS)
+        look_up(records, recurring, "transaction_id", "left_semi", spread_by="row_id")
         .groupBy("transaction_id", *values)
         .agg(
             F.count_distinct("row_id").alias("records"),

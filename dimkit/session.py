@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets Spark split hot keys in users' own SQL even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares a lookup the sort of all sales when every partition of the dimension is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Jobs that work delivery by delivery run the same plans again and again; the default keeps 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,7 @@
 """Tolerant readers for folders of files from many senders, where no two files need look alike.
 
-An odd header, line or file never fails the read; it is flagged instead. Every row carries ``file_name`` and
-a ``position`` that orders the rows of its file.
+Files are uncompressed UTF-8. An odd header, line or file never fails the read; it is flagged instead. Every
+row carries ``file_name`` and a ``position`` that orders the rows of its file.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ _GROUPED_DIGITS = r"\A[0-9]{1,3}(?:,[0-9]{3})++\z"
 
 
 def read_whole_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """``file_name`` and ``body`` of each non-empty text file."""
-    files = spark.read.text(folder, wholetext=True)
+    """``file_name`` and ``body`` of each non-empty file. The binary source opens files faster than the text source."""
+    files = spark.read.format("binaryFile").load(folder)
     if max_bytes is not None:
         files = files.where(F.col("_metadata.file_size") <= max_bytes)
-    return files.select("_metadata.file_name", F.col("value").alias("body"))
+    return files.select("_metadata.file_name", F.col("content").cast("string").alias("body"))
 
 
 def read_csv_files(

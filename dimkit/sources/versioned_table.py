@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.model import Layout, ddl, quoted
+from dimkit.operators.sizes import fits_broadcast
 from dimkit.sources import storage
 
 log = logging.getLogger(__name__)
@@ -247,12 +248,16 @@ class VersionedTable:
 
     def _visible(self, layers: Sequence[str], layout: Layout) -> DataFrame:
         """The rows that no later layer hides. Only keys decide that, so readers' filters reach every scan."""
-        rows = self._scan(layers, layout | {_WRITTEN_BY: "int"})
+        layout = layout | {_WRITTEN_BY: "int"}
         if not self.key or len(layers) < 2:
-            return rows
+            return self._scan(layers, layout)
         upserted = self._scan(layers[1:], {self.key: layout[self.key], _WRITTEN_BY: "int"}).toDF("_key", "_number")
         hidden = F.expr(f"{quoted(self.key)} = _key AND coalesce({_WRITTEN_BY}, 0) < _number")
-        return rows.join(upserted, hidden, "left_anti")
+        if fits_broadcast(upserted):
+            return self._scan(layers, layout).join(F.broadcast(upserted), hidden, "left_anti")
+        # Nothing can hide the rows of the last layer, so they stay out of the shuffle.
+        earlier = self._scan(layers[:-1], layout).join(upserted, hidden, "left_anti")
+        return earlier.union(self._scan(layers[-1:], layout))
 
     def _write(self, rows: DataFrame) -> str:
         layer = self._new_layer()

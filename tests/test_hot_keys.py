@@ -11,6 +11,7 @@ from dimkit.model import DIM_PROPERTY, LISTINGS
 from dimkit.operators.dedupe import latest_per_key
 from dimkit.operators.joins import join_on_id, look_up
 from dimkit.operators.neighbours import with_previous
+from dimkit.operators.quantiles import exact_quantiles
 from dimkit.operators.scd2 import merge_changes
 from dimkit.operators.sizes import for_few_files
 from dimkit.sources.dataset import Dataset
@@ -96,6 +97,11 @@ def test_a_value_is_parsed_once_however_often_it_is_used(spark, small_data):
     assert "GreaterThan(broker_id,B)" in plan
 
 
+def test_exact_quantiles_read_their_input_once(spark, small_data):
+    sales = Dataset(spark, small_data).sales("sale_price")
+    assert final_plan(exact_quantiles(sales, ["broker_id"], "sale_price", {"median": 0.5})).count("FileScan") == 1
+
+
 def test_sql_views_let_spark_split_the_hot_key(spark, small_data, skewed, as_on_a_cluster):
     skewed.createOrReplaceTempView("skewed")
     statement = "SELECT payload, city FROM skewed LEFT JOIN current_property USING (property_id)"

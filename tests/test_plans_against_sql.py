@@ -42,6 +42,7 @@ def test_plan_matches_its_sql(spark, data_dir, name):
         "listing_lifecycle",
         "repeat_sale_gains",
         "fact_load_mended_ids",
+        "duplicate_key_conflicts",
         "dim_broker_retire_missing",
         "dim_broker_name_overwrite",
         "inferred_members_filled",

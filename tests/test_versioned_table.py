@@ -26,7 +26,10 @@ def content(frame):
     return dict(pairs)
 
 
-def test_upserts_replace_by_key_and_earlier_states_stay_readable(spark, path):
+@pytest.mark.parametrize("large", [False, True])
+def test_upserts_replace_by_key_and_earlier_states_stay_readable(spark, path, request, large):
+    if large:
+        request.getfixturevalue("nothing_is_small")
     table = VersionedTable(spark, path, "id")
     assert not table.exists
     first = table.upsert(rows(spark, a=1, b=1, c=1))
