@@ -103,13 +103,16 @@ def _parser() -> argparse.ArgumentParser:
     for function in (*JOBS, *named_plans().values()):
         description, kinds = inspect.getdoc(function), get_type_hints(function)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(function.__name__, help=summary, description=description)
+        command = commands.add_parser(
+            function.__name__, help=summary, description=description, formatter_class=argparse.RawTextHelpFormatter
+        )
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             settings = _argument_settings(kinds[parameter.name])
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, **settings)
             else:
+                settings["help"] = "default: %(default)s" if parameter.default else None
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **settings)
         if kinds["return"] is DataFrame:
             command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
@@ -123,7 +126,7 @@ def _argument_settings(kind: Any) -> dict[str, Any]:
     if kind is bool:
         return {"action": "store_true"}
     if kind is warehouse.Zones:
-        return {"nargs": 3, "help": "the raw, curated and analytics folders"}
+        return {"nargs": 3, "metavar": "folder", "help": "the raw, curated and analytics folders"}
     if kind in _BY_NAME:
         return {"choices": list(_BY_NAME[kind])}
     if get_origin(kind) is Literal:

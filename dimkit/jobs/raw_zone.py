@@ -117,6 +117,7 @@ def _inspect(spark: SparkSession, raw_zone: str, waiting: DataFrame) -> DataFram
 
 
 def _decide(files: DataFrame, originals: DataFrame | None) -> DataFrame:
+    """Each file's zone. Of equal files the original is one that an earlier run processed, else the first to land."""
     claims = files.where("sound").select("digest", "feed", "landed_at", "file_id", F.lit(True).alias("is_new"))
     if originals is not None:
         claims = claims.union(originals.select("digest", "feed", "landed_at", "file_id", F.lit(False)))

@@ -175,6 +175,7 @@ def _run_jobs(
     null_safe: bool,
     upsert_facts: bool,
 ) -> Commits:
+    """Curate each feed and load its dimension, all side by side, and then load the facts."""
     commits: Commits = {}
 
     def load_feed(feed: Feed) -> None:

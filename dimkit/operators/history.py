@@ -48,6 +48,7 @@ def violations(versions: DataFrame, dimension: Dimension) -> DataFrame:
         "many_current": F.sum("current") > 1,
         **{name: F.bool_or(name) for name in faults},
         "overlap": F.max("valid") > 1,
+        # Cover runs out once at the end of every history. Any other time is the start of a gap.
         "gap": F.expr("count_if(valid = 0 AND net < 0) > 1"),
     }
     members = days.groupBy(key).agg(

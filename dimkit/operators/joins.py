@@ -73,5 +73,6 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def _hot_hashes(rows: DataFrame, column: str, parts: int) -> list[int]:
     """The hashes of the ids with more than one in ``parts`` of the sampled rows, so fewer than ``parts``."""
     sample = rows.select(F.xxhash64(column).alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("digest").agg(F.count("*").alias("size")).orderBy(F.desc("size")).take(parts)
+    # The rollup's grand total, which has no digest, comes first.
+    largest = sample.rollup("digest").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "digest").take(parts)
     return [row.digest for row in largest if row.digest is not None and row.size * parts > largest[0].size]

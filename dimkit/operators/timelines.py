@@ -69,11 +69,14 @@ def _resolve_overlaps(spans: DataFrame, key: str) -> DataFrame:
     As in a segment tree, days form blocks of 1, 2, 4, ... days. A span claims the blocks that tile it, at most
     two per level. A day on which a span starts or ends lies in one block per level and takes the highest claim.
     """
+    # On each level, the blocks from ``low`` up to but not including ``high`` lie wholly inside the span.
     levelled = spans.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL)))).selectExpr(
         "*",
         "shiftright(unix_date(start_date) - 1, level) + 1 AS low",
         "shiftright(unix_date(end_date), level) AS high",
     )
+    # The outermost two are claimed if their sibling lies outside; the next level covers all others. The last two
+    # rows ask for the highest claim on the span's start and end dates.
     claims_and_days = """stack(4,
         if(low < high AND low % 2 <> 0, low, NULL), version, NULL,
         if(low < high AND high % 2 <> 0, high - 1, NULL), version, NULL,

@@ -303,6 +303,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.001) ->
         values = data.records(feed).select(F.col(column).alias("value")).dropna()
         sketch = values.freqItems(["value"], share / 2)
         candidates = sketch.select(F.explode("value_freqItems").alias("key_value"))
+        # All other ids fall into one null group, which completes the column's total.
         counts = (
             values.join(F.broadcast(candidates), F.col("value") == F.col("key_value"), "left")
             .groupBy("key_value")

@@ -177,6 +177,7 @@ def _under_curated_names(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _json_arrays(records: DataFrame) -> DataFrame:
+    """The text of each file: an array of up to ``_RECORDS_PER_JSON_FILE`` objects, one to a line."""
     members = [name for name in records.columns if name != "load_date"]
     objects = records.select(
         "load_date",

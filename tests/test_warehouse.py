@@ -162,3 +162,10 @@ def test_every_job_and_plan_is_a_documented_command(capsys):
         cli.main(["--help"])
     listed = capsys.readouterr().out.split()
     assert {*named_plans(), *(job.__name__ for job in cli.JOBS)} <= set(listed)
+
+
+def test_the_documentation_names_every_job_and_plan():
+    root = Path(__file__).parents[1]
+    readme, catalogue = (root / "README.md").read_text(), (root / "docs/plans.md").read_text()
+    assert [job.__name__ for job in cli.JOBS if f"`{job.__name__}`" not in readme] == []
+    assert [name for name in named_plans() if f"| `{name}` |" not in catalogue] == []
