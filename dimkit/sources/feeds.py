@@ -23,6 +23,8 @@ from dimkit.sources import storage
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Unless this is set, the parser drops NUL characters from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "enforceSchema": False,

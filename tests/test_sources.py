@@ -1,6 +1,7 @@
 """Reading senders' files. All people, firms and malformed lines here are made up."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -30,6 +31,13 @@ def test_records_survive_a_trip_through_their_files(spark, odd_data, tmp_path, f
         assert read_delivery(spark, feed, path, date(2030, 1, 1), multi_line=True).isEmpty()
 
 
+def test_every_mix_of_special_characters_survives_csv(spark, tmp_path):
+    texts = ["".join(text) for size in (1, 2, 3, 4) for text in product('",\\\0\r\n a', repeat=size)]
+    rows = [(number, text, text, text, DELIVERIES[0]) for number, text in enumerate(texts)]
+    write_feed(storage.small_table(spark, rows, BROKERS.record_layout), BROKERS, str(tmp_path / "csv"))
+    assert sorted(read_feed(spark, BROKERS, str(tmp_path / "csv"), multi_line=True).collect()) == rows
+
+
 @pytest.mark.parametrize("multi_line", [False, True])
 def test_csv_columns_are_found_by_name(spark, tmp_path, multi_line):
     path = write_text(tmp_path / "brokers.csv", f'{BOM}Desk No.,COMPANY_NAME,broker_id\r\n7,"Elm, Oak & ""Co""",B1\r\n')
