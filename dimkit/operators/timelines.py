@@ -23,24 +23,23 @@ def timeline(versions: DataFrame, dimension: Dimension, columns: Sequence[str])
     and not by its number of rows. Most versions overlap no other, and are periods as they stand.
     """
     key, surrogate = dimension.key, dimension.surrogate
-    covering = covering_versions(versions).where(F.isnotnull(key))
+    period = [key, "start_date", "end_date"]
     longest_first = Window.partitionBy(key).orderBy("start_date", F.desc("end_date"))
     before = longest_first.rowsBetween(Window.unboundedPreceding, -1)
     starts_early = F.col("start_date") < F.max("end_date").over(before)
     ends_late = F.col("end_date") > F.lead("start_date").over(longest_first)
     # A version is hidden for good by a longer one with the same start and a higher key.
-    standing = F.struct("start_date", surrogate)
-    spans = latest_per_key(covering, [key, "start_date", "end_date"], [surrogate]).select(
-        key,
-        "start_date",
-        "end_date",
-        F.struct(*dict.fromkeys([surrogate, *columns])).alias("version"),
-        (starts_early | ends_late).eqNullSafe(True).alias("overlaps"),
-        (standing < F.max(standing).over(before)).eqNullSafe(True).alias("hidden"),
+    start_and_key = F.struct("start_date", surrogate)
+    hidden = start_and_key < F.max(start_and_key).over(before)
+    spans = (
+        latest_per_key(covering_versions(versions).where(F.isnotnull(key)), period, [surrogate])
+        .withColumns({"_overlaps": (starts_early | ends_late).eqNullSafe(True), "_hidden": hidden.eqNullSafe(True)})
+        .where("NOT _hidden")
     )
-    visible = spans.where("NOT hidden").drop("hidden")
-    periods = visible.where("NOT overlaps").drop("overlaps").union(_resolve_overlaps(visible.where("overlaps"), key))
-    return periods.select(key, "start_date", "end_date", *(f"version.{name}" for name in columns))
+    version = F.struct(*dict.fromkeys([surrogate, *columns])).alias("version")
+    resolved = _resolve_overlaps(spans.where("_overlaps").select(*period, version), key)
+    as_they_stand = spans.where("NOT _overlaps").select(*period, *columns)
+    return as_they_stand.union(resolved.select(*period, *(f"version.{name}" for name in columns)))
 
 
 def join_as_of(

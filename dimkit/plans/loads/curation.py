@@ -11,7 +11,7 @@ from dimkit.jobs.latest_state import commit_report, upsert_deliveries
 from dimkit.model import BROKERS, LISTINGS, TRANSACTIONS, Feed
 from dimkit.plans.loads import RUN_TIME
 from dimkit.sources.dataset import Dataset
-from dimkit.sources.feeds import list_deliveries, write_feed
+from dimkit.sources.feeds import archive_path, list_deliveries, write_feed
 from dimkit.sources.storage import scratch_folder
 
 
@@ -48,7 +48,10 @@ def curated_latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     The same job thus serves the first full extract and every later increment. Rows are stamped with their
     delivery's date.
     """
-    source, curated = Dataset(spark, data_dir).feed_path(LISTINGS), scratch_folder(spark, LISTINGS.curated_table)
+    work = scratch_folder(spark, LISTINGS.curated_table)
+    source, curated = archive_path(work, LISTINGS), f"{work}/curated"
+    # Splitting the archive by delivery once spares every run a scan of all the others.
+    write_feed(Dataset(spark, data_dir).records(LISTINGS), LISTINGS, source)
     for delivery in list_deliveries(spark, LISTINGS, source) or [None]:
         written = curate_feed(spark, LISTINGS, source, curated, delivery=delivery, stamp_delivery=True)
     return written

@@ -195,12 +195,8 @@ def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     mentions = data.records(LISTINGS).select("city").union(data.versions(DIM_PROPERTY).select("city"))
-    spellings = (
-        mentions.where(~is_blank("city"))
-        .groupBy("city")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("folded", fold_name("city"))
-    )
+    counted = mentions.where(~is_blank("city")).groupBy("city").agg(F.count("*").alias("row_count"))
+    spellings = materialize(counted.withColumn("folded", fold_name("city")), "spellings")
     commonest = earliest_per_key(spellings, ["folded"], [F.desc("row_count"), "city"])
     standards = commonest.selectExpr("folded", "city AS standard_city")
     return join_on_id(spellings, standards, "folded").select("city", "standard_city", "row_count")

@@ -30,6 +30,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, so that it means the same on every machine."""
     filesystem, location = _locate(spark, path)

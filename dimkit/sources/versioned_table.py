@@ -283,7 +283,8 @@ class VersionedTable:
 
 
 def is_versioned(spark: SparkSession, path: str) -> bool:
-    return storage.exists(spark, f"{path}/{_COMMITS}") or storage.exists(spark, f"{path}/{_DATA}")
+    # Some file systems raise an error when asked for a path below a file.
+    return storage.is_folder(spark, path) and any(storage.exists(spark, f"{path}/{part}") for part in (_COMMITS, _DATA))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

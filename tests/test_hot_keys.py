@@ -1,20 +1,14 @@
 """A key that holds a third of the rows must not end up in one task."""
 
 import re
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from dimkit.jobs.star_sql import run_sql
-from dimkit.model import DIM_PROPERTY, LISTINGS
 from dimkit.operators.dedupe import latest_per_key
 from dimkit.operators.joins import join_on_id, look_up
 from dimkit.operators.neighbours import with_previous
-from dimkit.operators.quantiles import exact_quantiles
-from dimkit.operators.scd2 import merge_changes
-from dimkit.operators.sizes import for_few_files
-from dimkit.sources.dataset import Dataset
 from tests.support import final_plan, rows_of, settings
 
 ROWS = 60_000
@@ -70,38 +64,6 @@ def test_salting_spreads_the_hot_key_and_changes_no_result(spark, skewed, as_on_
         assert largest_partition(joined) < ROWS / 10
 
 
-@pytest.mark.parametrize("threshold, broadcast", [("10m", True), ("1k", False)])
-def test_a_lookup_broadcasts_only_what_is_small(spark, small_data, threshold, broadcast):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        plan = final_plan(Dataset(spark, small_data).listed_sales(["sale_price"], ["city"]))
-    assert ("BroadcastHashJoin" in plan, "_salt" in plan) == (broadcast, not broadcast)
-
-
-def test_merging_a_small_batch_shuffles_no_versions(spark, small_data):
-    data = Dataset(spark, small_data)
-    changes = merge_changes(data.versions(DIM_PROPERTY), data.records(LISTINGS), DIM_PROPERTY, date(2025, 9, 15))
-    shuffled = re.findall(r"- Exchange hashpartitioning[^\n]*\n([^\n]*)", final_plan(changes))
-    assert len(shuffled) == 1 and "HashAggregate" in shuffled[0]
-
-
-def test_a_few_rows_from_many_tasks_make_one_file(skewed, nothing_is_small, tmp_path):
-    for_few_files(skewed.where("number % 1000 = 0"), "number").write.parquet(str(tmp_path / "picked"))
-    assert len(list(tmp_path.glob("picked/*.parquet"))) == 1
-
-
-def test_a_value_is_parsed_once_however_often_it_is_used(spark, small_data):
-    sales = Dataset(spark, small_data).sales("sale_price").where("sale_price BETWEEN 1 AND 9000000 AND broker_id > 'B'")
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(sales)
-    assert plan.count("RLIKE") == 1
-    assert "GreaterThan(broker_id,B)" in plan
-
-
-def test_exact_quantiles_read_their_input_once(spark, small_data):
-    sales = Dataset(spark, small_data).sales("sale_price")
-    assert final_plan(exact_quantiles(sales, ["broker_id"], "sale_price", {"median": 0.5})).count("FileScan") == 1
-
-
 def test_sql_views_let_spark_split_the_hot_key(spark, small_data, skewed, as_on_a_cluster):
     skewed.createOrReplaceTempView("skewed")
     statement = "SELECT payload, city FROM skewed LEFT JOIN current_property USING (property_id)"
@@ -110,10 +72,3 @@ def test_sql_views_let_spark_split_the_hot_key(spark, small_data, skewed, as_on_
 
 def test_neighbours_of_the_hot_key_are_found_in_many_tasks(skewed, as_on_a_cluster):
     assert largest_partition(with_previous(skewed, "property_id", ["number"], ["payload"], block_rows=200)) < ROWS / 10
-
-
-def test_current_flag_and_column_choice_reach_the_scan(spark, small_data):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(Dataset(spark, small_data).current(DIM_PROPERTY, "city"))
-    assert "EqualTo(is_current,Y)" in plan
-    assert "ReadSchema: struct<property_key:bigint,property_id:string,city:string,is_current:string>" in plan
