@@ -105,7 +105,8 @@ def load_landed_files(
 
             def curate_one(feed: Feed) -> None:
                 rejoin = "sale_price" if rejoin_prices and feed is TRANSACTIONS else None
-                records = read_waiting(spark, feed, zones.raw, accepted, rejoin)
+                # The many small files are parsed once, into a few large ones.
+                records = read_waiting(spark, feed, zones.raw, accepted, rejoin).hint("rebalance", feed.key)
                 _curate_sound(create_parquet(records, f"{scratch}/{feed.name}"), feed, zones.curated_path(feed))
 
             commits.update(_run_jobs(spark, zones, curate_one, run_date, null_safe=null_safe, upsert_facts=True))
