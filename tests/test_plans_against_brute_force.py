@@ -73,6 +73,24 @@ def test_schema_drift(spark, data_dir):
     assert_same_rows(feeds.feed_schema_drift(spark, data_dir).collect(), expected)
 
 
+def test_schema_evolution_keeps_the_history_and_brings_in_each_last_records_amenities(spark, data_dir):
+    amenities = {}
+    for file in sorted(read_rows(data_dir, "landed_files"), key=lambda file: (file["landed_at"], file["file_id"])):
+        if file["feed"] == LISTINGS.name:
+            records = brute_force.json_rows(file["body"], ["propertyId", "amenities"])
+            amenities.update({member: value for member, value, _ in records if member is not None})
+    versions = landing.dim_schema_evolution(spark, data_dir).collect()
+
+    by_key, lasting = {row.property_key: row for row in versions}, [*DIM_PROPERTY.member_columns, "start_date"]
+    assert len(by_key) == len(versions)
+    for stored in read_rows(data_dir, "stored_dim_property"):
+        assert [by_key[stored["property_key"]][name] for name in lasting] == [stored[name] for name in lasting]
+    current = grouped((row for row in versions if row.is_current == "Y"), lambda row: row.property_id)
+    assert set(amenities) <= set(current)
+    for member, value in amenities.items():
+        assert value is None or [row.amenities for row in current[member]] == [value]
+
+
 def test_landed_load(spark, data_dir):
     originals = {}
     for file in sorted(read_rows(data_dir, "landed_files"), key=lambda file: (file["landed_at"], file["file_id"])):
