@@ -1,4 +1,4 @@
-"""Connected components and PageRank over edges between text ids.
+"""Connected components and PageRank over edges between text or integer ids.
 
 Both work in passes of joins and pre-aggregated groupings, so no node's neighbours are ever gathered in one
 task. Each pass ends in shared storage, and a lost executor costs at most that pass.

@@ -47,15 +47,20 @@ def look_up(
 def join_on_id(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
-    """Join on columns that both sides have, the first of them a text id, and optionally on ``where``.
+    """Join on columns that both sides have, the first of them a text or integer id, and optionally on ``where``.
 
     Spark measures the shuffle and splits oversized partitions (adaptive skew join), so this suits rows that
     are too costly to sample beforehand. It declines to split when the join shares its partitioning with an
-    aggregate or window next to it. Comparing the ids as bytes gives the join a partitioning of its own.
+    aggregate or window next to it. Comparing the ids in another form gives the join a partitioning of its own.
     """
     id_column, *further = names = [on] if isinstance(on, str) else on
     twins = {name: f"_other_{name}" for name in names}
-    matches = [F.col(id_column).cast("binary") == F.col(twins[id_column]).cast("binary")]
+    is_text = dict(rows.dtypes)[id_column] == "string"
+
+    def recoded(name: str) -> Column:
+        return F.col(name).cast("binary") if is_text else F.bitwise_not(name)
+
+    matches = [recoded(id_column) == recoded(twins[id_column])]
     matches += [F.col(name) == F.col(twins[name]) for name in further]
     if where is not None:
         matches.append(where)

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -109,11 +110,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dimkit-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = _single_machine_folder()
     return f"{root.rstrip('/')}/dimkit/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='dimkit-')}"
+
+
 @contextmanager
 def scratch_space(spark: SparkSession, label: str) -> Iterator[str]:
     """A new ``scratch_folder`` that is removed afterwards, for what no returned DataFrame depends on."""

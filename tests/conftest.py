@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from dimkit.session import session_builder
+from dimkit.session import session_builder, settings
 from tests.odd_data import odd_tables
-from tests.support import settings, write_dataset
+from tests.support import write_dataset
 
 FOR_MANY_TINY_QUERIES = {
     "spark.driver.memory": "4g",
@@ -33,14 +33,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -80,18 +80,6 @@ def assert_same_rows(actual, expected, rel=1e-9):
         assert found == tuple(pytest.approx(v, rel=rel) if isinstance(v, float) else v for v in wanted)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def final_plan(frame):
     """The physical plan as it was run."""
     frame.collect()

@@ -11,9 +11,10 @@ from dimkit.operators.quantiles import exact_quantiles
 from dimkit.operators.scd2 import merge_changes
 from dimkit.operators.sizes import fits_broadcast, for_few_files
 from dimkit.operators.timelines import timeline
+from dimkit.session import settings
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import size_in_bytes
-from tests.support import final_plan, settings
+from tests.support import final_plan
 
 
 @pytest.mark.parametrize("threshold, broadcast", [("10m", True), ("1k", False)])

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from dimkit.functions.dates import in_utc, month_label, time_literal
 from dimkit.functions.parsing import parse_amount, parse_bedrooms, parse_listing_date, parse_sale_date
 from dimkit.functions.text import fold_id, fold_name, is_blank
+from dimkit.session import settings
 from tests.odd_data import BAD_AMOUNTS, BAD_DATES, NBSP
-from tests.support import settings, table_of
+from tests.support import table_of
 
 
 def evaluate(spark, function, texts):

@@ -9,7 +9,8 @@ from dimkit.jobs.star_sql import run_sql
 from dimkit.operators.dedupe import latest_per_key
 from dimkit.operators.joins import join_on_id, look_up
 from dimkit.operators.neighbours import with_previous
-from tests.support import final_plan, rows_of, settings
+from dimkit.session import settings
+from tests.support import final_plan, rows_of
 
 ROWS = 60_000
 

@@ -8,13 +8,14 @@ from unittest.mock import Mock
 import pytest
 
 from dimkit.model import BROKERS, FEEDS, LISTINGS
+from dimkit.session import settings
 from dimkit.sources import storage
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.feeds import archive_path, list_deliveries, read_delivery, read_feed, write_feed
 from dimkit.sources.landed_files import read_csv_files
 from tests import brute_force
 from tests.odd_data import CSV_BODIES, DELIVERIES
-from tests.support import BOM, assert_same_rows, rows_of, settings, write_text
+from tests.support import BOM, assert_same_rows, rows_of, write_text
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
