@@ -9,3 +9,10 @@ These rules hold throughout, and each operator's docstring adds its own:
 * An input column with the name of an output column is replaced. Other columns are never touched.
 * Intermediate tables go to the shared folder ``spark.checkpoint.dir``, so they outlive a lost executor.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with its job, so the executors need the third-party libraries but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
