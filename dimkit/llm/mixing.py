@@ -49,13 +49,14 @@ class MixPlan:
         joined = self.documents.join(uses, "number", "left")
         return joined.withColumns({"taken": F.size(shards) * F.col("size"), "shards": shards}).drop("number")
 
-    def mixed(self, docs: DataFrame) -> DataFrame:
-        """The planned ``docs``, each as often as it is taken, with its ``shard``; partitioned and in final order."""
+    def mixed(self, docs: DataFrame, shard_column: str | None = None) -> DataFrame:
+        """The planned ``docs``, each as often as it is taken, partitioned by shard and in final order."""
         # A struct matches null ids too, and lets the join reuse the partitioning of the step before it.
         texts = packed(docs, {"row": F.struct(*named(row_identity()))}).dropDuplicates(["row"])
         placed = texts.join(self.placements.withColumn("row", F.struct(*row_identity())), "row")
         shuffled = placed.repartition("shard").sortWithinPartitions("shard", "shuffle_key")
-        return shuffled.select(F.col("doc").withField("shard", F.col("shard")).alias("doc")).select("doc.*")
+        doc = F.col("doc").withField(shard_column, F.col("shard")) if shard_column else F.col("doc")
+        return shuffled.select(doc.alias("doc")).select("doc.*")
 
 
 def plan_mix(

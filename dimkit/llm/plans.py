@@ -5,12 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkit.llm.corpus import read_documents
+from dimkit.llm.columns import is_held_out, words_of
+from dimkit.llm.corpus import read_documents, read_labels
 from dimkit.llm.exact_dedup import exact_duplicates
 from dimkit.llm.identifiers import IDENTIFIERS
+from dimkit.llm.jaccard_join import near_duplicates
+from dimkit.llm.language_model import train_language_model, with_model_scores
+from dimkit.llm.lexicon_learning import learn_lexicon
 from dimkit.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from dimkit.llm.mixing import MixPlan, plan_mix
 from dimkit.llm.personal_data import sanitise
+from dimkit.llm.substring_dedup import remove_spans, repeated_spans
+from dimkit.llm.tokenising import encode, load_transducer
+from dimkit.llm.toxicity import Lexicon, with_toxicity
+from dimkit.llm.unigram_model import count_tokens, with_unigram_scores
+
+# One in so many documents is held out from learning, so that a model can be judged on them.
+_TOXICITY_FOLDS = 3
+_LANGUAGE_FOLDS = 5
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without the passages of 50 or more words that an earlier document has."""
+    docs = read_documents(spark, data_dir)
+    cleaned = remove_spans(docs, repeated_spans(docs, min_words=50)).withColumn("words", words_of(F.col("kept_text")))
+    return cleaned.select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"),
+    )
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +74,39 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each text, and whether they decode to it."""
+    encoded = encode(read_documents(spark, data_dir), load_transducer(model_path))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def standard_lexicon(spark: SparkSession, docs: DataFrame, data_dir: str) -> Lexicon:
+    """The lexicon that is learnt from the corpus's labels for ``docs``, except the held-out ones."""
+    return learn_lexicon(docs, read_labels(spark, data_dir).where(~is_held_out(_TOXICITY_FOLDS)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each text is by the ``standard_lexicon``."""
+    docs = read_documents(spark, data_dir)
+    scored = with_toxicity(docs, standard_lexicon(spark, docs, data_dir))
+    return scored.select("doc_id", is_held_out(_TOXICITY_FOLDS).alias("held_out"), "score", "predicted")
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    groups = near_duplicates(read_documents(spark, data_dir), shingle_words=5, min_percent=80)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is under a context-mixing model of the corpus, and under plain word frequencies."""
+    docs = read_documents(spark, data_dir).select("doc_id", is_held_out(_LANGUAGE_FOLDS).alias("held_out"), "text")
+    training = docs.where("NOT held_out")
+    scored = with_unigram_scores(with_model_scores(docs, train_language_model(training)), count_tokens(training))
+    baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return scored.select("doc_id", "held_out", *baseline, "score", "bits_per_byte")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and which of them stays."""
     groups = exact_duplicates(read_documents(spark, data_dir))
