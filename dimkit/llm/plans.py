@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimkit.llm.columns import is_held_out, words_of
 from dimkit.llm.corpus import read_documents, read_labels
 from dimkit.llm.exact_dedup import exact_duplicates
+from dimkit.llm.fingerprints import with_fingerprints
 from dimkit.llm.identifiers import IDENTIFIERS
 from dimkit.llm.jaccard_join import near_duplicates
 from dimkit.llm.language_model import train_language_model, with_model_scores
@@ -80,6 +81,11 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | N
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
+def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of each text that ignores the order of its paragraphs."""
+    return with_fingerprints(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def standard_lexicon(spark: SparkSession, docs: DataFrame, data_dir: str) -> Lexicon:
     """The lexicon that is learnt from the corpus's labels for ``docs``, except the held-out ones."""
     return learn_lexicon(docs, read_labels(spark, data_dir).where(~is_held_out(_TOXICITY_FOLDS)))
@@ -111,3 +117,17 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and which of them stays."""
     groups = exact_duplicates(read_documents(spark, data_dir))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+PLANS = (
+    substring_dedup,
+    personal_data,
+    source_mix,
+    line_dedup,
+    sentencepiece_tokens,
+    paragraph_fingerprints,
+    toxicity_scores,
+    jaccard_groups,
+    language_model_scores,
+    exact_dedup,
+)
