@@ -11,12 +11,8 @@ from dimkit.functions.dates import date_literal, month_label, months_since
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import materialize
 
-# Growth is measured between the last two stretches of this many months.
-_STRETCH = 6
 # A city's own growth counts as much as the market's once it has this many sales in the earlier stretch.
 _MARKET_WEIGHT = 500
-# Limits of the monthly growth factor, for a market that has only just started or stopped.
-_GROWTH_LIMITS = (0.8, 1.25)
 
 
 def city_sales_forecast(
@@ -25,11 +21,14 @@ def city_sales_forecast(
     learn_from: date = date(2023, 1, 1),
     first_month: date = date(2024, 10, 1),
     months: int = 3,
+    stretch: int = 6,
+    max_growth: float = 1.25,
 ) -> DataFrame:
     """Each city's forecast and actual number of sales in the ``months`` from ``first_month`` on.
 
-    The level of the last six months is carried forward at a constant growth rate. Small cities are too noisy
-    for a rate of their own, so each city's rate is drawn towards that of the whole market.
+    The level of the last ``stretch`` of months is carried forward at the rate by which it grew from the stretch before.
+    Small cities are too noisy for a rate of their own, so each city's is drawn towards that of the whole market. Where
+    a market has only just started or stopped, the factor ``max_growth`` limits the monthly rise or fall.
     """
     month = F.col("month")
     cities = materialize(
@@ -40,8 +39,8 @@ def city_sales_forecast(
         .groupBy("city")
         .agg(
             F.count_if(month < 0).alias("known"),
-            F.count_if(month.between(-2 * _STRETCH, -_STRETCH - 1)).alias("earlier"),
-            F.count_if(month.between(-_STRETCH, -1)).alias("recent"),
+            F.count_if(month.between(-2 * stretch, -stretch - 1)).alias("earlier"),
+            F.count_if(month.between(-stretch, -1)).alias("recent"),
             F.array(*(F.count_if(month == ahead) for ahead in range(months))).alias("actuals"),
         )
         .where("known > 0"),
@@ -49,11 +48,11 @@ def city_sales_forecast(
     )
     market = cities.agg((F.sum("recent") + 1) / (F.sum("earlier") + 1)).scalar()
     per_stretch = (F.col("recent") + market * _MARKET_WEIGHT) / (F.col("earlier") + _MARKET_WEIGHT)
-    lowest, highest = map(F.lit, _GROWTH_LIMITS)
+    lowest, highest = F.lit(1 / max_growth), F.lit(max_growth)
     growth = F.col("growth")
-    first_level = F.col("recent") / sum(growth**-back for back in range(1, _STRETCH + 1))
+    first_level = F.col("recent") / sum(growth**-back for back in range(1, stretch + 1))
     return (
-        cities.withColumn("growth", F.least(F.greatest(per_stretch ** (1 / _STRETCH), lowest), highest))
+        cities.withColumn("growth", F.least(F.greatest(per_stretch ** (1 / stretch), lowest), highest))
         .select("*", F.posexplode("actuals").alias("ahead", "actual_sales"))
         .select(
             "city",

@@ -7,6 +7,7 @@ optimiser's passes do not touch the sales.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.ml import Estimator
@@ -24,27 +25,32 @@ from dimkit.model import DIM_PROPERTY
 from dimkit.operators.dedupe import earliest_per_key
 from dimkit.operators.history import version_order
 from dimkit.sources.dataset import Dataset
-from dimkit.sources.storage import exists, materialize, scratch_folder, small_table
+from dimkit.sources.storage import exists, materialize, move, scratch_folder, small_table
 
 _ATTRIBUTES = ["city", "property_type", "bedrooms"]
 _HASHED_FEATURES = 2**15
 
-# The price trend is followed for this many months before and after the end of training, and is flat beyond.
-_TREND_MONTHS = (-36, 12)
 # Time is counted from a fixed date, so that a saved model means the same under a later cutoff.
 _TREND_ORIGIN = date(2024, 1, 1)
 
 
 def sale_price_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1), model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 10, 1),
+    model_path: str | None = None,
+    months_back: int = 36,
+    months_ahead: int = 12,
+    features: int = _HASHED_FEATURES,
 ) -> DataFrame:
     """Value the sales from ``cutoff`` on with a model of the earlier ones.
 
-    The logarithm of the price is the sum of effects of city, property type and bedrooms, and a trend. The model is
-    saved at ``model_path`` and loaded from there; if one is there already, nothing is learnt again.
+    The logarithm of the price is the sum of effects of city, property type and bedrooms, and a trend, which is
+    followed so many months back and ahead of the cutoff and is flat beyond. The model is saved at ``model_path`` and
+    loaded from there; if one is there already, nothing is learnt again.
     """
     sales = Dataset(spark, data_dir).listed_sales(["sale_date", "sale_price"], _folded_attributes())
-    sales = sales.where("sale_price > 0").withColumn("trend", _trend(cutoff))
+    sales = sales.where("sale_price > 0").withColumn("trend", _trend(cutoff, months_back, months_ahead))
     is_past = F.col("sale_date") < date_literal(cutoff)
 
     # The square root keeps one large development from setting the level of its whole city.
@@ -55,9 +61,10 @@ def sale_price_model(
     )
     regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="l-bfgs", maxIter=30, tol=1e-4)
     model_path = model_path or scratch_folder(spark, "sale_price_model")
-    _fit_unless_saved(regression, cells, ["trend"], model_path)
+    _fit_unless_saved(regression, cells, ["trend"], features, model_path)
 
-    scored = LinearRegressionModel.load(model_path).transform(_with_features(sales.where(~is_past), ["trend"]))
+    model = LinearRegressionModel.load(model_path)
+    scored = model.transform(_with_features(sales.where(~is_past), ["trend"], model.numFeatures))
     return scored.select("transaction_id", "sale_price", F.exp("prediction").alias("predicted_price"))
 
 
@@ -69,6 +76,7 @@ def quick_sale_model(
     score_until: date = date(2024, 6, 30),
     within_days: int = 90,
     model_path: str | None = None,
+    features: int = _HASHED_FEATURES,
 ) -> DataFrame:
     """For listings from ``score_from`` on, the chance of a sale ``within_days``, next to what happened.
 
@@ -99,16 +107,16 @@ def quick_sale_model(
     )
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4)
     model_path = model_path or scratch_folder(spark, "quick_sale_model")
-    _fit_unless_saved(regression, cells, terms, model_path)
+    _fit_unless_saved(regression, cells, terms, features, model_path)
 
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(outcomes.where(~is_past), terms))
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(_with_features(outcomes.where(~is_past), terms, model.numFeatures))
     return scored.select("property_id", "sold_quickly", vector_to_array("probability")[1].alias("probability"))
 
 
-def _trend(cutoff: date) -> Column:
-    """A sale's month in years since ``_TREND_ORIGIN``, kept within ``_TREND_MONTHS`` of the cutoff."""
-    earliest, latest = map(F.lit, _TREND_MONTHS)
-    from_cutoff = F.least(F.greatest(months_since(cutoff, "sale_date"), earliest), latest)
+def _trend(cutoff: date, months_back: int, months_ahead: int) -> Column:
+    """A sale's month in years since ``_TREND_ORIGIN``, kept within the given months of the cutoff."""
+    from_cutoff = F.least(F.greatest(months_since(cutoff, "sale_date"), F.lit(-months_back)), F.lit(months_ahead))
     return (months_since(_TREND_ORIGIN, date_literal(cutoff)) + from_cutoff) / 12
 
 
@@ -117,16 +125,19 @@ def _folded_attributes() -> list[Column]:
     return [F.coalesce(fold_name(name), F.lit("")).alias(name) for name in _ATTRIBUTES]
 
 
-def _with_features(rows: DataFrame, terms: list[str]) -> DataFrame:
-    hasher = FeatureHasher(inputCols=[*_ATTRIBUTES, *terms], outputCol="features", numFeatures=_HASHED_FEATURES)
+def _with_features(rows: DataFrame, terms: list[str], features: int) -> DataFrame:
+    hasher = FeatureHasher(inputCols=[*_ATTRIBUTES, *terms], outputCol="features", numFeatures=features)
     return hasher.transform(rows)
 
 
-def _fit_unless_saved(estimator: Estimator, cells: DataFrame, terms: list[str], model_path: str) -> None:
+def _fit_unless_saved(estimator: Estimator, cells: DataFrame, terms: list[str], features: int, model_path: str) -> None:
+    """The model is saved under another name and then renamed, so a stopped save never passes for a model."""
     spark = cells.sparkSession
     if exists(spark, model_path):
         return
     # A faint prior on both 0 and 1 keeps the model defined when there is nothing to learn.
     prior = small_table(spark, [(0.0, 1e-6), (1.0, 1e-6)], {"label": "double", "weight": "double"})
     training = materialize(cells, "cells").unionByName(prior.coalesce(1), allowMissingColumns=True)
-    estimator.fit(_with_features(training, terms)).save(model_path)
+    draft = f"{model_path.rstrip('/')}.draft-{uuid.uuid4().hex}"
+    estimator.fit(_with_features(training, terms, features)).save(draft)
+    move(spark, draft, model_path)
