@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from dimkit.model import Dimension
 from dimkit.operators.dedupe import latest_per_key
 from dimkit.operators.joins import look_up
-from dimkit.operators.versions import covering_versions, covers
+from dimkit.operators.projection import with_computed
+from dimkit.operators.versions import covering_versions
 
 # A block of 2**22 days is longer than the calendar from year 1 to year 9999.
 _TOP_LEVEL = 22
@@ -58,8 +59,28 @@ def join_as_of(
     See ``look_up`` for ``spread_by``, which defaults to that date, and for ``origin``.
     """
     periods = timeline(versions, dimension, columns)
-    joined = look_up(rows, periods, dimension.key, how, covers(F.col(day)), spread_by=spread_by or day, origin=origin)
-    return joined.drop("start_date", "end_date")
+    return join_periods(rows, periods, dimension.key, day, how, spread_by=spread_by or day, origin=origin)
+
+
+def join_periods(
+    rows: DataFrame, periods: DataFrame, key: str, day: str, how: str, *, spread_by: str, origin: DataFrame | None = None
+) -> DataFrame:
+    """A left or inner join to the period of each row's member that holds its ``day``. Periods must not overlap.
+
+    A member's periods, which the calendar bounds, are joined as one sorted array and searched by halving. So a row
+    costs the same whether its member has one period or thousands.
+    """
+    values = periods.drop(key, "start_date", "end_date").columns
+    in_order = F.sort_array(F.collect_list(F.struct("start_date", "end_date", *values)))
+    joined = look_up(rows, periods.groupBy(key).agg(in_order.alias("_all")), key, how, spread_by=spread_by, origin=origin)
+    steps = [f"0 AS _at{_TOP_LEVEL}"]
+    for level in reversed(range(_TOP_LEVEL)):
+        before, further = f"_at{level + 1}", f"_at{level + 1} + {2**level}"
+        steps.append(f"if(get(_all, {further}).start_date <= {day}, {further}, {before}) AS _at{level}")
+    found = F.expr(f"if(_all[_at0].start_date <= {day} AND {day} < _all[_at0].end_date, _all[_at0], NULL)")
+    searched = with_computed(joined.selectExpr("*", *steps).select(*joined.columns, "_at0"), {"_period": found})
+    matched = searched.dropna(subset="_period") if how == "inner" else searched
+    return matched.select(*rows.columns, *(f"_period.{name}" for name in values))
 
 
 def _resolve_overlaps(spans: DataFrame, key: str) -> DataFrame:

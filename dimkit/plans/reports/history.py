@@ -12,7 +12,7 @@ from dimkit.functions.parsing import parse_amount
 from dimkit.model import DIM_BROKER, DIM_PROPERTY
 from dimkit.operators.graphs import pagerank
 from dimkit.operators.history import attribute_changes, value_spells, version_order
-from dimkit.operators.joins import look_up
+from dimkit.operators.joins import join_on_id, look_up
 from dimkit.operators.neighbours import with_previous
 from dimkit.operators.timelines import timeline
 from dimkit.operators.versions import covering_versions, truthy_rows, versions_on
@@ -57,7 +57,12 @@ def property_broker_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         "broker_id", "broker_key", "company_name", "start_date AS broker_start", "end_date AS broker_end"
     )
     overlap = F.expr("start_date < broker_end AND broker_start < end_date")
-    return look_up(properties, brokers, "broker_id", where=overlap, spread_by="property_key").select(
+    # A large broker's many properties share few periods, so each period is compared with its history only once.
+    periods = properties.select("broker_id", "start_date", "end_date").distinct()
+    met = look_up(periods, brokers, "broker_id", "inner", overlap, spread_by="start_date", origin=properties)
+    met = met.withColumnsRenamed({"start_date": "met_start", "end_date": "met_end"})
+    same_period = F.expr("start_date = met_start AND end_date = met_end")
+    return join_on_id(properties, met, "broker_id", where=same_period).select(
         "property_key",
         "broker_key",
         "property_id",

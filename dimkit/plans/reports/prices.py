@@ -27,6 +27,7 @@ def sale_price_outliers(spark: SparkSession, data_dir: str, factor: float = 4, m
     """
     segment = ["city", "property_type"]
     sales = Dataset(spark, data_dir).listed_sales(["sale_price"], segment).dropna(subset=segment)
+    sales = materialize(sales.select("transaction_id", *segment, "sale_price"), "sales")
     medians = exact_quantiles(sales, segment, "sale_price", {"median_price": 0.5}, interpolate=False)
     # Once Spark knows how few the medians are, it joins them without shuffling the sales again.
     medians = materialize(medians.where(F.col("row_count") >= min_sales), "medians")

@@ -14,8 +14,7 @@ from dimkit.jobs.star_sql import run_sql
 from dimkit.model import DIM_BROKER, DIM_PROPERTY, FACT_KEY, TRANSACTIONS
 from dimkit.operators.curation import latest_per_delivery
 from dimkit.operators.joins import look_up
-from dimkit.operators.timelines import timeline
-from dimkit.operators.versions import covers
+from dimkit.operators.timelines import join_periods, timeline
 from dimkit.sources.dataset import Dataset
 
 CITY_MONTH_STATEMENT = """
@@ -128,9 +127,9 @@ def broker_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     past = timeline(data.versions(DIM_PROPERTY), DIM_PROPERTY, ["broker_id"]).withColumnRenamed("broker_id", "past")
     brokers = past.join(data.current(DIM_PROPERTY, F.col("broker_id").alias("present")), "property_id").dropna()
-    sales, valid = data.sales("sale_date", "sale_price"), covers(F.col("sale_date"))
+    sales = data.sales("sale_date", "sale_price")
     shifts = (
-        look_up(sales, brokers, "property_id", "inner", valid, spread_by=FACT_KEY, origin=data.facts())
+        join_periods(sales, brokers, "property_id", "sale_date", "inner", spread_by=FACT_KEY, origin=data.facts())
         .dropna(subset="sale_price")
         .groupBy("present", "past")
         .agg(F.sum("sale_price").alias("revenue"), F.expr("count_if(present <> past)").alias("moved"))
