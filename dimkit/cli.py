@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
@@ -22,6 +22,7 @@ from dimkit.jobs import (
     evolution,
     facts,
     latest_state,
+    lineage,
     maintenance,
     star_sql,
     summaries,
@@ -31,12 +32,13 @@ from dimkit.model import DIMENSIONS, FEEDS, Dimension, Feed
 from dimkit.plans import named_plans
 from dimkit.session import session_builder
 from dimkit.sources.versioned_table import read_table
-from dimkit.streaming import ingest, listings, tables, weekly
+from dimkit.streaming import file_loads, ingest, listings, tables, weekly
 
 JOBS = (
     warehouse.load_warehouse,
     warehouse.catch_up,
     warehouse.load_landed_files,
+    lineage.trace_records,
     curation.curate_feed,
     curation.curate_typed,
     curation.quarantine_transactions,
@@ -69,6 +71,7 @@ JOBS = (
     ingest.ingest_deliveries,
     ingest.drop_resends,
     tables.merge_dimension_stream,
+    file_loads.load_broker_files,
     tables.upsert_enriched_sales,
     tables.total_daily_sales,
     weekly.total_weeks,
@@ -82,8 +85,9 @@ _BY_NAME = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, commands: Sequence[Callable] = ()) -> None:
+    """Run one of ``commands``, by default the warehouse's jobs and plans."""
+    options = vars(_parser(commands or (*JOBS, *named_plans().values())).parse_args(argv))
     function, save_to, shown = options.pop("function"), options.pop("save_to", None), options.pop("show", 0)
     kinds = get_type_hints(function)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -97,10 +101,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(functions: Sequence[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dimkit", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*JOBS, *named_plans().values()):
+    for function in functions:
         description, kinds = inspect.getdoc(function), get_type_hints(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(

@@ -13,6 +13,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_SPACE = r"[ \t\r\n]*+"
 
 
+def without_bom(body: Column) -> Column:
+    return F.when(body.startswith("\N{ZERO WIDTH NO-BREAK SPACE}"), F.substr(body, F.lit(2))).otherwise(body)
+
+
 def csv_fields(line: Column | str) -> Column:
     """All fields of a CSV line, still quoted. Unlike ``from_csv`` this tells how many there are."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)

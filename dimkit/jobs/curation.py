@@ -13,7 +13,7 @@ from dimkit.operators.curation import curate, latest_records, with_types
 from dimkit.operators.validation import with_reasons
 from dimkit.session import side_by_side
 from dimkit.sources.feeds import read_delivery, read_feed
-from dimkit.sources.storage import replace_parquet
+from dimkit.sources.storage import create_parquet, replace_parquet, scratch_space
 
 _TYPED_VALUES = {LISTINGS: listing_values, TRANSACTIONS: sale_values}
 
@@ -55,13 +55,14 @@ def curate_typed(spark: SparkSession, feed: Feed, input_path: str, output_path:
 def quarantine_transactions(spark: SparkSession, input_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
     """Sort every transaction record, unaltered, into a clean table or a quarantine with its ``reasons``.
 
-    Both tables are filled from one listing of the input, so a file that lands meanwhile is in neither.
-    Returns the quarantine.
+    The input is read and checked once, so a file that lands meanwhile is in neither table. Returns the quarantine.
     """
-    checked = with_reasons(read_feed(spark, TRANSACTIONS, input_path)).distinct()
-    _, quarantine = side_by_side(
-        spark,
-        lambda: replace_parquet(checked.where("reasons = ''").drop("reasons"), clean_path),
-        lambda: replace_parquet(checked.where("reasons <> ''"), quarantine_path),
-    )
+    records = with_reasons(read_feed(spark, TRANSACTIONS, input_path)).distinct()
+    with scratch_space(spark, "checked") as scratch:
+        checked = create_parquet(records, f"{scratch}/records")
+        _, quarantine = side_by_side(
+            spark,
+            lambda: replace_parquet(checked.where("reasons = ''").drop("reasons"), clean_path),
+            lambda: replace_parquet(checked.where("reasons <> ''"), quarantine_path),
+        )
     return quarantine

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.functions.dates import in_utc
-from dimkit.jobs.progress import is_done, not_yet_loaded, progress_after
+from dimkit.jobs.progress import pending_batches, progress_after
 from dimkit.model import DIM_PROPERTY, TRANSACTIONS, Dimension, Feed
 from dimkit.operators.curation import keyed_records, latest_per_delivery, latest_records
 from dimkit.operators.history import compacted_versions, repaired_versions
@@ -27,7 +27,8 @@ from dimkit.operators.scd2 import (
 )
 from dimkit.operators.sizes import for_few_files
 from dimkit.operators.versions import current_rows
-from dimkit.sources.feeds import read_feed, split_deliveries
+from dimkit.sources.feeds import read_feed
+from dimkit.sources.storage import scratch_space
 from dimkit.sources.versioned_table import Commit, Progress, VersionedTable, read_table
 
 
@@ -50,11 +51,9 @@ def load_dimension(
     """Create a dimension from a curated table, or merge that table into the existing one.
 
     With ``null_safe``, filling or clearing an attribute counts as a change. ``dense`` gives new versions
-    gap-free keys. Naming the batch's ``delivery`` records it, and skips the job if it was merged before.
+    gap-free keys. Naming the batch's ``delivery`` records it, and raises ``LateDelivery`` if a later one is loaded.
     """
     table = dimension_table(spark, dimension, dimension_path)
-    if is_done(table, delivery):
-        return None
     batch, progress = spark.read.parquet(curated_path), progress_after(table, delivery)
     run_date = run_date or delivery or in_utc().date()
     return merge_batch(table, dimension, batch, run_date, progress, null_safe=null_safe, dense=dense)
@@ -74,17 +73,19 @@ def merge_batch(
     versions = after = None
     if table.exists:
         versions, after = table.read(), highest_key(table.stored_rows(), dimension.surrogate)
-    changes = merge_changes(versions, batch, dimension, run_date, null_safe=null_safe, dense=dense, after=after)
-    return table.upsert(changes, progress)
+    with scratch_space(table.spark, "merge") as scratch:
+        changes = merge_changes(
+            versions, batch, dimension, run_date, null_safe=null_safe, dense=dense, after=after, scratch=scratch
+        )
+        return table.upsert(changes, progress, distinct=True)
 
 
 def merge_deliveries(
     table: VersionedTable, dimension: Dimension, feed: Feed, records: DataFrame, *, null_safe: bool = False
 ) -> None:
-    """Merge each delivery in ``records`` that the table lacks, on its own date."""
-    pending = latest_per_delivery(not_yet_loaded(records, table), feed)
-    for delivery, batch in split_deliveries(pending):
-        merge_batch(table, dimension, batch, delivery, progress_after(table, delivery), null_safe=null_safe)
+    """Merge each delivery in ``records`` on its own date, unless the table holds just these records of it."""
+    for delivery, batch, progress in pending_batches(table, feed, records, lambda new: latest_per_delivery(new, feed)):
+        merge_batch(table, dimension, batch, delivery, progress, null_safe=null_safe)
 
 
 def replay_dimension(
@@ -149,7 +150,8 @@ def infer_properties(spark: SparkSession, transactions_path: str, dimension_path
     )
     after = highest_key(stored, DIM_PROPERTY.surrogate)
     placeholders = open_versions(unknown, DIM_PROPERTY, F.col("first_sold"), after).drop("first_sold")
-    return table.upsert(stored.limit(0).unionByName(placeholders, allowMissingColumns=True), notes=["waiting_sales"])
+    versions = stored.limit(0).unionByName(placeholders, allowMissingColumns=True)
+    return table.upsert(versions, notes=["waiting_sales"], distinct=True)
 
 
 def fill_placeholders(
@@ -183,4 +185,4 @@ def compact_dimension(spark: SparkSession, dimension: Dimension, dimension_path:
 
 def _amend(table: VersionedTable, versions: DataFrame) -> Commit | None:
     """Commit new forms of some stored versions."""
-    return table.upsert(for_few_files(versions, table.key))
+    return table.upsert(for_few_files(versions, table.key), distinct=True)

@@ -5,8 +5,7 @@
   null there; nothing is rewritten.
 * A new or different value in such a column opens a version. An absent one keeps the stored value, since not
   every sender knows every field.
-* Once a dimension has ``max_extra_columns`` of them, further members are kept together as a JSON object in
-  ``other_fields``, so a feed that puts data in its member names cannot widen the table without end.
+* Corrupt files are listed in ``<curated table>_set_aside``.
 """
 
 from __future__ import annotations
@@ -20,17 +19,15 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.dates import date_literal, midnight
 from dimkit.jobs.dimensions import dimension_table, merge_batch
-from dimkit.jobs.progress import is_done, progress_after
+from dimkit.jobs.progress import progress_after
 from dimkit.model import ARRIVAL, DIM_PROPERTY, LISTINGS, Dimension, Feed
 from dimkit.operators.curation import curate
 from dimkit.operators.joins import narrowed_to
 from dimkit.operators.versions import current_versions
 from dimkit.sources.landed_files import json_objects, read_whole_files
-from dimkit.sources.storage import replace_parquet
+from dimkit.sources.storage import create_parquet, replace_parquet, scratch_space
 from dimkit.sources.versioned_table import Commit
 
-OVERFLOW = "other_fields"
-
 # Names that senders have used for declared listing fields.
 LISTING_RENAMES = {"listedOn": "listing_date"}
 
@@ -40,7 +37,7 @@ def load_listing_files(
 ) -> Commit | None:
     """Curate a folder of JSON listing files and merge it into the property dimension, extra fields included.
 
-    Files count in the order of their names. Corrupt ones are passed over.
+    Files count in the order of their names.
     """
     objects = json_objects(read_whole_files(spark, input_path)).withColumns(
         {"load_date": date_literal(run_date), "row_id": F.struct("file_name", "position")}
@@ -60,35 +57,32 @@ def load_evolving_dimension(
     run_date: date,
     *,
     renames: Mapping[str, str] | None = None,
-    max_extra_columns: int = 100,
 ) -> Commit | None:
-    """Curate and merge a batch whose fields are not all declared, once per ``run_date``.
+    """Curate and merge a batch whose fields are not all declared. Several batches may have one ``run_date``.
 
     ``objects`` has each record's ``members`` as a map of text, and ``load_date`` and ``row_id`` to order the
     records. ``renames`` maps member names to the declared or added columns they stand for.
     """
     table = dimension_table(spark, dimension, dimension_path)
-    if is_done(table, run_date):
-        return None
+    progress = progress_after(table, run_date)
     stored_extras = [name for name in table.head.layout if name not in dimension.layout] if table.exists else []
-    extras = [name for name in stored_extras if name != OVERFLOW]
     aliases = {
-        **{name: name for name in [*feed.columns, *extras]},
+        **{name: name for name in [*feed.columns, *stored_extras]},
         **{field.delivered: field.name for field in feed.fields},
         **(renames or {}),
     }
-    reserved = [*dimension.layout, *ARRIVAL, feed.audit_column, OVERFLOW]
-    entries = objects.select(*ARRIVAL, _named_entries(aliases, reserved).alias("entries"))
-
-    room = max(max_extra_columns - len(extras), 0)
-    found = _most_common_names(entries, [*feed.columns, *extras], room + 1)
-    records = _as_columns(entries, [*feed.columns, *extras, *found[:room]], overflow=len(found) > room)
-    curated = replace_parquet(curate(records, feed, midnight("load_date")), curated_path)
-
-    added = list(dict.fromkeys([*stored_extras, *records.drop(*ARRIVAL, *feed.columns).columns]))
+    reserved = [*dimension.layout, *ARRIVAL, feed.audit_column]
+    with scratch_space(spark, "objects") as scratch:
+        objects = create_parquet(objects.select(*ARRIVAL, "members"), f"{scratch}/parsed")
+        found = _new_names(objects.select(_named_entries(aliases, reserved)), [*feed.columns, *stored_extras])
+        extras = [*stored_extras, *found]
+        entries = objects.select(*ARRIVAL, _named_entries({name: name for name in found} | aliases, reserved))
+        records = _as_columns(entries, [*feed.columns, *extras])
+        curated = replace_parquet(curate(records, feed, midnight("load_date")), curated_path)
+        replace_parquet(objects.where("members IS NULL").drop("members"), f"{curated_path}_set_aside")
     batch = _keeping_stored_values(curated, table.read(), dimension, stored_extras) if stored_extras else curated
-    widened = replace(dimension, tracked=(*dimension.tracked, *added))
-    return merge_batch(table, widened, batch, run_date, progress_after(table, run_date), null_safe=added)
+    widened = replace(dimension, tracked=(*dimension.tracked, *extras))
+    return merge_batch(table, widened, batch, run_date, progress, null_safe=extras)
 
 
 def _column_name(member: Column) -> Column:
@@ -97,6 +91,10 @@ def _column_name(member: Column) -> Column:
     return F.lower(F.btrim(words, F.lit("_")))
 
 
+def _letters(name: Column) -> Column:
+    return F.replace(name, F.lit("_"))
+
+
 def _named_entries(aliases: Mapping[str, str], reserved: Sequence[str]) -> Column:
     """The members of a record as (name, value) pairs, each under the name of its column."""
     by_letters = {"".join(filter(str.isalnum, alias)).lower(): name for alias, name in aliases.items()}
@@ -105,35 +103,30 @@ def _named_entries(aliases: Mapping[str, str], reserved: Sequence[str]) -> Colum
     def named(member: Column) -> Column:
         name = _column_name(member["key"])
         unreserved = F.when(name.isin("", *reserved), F.concat(F.lit("sent_"), name)).otherwise(name)
-        column = F.coalesce(F.try_element_at(known, F.replace(name, F.lit("_"))), unreserved)
+        column = F.coalesce(*(F.try_element_at(known, _letters(each)) for each in (name, unreserved)), unreserved)
         return F.struct(column.alias("name"), member["value"].alias("value"))
 
-    return F.transform(F.map_entries("members"), named)
+    return F.transform(F.map_entries("members"), named).alias("entries")
 
 
-def _most_common_names(entries: DataFrame, known: Sequence[str], limit: int) -> list[str]:
+def _new_names(entries: DataFrame, known: Sequence[str]) -> list[str]:
+    """One name for each new field, the commonest first. Of its spellings the one with the most words is taken."""
     names = entries.select(F.explode_outer("entries.name").alias("name")).where(~F.col("name").isin(*known))
-    return [row.name for row in names.groupBy("name").count().orderBy(F.desc("count"), "name").take(limit)]
+    clearest = F.max_by("name", F.struct(F.length("name"), "name"))
+    fields = names.groupBy(_letters(F.col("name"))).agg(-F.count("*"), clearest)
+    return [name for _, name in sorted(row[1:] for row in fields.collect())]
 
 
-def _as_columns(entries: DataFrame, columns: Sequence[str], overflow: bool) -> DataFrame:
+def _as_columns(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
     def first_value(name: Column) -> Column:
         filled = F.filter("entries", lambda entry: (entry["name"] == name) & entry["value"].isNotNull())
         return F.get(filled, 0)["value"]
 
-    values = [first_value(F.lit(name)).alias(name) for name in columns]
-    if overflow:
-        others = F.array_sort(F.array_except("entries.name", F.lit(list(columns))))
-        as_json = F.to_json(F.map_from_arrays(others, F.transform(others, first_value)))
-        values.append(F.nullif(as_json, F.lit("{}")).alias(OVERFLOW))
-    return entries.select(*ARRIVAL, *values)
+    return entries.select(*ARRIVAL, *(first_value(F.lit(name)).alias(name) for name in columns))
 
 
 def _keeping_stored_values(batch: DataFrame, versions: DataFrame, dimension: Dimension, names: list[str]) -> DataFrame:
     current = current_versions(narrowed_to(versions, batch, dimension.key), dimension)
     stored = current.select(dimension.key, F.struct(*names).alias("_stored"))
-    kept = {
-        name: F.coalesce(name, f"_stored.{name}") if name in batch.columns else F.col(f"_stored.{name}")
-        for name in names
-    }
+    kept = {name: F.coalesce(name, f"_stored.{name}") for name in names}
     return batch.join(stored, dimension.key, "left").withColumns(kept).drop("_stored")

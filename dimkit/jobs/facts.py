@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.dates import in_utc, month_label, time_literal
 from dimkit.functions.parsing import parse_sale_date, sale_values
-from dimkit.jobs.progress import is_done, progress_after
-from dimkit.model import FACT_KEY, FACT_LAYOUT
-from dimkit.operators.dedupe import drop_stale
+from dimkit.jobs.progress import progress_after
+from dimkit.model import FACT_KEY, FACT_LAYOUT, TRANSACTIONS
+from dimkit.operators.dedupe import drop_stale, latest_per_key
 from dimkit.operators.joins import look_up
 from dimkit.operators.lookups import look_up_current, look_up_on_sale_date, mend_property_ids, property_directory
 from dimkit.operators.sizes import for_few_files
 from dimkit.sources import storage
 from dimkit.sources.storage import replace_parquet
-from dimkit.sources.versioned_table import Commit, VersionedTable, read_table
+from dimkit.sources.versioned_table import Commit, Progress, VersionedTable, read_table
 
 
 def fact_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -37,6 +37,7 @@ def load_facts(
     if_exists: Literal["skip", "upsert"] = "skip",
     keep_source_key: bool = False,
     mend_ids: bool = False,
+    distinct: bool = False,
     delivery: date | None = None,
 ) -> Commit | None:
     """Load curated transactions with their current property and that property's current broker.
@@ -44,23 +45,49 @@ def load_facts(
     An existing table is left alone, or with ``if_exists="upsert"`` takes each transaction unless it holds a
     later ``updated_date`` for it. A failed lookup leaves the id null; ``keep_source_key`` keeps the delivered
     ``property_id`` all the same, and ``mend_ids`` first removes padding and wrong case from it where the match
-    is unambiguous. Naming the batch's ``delivery`` records it, and skips one that is done.
+    is unambiguous. Of a repeated transaction the newest row counts; vouch that they are ``distinct``, as
+    ``curate_feed`` leaves them, to save that shuffle. Naming the batch's ``delivery`` records it.
     """
     if if_exists not in ("skip", "upsert"):
         raise ValueError(f"if_exists must be 'skip' or 'upsert', not {if_exists!r}")
     table = fact_table(spark, fact_path)
-    stored = table.read() if table.exists else None
-    if table.exists and (if_exists == "skip" or is_done(table, delivery)):
+    if is_skipped(table, if_exists):
         return None
-    sales, properties = spark.read.parquet(curated_path), read_table(spark, property_path)
-    directory = property_directory(properties, read_table(spark, broker_path))
+    sales = spark.read.parquet(curated_path)
+    if not distinct:
+        sales = latest_per_key(sales, [FACT_KEY], ["updated_date", *TRANSACTIONS.attributes])
+    options = {"keep_source_key": keep_source_key, "mend_ids": mend_ids}
+    return upsert_sales(table, sales, property_path, broker_path, progress_after(table, delivery), **options)
+
+
+def is_skipped(table: VersionedTable, if_exists: Literal["skip", "upsert"]) -> bool:
+    """Whether the table is to be left alone. One whose files are missing raises rather than pass for loaded."""
+    if if_exists == "upsert" or not table.exists:
+        return False
+    table.stored_rows()
+    return True
+
+
+def upsert_sales(
+    table: VersionedTable,
+    sales: DataFrame,
+    property_path: str,
+    broker_path: str,
+    progress: Progress | None = None,
+    *,
+    keep_source_key: bool = False,
+    mend_ids: bool = False,
+) -> Commit | None:
+    """Look up curated ``sales``, one row per transaction, and commit those that are new or no older than the stored."""
+    properties = read_table(table.spark, property_path)
+    directory = property_directory(properties, read_table(table.spark, broker_path))
     facts = look_up_current(mend_property_ids(sales, properties) if mend_ids else sales, directory, origin=sales)
     if keep_source_key:
         facts = facts.withColumn("property_id", F.col("source_property_id"))
     facts = facts.select(*FACT_LAYOUT)
     if table.exists:
-        facts = drop_stale(facts, stored, FACT_KEY, ["updated_date"], origin=sales)
-    return table.upsert(facts, progress_after(table, delivery))
+        facts = drop_stale(facts, table.read(), FACT_KEY, ["updated_date"], origin=sales)
+    return table.upsert(facts, progress, distinct=True)
 
 
 def backfill_brokers(
@@ -72,7 +99,8 @@ def backfill_brokers(
     brokerless = table.read().where("broker_id IS NULL").drop("broker_id")
     brokered = directory.select("property_id", "broker_id").dropna()
     filled = look_up(brokerless, brokered, "property_id", "inner", spread_by=FACT_KEY)
-    return table.upsert(for_few_files(filled, FACT_KEY).withColumn("updated_date", time_literal(in_utc(run_time))))
+    stamped = for_few_files(filled, FACT_KEY).withColumn("updated_date", time_literal(in_utc(run_time)))
+    return table.upsert(stamped, distinct=True)
 
 
 def preview_facts(spark: SparkSession, fact_path: str, rows: int = 20) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.dates import date_literal
 from dimkit.functions.text import first_name_where
-from dimkit.jobs.progress import loaded_deliveries, not_yet_loaded, progress_after
+from dimkit.jobs.progress import loaded_deliveries, pending_batches
 from dimkit.model import Feed
 from dimkit.operators.curation import trimmed
 from dimkit.operators.dedupe import latest_per_key
-from dimkit.operators.joins import narrowed_to
-from dimkit.sources.feeds import read_feed, split_deliveries
+from dimkit.sources.feeds import read_feed
 from dimkit.sources.storage import small_table
 from dimkit.sources.versioned_table import VersionedTable
 
@@ -22,22 +21,27 @@ _EFFECTS = ("inserted", "updated", "unchanged")
 
 
 def upsert_deliveries(spark: SparkSession, feed: Feed, input_path: str, table_path: str) -> VersionedTable:
-    """Commit each delivery that the table has not seen yet, in date order."""
+    """Commit each delivery that is new to the table or has changed, in date order."""
     table = VersionedTable(spark, table_path, feed.key)
-    records = trimmed(not_yet_loaded(read_feed(spark, feed, input_path), table), feed)
-    # Null keys are dropped after the split, so that a delivery without usable rows is committed too.
-    for delivery, winners in split_deliveries(latest_per_key(records, ["load_date", feed.key], ["row_id"])):
+
+    def winners_of(records: DataFrame) -> DataFrame:
+        return latest_per_key(trimmed(records, feed), ["load_date", feed.key], ["row_id"])
+
+    for _, winners, progress in pending_batches(table, feed, read_feed(spark, feed, input_path), winners_of):
+        # Null keys are dropped after the split, so that a delivery without usable rows is committed too.
         batch = winners.select(*feed.columns).dropna(subset=feed.key)
-        table.upsert(_with_effect(batch, table, feed), progress_after(table, delivery), notes=["effect"])
+        counted = {**progress, "loads": table.progress.get("loads", 0) + 1}
+        table.upsert(_with_effect(batch, table, feed), counted, notes=["effect"], distinct=True)
     return table
 
 
 def commit_report(table: VersionedTable) -> DataFrame:
     """Per delivery, how many rows were inserted, updated and unchanged, and the table's size afterwards."""
     loaded = loaded_deliveries(table)
-    # A delivery that was undone and loaded again counts by its last commit.
-    commits = {loaded_deliveries(commit)[-1]: commit for commit in table.history() if "effect" in commit.notes}
-    effects = [table.written_by(commits[day]).select(date_literal(day), "effect") for day in loaded]
+    # A load that was undone and made again counts by its last commit.
+    commits = {commit.progress["loads"]: commit for commit in table.history() if "effect" in commit.notes}
+    loads = [commits[number + 1] for number in range(table.progress.get("loads", 0))]
+    effects = [table.written_by(load).select(date_literal(loaded_deliveries(load)[-1]), "effect") for load in loads]
     deliveries = small_table(table.spark, [(day, "") for day in loaded], {"load_date": "date", "effect": "string"})
     return (
         reduce(DataFrame.union, effects, deliveries)
@@ -51,6 +55,6 @@ def _with_effect(batch: DataFrame, table: VersionedTable, feed: Feed) -> DataFra
     if not table.exists:
         return batch.withColumn("effect", F.lit("inserted"))
     values = F.struct(*feed.attributes)
-    stored = narrowed_to(table.read(), batch, feed.key).select(feed.key, values.alias("stored"))
+    stored = table.rows_for(batch).select(feed.key, values.alias("stored"))
     effect = first_name_where({"inserted": F.isnull("stored"), "updated": values != F.col("stored")}, "unchanged")
     return batch.join(stored, feed.key, "left").select(*batch.columns, effect.alias("effect"))

@@ -1,23 +1,30 @@
-"""Which of a feed's deliveries a table holds. That is kept in the table's own commits.
+"""Which deliveries a table holds, and what was in them. That is kept in the table's own commits.
 
-Deliveries build on each other, so they must be loaded in date order. One that turns up after a later one is
-neither skipped nor loaded on top: it is an error until the table has been taken back to before its date.
+A date alone does not tell that a delivery is done, since feeds and files seldom land together. So a table records
+a mark of what each feed had sent, and a delivery whose mark is new or different is loaded again, which repeats nothing.
+Deliveries build on each other, though. Data for a date before the table's latest is neither skipped nor loaded on
+top: it is an error until the table has been taken back to before that date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimkit.functions.dates import date_literal
+from dimkit.model import Feed
+from dimkit.sources.feeds import record_marks, split_deliveries
 from dimkit.sources.versioned_table import Commit, Progress, VersionedTable
 
+# For one delivery, the mark of each feed that has sent something, by the feed's name.
+Marks = Mapping[str, str]
+
 
 class LateDelivery(RuntimeError):
-    """A delivery is older than one that the table already holds."""
+    """There is new data for a date before one that the table already holds."""
 
 
 def loaded_deliveries(state: VersionedTable | Commit) -> list[date]:
@@ -25,30 +32,40 @@ def loaded_deliveries(state: VersionedTable | Commit) -> list[date]:
     return [date.fromisoformat(day) for day in state.progress.get("deliveries", [])]
 
 
-def is_done(table: VersionedTable, delivery: date | None) -> bool:
-    return delivery in loaded_deliveries(table)
-
-
-def not_yet_loaded(records: DataFrame, table: VersionedTable) -> DataFrame:
-    """The records of the deliveries that the table lacks."""
-    return records.where(~F.col("load_date").isin(*map(date_literal, loaded_deliveries(table))))
+def pending_deliveries(table: VersionedTable, available: Mapping[date, Marks]) -> list[date]:
+    """The dates, in order, for which there is something that the table has not loaded."""
+    loaded, known = set(loaded_deliveries(table)), table.progress.get("marks", {})
+    return sorted(
+        day for day, marks in available.items() if day not in loaded or marks.items() - known.get(str(day), {}).items()
+    )
 
 
-def progress_after(table: VersionedTable, delivery: date | None) -> Progress:
+def progress_after(table: VersionedTable, delivery: date | None, marks: Marks | None = None) -> Progress:
     """The progress to commit together with a delivery's rows. Raises ``LateDelivery`` if it is out of order."""
     if delivery is None:
         return {}
-    loaded = loaded_deliveries(table)
+    loaded, known = loaded_deliveries(table), table.progress.get("marks", {})
     if loaded and delivery < loaded[-1]:
-        raise LateDelivery(f"{table.path} holds {loaded[-1]} but not {delivery}; take it back to before that date")
-    return {"deliveries": [day.isoformat() for day in (*loaded, delivery)]}
-
-
-def rewind(table: VersionedTable, available: Collection[date]) -> None:
-    """Take a table back to before the first ``available`` delivery that it has passed over, if there is one."""
-    loaded = loaded_deliveries(table)
-    missed = min(set(available) - set(loaded), default=date.max)
-    undone = {day for day in loaded if day > missed}
+        raise LateDelivery(f"{table.path} holds {loaded[-1]} but not {delivery} as it is now; take it back to before")
+    return {
+        "deliveries": [str(day) for day in dict.fromkeys([*loaded, delivery])],
+        "marks": {**known, str(delivery): {**known.get(str(delivery), {}), **(marks or {})}},
+    }
+
+
+def pending_batches(
+    table: VersionedTable, feed: Feed, records: DataFrame, prepare: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[date, DataFrame, Progress]]:
+    """The date, the prepared ``records`` and the progress of each pending delivery. Commit each before the next."""
+    available = {day: {feed.name: mark} for day, mark in record_marks(records).items()}
+    if pending := pending_deliveries(table, available):
+        for day, batch in split_deliveries(prepare(records.where(F.col("load_date").isin(*map(date_literal, pending))))):
+            yield day, batch, progress_after(table, day, available[day])
+
+
+def rewind(table: VersionedTable, missed: date, available: Collection[date]) -> None:
+    """Take a table back to before the ``missed`` delivery if it holds later ones, which must still be ``available``."""
+    undone = {day for day in loaded_deliveries(table) if day > missed}
     if not undone:
         return
     earlier = [commit for commit in table.history() if max(loaded_deliveries(commit), default=date.min) < missed]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from dimkit.functions.parsing import parse_amount, parse_sale_date
 from dimkit.operators.projection import with_computed
 from dimkit.sources.versioned_table import VersionedTable
 
+# The note in which an upsert may keep the row that each of its rows replaced.
+REPLACED = "replaced"
+
 
 def refresh_monthly_summary(spark: SparkSession, fact_path: str, summary_path: str) -> DataFrame:
     """Bring sale count and revenue per ``sale_month`` up to date; undated sales count under ``unknown``."""
@@ -40,9 +44,19 @@ def refresh_totals(
         return
     # Sales are first summed by the text of their date, so that each date is parsed once and not once per sale.
     signed_sums = (F.sum(F.zeroifnull(amount) * F.col("sign")).alias(name) for name, amount in amounts.items())
-    by_date = sales.changes_since(reflected).groupBy("sale_date").agg(F.sum("sign").alias("sale_count"), *signed_sums)
+    by_date = _changes(sales, reflected).groupBy("sale_date").agg(F.sum("sign").alias("sale_count"), *signed_sums)
     changes = with_computed(by_date, {period: period_of}).select(period, "sale_count", *amounts)
     if totals.exists:
         changes = changes.unionByName(totals.read())
     sums = changes.groupBy(period).agg(*(F.sum(name).alias(name) for name in ["sale_count", *amounts]))
     totals.replace(sums.where("sale_count > 0").dropna(subset=period), {"sales_commit": sales.head.number})
+
+
+def _changes(sales: VersionedTable, since: int) -> DataFrame:
+    """As ``changes_since``, but without a look at the earlier state if the commits noted what they replaced."""
+    commits = [commit for commit in sales.history(since) if commit.action != "compact"]
+    if not commits or any(REPLACED not in commit.notes for commit in commits):
+        return sales.changes_since(since)
+    written = reduce(DataFrame.unionByName, map(sales.written_by, commits))
+    went = written.dropna(subset=REPLACED).select(f"{REPLACED}.*", F.lit(-1).alias("sign"))
+    return written.drop(REPLACED).withColumn("sign", F.lit(1)).unionByName(went)

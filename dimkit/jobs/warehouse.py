@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from dimkit.functions.dates import in_utc
 from dimkit.jobs.curation import curate_feed
 from dimkit.jobs.dimensions import load_dimension
-from dimkit.jobs.facts import fact_table, load_facts
-from dimkit.jobs.progress import loaded_deliveries, rewind
+from dimkit.jobs.facts import fact_table, is_skipped, upsert_sales
+from dimkit.jobs.progress import Marks, pending_deliveries, progress_after, rewind
 from dimkit.jobs.raw_zone import archive_files, read_waiting
 from dimkit.model import (
     CLOSED,
@@ -30,11 +31,11 @@ from dimkit.model import (
 )
 from dimkit.operators.curation import curate
 from dimkit.session import side_by_side
-from dimkit.sources.feeds import feed_path, list_deliveries
+from dimkit.sources.feeds import delivery_marks, feed_path
 from dimkit.sources.storage import create_parquet, replace_parquet, scratch_space
 from dimkit.sources.versioned_table import Commit, VersionedTable, read_table
 
-_REPORTED_COUNTS = ("row_count", "added_rows", "closed_rows")
+_REPORTED_COUNTS = ("row_count", "added_rows", "closed_rows", "updated_rows")
 
 # What a run did to each table of the star schema; None where it left the table alone.
 Commits = dict[str, Commit | None]
@@ -67,17 +68,14 @@ def load_warehouse(
 ) -> Commits:
     """Curate the three feeds, load or merge both dimensions, and then load the facts.
 
-    The batch is the whole raw zone, or one ``delivery``. The feeds run side by side. An existing fact table
-    is left alone unless ``upsert_facts``. Each job can be repeated, so after a stop simply run it all again.
+    The batch is the whole raw zone, or one ``delivery``. The feeds run side by side, and if one cannot be read the
+    star schema stays as it is. An existing fact table is left alone unless ``upsert_facts``; sales are then dated by
+    their delivery, so old ones never undo a newer correction. After a stop simply run it all again.
     """
-    run_time = in_utc(run_time)
-
-    def curate_one(feed: Feed) -> None:
-        source, curated = feed_path(spark, zones.raw, feed), zones.curated_path(feed)
-        curate_feed(spark, feed, source, curated, run_time, delivery=delivery, multi_line=multi_line)
-
-    run_date = run_time.date()
-    return _run_jobs(spark, zones, curate_one, run_date, delivery, null_safe=null_safe, upsert_facts=upsert_facts)
+    marks = _available(spark, zones, multi_line).get(delivery, {}) if delivery else {}
+    if delivery and not pending_deliveries(fact_table(spark, zones.table_path(FACT_TABLE)), {delivery: marks}):
+        return dict.fromkeys(STAR_TABLES)
+    return _load_raw_zone(spark, zones, in_utc(run_time), delivery, marks, null_safe, upsert_facts, multi_line)
 
 
 def load_landed_files(
@@ -118,30 +116,31 @@ def load_landed_files(
 def catch_up(
     spark: SparkSession, zones: Zones, *, reload_after_late: bool = False, multi_line: bool = False
 ) -> list[date]:
-    """Load every delivery that is not done yet, in date order, and return their dates.
+    """Load every delivery that is new or has changed, in date order, and return their dates.
 
-    Each delivery's facts see the dimensions as of that delivery. The fact commit comes last and records the
-    delivery as finished. A delivery that turns up after a later one was loaded raises ``LateDelivery``. With
-    ``reload_after_late`` the tables are instead taken back to before it and all deliveries from there on are
-    loaded again, which gives their versions new surrogate keys and undoes any repairs made since.
+    Each delivery's facts see the dimensions as of that delivery. The fact commit comes last and records what each
+    feed had sent, so a feed or file that lands afterwards has its delivery loaded again. Data for a date before the
+    latest one loaded raises ``LateDelivery``. With ``reload_after_late`` the tables are instead taken back to before
+    it and all deliveries from there on are loaded again, which gives their versions new surrogate keys and undoes any
+    repairs made since.
     """
-    delivered = {
-        delivery
-        for feed in FEEDS
-        for delivery in list_deliveries(spark, feed, feed_path(spark, zones.raw, feed), multi_line=multi_line)
-    }
-    if reload_after_late:
+    available = _available(spark, zones, multi_line)
+
+    def pending() -> list[date]:
+        return pending_deliveries(fact_table(spark, zones.table_path(FACT_TABLE)), available)
+
+    if reload_after_late and pending():
         for table in STAR_TABLES:
-            rewind(VersionedTable(spark, zones.table_path(table)), delivered)
-    pending = sorted(delivered - set(loaded_deliveries(fact_table(spark, zones.table_path(FACT_TABLE)))))
-    for delivery in pending:
-        start = datetime.combine(delivery, time.min)
-        load_warehouse(spark, zones, start, delivery=delivery, null_safe=True, upsert_facts=True, multi_line=multi_line)
-    return pending
+            rewind(VersionedTable(spark, zones.table_path(table)), pending()[0], available)
+    days = pending()
+    for day in days:
+        start = datetime.combine(day, time.min)
+        _load_raw_zone(spark, zones, start, day, available[day], null_safe=True, upsert_facts=True, multi_line=multi_line)
+    return days
 
 
 def load_report(spark: SparkSession, zones: Zones, commits: Commits) -> DataFrame:
-    """Per table, its rows after a run of ``load_warehouse`` and how many the run wrote and closed."""
+    """Per table, its rows after a run of ``load_warehouse`` and how many the run added, closed and updated."""
 
     def tally(name: str, rows: DataFrame, **counted_where: Column | bool) -> DataFrame:
         counts = (F.count_if(F.lit(counted_where.get(count, False))).alias(count) for count in _REPORTED_COUNTS)
@@ -154,13 +153,44 @@ def load_report(spark: SparkSession, zones: Zones, commits: Commits) -> DataFram
     for name, commit in commits.items():
         table = VersionedTable(spark, zones.table_path(name))
         tallies.append(tally(name, table.read(), row_count=True))
-        if commit:
-            is_closed = F.lit(False) if name == FACT_TABLE else F.col("is_current") == CLOSED
+        if commit and name == FACT_TABLE:
+            sign = F.col("sign")
+            changes = table.changes_since(commit.number - 1)
+            tallies.append(changes.agg(F.lit(name), F.lit(0), F.sum(sign), F.lit(0), F.count_if(sign < 0)))
+        elif commit:
+            is_closed = F.col("is_current") == CLOSED
             tallies.append(tally(name, table.written_by(commit), added_rows=~is_closed, closed_rows=is_closed))
     sums = (F.sum(count).alias(count) for count in _REPORTED_COUNTS)
     return reduce(DataFrame.union, tallies).groupBy("table_name").agg(*sums)
 
 
+def _available(spark: SparkSession, zones: Zones, multi_line: bool) -> dict[date, Marks]:
+    available = defaultdict(dict)
+    for feed in FEEDS:
+        for day, mark in delivery_marks(spark, feed, feed_path(spark, zones.raw, feed), multi_line=multi_line).items():
+            available[day][feed.name] = mark
+    return dict(available)
+
+
+def _load_raw_zone(
+    spark: SparkSession,
+    zones: Zones,
+    run_time: datetime,
+    delivery: date | None,
+    marks: Marks,
+    null_safe: bool,
+    upsert_facts: bool,
+    multi_line: bool,
+) -> Commits:
+    def curate_one(feed: Feed) -> None:
+        paths = feed_path(spark, zones.raw, feed), zones.curated_path(feed)
+        dated = upsert_facts and feed is TRANSACTIONS
+        curate_feed(spark, feed, *paths, run_time, delivery=delivery, stamp_delivery=dated, multi_line=multi_line)
+
+    run_date = run_time.date()
+    return _run_jobs(spark, zones, curate_one, run_date, delivery, marks, null_safe=null_safe, upsert_facts=upsert_facts)
+
+
 def _curate_sound(records: DataFrame, feed: Feed, curated: str) -> None:
     replace_parquet(records.where("unsound").select("row_id.*", *feed.columns), f"{curated}_set_aside")
     replace_parquet(curate(records.where("NOT unsound").drop("unsound"), feed, F.col("row_id.landed_at")), curated)
@@ -172,29 +202,24 @@ def _run_jobs(
     curate_one: Callable[[Feed], None],
     run_date: date,
     delivery: date | None = None,
+    marks: Marks | None = None,
     *,
     null_safe: bool,
     upsert_facts: bool,
 ) -> Commits:
-    """Curate each feed and load its dimension, all side by side, and then load the facts."""
-    commits: Commits = {}
-
-    def load_feed(feed: Feed) -> None:
-        curate_one(feed)
-        if dimension := DIMENSION_OF.get(feed):
-            paths = zones.curated_path(feed), zones.table_path(dimension.table)
-            commits[dimension.table] = load_dimension(
-                spark, dimension, *paths, run_date, null_safe=null_safe, delivery=delivery
-            )
-
-    side_by_side(spark, *(partial(load_feed, feed) for feed in FEEDS))
-    commits[FACT_TABLE] = load_facts(
-        spark,
-        zones.curated_path(TRANSACTIONS),
-        zones.table_path(DIM_PROPERTY.table),
-        zones.table_path(DIM_BROKER.table),
-        zones.table_path(FACT_TABLE),
-        if_exists="upsert" if upsert_facts else "skip",
-        delivery=delivery,
-    )
-    return commits
+    """Curate the feeds side by side, then load the dimensions side by side, and then the facts."""
+    facts = fact_table(spark, zones.table_path(FACT_TABLE))
+    progress = progress_after(facts, delivery, marks)
+
+    def load_one(feed: Feed) -> tuple[str, Commit | None]:
+        dimension = DIMENSION_OF[feed]
+        paths = zones.curated_path(feed), zones.table_path(dimension.table)
+        return dimension.table, load_dimension(spark, dimension, *paths, run_date, null_safe=null_safe, delivery=delivery)
+
+    side_by_side(spark, *(partial(curate_one, feed) for feed in FEEDS))
+    commits = dict(side_by_side(spark, *(partial(load_one, feed) for feed in DIMENSION_OF)))
+    if is_skipped(facts, "upsert" if upsert_facts else "skip"):
+        return commits | {FACT_TABLE: None}
+    sales = spark.read.parquet(zones.curated_path(TRANSACTIONS))
+    dimension_paths = zones.table_path(DIM_PROPERTY.table), zones.table_path(DIM_BROKER.table)
+    return commits | {FACT_TABLE: upsert_sales(facts, sales, *dimension_paths, progress)}

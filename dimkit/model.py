@@ -57,6 +57,10 @@ class Feed:
     def attributes(self) -> list[str]:
         return [name for name in self.columns if name != self.key]
 
+    @property
+    def delivered_key(self) -> str:
+        return next(field.delivered for field in self.fields if field.name == self.key)
+
     @property
     def archive_layout(self) -> Layout:
         return {"row_id": "bigint", **{field.archived: "string" for field in self.fields}, "load_date": "date"}

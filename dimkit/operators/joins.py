@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimkit.operators.key_filter import possibly_among
 from dimkit.operators.sizes import fits_broadcast
 
 _SAMPLE_FRACTION = 0.01
@@ -70,9 +71,12 @@ def join_on_id(
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """At least those rows of ``stored`` whose key is in ``batch``.
 
-    A small batch picks them out during the scan, so that joining it afterwards shuffles no large table.
+    They are picked out during the scan, by the keys themselves or by a filter of fixed size, so that joining the
+    batch afterwards shuffles no large table.
     """
-    return stored.join(F.broadcast(batch.select(key)), key, "left_semi") if fits_broadcast(batch) else stored
+    if fits_broadcast(batch):
+        return stored.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return possibly_among(stored, batch, [key])
 
 
 def _hot_hashes(rows: DataFrame, column: str, parts: int) -> list[int]:

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from dimkit.functions.dates import date_literal
 from dimkit.functions.text import any_of
 from dimkit.model import CLOSED, CURRENT, OPEN_END, Dimension
-from dimkit.operators.joins import join_on_id
+from dimkit.operators.joins import join_on_id, narrowed_to
+from dimkit.operators.key_filter import possibly_among
 from dimkit.operators.keys import dense_keys, highest_key, sparse_keys
 from dimkit.operators.sizes import fits_broadcast, for_few_files
 from dimkit.operators.versions import current_rows
+from dimkit.sources.storage import create_parquet, scratch_folder
 
 
 def validity_until(next_start: Column) -> dict[str, Column]:
@@ -56,15 +58,28 @@ def compare_members(
 
     A change to or from null only counts for the attributes in ``null_safe``; ``True`` means all of them.
     """
-    strict = dimension.tracked if null_safe is True else null_safe or ()
+    delivered = batch.select(dimension.key, F.struct(*dimension.tracked).alias("_other"))
+    changed = F.count_if(_differs_from_other(dimension, null_safe)) > 0
+    return join_on_id(current, delivered, dimension.key, "inner").groupBy(dimension.key).agg(changed.alias("changed"))
 
-    def differs(name: str) -> Column:
-        new, old = F.col(f"_new.{name}"), F.col(name)
-        return ~new.eqNullSafe(old) if name in strict else new != old
 
-    delivered = batch.select(dimension.key, F.struct(*dimension.tracked).alias("_new"))
-    changed = F.count_if(any_of(map(differs, dimension.tracked))) > 0
-    return join_on_id(current, delivered, dimension.key, "inner").groupBy(dimension.key).agg(changed.alias("changed"))
+def touched_members(
+    batch: DataFrame, current: DataFrame, dimension: Dimension, null_safe: bool | Collection[str] = False
+) -> DataFrame:
+    """The members of ``batch`` that are new, have changed, or have ``_several`` current rows; ``_other`` is the last.
+
+    Either side is shuffled once, and of a member's current rows each task sends on two at most.
+    """
+    newest_first = Window.partitionBy(dimension.key).orderBy(F.desc(dimension.surrogate))
+    stored = (
+        current.withColumn("_rank", F.row_number().over(newest_first))
+        .where("_rank <= 2")
+        .withColumn("_several", F.lead("_rank").over(newest_first).isNotNull())
+        .where("_rank = 1")
+        .select(dimension.key, "_several", F.struct(*current.columns).alias("_other"))
+    )
+    joined = batch.join(stored, dimension.key, "left").fillna({"_several": False})
+    return joined.where(F.isnull("_other") | F.col("_several") | _differs_from_other(dimension, null_safe))
 
 
 def merge_changes(
@@ -76,12 +91,14 @@ def merge_changes(
     null_safe: bool | Collection[str] = False,
     dense: bool = False,
     after: Column | None = None,
+    scratch: str | None = None,
 ) -> DataFrame:
     """The versions that a batch with one row per member closes and opens on ``run_date``.
 
     Members missing from the batch stay as they are, and attributes that are not stored yet count as null.
     ``versions`` is ``None`` on the first load. ``after`` is the highest key in use, for callers that have a
     cheaper way to it. Closed versions take no part, and for a small batch the dimension is not shuffled at all.
+    A large batch is compared at once, and the outcome is kept in the new folder ``scratch``.
     """
     batch, start = batch.select(*dimension.member_columns), date_literal(run_date)
     if versions is None:
@@ -89,17 +106,49 @@ def merge_changes(
     current = current_rows(versions)
     if added := [name for name in dimension.member_columns if name not in versions.columns]:
         current = current.withColumns({name: F.lit(None).cast(batch.schema[name].dataType) for name in added})
-    compared = compare_members(batch, current, dimension, null_safe)
     if fits_broadcast(batch):
-        compared = F.broadcast(compared)
-    superseded = join_on_id(current, compared.where("changed"), dimension.key, "left_semi")
-    closed = close_versions(for_few_files(superseded, dimension.surrogate), run_date)
-    new_or_changed = batch.join(compared.where("NOT changed"), dimension.key, "left_anti")
+        superseded, new_or_changed = _against_every_row(batch, current, dimension, null_safe)
+    else:
+        scratch = scratch or scratch_folder(batch.sparkSession, "merge")
+        superseded, new_or_changed = _against_last_row(batch, current, dimension, null_safe, scratch)
+    closed = close_versions(superseded, run_date)
     after = highest_key(versions, dimension.surrogate) if after is None else after
     opened = open_versions(new_or_changed, dimension, start, after, dense)
     return closed.unionByName(opened, allowMissingColumns=True)
 
 
+def changes_in_sequence(versions: DataFrame, records: DataFrame, dimension: Dimension) -> DataFrame:
+    """What ``merge_changes`` would close and open for many batches, one after the other, worked out in one pass.
+
+    ``records`` has one row per member and ``load``, which orders the batches, with the ``start_date`` of its version.
+    Further columns ride along. One task holds a member's rows, so the number of loads must be bounded.
+    """
+    key = dimension.key
+    current = narrowed_to(current_rows(versions), records, key)
+    # A value differs from one of several current rows if it differs from their least or their greatest.
+    extremes = (F.struct(*(end(name).alias(name) for name in dimension.tracked)) for end in (F.min, F.max))
+    stored = current.groupBy(key).agg(F.array(*extremes).alias("_stored"))
+    in_order = F.sort_array(F.collect_list(F.struct("load", *records.drop(key, "load").columns)))
+
+    def take_if_changed(taken: Column, record: Column) -> Column:
+        def differs(other: Column) -> Column:
+            return any_of(record[name] != other[name] for name in dimension.tracked)
+
+        from_stored = F.isnull("_stored") | F.exists("_stored", differs)
+        changed = F.when(F.size(taken) > 0, differs(F.element_at(taken, -1))).otherwise(from_stored)
+        return F.when(changed, F.array_append(taken, record)).otherwise(taken)
+
+    members = records.groupBy(key).agg(in_order.alias("_records")).join(stored, key, "left")
+    taken = members.select(key, F.inline_outer(F.aggregate("_records", F.slice("_records", 1, 0), take_if_changed)))
+    taken = taken.dropna(subset="load")
+    ends = taken.groupBy(key).agg(F.min_by("start_date", "load").alias("_end"))
+    closed = join_on_id(current, ends, key, "inner").withColumns(validity_until(F.col("_end"))).drop("_end")
+    dated = taken.withColumns(validity_until(F.lead("start_date").over(Window.partitionBy(key).orderBy("load"))))
+    after = highest_key(versions, dimension.surrogate)
+    opened = sparse_keys(dated.sortWithinPartitions(key, "load"), dimension.surrogate, after)
+    return closed.unionByName(opened.drop("load"), allowMissingColumns=True)
+
+
 def retired_versions(versions: DataFrame, roster: DataFrame, dimension: Dimension, run_date: date) -> DataFrame:
     """The current versions of members missing from ``roster``, closed.
 
@@ -136,3 +185,39 @@ def history_from_deliveries(records: DataFrame, dimension: Dimension) -> DataFra
         .sortWithinPartitions(dimension.key, "start_date")
     )
     return sparse_keys(versions, dimension.surrogate).select(*dimension.layout)
+
+
+def _differs_from_other(dimension: Dimension, null_safe: bool | Collection[str]) -> Column:
+    strict = dimension.tracked if null_safe is True else null_safe or ()
+
+    def differs(name: str) -> Column:
+        own, other = F.col(name), F.col(f"_other.{name}")
+        return ~own.eqNullSafe(other) if name in strict else own != other
+
+    return any_of(map(differs, dimension.tracked))
+
+
+def _against_every_row(
+    batch: DataFrame, current: DataFrame, dimension: Dimension, null_safe: bool | Collection[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The current rows that ``batch`` supersedes, and its new or changed members. This reads both sides twice."""
+    compared = compare_members(batch, current, dimension, null_safe)
+    if fits_broadcast(batch):
+        compared = F.broadcast(compared)
+    superseded = join_on_id(current, compared.where("changed"), dimension.key, "left_semi")
+    new_or_changed = batch.join(compared.where("NOT changed"), dimension.key, "left_anti")
+    return for_few_files(superseded, dimension.surrogate), new_or_changed
+
+
+def _against_last_row(
+    batch: DataFrame, current: DataFrame, dimension: Dimension, null_safe: bool | Collection[str], scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """As ``_against_every_row``, which here only the members with several current rows have to go through."""
+    touched = create_parquet(touched_members(batch, current, dimension, null_safe), f"{scratch}/touched")
+    settled, doubtful = touched.where("NOT _several"), touched.where("_several").select(*batch.columns)
+    superseded, new_or_changed = settled.dropna(subset="_other").select("_other.*"), settled.select(*batch.columns)
+    if doubtful.isEmpty():
+        return superseded, new_or_changed
+    their_rows = for_few_files(possibly_among(current, doubtful, [dimension.key]), dimension.surrogate)
+    more = _against_every_row(doubtful, create_parquet(their_rows, f"{scratch}/several"), dimension, null_safe)
+    return superseded.unionByName(more[0]), new_or_changed.unionByName(more[1])

@@ -99,7 +99,7 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     # The summary needs no broker, so this private copy of the facts takes the batch without lookups.
     records = data.records(TRANSACTIONS).withColumn("updated_date", midnight("load_date"))
     batch = latest_records(records, TRANSACTIONS).selectExpr(*TRANSACTIONS.curated_layout, "string(NULL) AS broker_id")
-    sales.upsert(drop_stale(batch, sales.read(), FACT_KEY, ["updated_date"], origin=records))
+    sales.upsert(drop_stale(batch, sales.read(), FACT_KEY, ["updated_date"], origin=records), distinct=True)
     after = refresh_monthly_summary(spark, sales.path, summary).toDF("sale_month", "sales_after", "revenue_after")
     both = before.join(after, "sale_month", "full").fillna(0)
     return both.select("sale_month", "sales_before", "sales_after", "revenue_before", "revenue_after")
@@ -108,15 +108,16 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_new_table(data: Dataset, run_time: datetime, mend_ids: bool) -> DataFrame:
     work = scratch_folder(data.spark, FACT_TABLE)
     curate_feed(data.spark, TRANSACTIONS, data.feed_path(TRANSACTIONS), f"{work}/curated", run_time)
-    load_facts(data.spark, f"{work}/curated", *_dimension_paths(data), f"{work}/{FACT_TABLE}", mend_ids=mend_ids)
-    return read_table(data.spark, f"{work}/{FACT_TABLE}")
+    path = f"{work}/{FACT_TABLE}"
+    load_facts(data.spark, f"{work}/curated", *_dimension_paths(data), path, mend_ids=mend_ids, distinct=True)
+    return read_table(data.spark, path)
 
 
 def _upsert_into_branch(data: Dataset) -> str:
     work = scratch_folder(data.spark, FACT_TABLE)
     path = data.branch_facts(work)
     curate_feed(data.spark, TRANSACTIONS, data.feed_path(TRANSACTIONS), f"{work}/curated", stamp_delivery=True)
-    load_facts(data.spark, f"{work}/curated", *_dimension_paths(data), path, if_exists="upsert")
+    load_facts(data.spark, f"{work}/curated", *_dimension_paths(data), path, if_exists="upsert", distinct=True)
     return path
 
 

@@ -12,6 +12,7 @@ from dimkit.functions.parsing import parse_amount
 from dimkit.functions.tax import tax_due
 from dimkit.jobs.dimensions import dimension_table
 from dimkit.jobs.evolution import LISTING_RENAMES, load_evolving_dimension
+from dimkit.jobs.lineage import trace_records
 from dimkit.jobs.raw_zone import archive_files, file_id_of, land_files, unprocessed_folder
 from dimkit.model import BROKERS, DIM_PROPERTY, LISTINGS, TRANSACTIONS, Feed
 from dimkit.plans.loads import RUN_DATE
@@ -73,6 +74,17 @@ def raw_zone_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.select("file_id", "feed", "file_name", "zone", "duplicate_of", "size_bytes")
 
 
+def landed_record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What curation makes of every record in the landed files, and which record is kept in its place.
+
+    It answers a sender who asks where a record went: its file was sent before or lacks the key column, it has no id,
+    a later record has superseded it, or it is kept.
+    """
+    data, work = Dataset(spark, data_dir), scratch_folder(spark, "lineage")
+    land_files(data.landed_files(), f"{work}/raw")
+    return trace_records(spark, f"{work}/raw", data.landed_files_path, f"{work}/lineage")
+
+
 def dim_schema_evolution(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The property dimension with a column for every further field that the landed listing files carry.
 

@@ -37,7 +37,7 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str, run_time: date
     """
     zones = _scratch_zones(spark, raw=data_dir)
     _branch_star_schema(Dataset(spark, data_dir), zones)
-    return load_report(spark, zones, load_warehouse(spark, zones, run_time))
+    return load_report(spark, zones, load_warehouse(spark, zones, run_time)).drop("updated_rows")
 
 
 def warehouse_landed_load(spark: SparkSession, data_dir: str, run_date: date = date(2025, 10, 1)) -> DataFrame:

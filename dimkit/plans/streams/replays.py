@@ -11,13 +11,16 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dimkit.model import DIM_BROKER, DIM_PROPERTY, LISTINGS, TRANSACTIONS, Feed, Layout
+from dimkit.model import BROKERS, DIM_BROKER, DIM_PROPERTY, LISTINGS, TRANSACTIONS, Feed, Layout
 from dimkit.session import side_by_side
 from dimkit.sources import storage
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.feeds import archive_path, delivery_folder, landed_deliveries, write_feed
+from dimkit.sources.file_tasks import write_files
 from dimkit.sources.versioned_table import VersionedTable
+from dimkit.streaming.file_loads import load_broker_files, receipted_name
 from dimkit.streaming.ingest import drop_resends, ingest_deliveries
 from dimkit.streaming.listings import ALERT_LAYOUT, MATCH_LAYOUT, alert_price_changes, match_sales_to_listings
 from dimkit.streaming.tables import (
@@ -120,6 +123,23 @@ def stream_dim_property_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return VersionedTable(spark, path).read()
 
 
+def stream_broker_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored broker dimension after every landed broker file has been merged as a load of its own.
+
+    Senders write several times a day, so a version can end on the day it began. ``file_id`` tells which file opened it.
+    """
+    replay = Replay(spark, data_dir, BROKERS, as_delivered=True)
+    path, landing = replay.data.branch_dimension(DIM_BROKER, replay.folder), replay.landing(BROKERS)
+    files = replay.data.landed_files().where(F.col("feed") == BROKERS.name)
+    files = files.withColumn("path", receipted_name(F.col("landed_at"), F.col("file_id"), F.col("file_name")))
+    is_newest = F.to_date("landed_at") == files.agg(F.to_date(F.max("landed_at"))).scalar()
+    for landed in (~is_newest, is_newest):
+        write_files(files.where(landed), landing)
+        load_broker_files(spark, landing, replay.path("processed"), replay.bookmark, path)
+    layout = storage.small_table(spark, [], DIM_BROKER.layout | {"file_id": "bigint"})
+    return layout.unionByName(VersionedTable(spark, path).read(), allowMissingColumns=True)
+
+
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's latest record, enriched with its current property, city, broker and company.
 

@@ -7,34 +7,23 @@ business fields as text under their curated names, plus ``load_date`` and ``row_
 
 from __future__ import annotations
 
-import csv
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from dimkit.functions.dates import date_literal
-from dimkit.model import Feed, Layout, ddl, quoted
+from dimkit.model import Feed, ddl, quoted
 from dimkit.sources import storage
+from dimkit.sources.sent_files import CSV_DIALECT, list_files, read_files
 
-# Inner quotes are doubled, padding belongs to the value, and a header must match the schema.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    # Unless this is set, the parser drops NUL characters from quoted values.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "enforceSchema": False,
-}
 _DELIVERY_PREFIX = "load_date="
 _RECORDS_PER_CSV_FILE = 1_000_000
 _RECORDS_PER_JSON_FILE = 20_000
 
-_Reader = DataFrameReader | DataStreamReader
-
 
 def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -68,6 +57,26 @@ def list_deliveries(spark: SparkSession, feed: Feed, path: str, *, multi_line: b
     return sorted(row.load_date for row in dates.collect())
 
 
+def delivery_marks(spark: SparkSession, feed: Feed, path: str, *, multi_line: bool = False) -> dict[date, str]:
+    """For each of a feed's deliveries, a short text that changes if anything in it does.
+
+    Delivery folders are told by the names, sizes and times of their files. Only without them are records scanned.
+    """
+    if not (landed := landed_deliveries(spark, path)):
+        return record_marks(read_feed(spark, feed, path, multi_line=multi_line))
+    contents = defaultdict(list)
+    for file in list_files(spark, path):
+        contents[file.load_date].append((file.path.rpartition(_DELIVERY_PREFIX)[2], file.size, file.written_at))
+    return {day: sha256(repr(contents[day]).encode()).hexdigest()[:16] for day in landed if contents[day]}
+
+
+def record_marks(records: DataFrame) -> dict[date, str]:
+    """A checksum of each delivery's records, whatever their order."""
+    values = F.struct(*map(quoted, records.drop("row_id").columns))
+    checksums = records.groupBy("load_date").agg(F.sum(F.xxhash64(F.to_json(values)).cast("decimal(20,0)")))
+    return {day: f"{int(checksum) % 2**64:016x}" for day, checksum in checksums.collect()}
+
+
 def split_deliveries(records: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """Each delivery's date and records, in date order.
 
@@ -82,20 +91,15 @@ def split_deliveries(records: DataFrame) -> Iterator[tuple[date, DataFrame]]:
 
 
 def read_feed(spark: SparkSession, feed: Feed, path: str, *, multi_line: bool = False) -> DataFrame:
-    """The records of one file or folder.
+    """The records of one file or folder; see ``sent_files`` for how their fields are found.
 
-    Files without ``load_date`` count as delivered on the day they were written, and records without
-    ``row_id`` are numbered in file order. CSV files must share one header, in any column order; columns
-    beyond the declared ones are passed on. Set ``multi_line`` if quoted CSV values may hold line breaks,
-    at the price that a file is no longer split between tasks.
+    Files without ``load_date`` count as delivered on the day they were written. Records without ``row_id`` are
+    ordered by when their file was written, then by its path, then by their place in it. Set ``multi_line`` if quoted
+    CSV values may hold line breaks, at the price that a file is no longer split between tasks.
     """
-    records = _load(spark, spark.read, feed, path, multi_line)
-    return records if is_archive(path) else numbered(records)
-
-
-def numbered(records: DataFrame) -> DataFrame:
-    """Give the records that came without a ``row_id`` one that rises through each file."""
-    return records.withColumn("row_id", F.coalesce("row_id", F.monotonically_increasing_id()))
+    if is_archive(path):
+        return _read_archive(spark, feed, path)
+    return read_files(spark, feed, list_files(spark, path), multi_line=multi_line)
 
 
 def read_delivery(
@@ -108,21 +112,10 @@ def read_delivery(
     if delivery not in landed:
         return storage.small_table(spark, [], feed.record_layout)
     if is_archive(path):
-        return _load_archive(spark.read, feed, folder).withColumn("load_date", day)
+        return _read_archive(spark, feed, folder).withColumn("load_date", day)
     return read_feed(spark, feed, folder, multi_line=multi_line).withColumn("load_date", day)
 
 
-def stream_feed(spark: SparkSession, feed: Feed, path: str, *, multi_line: bool = False) -> DataFrame:
-    """The declared fields of ``read_feed`` as a stream. A missing ``row_id`` stays null until it is ``numbered``.
-
-    Move each complete delivery into ``path`` as a whole folder. A batch takes all files that have landed,
-    so it then holds whole deliveries, however many files they have.
-    """
-    # By default Spark skips files that are a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return _load(spark, reader, feed, path, multi_line).select(*feed.record_layout)
-
-
 def write_feed(records: DataFrame, feed: Feed, path: str) -> None:
     """Write records to a new folder as ``read_feed`` expects them there, one subfolder per delivery.
 
@@ -137,45 +130,11 @@ def write_feed(records: DataFrame, feed: Feed, path: str) -> None:
         documents.write.partitionBy("load_date").option("maxRecordsPerFile", 1).text(path)
     else:
         writer = records.toDF(*feed.delivery_layout).write.partitionBy("load_date")
-        writer.options(**_CSV_DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_CSV_FILE).csv(path)
-
-
-def _load(spark: SparkSession, reader: _Reader, feed: Feed, path: str, multi_line: bool) -> DataFrame:
-    if is_archive(path):
-        return _load_archive(reader, feed, path)
-    if feed.file_format == "json":
-        files = reader.schema(ddl(feed.delivery_layout)).json(path, multiLine=True, mode="FAILFAST")
-    else:
-        reader = reader.schema(ddl(_csv_layout(spark, feed, path)))
-        files = reader.options(**_CSV_DIALECT, multiLine=multi_line).csv(path)
-    return _under_curated_names(files, feed)
-
-
-def _load_archive(reader: _Reader, feed: Feed, path: str) -> DataFrame:
-    return reader.schema(ddl(feed.archive_layout)).parquet(path).toDF(*feed.record_layout)
-
-
-def _csv_layout(spark: SparkSession, feed: Feed, path: str) -> Layout:
-    """The declared types in the order of the files' header, since Spark assigns CSV columns by position."""
-    first = spark.read.text(path).where(F.trim("value") != "").first()
-    header = next(csv.reader([first.value])) if first else list(feed.delivery_layout)
-    return {name: feed.delivery_layout.get(name.lower(), "string") for name in header}
-
-
-def _under_curated_names(files: DataFrame, feed: Feed) -> DataFrame:
-    """The declared fields, found without regard to case and null where absent, and then any others."""
-    found = {name.lower(): F.col(quoted(name)) for name in files.columns}
+        writer.options(**CSV_DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_CSV_FILE).csv(path)
 
-    def take(name: str) -> Column:
-        return found.pop(name.lower(), F.lit(None).cast(feed.delivery_layout[name]))
 
-    written_on = F.expr("date_from_unix_date(int(unix_seconds(_metadata.file_modification_time) div 86400))")
-    declared = [
-        take("row_id").alias("row_id"),
-        *(take(field.delivered).alias(field.name) for field in feed.fields),
-        F.coalesce(take("load_date"), written_on).alias("load_date"),
-    ]
-    return files.select(*declared, *found.values())
+def _read_archive(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    return spark.read.schema(ddl(feed.archive_layout)).parquet(path).toDF(*feed.record_layout)
 
 
 def _json_arrays(records: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ def write_files(files: DataFrame, root: str) -> None:
         with folder.open_output_stream(row["path"], compression=None) as stream:
             stream.write(row["body"])
 
+    storage.make_folder(files.sparkSession, root)
     _create_each(files.selectExpr("path", "binary(body) AS body"), root, write)
 
 
@@ -60,7 +61,7 @@ def with_sizes(files: DataFrame, root: str) -> DataFrame:
 def _create_each(rows: DataFrame, root: str, create: Callable[[FileSystem, dict], None]) -> None:
     def create_all(folder: FileSystem, batch: pa.RecordBatch) -> pa.RecordBatch:
         files = batch.to_pylist()
-        for parent in {row["path"].rpartition("/")[0] for row in files}:
+        for parent in {row["path"].rpartition("/")[0] for row in files} - {""}:
             folder.create_dir(parent)
         for row in files:
             create(folder, row)

@@ -1,17 +1,18 @@
 """Tolerant readers for folders of files from many senders, where no two files need look alike.
 
 Files are uncompressed UTF-8. An odd header, line or file never fails the read; it is flagged instead. Every
-row carries ``file_name`` and a ``position`` that orders the rows of its file.
+row carries ``file_name`` and its ``position`` among the records of its file, counted from 0.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimkit.functions.documents import csv_fields, json_is_blank, json_records, unquote
+from dimkit.functions.documents import csv_fields, json_is_blank, json_records, unquote, without_bom
 from dimkit.model import Feed
 from dimkit.operators.joins import join_on_id
+from dimkit.sources.storage import materialize
 
 # CSV files up to this size are read whole, without a shuffle. Larger ones are split between tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -20,7 +21,7 @@ _BLANK_LINE = r"\A *+\r?\z"
 _GROUPED_DIGITS = r"\A[0-9]{1,3}(?:,[0-9]{3})++\z"
 
 
-def read_whole_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+def read_whole_files(spark: SparkSession, folder: str | list[str], max_bytes: int | None = None) -> DataFrame:
     """``file_name`` and ``body`` of each non-empty file. The binary source opens files faster than the text source."""
     files = spark.read.format("binaryFile").load(folder)
     if max_bytes is not None:
@@ -29,17 +30,23 @@ def read_whole_files(spark: SparkSession, folder: str, max_bytes: int | None = N
 
 
 def read_csv_files(
-    spark: SparkSession, feed: Feed, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, rejoin: str | None = None
+    spark: SparkSession,
+    feed: Feed,
+    folder: str | list[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    rejoin: str | None = None,
 ) -> DataFrame:
     """One row per data line, its fields found by name in its own file's header, ignoring case.
 
     Absent and empty fields are null. ``ragged`` marks lines with more or fewer fields than their header,
     which is what an unquoted comma in a price causes. If ``rejoin`` names such a column, lines whose surplus
-    fields are just its groups of thousands are mended instead, and marked ``rejoined``.
+    fields are just its groups of thousands are mended instead, and marked ``rejoined``. ``keyed`` tells whether the
+    header has the feed's key at all.
     """
-    lines = _lines_of_small_files(spark, feed, folder, whole_file_bytes).unionByName(
-        _lines_of_large_files(spark, feed, folder, whole_file_bytes)
-    )
+    lines = _lines_of_small_files(spark, feed, folder, whole_file_bytes)
+    large = spark.read.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > whole_file_bytes)
+    if not large.isEmpty():
+        lines = lines.unionByName(_lines_of_large_files(large, feed))
     split = lines.select("file_name", "position", "header", csv_fields(_without_cr("line")).alias("fields"))
     if rejoin:
         split = _rejoin_amount(split, rejoin)
@@ -47,6 +54,7 @@ def read_csv_files(
         *split.drop("header", "fields").columns,
         *(F.get("fields", F.col(f"header.index_of.{name}")).alias(name) for name in feed.columns),
         (F.size("fields") != F.col("header.width")).alias("ragged"),
+        (F.col(f"header.index_of.{feed.key}") >= 0).alias("keyed"),
     )
     return picked.withColumns({name: F.nullif(unquote(F.col(name)), F.lit("")) for name in feed.columns})
 
@@ -82,10 +90,6 @@ def _rejoin_amount(lines: DataFrame, column: str) -> DataFrame:
     return lines.withColumns({"fields": F.when(fits, mended).otherwise(F.col("fields")), "rejoined": fits})
 
 
-def _position(block: Column, line: Column) -> Column:
-    return F.struct(block.cast("bigint").alias("block"), line.cast("bigint").alias("line")).alias("position")
-
-
 def _with_header(files: DataFrame, feed: Feed, header_line: Column) -> DataFrame:
     """Adds ``header``: its width, and the index of each declared field in it (-1 if absent)."""
     names = F.transform(csv_fields(_without_cr(header_line)), lambda name: F.lower(unquote(name)))
@@ -97,8 +101,8 @@ def _with_header(files: DataFrame, feed: Feed, header_line: Column) -> DataFrame
     return files.withColumn("names", names).withColumn("header", header).drop("names")
 
 
-def _lines_of_small_files(spark: SparkSession, feed: Feed, folder: str, max_bytes: int) -> DataFrame:
-    all_lines = F.split(F.regexp_replace("body", r"\A\uFEFF", ""), "\n")
+def _lines_of_small_files(spark: SparkSession, feed: Feed, folder: str | list[str], max_bytes: int) -> DataFrame:
+    all_lines = F.split(without_bom(F.col("body")), "\n")
     files = read_whole_files(spark, folder, max_bytes).select(
         "file_name", F.filter(all_lines, lambda line: ~line.rlike(_BLANK_LINE)).alias("lines")
     )
@@ -106,31 +110,26 @@ def _lines_of_small_files(spark: SparkSession, feed: Feed, folder: str, max_byte
         _with_header(files, feed, F.get("lines", 0))
         .select("file_name", "header", F.posexplode_outer("lines").alias("number", "line"))
         .where(F.col("number") > 0)
-        .select("file_name", "header", "line", _position(F.lit(0), F.col("number")))
+        .select("file_name", "header", "line", (F.col("number").cast("bigint") - 1).alias("position"))
     )
 
 
-def _lines_of_large_files(spark: SparkSession, feed: Feed, folder: str, min_bytes: int) -> DataFrame:
+def _lines_of_large_files(text: DataFrame, feed: Feed) -> DataFrame:
+    """Tasks number the lines of their blocks, and the blocks' sizes turn those numbers into positions."""
     # The line reader drops a leading byte-order mark by itself.
-    lines = (
-        spark.read.text(folder, lineSep="\n")
-        .where((F.col("_metadata.file_size") > min_bytes) & ~F.col("value").rlike(_BLANK_LINE))
-        .select(
-            "_metadata.file_path",
-            "_metadata.file_name",
-            F.col("value").alias("line"),
-            _position(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
-        )
+    scanned = text.where(~F.col("value").rlike(_BLANK_LINE)).select(
+        "_metadata.file_name",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("number"),
     )
-    first_lines = lines.groupBy("file_path", "file_name").agg(F.min_by("line", "position").alias("first_line"))
-    headers = _with_header(first_lines, feed, F.col("first_line"))
-    headed = join_on_id(lines, headers, ["file_path", "file_name"], "inner")
-    # Line numbers differ between scans, so the header is told by its text and removed exactly once.
-    like_header = F.col("line") == F.col("first_line")
-    repeated_headers = (
-        headed.where(like_header)
-        .select(*headers.columns)
-        .exceptAll(headers)
-        .select("file_name", "header", F.col("first_line").alias("line"), _position(F.lit(0), F.lit(0)))
+    lines, block = materialize(scanned, "lines"), ["file_path", "file_block_start"]
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    blocks = lines.groupBy(*block).agg(
+        (F.sum(F.count("*")).over(so_far) - F.max("number") - 2).alias("shift"),
+        F.first(F.min_by("line", "number")).over(so_far).alias("first_line"),
     )
-    return headed.where(~like_header).drop("file_path", "first_line").unionByName(repeated_headers)
+    headed = join_on_id(lines, materialize(_with_header(blocks, feed, F.col("first_line")), "blocks"), block, "inner")
+    position = (F.col("number") + F.col("shift")).alias("position")
+    return headed.select("file_name", "header", "line", position).where("position >= 0")

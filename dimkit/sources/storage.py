@@ -64,6 +64,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_lines(spark: SparkSession, path: str) -> Iterator[str]:
+    """The lines of a UTF-8 file, which may be compressed, one call to the JVM each: for the first few only."""
+    filesystem, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(filesystem.getConf())
+    codec, stream = codecs.getCodec(location), filesystem.open(location)
+    try:
+        text = getattr(spark._jvm, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        for line in iter(getattr(spark._jvm, "java.io.BufferedReader")(text).readLine, None):
+            yield line.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     folder, name = path.rsplit("/", 1)
@@ -93,14 +106,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder, or move its content over if an earlier move was stopped half way."""
-    if not exists(spark, target):
-        move(spark, source, target)
-    for name in list_names(spark, source):
-        move(spark, f"{source}/{name}", f"{target}/{name}")
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 

@@ -7,8 +7,9 @@ table's layers::
     <table>/_commits/00000002.json
 
 Readers start from the newest JSON file, so a stopped write is invisible and nothing is ever overwritten.
-An upsert writes only the rows it changes; reading lets them hide older rows with the same key. Each table
-takes one writer at a time.
+An upsert writes only the rows it changes; reading lets them hide older rows with the same key. Once those keys
+are too many to broadcast, the layers are folded into one, so reading never shuffles. Each table takes one writer at
+a time.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.model import Layout, ddl, quoted
+from dimkit.operators.dedupe import latest_per_key
+from dimkit.operators.joins import narrowed_to
+from dimkit.operators.key_filter import split_by_keys
 from dimkit.operators.sizes import fits_broadcast
 from dimkit.sources import storage
 
@@ -35,7 +39,7 @@ _DATA = "data"
 _WRITTEN_BY = "_commit"
 
 # What a job has finished, such as a delivery. It is published with the rows, never apart from them.
-Progress = Mapping[str, str | int | list[str]]
+Progress = Mapping[str, str | int | list | dict]
 
 
 class UnreadableTable(RuntimeError):
@@ -59,13 +63,17 @@ class VersionedTable:
     """The table at ``path``: keyed by ``key`` and upserted, or without a key and appended to.
 
     The handle sees the commit that was newest when it was opened, and its own commits. Committing after
-    another writer has done so raises ``FileExistsError``.
+    another writer has done so raises ``FileExistsError``. A table that is never ``read_whole``, but only through
+    ``rows_for``, is spared the folding.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None, max_layers: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str | None = None, max_layers: int = 16, *, read_whole: bool = True
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.max_layers = max_layers
+        self.read_whole = read_whole
         self.head = self._newest_commit()
         if self.head and key not in (None, self.head.key):
             raise ValueError(f"{self.path} is keyed by {self.head.key}, not by {key}")
@@ -104,6 +112,12 @@ class VersionedTable:
         written = F.col(_WRITTEN_BY).eqNullSafe(commit.number) if commit else F.lit(False)
         return self._visible(head.layers, head.layout).withColumn(flag, written).drop(_WRITTEN_BY)
 
+    def rows_for(self, batch: DataFrame, commit: Commit | None = None) -> DataFrame:
+        """At least those rows of ``read(commit)`` whose key is in ``batch``. The rest is scanned but not shuffled."""
+        commit = commit or self._required_head()
+        found = narrowed_to(self._scan(commit.layers, commit.layout | {_WRITTEN_BY: "int"}), batch, self.key)
+        return (latest_per_key(found, [self.key], [_WRITTEN_BY]) if commit.layers[1:] else found).drop(_WRITTEN_BY)
+
     def stored_rows(self) -> DataFrame:
         """All rows of all layers, hidden ones included. A plain scan, for when those do no harm."""
         head = self._required_head()
@@ -121,11 +135,12 @@ class VersionedTable:
         if number == 0:
             return self.read().withColumn("sign", F.lit(1))
         commits = [commit for commit in self.history(number) if commit.action != "compact"]
-        came, went = self.read(), self.read(self.commit(number))
         if all(commit.action == "upsert" for commit in commits):
             upserted = [commit.layers[-1] for commit in commits]
-            came = self._visible(upserted, self.head.layout).drop(_WRITTEN_BY)
-            went = went.join(self._keys(upserted), self.key, "left_semi")
+            came, keys = self._visible(upserted, self.head.layout).drop(_WRITTEN_BY), self._keys(upserted)
+            went = self.rows_for(keys, self.commit(number)).join(keys, self.key, "left_semi")
+        else:
+            came, went = self.read(), self.read(self.commit(number))
         return came.withColumn("sign", F.lit(1)).unionByName(went.withColumn("sign", F.lit(-1)), True)
 
     def adopt(self, parquet_path: str, layout: Layout | None = None) -> Commit:
@@ -157,25 +172,27 @@ class VersionedTable:
         return self._publish("append", layout, [*self._layers, self._write(rows)], progress)
 
     def upsert(
-        self, rows: DataFrame, progress: Progress | None = None, notes: Sequence[str] = ()
+        self, rows: DataFrame, progress: Progress | None = None, notes: Sequence[str] = (), *, distinct: bool = False
     ) -> Commit | None:
-        """Insert ``rows``, whose keys must be distinct, in place of stored rows with the same key.
+        """Insert ``rows`` in place of stored rows with the same key.
 
-        Columns that the table lacks are added to it and read as null in older rows, except for ``notes``,
-        which only ``written_by`` returns. With neither rows nor progress to record there is no commit.
+        Of rows that share a key, the greatest by its columns counts; vouching that the keys are ``distinct`` saves
+        that shuffle. Columns that the table lacks are added to it and read as null in older rows, except for
+        ``notes``, which only ``written_by`` returns. With neither rows nor new progress there is no commit.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append")
+        if not distinct:
+            rows = latest_per_key(rows, [self.key], list(map(quoted, rows.columns)))
         columns = dict(rows.dtypes)
         noted = {name: columns.pop(name) for name in notes}
         layout = self._fitting_layout(columns)
         layer = self._write(rows)
-        if self.exists and not progress and layout == self.head.layout and self._keys([layer]).isEmpty():
-            return None
-        commit = self._publish("upsert", layout, [*self._layers, layer], progress, noted)
-        if len(commit.layers) > self.max_layers:
-            first, *upserted = (storage.size_in_bytes(self.spark, self._layer_path(layer)) for layer in commit.layers)
-            self.compact(keep_first=sum(upserted) < first)
+        is_known = self.exists and layout == self.head.layout and {**self.progress, **(progress or {})} == self.progress
+        commit = None
+        if not is_known or not self._keys([layer]).isEmpty():
+            commit = self._publish("upsert", layout, [*self._layers, layer], progress, noted)
+        self._compact_if_due()
         return commit
 
     def compact(self, keep_first: bool = False) -> Commit:
@@ -205,6 +222,14 @@ class VersionedTable:
     def _next_number(self) -> int:
         return self.head.number + 1 if self.head else 1
 
+    def _compact_if_due(self) -> None:
+        layers = self._layers
+        if self.read_whole and layers[1:] and not fits_broadcast(self._upserted(layers, self.head.layout)):
+            self.compact()
+        elif len(layers) > self.max_layers:
+            first, *upserted = (storage.size_in_bytes(self.spark, self._layer_path(layer)) for layer in layers)
+            self.compact(keep_first=sum(upserted) < first)
+
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/{_COMMITS}/{number:08d}.json"
 
@@ -246,18 +271,22 @@ class VersionedTable:
     def _keys(self, layers: Sequence[str]) -> DataFrame:
         return self._scan(layers, {self.key: self.head.layout[self.key]})
 
+    def _upserted(self, layers: Sequence[str], layout: Layout) -> DataFrame:
+        return self._scan(layers[1:], {self.key: layout[self.key], _WRITTEN_BY: "int"}).toDF("_key", "_number")
+
     def _visible(self, layers: Sequence[str], layout: Layout) -> DataFrame:
         """The rows that no later layer hides. Only keys decide that, so readers' filters reach every scan."""
-        layout = layout | {_WRITTEN_BY: "int"}
+        rows = self._scan(layers, layout | {_WRITTEN_BY: "int"})
         if not self.key or len(layers) < 2:
-            return self._scan(layers, layout)
-        upserted = self._scan(layers[1:], {self.key: layout[self.key], _WRITTEN_BY: "int"}).toDF("_key", "_number")
+            return rows
+        upserted = self._upserted(layers, layout)
         hidden = F.expr(f"{quoted(self.key)} = _key AND coalesce({_WRITTEN_BY}, 0) < _number")
         if fits_broadcast(upserted):
-            return self._scan(layers, layout).join(F.broadcast(upserted), hidden, "left_anti")
-        # Nothing can hide the rows of the last layer, so they stay out of the shuffle.
-        earlier = self._scan(layers[:-1], layout).join(upserted, hidden, "left_anti")
-        return earlier.union(self._scan(layers[-1:], layout))
+            return rows.join(F.broadcast(upserted), hidden, "left_anti")
+        # The last layer, and the rows whose keys were surely never upserted, stay out of the shuffle.
+        earlier, last = (self._scan(part, dict(rows.dtypes)) for part in (layers[:-1], layers[-1:]))
+        contested, others = split_by_keys(earlier, self._keys(layers[1:]), [self.key])
+        return contested.join(upserted, hidden, "left_anti").union(others).union(last)
 
     def _write(self, rows: DataFrame) -> str:
         layer = self._new_layer()

@@ -1,18 +1,23 @@
-"""Exactly-once processing of a stream into versioned tables.
+"""Exactly-once processing of a stream of files into versioned tables.
 
 Spark's checkpoint (the bookmark) fixes which files make up each batch, and repeats the last batch after a
 stop. Each table records the last batch it took in the same commit as that batch's rows, so a repeated batch
-only reaches the tables that had missed it.
+only reaches the tables that had missed it. A batch's files are parsed against the feed's declared layout just as the
+batch jobs parse them, so it makes no difference which files happen to land together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dimkit.sources.feeds import numbered
+from dimkit.model import Feed
+from dimkit.sources import storage
+from dimkit.sources.sent_files import SentFile, file_listing, read_files
 from dimkit.sources.versioned_table import Progress, VersionedTable
 
 
@@ -20,16 +25,23 @@ from dimkit.sources.versioned_table import Progress, VersionedTable
 class Batch:
     """One micro-batch. Its number counts within ``stream_id``, which is new for every new bookmark."""
 
-    rows: DataFrame
+    spark: SparkSession
     stream_id: str
     number: int
+    files: Mapping[Feed, list[SentFile]]
+    first_id: int
 
     @property
     def progress(self) -> Progress:
         return {"stream": self.stream_id, "batch": self.number}
 
-    def table(self, path: str, key: str | None = None) -> VersionedTable:
-        return VersionedTable(self.rows.sparkSession, path, key)
+    def records(self, feed: Feed, *, multi_line: bool = False) -> DataFrame:
+        """The declared fields of a feed's records. Row ids that have to be made up lie above all earlier batches'."""
+        records = read_files(self.spark, feed, self.files[feed], first_id=self.first_id, multi_line=multi_line)
+        return records.select(*feed.record_layout)
+
+    def table(self, path: str, key: str | None = None, *, read_whole: bool = True) -> VersionedTable:
+        return VersionedTable(self.spark, path, key, read_whole=read_whole)
 
     def is_in(self, table: VersionedTable) -> bool:
         return table.progress.get("stream") == self.stream_id and table.progress["batch"] >= self.number
@@ -42,12 +54,35 @@ class Batch:
         return table
 
 
-def process_available(records: DataFrame, bookmark_path: str, handle: Callable[[Batch], object]) -> None:
-    """Pass the streamed ``records`` that the bookmark has not seen to ``handle``, and return when that is done."""
+def process_available(
+    spark: SparkSession, landing: Mapping[Feed, str], bookmark_path: str, handle: Callable[[Batch], object]
+) -> None:
+    """Pass the files in the feeds' ``landing`` folders that the bookmark has not seen to ``handle``, and then return.
+
+    A batch takes all files that have landed, so a delivery that is moved in as one folder is never split. Files are
+    told apart by their paths; see ``arrivals`` for senders who use a name twice.
+    """
+
+    def listing(feed: Feed) -> DataFrame:
+        # By default Spark skips files that are a week older than the newest one it has seen.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        return file_listing(reader, landing[feed]).withColumn("feed", F.lit(feed.name))
+
+    def on_batch(listed: DataFrame, number: int) -> None:
+        session, found = listed.sparkSession, sorted(listed.collect())
+        files = {feed: [SentFile(*file) for *file, name in found if name == feed.name] for feed in landing}
+        needed = sum(file.id_span for sent in files.values() for file in sent)
+        first_id = _reserve_ids(session, f"{bookmark_path}/row_ids", number, needed)
+        handle(Batch(session, session.sparkContext.getLocalProperty("sql.streaming.queryId"), number, files, first_id))
+
+    writer = reduce(DataFrame.union, map(listing, landing)).writeStream.foreachBatch(on_batch)
+    writer.option("checkpointLocation", bookmark_path).trigger(availableNow=True).start().awaitTermination()
 
-    def on_batch(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(numbered(rows), stream_id, number))
 
-    writer = records.writeStream.foreachBatch(on_batch).option("checkpointLocation", bookmark_path)
-    writer.trigger(availableNow=True).start().awaitTermination()
+def _reserve_ids(spark: SparkSession, folder: str, number: int, needed: int) -> int:
+    """The first of ``needed`` row ids for a batch. Each batch notes where the next one starts."""
+    own, following = f"{folder}/{number}", f"{folder}/{number + 1}"
+    first = int(storage.read_text(spark, own)) if storage.exists(spark, own) else 0
+    if not storage.exists(spark, following):
+        storage.publish_text(spark, following, str(first + needed))
+    return first

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from dimkit.model import Feed
 from dimkit.operators.curation import keyed_records, latest_per_delivery
 from dimkit.operators.joins import narrowed_to
-from dimkit.sources import storage
-from dimkit.sources.feeds import delivery_folder, landed_deliveries, stream_feed
+from dimkit.streaming.arrivals import arrivals
 from dimkit.streaming.bookmarks import Batch, process_available
 
 
@@ -25,17 +24,15 @@ def ingest_deliveries(
 ) -> None:
     """Curate each landed delivery on its own, append it to a log, and move its files to ``processed_path``.
 
-    What was there before the stream started has been committed by the time it stops, in this run or an
-    earlier one, and only that is moved. Spark's own source cleaning would leave the last batch behind.
+    A delivery that is sent again, even under the same file names, is appended and archived again.
     """
-    finished = landed_deliveries(spark, landing_path)
 
     def append(batch: Batch) -> None:
-        batch.append_once(log_path, latest_per_delivery(batch.rows, feed).select("load_date", *feed.columns))
+        records = batch.records(feed, multi_line=multi_line)
+        batch.append_once(log_path, latest_per_delivery(records, feed).select("load_date", *feed.columns))
 
-    process_available(stream_feed(spark, feed, landing_path, multi_line=multi_line), bookmark_path, append)
-    for delivery in finished:
-        storage.move_folder(spark, delivery_folder(landing_path, delivery), delivery_folder(processed_path, delivery))
+    with arrivals(spark, landing_path, processed_path) as taken:
+        process_available(spark, {feed: taken}, bookmark_path, append)
 
 
 def drop_resends(spark: SparkSession, feed: Feed, landing_path: str, bookmark_path: str, output_path: str) -> None:
@@ -47,12 +44,13 @@ def drop_resends(spark: SparkSession, feed: Feed, landing_path: str, bookmark_pa
     """
 
     def append(batch: Batch) -> None:
-        fresh = keyed_records(batch.rows, feed).select(*feed.columns).distinct()
+        records = batch.records(feed)
+        fresh = keyed_records(records, feed).select(*feed.columns).distinct()
         output = batch.table(output_path)
         if output.exists:
             same = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in feed.columns]
-            seen = narrowed_to(output.read(), batch.rows, feed.key)
+            seen = narrowed_to(output.read(), records, feed.key)
             fresh = fresh.alias("fresh").join(seen.alias("seen"), same, "left_anti")
         batch.append_once(output_path, fresh)
 
-    process_available(stream_feed(spark, feed, landing_path), bookmark_path, append)
+    process_available(spark, {feed: landing_path}, bookmark_path, append)

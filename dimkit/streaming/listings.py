@@ -10,7 +10,6 @@ from dimkit.model import ARRIVAL, LISTINGS, TRANSACTIONS, Layout
 from dimkit.operators.dedupe import latest_per_key
 from dimkit.operators.joins import look_up
 from dimkit.operators.neighbours import with_previous
-from dimkit.sources.feeds import stream_feed
 from dimkit.streaming.bookmarks import Batch, process_available
 
 ALERT_LAYOUT: Layout = {
@@ -40,23 +39,21 @@ def alert_price_changes(
     """
 
     def update(batch: Batch) -> None:
-        last_prices = batch.table(prices_path, "property_id")
+        last_prices = batch.table(prices_path, "property_id", read_whole=False)
         if batch.is_in(last_prices):
             return
-        prices = batch.rows.distinct()
-        sequence = prices
+        priced = (
+            batch.records(LISTINGS)
+            .select("property_id", *ARRIVAL, parse_amount("price").alias("price"))
+            .where("property_id IS NOT NULL AND price > 0")
+        )
+        sequence = priced.distinct()
         if last_prices.exists:
-            repriced = batch.rows.select("property_id").distinct()
-            sequence = prices.unionByName(last_prices.read().join(repriced, "property_id", "left_semi"))
+            sequence = sequence.unionByName(last_prices.rows_for(priced))
         batch.append_once(alerts_path, _sharp_moves(sequence, percent))
-        last_prices.upsert(latest_per_key(batch.rows, ["property_id"], ARRIVAL), batch.progress)
+        last_prices.upsert(latest_per_key(priced, ["property_id"], ARRIVAL), batch.progress, distinct=True)
 
-    priced = (
-        stream_feed(spark, LISTINGS, landing_path)
-        .select("property_id", *ARRIVAL, parse_amount("price").alias("price"))
-        .where("property_id IS NOT NULL AND price > 0")
-    )
-    process_available(priced, bookmark_path, update)
+    process_available(spark, {LISTINGS: landing_path}, bookmark_path, update)
 
 
 def _sharp_moves(prices: DataFrame, percent: float) -> DataFrame:
@@ -64,6 +61,7 @@ def _sharp_moves(prices: DataFrame, percent: float) -> DataFrame:
     return (
         with_previous(prices, "property_id", ARRIVAL, ["price"])
         .selectExpr("row_id", "property_id", "load_date", "previous.price AS old_price", "price AS new_price")
+        .where("new_price <> old_price")
         .where(F.expr("abs(new_price - old_price) * 100") >= threshold * F.col("old_price"))
     )
 
@@ -85,7 +83,9 @@ def match_sales_to_listings(
     """
 
     def match(batch: Batch) -> None:
-        log = batch.append_once(records_path, batch.rows.distinct())
+        sales = batch.records(TRANSACTIONS).selectExpr("true AS is_sale", *ARRIVAL, "property_id", "sale_price AS price")
+        listings = batch.records(LISTINGS).selectExpr("false", *ARRIVAL, "property_id", "price")
+        log = batch.append_once(records_path, sales.union(listings).dropna(subset="property_id").distinct())
         new = log.written_by(log.head)
         pairs = _pairs(new, _delivered_near(log.read(), new, max_days), max_days)
         if log.head.number > 1:
@@ -93,11 +93,7 @@ def match_sales_to_listings(
             pairs = pairs.union(_pairs(_delivered_near(earlier, new, max_days), new, max_days))
         batch.append_once(matches_path, pairs)
 
-    sales = stream_feed(spark, TRANSACTIONS, transactions_path).selectExpr(
-        "true AS is_sale", *ARRIVAL, "property_id", "sale_price AS price"
-    )
-    listings = stream_feed(spark, LISTINGS, listings_path).selectExpr("false", *ARRIVAL, "property_id", "price")
-    process_available(sales.union(listings).dropna(subset="property_id"), bookmark_path, match)
+    process_available(spark, {TRANSACTIONS: transactions_path, LISTINGS: listings_path}, bookmark_path, match)
 
 
 def _delivered_near(records: DataFrame, new: DataFrame, max_days: int) -> DataFrame:
@@ -111,7 +107,11 @@ def _pairs(sales_from: DataFrame, listings_from: DataFrame, max_days: int) -> Da
     listings = listings_from.where("NOT is_sale").selectExpr(
         "property_id", "row_id AS listing_row_id", "price AS asking_price", "load_date AS listing_delivered"
     )
+    # The days around a listing reach into two spans at most, and only that much of a long history is compared.
+    span_days = 2 * max_days + 1
+    first, last = (F.floor((F.unix_date("listing_delivered") + days) / span_days) for days in (-max_days, max_days))
+    listings = listings.withColumn("span", F.explode(F.sequence(first, last)))
     days_apart = F.datediff("sale_delivered", "listing_delivered")
-    is_near = F.abs(days_apart) <= max_days
+    is_near = (F.floor(F.unix_date("sale_delivered") / span_days) == F.col("span")) & (F.abs(days_apart) <= max_days)
     pairs = look_up(sales, listings, "property_id", "inner", is_near, spread_by="transaction_row_id")
     return pairs.withColumn("days_apart", days_apart).select(*MATCH_LAYOUT)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimkit.functions.dates import midnight
 from dimkit.jobs.dimensions import merge_deliveries
-from dimkit.jobs.summaries import refresh_daily_totals
+from dimkit.jobs.summaries import REPLACED, refresh_daily_totals
 from dimkit.model import ARRIVAL, FACT_KEY, TRANSACTIONS, Dimension, Feed, Layout
 from dimkit.operators.curation import latest_records
 from dimkit.operators.dedupe import drop_stale
 from dimkit.operators.lookups import look_up_current, property_directory
-from dimkit.sources.feeds import stream_feed
 from dimkit.sources.versioned_table import VersionedTable, read_table
 from dimkit.streaming.bookmarks import Batch, process_available
 
@@ -35,14 +35,15 @@ def merge_dimension_stream(
 ) -> None:
     """Merge deliveries, which must land in date order, into a dimension with one commit each.
 
-    The dimension records its last delivery, so one that is replayed adds no version and changes no key.
+    The dimension records what it has merged, so a delivery that is replayed adds no version and changes no key,
+    while further files for the latest date are merged on top.
     """
 
     def merge(batch: Batch) -> None:
         table = batch.table(dimension_path, dimension.surrogate)
-        merge_deliveries(table, dimension, feed, batch.rows, null_safe=null_safe)
+        merge_deliveries(table, dimension, feed, batch.records(feed), null_safe=null_safe)
 
-    process_available(stream_feed(spark, feed, landing_path), bookmark_path, merge)
+    process_available(spark, {feed: landing_path}, bookmark_path, merge)
 
 
 def upsert_enriched_sales(
@@ -59,11 +60,14 @@ def upsert_enriched_sales(
             return
         properties, brokers = read_table(table.spark, property_path), read_table(table.spark, broker_path)
         directory = property_directory(properties, brokers, ["city"], ["company_name"])
-        sales = look_up_current(latest_records(batch.rows, TRANSACTIONS), directory, origin=batch.rows)
-        stamped = sales.withColumn("updated_date", midnight("load_date"))
-        _upsert_newer(table, stamped.select(*ENRICHED_LAYOUT, *ARRIVAL), batch)
+        records = batch.records(TRANSACTIONS)
+        sales = look_up_current(latest_records(records, TRANSACTIONS), directory, origin=records)
+        sales = sales.withColumn("updated_date", midnight("load_date")).select(*ENRICHED_LAYOUT, *ARRIVAL)
+        if table.exists:
+            sales = drop_stale(sales, table.read(), FACT_KEY, ARRIVAL, origin=records)
+        table.upsert(sales, batch.progress, distinct=True)
 
-    process_available(stream_feed(spark, TRANSACTIONS, landing_path), bookmark_path, upsert)
+    process_available(spark, {TRANSACTIONS: landing_path}, bookmark_path, upsert)
 
 
 def total_daily_sales(
@@ -72,19 +76,22 @@ def total_daily_sales(
     """Keep totals per sale date in which each transaction counts once, by its latest record.
 
     A streaming aggregate cannot take a corrected sale out again. So the counting records are kept in a keyed
-    table at ``sales_path``, and the totals follow that table's changes.
+    table at ``sales_path``. Each commit there notes the records that it replaced, and is all the totals need to read.
     """
 
     def update(batch: Batch) -> None:
-        sales = batch.table(sales_path, FACT_KEY)
+        sales = batch.table(sales_path, FACT_KEY, read_whole=False)
         if not batch.is_in(sales):
-            _upsert_newer(sales, latest_records(batch.rows, TRANSACTIONS).drop("property_id"), batch)
+            newer = _with_replaced(batch.records(TRANSACTIONS).drop("property_id"), sales)
+            sales.upsert(newer, batch.progress, notes=[REPLACED], distinct=True)
         refresh_daily_totals(sales, batch.table(totals_path))
 
-    process_available(stream_feed(spark, TRANSACTIONS, landing_path), bookmark_path, update)
+    process_available(spark, {TRANSACTIONS: landing_path}, bookmark_path, update)
 
 
-def _upsert_newer(table: VersionedTable, sales: DataFrame, batch: Batch) -> None:
-    if table.exists:
-        sales = drop_stale(sales, table.read(), FACT_KEY, ARRIVAL, origin=batch.rows)
-    table.upsert(sales, batch.progress)
+def _with_replaced(records: DataFrame, table: VersionedTable) -> DataFrame:
+    """Each transaction's latest record, with the stored one that it replaces, unless that is later."""
+    stored = table.rows_for(records) if table.exists else records.limit(0)
+    earlier = stored.select(FACT_KEY, F.struct(*records.columns).alias(REPLACED))
+    is_beaten = F.struct(*ARRIVAL) < F.struct(*(f"{REPLACED}.{name}" for name in ARRIVAL))
+    return latest_records(records, TRANSACTIONS).join(earlier, FACT_KEY, "left").where(~is_beaten)

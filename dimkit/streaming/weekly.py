@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dimkit.functions.parsing import parse_amount, parse_sale_date
 from dimkit.model import TRANSACTIONS
 from dimkit.operators.projection import with_computed
-from dimkit.sources.feeds import stream_feed
 from dimkit.streaming.bookmarks import Batch, process_available
 
 FIGURES = ("on_time_records", "late_records", "on_time_amount")
@@ -31,14 +30,14 @@ def total_weeks(
         clock = F.col("load_date")
         if totals.exists:
             clock = F.greatest(clock, totals.read().agg(F.max("last_delivery")).scalar())
-        records = _in_weeks(batch.rows, clock, grace_days)
+        records = _in_weeks(batch.records(TRANSACTIONS), clock, grace_days)
         batch.append_once(late_path, records.where("late").drop("late").distinct())
         figures = _figures(records).unionByName(totals.read()) if totals.exists else _figures(records)
         sums = [F.sum(name).alias(name) for name in FIGURES]
         weeks = figures.groupBy("week_start").agg(*sums, F.max("last_delivery").alias("last_delivery"))
         totals.replace(weeks, batch.progress)
 
-    process_available(stream_feed(spark, TRANSACTIONS, landing_path), bookmark_path, update)
+    process_available(spark, {TRANSACTIONS: landing_path}, bookmark_path, update)
 
 
 def _in_weeks(records: DataFrame, clock: Column, grace_days: int) -> DataFrame:

@@ -146,8 +146,9 @@ def test_added_and_renamed_fields_reach_the_dimension(spark, path, evolve):
         {"PROPERTY_ID": "P2", "price": "1", "amenities": ["lift"], "is current": "no"},
         {"propertyId": "P3", "price": "1", "size": 80},
     ]
-    evolve(second, JUNE, renames={"listedOn": "listing_date", "size": "floor_area"})
-    assert evolve(second, JUNE) is None
+    renames = {"listedOn": "listing_date", "size": "floor_area"}
+    evolve(second, JUNE, renames=renames)
+    assert evolve(second, JUNE, renames=renames) is None
     versions, added = read_table(spark, path), ["floor_area", "amenities", "sent_is_current"]
     assert set(versions.columns) == {*DIM_PROPERTY.layout, *added}
     assert set(rows_of(versions, "property_id", "is_current", "listing_date", *added)) == {
@@ -159,10 +160,19 @@ def test_added_and_renamed_fields_reach_the_dimension(spark, path, evolve):
     }
 
 
-def test_fields_beyond_the_column_limit_are_kept_as_json(spark, path, evolve):
-    evolve([{"propertyId": "P1", "a": 1, "c": 3, "b": 2}, {"propertyId": "P2", "c": 4}], MAY, max_extra_columns=1)
-    kept = rows_of(read_table(spark, path), "property_id", "c", "other_fields")
-    assert set(kept) == {("P1", "3", '{"a":"1","b":"2"}'), ("P2", "4", None)}
+def test_every_further_field_keeps_its_value_however_many_there_are(spark, path, evolve):
+    evolve([{"propertyId": "P1", **{f"f{number:03}": number for number in range(101)}, "zx": "keep"}], MAY)
+    evolve([{"propertyId": "P1", "zy": "new"}], JUNE)
+    current = read_table(spark, path).where("is_current = 'Y'")
+    assert rows_of(current, "f000", "f100", "zx", "zy") == {("0", "100", "keep", "new"): 1}
+
+
+def test_spellings_of_a_field_share_a_column_and_a_day_may_have_several_batches(spark, path, evolve):
+    evolve([{"propertyId": "P1", "floorArea": 1}, {"propertyId": "P2", "FLOORAREA": 2}], MAY)
+    evolve([{"propertyId": "P3", "Floor-area": 3}], MAY)
+    versions = read_table(spark, path)
+    assert set(versions.columns) == {*DIM_PROPERTY.layout, "floor_area"}
+    assert dict(versions.select("property_id", "floor_area").collect()) == {"P1": "1", "P2": "2", "P3": "3"}
 
 
 def test_a_folder_of_listing_files_is_merged_in_name_order(spark, tmp_path, path):
@@ -172,6 +182,7 @@ def test_a_folder_of_listing_files_is_merged_in_name_order(spark, tmp_path, path
     write_text(tmp_path / "files/3.json", '[{"propertyId": "P1", "floorArea": 90}, {"prop')
     load_listing_files(spark, str(tmp_path / "files"), str(tmp_path / "curated"), path, MAY)
     assert rows_of(read_table(spark, path), "floor_area", "listing_date") == {("80", "01-05-2025"): 1}
+    assert rows_of(read_table(spark, str(tmp_path / "curated_set_aside")), "row_id.file_name") == {("3.json",): 1}
 
 
 def test_odd_files_do_not_break_the_history(spark, odd_data, tmp_path, path):

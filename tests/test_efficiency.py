@@ -8,9 +8,10 @@ import pytest
 from dimkit.model import DIM_BROKER, DIM_PROPERTY, LISTINGS
 from dimkit.operators.lookups import property_directory
 from dimkit.operators.quantiles import exact_quantiles
-from dimkit.operators.scd2 import merge_changes
+from dimkit.operators.scd2 import merge_changes, touched_members
 from dimkit.operators.sizes import fits_broadcast, for_few_files
 from dimkit.operators.timelines import timeline
+from dimkit.operators.versions import current_rows
 from dimkit.session import settings
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.storage import size_in_bytes
@@ -31,6 +32,23 @@ def test_merging_a_small_batch_shuffles_no_versions(spark, small_data):
     assert len(shuffled) == 1 and "HashAggregate" in shuffled[0]
 
 
+def test_merging_a_large_batch_shuffles_either_side_once_and_thins_out_hot_ids(spark, small_data, nothing_is_small):
+    data = Dataset(spark, small_data)
+    plan = final_plan(touched_members(data.records(LISTINGS), current_rows(data.versions(DIM_PROPERTY)), DIM_PROPERTY))
+    assert (plan.count("FileScan"), plan.count("- Exchange")) == (2, 2)
+    assert re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan)
+    sound = data.current(DIM_PROPERTY, *(name for name in DIM_PROPERTY.layout if name != DIM_PROPERTY.key))
+    rest = merge_changes(sound, data.records(LISTINGS), DIM_PROPERTY, date(2025, 9, 15), after=0)
+    assert "Exchange" not in final_plan(rest)
+
+
+def test_a_point_in_time_join_meets_each_member_once_inside_generated_code(spark, small_data):
+    plan = final_plan(Dataset(spark, small_data).sales_as_of(DIM_PROPERTY, "city"))
+    above, join = re.split(r"BroadcastHashJoin([^\n]*)", plan)[:2]
+    assert "start_date" not in join
+    assert all("*(" in line for line in above.splitlines()[3:])
+
+
 def test_a_few_rows_from_many_tasks_make_one_file(spark, nothing_is_small, tmp_path):
     for_few_files(spark.range(60, numPartitions=16), "id").write.parquet(str(tmp_path / "picked"))
     assert len(list(tmp_path.glob("picked/*.parquet"))) == 1

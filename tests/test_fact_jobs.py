@@ -64,6 +64,11 @@ def test_an_unreadable_fact_table_is_an_error(path, load):
         load([sale("T1")])
 
 
+def test_of_a_repeated_transaction_the_newest_row_is_loaded(spark, path, load):
+    load([sale("T1", price="1", written=JUNE), sale("T1", price="9"), sale("T2"), sale("T2")])
+    assert rows_of(read_table(spark, path), "transaction_id", "sale_price") == {("T1", "1"): 1, ("T2", "100"): 1}
+
+
 def test_the_newer_record_wins_an_upsert_however_often_it_is_applied(spark, path, load):
     load([sale("older"), sale("tie"), sale("newer", written=JUNE)])
     batch = [sale("older", price="1", written=JUNE), *(sale(key, price="1") for key in ("tie", "newer", "new"))]

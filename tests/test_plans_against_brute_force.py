@@ -5,18 +5,20 @@ from collections import Counter
 from itertools import combinations, pairwise
 from math import exp, log
 from statistics import fmean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from dimkit.model import BROKERS, DIM_BROKER, DIM_PROPERTY, FEEDS, LISTINGS, TRANSACTIONS
+from dimkit.model import BROKERS, DIM_BROKER, DIM_PROPERTY, FEEDS, LISTINGS, OPEN_END, TRANSACTIONS
 from dimkit.plans.loads import dimensions, landing, warehouse
 from dimkit.plans.quality import brokers, feeds
 from dimkit.plans.reports import history, prices, sales
 from dimkit.plans.streams import replays
+from dimkit.streaming.file_loads import load_broker_files
 from tests import brute_force
 from tests.brute_force import amount, day, folded, grouped
-from tests.support import BOM, assert_same_rows, read_rows
+from tests.support import BOM, assert_same_rows, read_rows, run_with_stops
 
 
 def parsed(file, feed):
@@ -232,3 +234,68 @@ def test_hot_keys(spark, data_dir, one_in):
         total = counts.total()
         expected += [(column, value, count, total) for value, count in counts.items() if count * one_in >= total]
     assert_same_rows(feeds.approx_hot_keys(spark, data_dir, 1 / one_in).collect(), expected)
+
+
+def in_landing_order(data_dir):
+    return sorted(read_rows(data_dir, "landed_files"), key=lambda file: (file["landed_at"], file["file_id"]))
+
+
+def test_record_lineage(spark, data_dir):
+    seen, records, kept = set(), [], {}
+    for file, feed in ((file, feed) for file in in_landing_order(data_dir) for feed in FEEDS if feed.name == file["feed"]):
+        body, key = file["body"], feed.delivered_key.lower()
+        if feed.file_format == "csv":
+            keyed, ids = key in brute_force.csv_lines(body)[0], [row[0] for row in brute_force.csv_rows(body, [key])]
+        else:
+            items = brute_force.json_items(body) or []
+            names = [name for item in items if isinstance(item, dict) for name in item if name.lower() == key]
+            rows = [values for *values, corrupt in brute_force.json_rows(body, set(names)) if not corrupt]
+            keyed, ids = bool(names), [next((value for value in row if value is not None), None) for row in rows]
+        fault = "resent_file" if (feed, body) in seen else None if keyed else "no_key_column"
+        seen.add((feed, body))
+        for number, natural_id in enumerate(ids, 1):
+            natural_id = natural_id.strip(" ") if natural_id and feed is BROKERS else natural_id
+            records.append((file["file_id"], number, feed.name, natural_id, fault))
+            if not fault and natural_id is not None:
+                kept[feed.name, natural_id] = (file["file_id"], number)
+    expected = []
+    for *place, feed, natural_id, fault in records:
+        winner = kept.get((feed, natural_id), (None, None))
+        fate = "null_key" if natural_id is None else "kept" if winner == tuple(place) else "superseded"
+        expected.append((*place, feed, natural_id, fault or fate, *winner))
+    assert_same_rows(landing.landed_record_lineage(spark, data_dir).collect(), expected)
+
+
+def assert_one_load_per_broker_file(spark, data_dir):
+    versions = [row | {"file_id": None} for row in read_rows(data_dir, "stored_dim_broker")]
+    highest = max((row["broker_key"] for row in versions), default=0)
+    for file in in_landing_order(data_dir):
+        lines = [dict(zip(BROKERS.columns, (v and v.strip(" ") for v in row[:-1]))) for row in parsed(file, BROKERS)]
+        for member, line in {line["broker_id"]: line for line in lines if line["broker_id"] is not None}.items():
+            current = [row for row in versions if (row["broker_id"], row["is_current"]) == (member, "Y")]
+            pairs = [(row[name], line[name]) for row in current for name in DIM_BROKER.tracked]
+            if not current or any(None not in pair and pair[0] != pair[1] for pair in pairs):
+                for row in current:
+                    row.update(end_date=file["landed_at"].date(), is_current="N")
+                validity = {"start_date": file["landed_at"].date(), "end_date": OPEN_END, "is_current": "Y"}
+                versions.append({"broker_key": highest + len(versions) + 1, **line, **validity, "file_id": file["file_id"]})
+
+    def histories(rows):
+        by_member = grouped(sorted(rows, key=lambda row: row[0]), lambda row: row[1])
+        return {member: [(min(key, highest + 1), *rest) for key, *rest in rows] for member, rows in by_member.items()}
+
+    result = replays.stream_broker_file_loads(spark, data_dir).collect()
+    assert len({row.broker_key for row in result}) == len(result)
+    assert histories(result) == histories(tuple(map(row.get, [*DIM_BROKER.layout, "file_id"])) for row in versions)
+
+
+def test_broker_file_loads(spark, data_dir):
+    assert_one_load_per_broker_file(spark, data_dir)
+
+
+def test_broker_file_loads_in_several_commits_with_stops(spark, medium_data):
+    def interrupted(*arguments):
+        assert run_with_stops(lambda: load_broker_files(*arguments, files_per_commit=12))
+
+    with patch.object(replays, "load_broker_files", interrupted):
+        assert_one_load_per_broker_file(spark, medium_data)

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from dimkit.model import BROKERS, FEEDS, LISTINGS
+from dimkit.model import BROKERS, FEEDS
 from dimkit.session import settings
 from dimkit.sources import storage
 from dimkit.sources.dataset import Dataset
@@ -51,25 +51,16 @@ def test_csv_columns_are_found_by_name(spark, tmp_path, multi_line):
     }
 
 
-def test_regular_deliveries_must_be_regular(spark, tmp_path):
-    write_text(tmp_path / "csv/1.csv", "broker_id,broker_name,company_name\nB1,Ana,Elm\n")
-    write_text(tmp_path / "csv/2.csv", "company_name,broker_name,broker_id\nElm,Ana,B1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_feed(spark, BROKERS, str(tmp_path / "csv")).collect()
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_feed(spark, LISTINGS, write_text(tmp_path / "cut.json", '[{"propertyId": "P1"}, {"prop')).collect()
-
-
 def test_large_csv_files_are_split_between_tasks_with_the_same_result(spark, tmp_path):
     bodies = [body.format(*BROKERS.columns) for body in CSV_BODIES]
     bodies.append("company_name,broker_id\n" + "".join(f"Elm,B{n}\ncompany_name,broker_id\n" for n in range(900)))
     for number, body in enumerate(bodies):
         write_text(tmp_path / f"office={number % 2}" / f"{number // 2}.csv", body)
-    expected = [row for body in bodies for row in brute_force.csv_rows(body, BROKERS.columns)]
+    expected = [(at, *row) for body in bodies for at, row in enumerate(brute_force.csv_rows(body, BROKERS.columns))]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        for whole_file_bytes in (0, 100):
+        for whole_file_bytes in (0, 100, 10**6):
             lines = read_csv_files(spark, BROKERS, str(tmp_path), whole_file_bytes)
-            assert_same_rows(lines.select(*BROKERS.columns, "ragged").collect(), expected)
+            assert_same_rows(lines.select("position", *BROKERS.columns, "ragged").collect(), expected)
 
 
 @pytest.mark.parametrize("name", ["brokers.csv", "data/00000001-0a0a0a0a/part-0.parquet", "load_date=2025-02-01/a.csv"])

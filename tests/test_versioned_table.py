@@ -6,7 +6,7 @@ from dimkit.jobs import maintenance
 from dimkit.jobs.maintenance import adopt_table, compact_table, table_changes, table_history
 from dimkit.model import OPEN_END
 from dimkit.sources.versioned_table import UnreadableTable, VersionedTable, read_checked, read_table
-from tests.support import rows_of, stopping_after, table_of, write_parquet, write_text
+from tests.support import final_plan, rows_of, stopping_after, table_of, write_parquet, write_text
 
 LAYOUT = {"id": "string", "value": "bigint"}
 
@@ -41,6 +41,27 @@ def test_upserts_replace_by_key_and_earlier_states_stay_readable(spark, path, re
     assert {row.id for row in table.read_marking(second, "touched").where("touched").collect()} == {"b", "d"}
 
 
+def test_reading_after_a_large_upsert_needs_no_shuffle(spark, path, nothing_is_small):
+    table = VersionedTable(spark, path, "id")
+    table.upsert(rows(spark, a=1, b=1))
+    table.upsert(rows(spark, b=2))
+    assert "Exchange" not in final_plan(read_table(spark, path))
+    assert set(rows_of(table.changes_since(1))) == {("b", 1, -1), ("b", 2, 1)}
+
+
+def test_rows_are_looked_up_without_those_of_other_keys(spark, path, nothing_is_small):
+    table = VersionedTable(spark, path, "id", read_whole=False)
+    table.upsert(rows(spark, **{f"k{number}": 1 for number in range(500)}))
+    table.upsert(rows(spark, k1=2, k3=2))
+    assert len(table.head.layers) == 2
+    assert content(table.rows_for(rows(spark, k1=0, k2=0, absent=0))) == {"k1": 2, "k2": 1}
+
+
+def test_a_key_that_is_repeated_in_a_batch_gives_one_row(spark, path):
+    VersionedTable(spark, path, "id").upsert(rows(spark, a=1, b=1).union(rows(spark, a=2, b=1)))
+    assert content(read_table(spark, path)) == {"a": 2, "b": 1}
+
+
 def test_an_empty_upsert_creates_a_table_but_changes_none(spark, path):
     table = VersionedTable(spark, path, "id")
     assert table.upsert(rows(spark)).number == 1
