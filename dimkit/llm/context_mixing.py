@@ -52,7 +52,8 @@ class Mixer(NamedTuple):
 
     @classmethod
     def untrained(cls) -> Mixer:
-        return cls(np.full((len(ORDERS), _GATES), 1 / len(ORDERS), np.float32), np.zeros(_GATES * _MAP_STEPS, np.float32))
+        equal_weights = np.full((len(ORDERS), _GATES), 1 / len(ORDERS), np.float32)
+        return cls(equal_weights, np.zeros(_GATES * _MAP_STEPS, np.float32))
 
     def mix(self, odds: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The mixed log odds, their cells in the adaptive map, and the refined log odds."""

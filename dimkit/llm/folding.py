@@ -45,8 +45,7 @@ class _PlainCharacters(dict):
     def __missing__(self, code: int) -> str:
         decomposed = unicodedata.normalize("NFKD", _PLAIN.get(chr(code), chr(code)))
         lowered = "".join(_PLAIN.get(part, part) for part in decomposed).casefold()
-        visible = (_PLAIN.get(part, part) for part in lowered if unicodedata.category(part) not in ("Mn", "Me", "Cf"))
-        self[code] = "".join(part if unicodedata.category(part)[0] in "LMN" or part in "@$!" else " " for part in visible)
+        self[code] = "".join(map(_plain_part, lowered))
         return self[code]
 
 
@@ -58,6 +57,14 @@ def fold(text: str | None) -> str:
     return " ".join(_SUBSTITUTE_RUN.sub(_spell_out, (text or "").translate(_CHARACTERS)).split())
 
 
+def _plain_part(character: str) -> str:
+    """Accents and invisible marks vanish, and whatever cannot be part of a word becomes a space."""
+    category = unicodedata.category(character)
+    if category in ("Mn", "Me", "Cf"):
+        return ""
+    return _PLAIN.get(character, character) if category[0] in "LMN" or character in "@$!" else " "
+
+
 def _spell_out(run: re.Match[str]) -> str:
     """Digits and signs stand for letters where they touch one, and an exclamation mark only inside a word."""
     before, after = run.string[max(run.start() - 1, 0) : run.start()], run.string[run.end() : run.end() + 1]

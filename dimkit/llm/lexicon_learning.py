@@ -58,19 +58,23 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    folded = applied_in_slices(lambda texts: pa.array(map(fold, texts.to_pylist()), pa.string()), F.col("text"), "string")
+    folded = applied_in_slices(_fold_all, F.col("text"), "string")
     example = F.xxhash64("toxic", F.slice(shingle_set(F.col("text"), 5), 1, _SKETCH_SIZE))
     prepared = labelled.select(example.alias("example"), "toxic", folded.alias("folded"))
     distinct = prepared.groupBy("example", "toxic").agg(F.min("folded").alias("folded"))
     return distinct.withColumn("terms", F.size(F.split("folded", " ")))
 
 
+def _fold_all(texts: pa.Array) -> pa.Array:
+    return pa.array(map(fold, texts.to_pylist()), pa.string())
+
+
 def _tallies(examples: DataFrame) -> DataFrame:
     """In how many examples each possible entry occurs, and in how many toxic ones."""
     terms = F.array_remove(F.array_distinct(F.split("folded", " ")), "")
     long_terms = F.filter("terms", lambda term: F.length(term) >= _STEM_LETTERS)
     stems = F.transform(long_terms, lambda term: F.concat(F.substring(term, 1, _STEM_LETTERS), F.lit("*")))
-    entries = examples.withColumn("terms", terms).select("toxic", F.explode(F.array_union("terms", stems)).alias("entry"))
+    entries = examples.withColumn("terms", terms).withColumn("entry", F.explode(F.array_union("terms", stems)))
     return entries.groupBy("entry").agg(F.sum("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
 
 

@@ -49,10 +49,13 @@ class Matcher:
 
     def hits(self, folded: str) -> list[Hit]:
         """All matches that no exception covers, with their places in ``folded``."""
-        found = list(self._automaton.iter(f" {folded} ")) if len(self._automaton) else []
+        found = self._automaton.iter(f" {folded} ") if len(self._automaton) else []
         matches = [
-            (stop - closed, entry is None, length, entry) for stop, meanings in found for entry, length, closed in meanings
+            (stop - closed, entry is None, length, entry)
+            for stop, meanings in found
+            for entry, length, closed in meanings
         ]
+        # From the right, an exception comes before all the matches that it covers.
         hits, excused_from = [], len(folded)
         for end, is_exception, length, entry in sorted(matches, key=lambda match: match[:3], reverse=True):
             if is_exception:
@@ -85,7 +88,8 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
 
     def weigh(text: str | None) -> dict:
         folded = fold(text)
-        return {"weight": sum(lexicon.weights[hit.entry] for hit in matcher.hits(folded)), "terms": folded.count(" ") + 1}
+        weight = sum(lexicon.weights[hit.entry] for hit in matcher.hits(folded))
+        return {"weight": weight, "terms": folded.count(" ") + 1}
 
     def weigh_all(texts: pa.Array) -> pa.Array:
         return pa.array(map(weigh, texts.to_pylist()), pa.struct({"weight": pa.float64(), "terms": pa.int64()}))

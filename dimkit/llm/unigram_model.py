@@ -41,7 +41,7 @@ def with_unigram_scores(
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``, its log10 probability.
 
-    ``smoothing`` is added to the count of every token of the ``vocabulary``, and of one more that stands for all others.
+    ``smoothing`` is added to the count of every token of the ``vocabulary``, and of one that stands for all others.
     A null or empty text has just its end. Ids play no part, and repeated rows stay.
     """
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()

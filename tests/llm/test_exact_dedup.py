@@ -18,7 +18,7 @@ def test_groups_are_exact_even_if_chunk_hashes_collide(spark, tuning):
     texts += [long, long.upper(), f"{long} ", long[:-1], "É", "é", "a  b", "a b", "a\nb", "W" * 40_000]
     rows = [*enumerate(texts), *ODD_ROWS]
     groups = grouped(rows, lambda row: lowered(row[1]))
-    keepers = {text: max((doc_id for doc_id, _ in group if doc_id is not None), default=None) for text, group in groups.items()}
+    keepers = {text: max(dict(group).keys() - {None}, default=None) for text, group in groups.items()}
     result = exact_duplicates(documents(spark, rows), **tuning).collect()
     assert Counter((row.doc_id, row.keep_id, row.group_size, row.text_sha256) for row in result) == Counter(
         (doc_id, keepers[text], len(group), digest(text)) for text, group in groups.items() for doc_id, _ in group
@@ -36,7 +36,8 @@ def test_an_insertion_changes_only_the_chunks_around_it(spark):
 
 
 def test_the_kept_rows_have_all_their_columns(spark):
-    docs = with_clashing_columns(documents(spark, [(1, "Same"), (2, "sAME"), (2, "sAME"), (3, "other"), (4, None), (None, "")]))
+    rows = [(1, "Same"), (2, "sAME"), (2, "sAME"), (3, "other"), (4, None), (None, "")]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text", "row") == Counter([(2, "sAME", "mine"), (3, "other", "mine"), (4, None, "mine")])
+    assert rows_of(kept, "doc_id", "text", "row") == Counter((*row, "mine") for row in rows[2:5])

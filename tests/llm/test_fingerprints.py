@@ -12,7 +12,7 @@ def paragraphs(numbers):
 
 def test_fingerprints_are_equal_just_for_equal_multisets_of_paragraphs(spark):
     long = range(5000)
-    texts = ["a\nb", "b\n\na\n", "a\nb\na", "a b", "A\nb", paragraphs(long), paragraphs(long[::-1]), paragraphs(long[1:])]
+    texts = ["a\nb", "b\n\na\n", "a\nb\na", "a b", "A\nb", *map(paragraphs, [long, long[::-1], long[1:]])]
     rows = [*enumerate(texts), *ODD_ROWS]
     printed = with_fingerprints(with_clashing_columns(documents(spark, rows))).collect()
     pairs = {(row.fingerprint, tuple(sorted(filter(None, (row.text or "").split("\n"))))) for row in printed}
@@ -22,7 +22,8 @@ def test_fingerprints_are_equal_just_for_equal_multisets_of_paragraphs(spark):
 
 
 def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
-    texts = table_of(spark, "before string, part string, after string", [("a\nb", "c\na", "a\nc\na\nb"), (None, "x", "x")])
+    edits = [("a\nb", "c\na", "a\nc\na\nb"), (None, "x", "x")]
+    texts = table_of(spark, "before string, part string, after string", edits)
     before, part, after = (fingerprint(F.col(name)) for name in texts.columns)
     assert texts.select(inserted(before, part) == after, deleted(after, part) == before).collect() == [(True, True)] * 2
 

@@ -50,8 +50,8 @@ def test_dense_sets_at_other_thresholds(spark, nothing_is_small, width, percent)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    words = prose(random.Random(4), 100)
-    rows = [(2, " ".join(words)), (2, " ".join(words)), (3, " ".join(words[1:])), (None, " ".join(words)), (4, ""), (5, None)]
+    text = " ".join(prose(random.Random(4), 100))
+    rows = [(2, text), (2, text), (3, f"{text} more"), (None, text), (4, ""), (5, None)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -76,9 +76,10 @@ def test_the_baseline_equals_plain_counting_whatever_is_broadcast(spark, most_br
     tokens = [[*words_in(lowered(text)), None] for _, text in rows]
     counts = Counter(token for each in tokens[::2] for token in each)
     whole = counts.total() + 0.5 * (len(counts) + 1)
+    scores = [sum(log10((counts[token] + 0.5) / whole) for token in each) for each in tokens]
     expected = [
-        (doc_id, len(each), sum(t in counts for t in each), counts.total(), sum(log10((counts[t] + 0.5) / whole) for t in each))
-        for (doc_id, _), each in zip(rows, tokens)
+        (doc_id, len(each), sum(token in counts for token in each), counts.total(), score)
+        for (doc_id, _), each, score in zip(rows, tokens, scores)
     ]
     vocabulary = count_tokens(documents(spark, rows[::2]))
     scored = with_unigram_scores(with_clashing_columns(documents(spark, rows)), vocabulary, 0.5, most_broadcast)

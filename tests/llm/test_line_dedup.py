@@ -14,7 +14,8 @@ def key_of(line):
 
 def brute_force(rows, min_documents, keep_first):
     holders, firsts = Counter(), {}
-    for doc_id, text in sorted({(doc_id, text or "") for doc_id, text in rows}, key=lambda row: (row[0] is not None, row[0])):
+    distinct = {(doc_id, text or "") for doc_id, text in rows}
+    for doc_id, text in sorted(distinct, key=lambda row: (row[0] is not None, row[0])):
         holders.update({key_of(line) for line in text.split("\n")} - {""})
         for at, line in enumerate(text.split("\n")):
             firsts.setdefault(key_of(line), (doc_id, at))

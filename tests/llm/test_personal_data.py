@@ -25,9 +25,10 @@ PLAIN_RULES = {
 
 def test_identifiers_are_found_where_the_plain_patterns_find_them(spark):
     rng = random.Random(13)
-    parts = ["a@b.example", "@", ".", " ", "-", "😀", "é", "x", "1.2.3.4", "256", "0", "+1 (555) ", "4111 1111 1111 1111", "\n"]
+    parts = [*"@. -😀éx0\n", "a@b.example", "1.2.3.4", "256", "+1 (555) ", "4111 1111 1111 1111"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(500)]
-    rows = [*enumerate(texts), *ODD_ROWS[:-1], (-1, " | ".join(texts) * 5), (None, "000000000001.2.3.004"), (None, texts[0])]
+    rows = [*enumerate(texts), *ODD_ROWS[:-1], (-1, " | ".join(texts) * 5)]
+    rows += [(None, "000000000001.2.3.004"), (None, texts[0])]
     result = sanitise(with_clashing_columns(documents(spark, rows))).collect()
     assert len(result) == len(rows)
     for row in result:

@@ -50,8 +50,8 @@ def test_toxicity_is_accurate_on_held_out_documents_whose_labels_it_never_reads(
     assert outcomes[1, 1] > 2 * outcomes[1, 0] and outcomes[0, 0] > 50 * outcomes[0, 1]
 
     documents = [tuple(map(row.get, DOCUMENTS)) for row in read_rows(medium_data, "documents")]
-    misleading = write_corpus(tmp_path, documents, [(doc_id, toxic ^ (doc_id in held_out)) for doc_id, toxic in labels.items()])
-    assert sorted(plans.toxicity_scores(spark, misleading).collect()) == scores
+    misleading = [(doc_id, toxic ^ (doc_id in held_out)) for doc_id, toxic in labels.items()]
+    assert sorted(plans.toxicity_scores(spark, write_corpus(tmp_path, documents, misleading)).collect()) == scores
 
 
 def test_held_out_texts_do_not_reach_the_language_model(spark, tmp_path):

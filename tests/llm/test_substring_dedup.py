@@ -69,5 +69,5 @@ def test_the_result_depends_neither_on_shards_nor_on_colliding_hashes(spark, not
 
 def test_white_space_outside_the_spans_stays(spark):
     rows = [(1, "a b c"), (2, "\n keep\tthis  a\nb c\n\nand this "), (3, "a b c")]
-    result = {row.doc_id: (row.kept_text, [tuple(span) for span in row.spans]) for row in cleaned(documents(spark, rows), 3)}
+    result = {row.doc_id: (row.kept_text, row.spans) for row in cleaned(documents(spark, rows), 3)}
     assert result == {1: ("a b c", []), 2: ("\n keep\tthis  and this ", [(2, 5)]), 3: ("", [(0, 3)])}
