@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def in_utc(moment: datetime | None = None) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def utc_day(microseconds: int) -> date:
+    """The date of a moment that is counted from 1970."""
+    return date(1970, 1, 1) + timedelta(microseconds=microseconds)
+
+
 def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 

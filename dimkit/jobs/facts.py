@@ -51,7 +51,8 @@ def load_facts(
     if if_exists not in ("skip", "upsert"):
         raise ValueError(f"if_exists must be 'skip' or 'upsert', not {if_exists!r}")
     table = fact_table(spark, fact_path)
-    if is_skipped(table, if_exists):
+    if table.exists and if_exists == "skip":
+        table.check_files()
         return None
     sales = spark.read.parquet(curated_path)
     if not distinct:
@@ -60,14 +61,6 @@ def load_facts(
     return upsert_sales(table, sales, property_path, broker_path, progress_after(table, delivery), **options)
 
 
-def is_skipped(table: VersionedTable, if_exists: Literal["skip", "upsert"]) -> bool:
-    """Whether the table is to be left alone. One whose files are missing raises rather than pass for loaded."""
-    if if_exists == "upsert" or not table.exists:
-        return False
-    table.stored_rows()
-    return True
-
-
 def upsert_sales(
     table: VersionedTable,
     sales: DataFrame,

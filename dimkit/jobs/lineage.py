@@ -33,7 +33,8 @@ def trace_records(spark: SparkSession, raw_zone: str, register_path: str, lineag
         records = storage.create_parquet(parsed.hint("rebalance", "file_id"), f"{scratch}/records")
         keyed = records.groupBy("file_id").agg(F.bool_or("keyed").alias("keyed"))
         files = _with_resent(read_whole_files(spark, folders), read_table(spark, register_path)).join(keyed, "file_id")
-        placed = join_on_id(records.drop("keyed"), storage.create_parquet(files, f"{scratch}/files"), "file_id", "inner")
+        files = storage.create_parquet(files, f"{scratch}/files")
+        placed = join_on_id(records.drop("keyed"), files, "file_id", "inner")
         return storage.replace_parquet(_with_outcomes(placed), lineage_path)
 
 

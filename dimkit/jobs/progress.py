@@ -59,7 +59,8 @@ def pending_batches(
     """The date, the prepared ``records`` and the progress of each pending delivery. Commit each before the next."""
     available = {day: {feed.name: mark} for day, mark in record_marks(records).items()}
     if pending := pending_deliveries(table, available):
-        for day, batch in split_deliveries(prepare(records.where(F.col("load_date").isin(*map(date_literal, pending))))):
+        is_pending = F.col("load_date").isin(*map(date_literal, pending))
+        for day, batch in split_deliveries(prepare(records.where(is_pending))):
             yield day, batch, progress_after(table, day, available[day])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimkit.functions.dates import in_utc
 from dimkit.jobs.curation import curate_feed
 from dimkit.jobs.dimensions import load_dimension
-from dimkit.jobs.facts import fact_table, is_skipped, upsert_sales
+from dimkit.jobs.facts import fact_table, upsert_sales
 from dimkit.jobs.progress import Marks, pending_deliveries, progress_after, rewind
 from dimkit.jobs.raw_zone import archive_files, read_waiting
 from dimkit.model import (
@@ -75,7 +75,11 @@ def load_warehouse(
     marks = _available(spark, zones, multi_line).get(delivery, {}) if delivery else {}
     if delivery and not pending_deliveries(fact_table(spark, zones.table_path(FACT_TABLE)), {delivery: marks}):
         return dict.fromkeys(STAR_TABLES)
-    return _load_raw_zone(spark, zones, in_utc(run_time), delivery, marks, null_safe, upsert_facts, multi_line)
+    run_time = in_utc(run_time)
+    curate_one = partial(_curate_raw, spark, zones, run_time, delivery, dated_sales=upsert_facts, multi_line=multi_line)
+    return _run_jobs(
+        spark, zones, curate_one, run_time.date(), delivery, marks, null_safe=null_safe, upsert_facts=upsert_facts
+    )
 
 
 def load_landed_files(
@@ -135,7 +139,8 @@ def catch_up(
     days = pending()
     for day in days:
         start = datetime.combine(day, time.min)
-        _load_raw_zone(spark, zones, start, day, available[day], null_safe=True, upsert_facts=True, multi_line=multi_line)
+        curate_one = partial(_curate_raw, spark, zones, start, day, dated_sales=True, multi_line=multi_line)
+        _run_jobs(spark, zones, curate_one, day, day, available[day], null_safe=True, upsert_facts=True)
     return days
 
 
@@ -172,23 +177,18 @@ def _available(spark: SparkSession, zones: Zones, multi_line: bool) -> dict[date
     return dict(available)
 
 
-def _load_raw_zone(
+def _curate_raw(
     spark: SparkSession,
     zones: Zones,
     run_time: datetime,
     delivery: date | None,
-    marks: Marks,
-    null_safe: bool,
-    upsert_facts: bool,
+    feed: Feed,
+    *,
+    dated_sales: bool,
     multi_line: bool,
-) -> Commits:
-    def curate_one(feed: Feed) -> None:
-        paths = feed_path(spark, zones.raw, feed), zones.curated_path(feed)
-        dated = upsert_facts and feed is TRANSACTIONS
-        curate_feed(spark, feed, *paths, run_time, delivery=delivery, stamp_delivery=dated, multi_line=multi_line)
-
-    run_date = run_time.date()
-    return _run_jobs(spark, zones, curate_one, run_date, delivery, marks, null_safe=null_safe, upsert_facts=upsert_facts)
+) -> None:
+    paths, dated = (feed_path(spark, zones.raw, feed), zones.curated_path(feed)), dated_sales and feed is TRANSACTIONS
+    curate_feed(spark, feed, *paths, run_time, delivery=delivery, stamp_delivery=dated, multi_line=multi_line)
 
 
 def _curate_sound(records: DataFrame, feed: Feed, curated: str) -> None:
@@ -214,11 +214,13 @@ def _run_jobs(
     def load_one(feed: Feed) -> tuple[str, Commit | None]:
         dimension = DIMENSION_OF[feed]
         paths = zones.curated_path(feed), zones.table_path(dimension.table)
-        return dimension.table, load_dimension(spark, dimension, *paths, run_date, null_safe=null_safe, delivery=delivery)
+        commit = load_dimension(spark, dimension, *paths, run_date, null_safe=null_safe, delivery=delivery)
+        return dimension.table, commit
 
     side_by_side(spark, *(partial(curate_one, feed) for feed in FEEDS))
     commits = dict(side_by_side(spark, *(partial(load_one, feed) for feed in DIMENSION_OF)))
-    if is_skipped(facts, "upsert" if upsert_facts else "skip"):
+    if facts.exists and not upsert_facts:
+        facts.check_files()
         return commits | {FACT_TABLE: None}
     sales = spark.read.parquet(zones.curated_path(TRANSACTIONS))
     dimension_paths = zones.table_path(DIM_PROPERTY.table), zones.table_path(DIM_BROKER.table)

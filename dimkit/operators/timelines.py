@@ -63,7 +63,7 @@ def join_as_of(
 
 
 def join_periods(
-    rows: DataFrame, periods: DataFrame, key: str, day: str, how: str, *, spread_by: str, origin: DataFrame | None = None
+    rows: DataFrame, periods: DataFrame, key: str, day: str, how: str, *, spread_by: str, origin: DataFrame | None
 ) -> DataFrame:
     """A left or inner join to the period of each row's member that holds its ``day``. Periods must not overlap.
 
@@ -72,7 +72,8 @@ def join_periods(
     """
     values = periods.drop(key, "start_date", "end_date").columns
     in_order = F.sort_array(F.collect_list(F.struct("start_date", "end_date", *values)))
-    joined = look_up(rows, periods.groupBy(key).agg(in_order.alias("_all")), key, how, spread_by=spread_by, origin=origin)
+    histories = periods.groupBy(key).agg(in_order.alias("_all"))
+    joined = look_up(rows, histories, key, how, spread_by=spread_by, origin=origin)
     steps = [f"0 AS _at{_TOP_LEVEL}"]
     for level in reversed(range(_TOP_LEVEL)):
         before, further = f"_at{level + 1}", f"_at{level + 1} + {2**level}"

@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from datetime import date, timedelta
+from datetime import date
 from functools import partial, reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from dimkit.functions.dates import utc_day
 from dimkit.functions.documents import json_is_blank, json_records, without_bom
 from dimkit.model import Feed, ddl
 from dimkit.sources import storage
@@ -62,7 +63,7 @@ class SentFile(NamedTuple):
     def load_date(self) -> date:
         """The date of the delivery folder that holds the file, or else the day on which it was written."""
         named = re.findall(r"load_date=(\d{4}-\d\d-\d\d)/", self.path)
-        return date.fromisoformat(named[-1]) if named else date(1970, 1, 1) + timedelta(microseconds=self.written_at)
+        return date.fromisoformat(named[-1]) if named else utc_day(self.written_at)
 
     @property
     def pattern(self) -> str:
@@ -79,7 +80,7 @@ def file_listing(reader: DataFrameReader | DataStreamReader, path: str) -> DataF
     """The fields of a ``SentFile`` for each non-empty file at or below ``path``. No file is opened."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = reader.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(path)
-    return files.select(F.unix_micros("modificationTime"), "path", "_metadata.file_path", "length").toDF(*SentFile._fields)
+    return files.select(F.unix_micros("modificationTime"), "path", "_metadata.file_path", "length")
 
 
 def list_files(spark: SparkSession, path: str) -> list[SentFile]:
@@ -178,7 +179,8 @@ def _curated_columns(feed: Feed, fields: Iterable[tuple[str, Column]]) -> list[C
     columns = dict(zip(map(str.lower, feed.delivery_layout), feed.record_layout))
     sources = {name: [] for name in feed.record_layout}
     for name, value in fields:
-        column = columns.setdefault(name.lower(), f"sent_{name}" if name.lower() in ("", *feed.curated_layout) else name)
+        is_reserved = name.lower() in ("", *feed.curated_layout)
+        column = columns.setdefault(name.lower(), f"sent_{name}" if is_reserved else name)
         sources.setdefault(column, []).append(value.try_cast(feed.record_layout.get(column, "string")))
     defaults = {"row_id": F.col("_first_id") + F.col("_place"), "load_date": F.col("_delivered")}
     nothing = F.lit(None).cast("string")

@@ -70,7 +70,8 @@ def read_lines(spark: SparkSession, path: str) -> Iterator[str]:
     codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(filesystem.getConf())
     codec, stream = codecs.getCodec(location), filesystem.open(location)
     try:
-        text = getattr(spark._jvm, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        stream = codec.createInputStream(stream) if codec else stream
+        text = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
         for line in iter(getattr(spark._jvm, "java.io.BufferedReader")(text).readLine, None):
             yield line.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     finally:

@@ -123,6 +123,12 @@ class VersionedTable:
         head = self._required_head()
         return self._scan(head.layers, head.layout)
 
+    def check_files(self) -> None:
+        """Raise ``UnreadableTable`` if a layer is missing, so that a damaged table never passes for a loaded one."""
+        for layer in map(self._layer_path, self._layers):
+            if not storage.exists(self.spark, layer):
+                raise UnreadableTable(f"{self.path} has lost {layer}")
+
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote, with their notes."""
         return self._scan(commit.layers[-1:], commit.layout | commit.notes)

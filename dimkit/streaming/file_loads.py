@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimkit.functions.dates import utc_day
 from dimkit.model import BROKERS, DIM_BROKER
 from dimkit.operators.curation import keyed_records
 from dimkit.operators.dedupe import latest_per_key
@@ -25,7 +25,8 @@ _RECEIPT = re.compile(r"at(-?\d+)_id(-?\d+)_")
 def receipted_name(landed_at: Column, file_id: Column, name: Column) -> Column:
     """The name under which a receiver can hand on a file together with its landing time and its id."""
     since_1970 = F.timestamp_diff("microsecond", F.expr("timestamp_ntz'1970-01-01'"), landed_at)
-    return F.format_string("at%d_id%d_%s", since_1970, file_id, F.regexp_replace(F.right(name, F.lit(100)), r"[^\w.]", "-"))
+    harmless = F.regexp_replace(F.right(name, F.lit(100)), r"[^\w.]", "-")
+    return F.format_string("at%d_id%d_%s", since_1970, file_id, harmless)
 
 
 def load_broker_files(
@@ -68,7 +69,7 @@ def _last_lines(spark: SparkSession, files: Sequence[SentFile]) -> DataFrame:
     described = []
     for load, file in enumerate(files):
         landed_at, file_id, *_ = *_landing(file), None
-        described.append((file.uri.rpartition("/")[2], load, date(1970, 1, 1) + timedelta(microseconds=landed_at), file_id))
+        described.append((file.uri.rpartition("/")[2], load, utc_day(landed_at), file_id))
     layout = {"file_name": "string", "load": "bigint", "start_date": "date", "file_id": "bigint"}
     lines = keyed_records(read_csv_files(spark, BROKERS, [file.pattern for file in files]), BROKERS)
     last = latest_per_key(lines, ["file_name", BROKERS.key], ["position"]).select("file_name", *BROKERS.columns)

@@ -83,8 +83,9 @@ def match_sales_to_listings(
     """
 
     def match(batch: Batch) -> None:
-        sales = batch.records(TRANSACTIONS).selectExpr("true AS is_sale", *ARRIVAL, "property_id", "sale_price AS price")
-        listings = batch.records(LISTINGS).selectExpr("false", *ARRIVAL, "property_id", "price")
+        shared = [*ARRIVAL, "property_id"]
+        sales = batch.records(TRANSACTIONS).selectExpr("true AS is_sale", *shared, "sale_price AS price")
+        listings = batch.records(LISTINGS).selectExpr("false", *shared, "price")
         log = batch.append_once(records_path, sales.union(listings).dropna(subset="property_id").distinct())
         new = log.written_by(log.head)
         pairs = _pairs(new, _delivered_near(log.read(), new, max_days), max_days)

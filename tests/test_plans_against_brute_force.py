@@ -242,7 +242,8 @@ def in_landing_order(data_dir):
 
 def test_record_lineage(spark, data_dir):
     seen, records, kept = set(), [], {}
-    for file, feed in ((file, feed) for file in in_landing_order(data_dir) for feed in FEEDS if feed.name == file["feed"]):
+    files = [(file, feed) for file in in_landing_order(data_dir) for feed in FEEDS if feed.name == file["feed"]]
+    for file, feed in files:
         body, key = file["body"], feed.delivered_key.lower()
         if feed.file_format == "csv":
             keyed, ids = key in brute_force.csv_lines(body)[0], [row[0] for row in brute_force.csv_rows(body, [key])]
@@ -278,7 +279,8 @@ def assert_one_load_per_broker_file(spark, data_dir):
                 for row in current:
                     row.update(end_date=file["landed_at"].date(), is_current="N")
                 validity = {"start_date": file["landed_at"].date(), "end_date": OPEN_END, "is_current": "Y"}
-                versions.append({"broker_key": highest + len(versions) + 1, **line, **validity, "file_id": file["file_id"]})
+                ids = {"broker_key": highest + len(versions) + 1, "file_id": file["file_id"]}
+                versions.append(ids | line | validity)
 
     def histories(rows):
         by_member = grouped(sorted(rows, key=lambda row: row[0]), lambda row: row[1])

@@ -99,7 +99,8 @@ def test_a_repeated_upsert_keeps_newer_corrections(spark, zones, tmp_path):
     send(tmp_path / "march/listing/a.json", [])
     march = Zones(str(tmp_path / "march"), zones.curated, zones.analytics)
     report = load_report(spark, march, load_warehouse(spark, march, datetime(2025, 3, 2), upsert_facts=True))
-    assert rows_of(report.where("table_name = 'fact_sales'"), "row_count", "added_rows", "updated_rows") == {(4, 2, 1): 1}
+    facts = report.where("table_name = 'fact_sales'").first()
+    assert (facts.row_count, facts.added_rows, facts.updated_rows) == (4, 2, 1)
     assert not any(load_warehouse(spark, zones, datetime(2025, 4, 2), upsert_facts=True).values())
     assert prices(spark, zones)["T1"] == "999"
 
@@ -152,8 +153,6 @@ def test_plain_broker_files_create_the_dimension_and_may_reuse_a_name(spark, tmp
     for minute, company in enumerate(["Elm", "Oak"]):
         send(f"{paths[0]}/new brokers (1).csv", f"broker_id,company_name\nB1,Yew\n B1 ,{company}\n", minute)
         load_broker_files(spark, *paths)
-    assert [row[1:] for row in sorted(read_table(spark, paths[-1]).select("broker_key", "company_name", "end_date").collect())] == [
-        ("Elm", MARCH),
-        ("Oak", OPEN_END),
-    ]
+    versions = read_table(spark, paths[-1]).sort("broker_key").select("company_name", "end_date")
+    assert versions.collect() == [("Elm", MARCH), ("Oak", OPEN_END)]
     assert len(list(Path(paths[1]).glob("*.csv"))) == 2
