@@ -22,7 +22,7 @@ _STANDARD_ERRORS = 4.0
 _FEWEST_FOR_EXCEPTION = 5
 # Examples whose smallest so many shingle hashes agree are most likely copies.
 _SKETCH_SIZE = 2
-_INTENSITY_DIGITS = 3
+_LENGTH_POWERS = (0.25, 0.5, 0.75, 1.0)
 
 
 def learn_lexicon(
@@ -116,17 +116,19 @@ def _exceptions(hits: DataFrame, limit: int) -> tuple[str, ...]:
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame, hits: DataFrame, usual_share: float) -> Lexicon:
-    """Fit bias and slope. Each example is weighed as if it had been left out, or it would vouch for itself."""
+    """Fit how matches become a score. Each example is weighed as if it had been left out, lest it vouch for itself."""
     left_out = _weight(F.col("in_toxic") - F.col("toxic"), F.col("in_all") - 1, usual_share)
-    weights = hits.groupBy("example").agg(F.sum(left_out).alias("weight"))
-    level = F.round(intensity(F.coalesce("weight", F.lit(0.0)), F.col("terms")), _INTENSITY_DIGITS)
-    histogram = examples.join(weights, "example", "left").groupBy(level).agg(F.sum("toxic"), F.count("*"))
-    bias, slope = _platt_scaling(*np.array(sorted(histogram.collect()), float).T)
-    return replace(lexicon, bias=bias, slope=slope) if slope > 0 else lexicon
+    weighed = examples.join(hits.groupBy("example").agg(F.sum(left_out).alias("weight")), "example", "left")
+    cell = F.round(F.sqrt(F.zeroifnull("weight")), 2) ** 2, 2 ** F.round(F.log2("terms"), 1)
+    histogram = weighed.groupBy(*cell).agg(F.sum("toxic"), F.count("*")).collect()
+    weight, terms, toxic, total = np.array(sorted(histogram), float).T
+    fits = ((*_platt_scaling(intensity(weight, terms, power), toxic, total), power) for power in _LENGTH_POWERS)
+    _, bias, slope, length_power = min(fits)
+    return replace(lexicon, bias=bias, slope=slope, length_power=length_power) if slope > 0 else lexicon
 
 
-def _platt_scaling(levels: np.ndarray, toxic: np.ndarray, total: np.ndarray) -> list[float]:
-    """Logistic regression by Newton's method, on labels softened so that cleanly split classes have a finite slope."""
+def _platt_scaling(levels: np.ndarray, toxic: np.ndarray, total: np.ndarray) -> tuple[float, float, float]:
+    """Loss, bias and slope of a logistic regression, with labels softened so that the slope stays finite."""
     clean = total - toxic
     wanted = toxic * (toxic.sum() + 1) / (toxic.sum() + 2) + clean / (clean.sum() + 2)
     features, fitted = np.stack([np.ones_like(levels), levels]), np.zeros(2)
@@ -134,4 +136,5 @@ def _platt_scaling(levels: np.ndarray, toxic: np.ndarray, total: np.ndarray) ->
         chance = (1 + np.tanh(fitted @ features / 2)) / 2
         curvature = features * (total * chance * (1 - chance)) @ features.T + 1e-9 * np.eye(2)
         fitted += np.linalg.solve(curvature, features @ (wanted - total * chance)) / 2
-    return fitted.tolist()
+    odds = fitted @ features
+    return total @ np.logaddexp(0, odds) - wanted @ odds, *fitted.tolist()

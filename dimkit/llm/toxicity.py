@@ -8,6 +8,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +27,15 @@ class Lexicon:
     """Words or phrases with positive ``weights``. An entry that ends in ``*`` matches whatever follows in that word.
 
     A match inside one of the phrases in ``exceptions`` does not count. The score of a text is the logistic function of
-    ``bias + slope * intensity``; with the defaults, one match of weight 1 in up to a hundred words passes 0.7.
+    ``bias + slope * intensity``; with the defaults, one match of weight 1 in up to a hundred words passes 0.7. The
+    lower ``length_power``, the less a toxic passage is excused by the harmless text around it.
     """
 
     weights: Mapping[str, float]
     exceptions: Collection[str] = ()
     bias: float = -6.0
     slope: float = 100.0
+    length_power: float = 1.0
 
 
 class Hit(NamedTuple):
@@ -77,9 +80,9 @@ class Matcher:
         return automaton
 
 
-def intensity(weight: Column, terms: Column) -> Column:
+def intensity(weight: Column | np.ndarray, terms: Column | np.ndarray, length_power: float) -> Column | np.ndarray:
     """The matched weight normalised by length. The root makes its chance variation alike for all weights."""
-    return F.sqrt(weight / (terms + _PRIOR_TERMS))
+    return (weight / (terms + _PRIOR_TERMS) ** length_power) ** 0.5
 
 
 def toxicity(text: Column, lexicon: Lexicon) -> Column:
@@ -95,7 +98,8 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
         return pa.array(map(weigh, texts.to_pylist()), pa.struct({"weight": pa.float64(), "terms": pa.int64()}))
 
     found = applied_in_slices(weigh_all, text, "struct<weight: double, terms: bigint>")
-    return 1 / (1 + F.exp(-lexicon.bias - lexicon.slope * intensity(found["weight"], found["terms"])))
+    level = intensity(found["weight"], found["terms"], lexicon.length_power)
+    return 1 / (1 + F.exp(-lexicon.bias - lexicon.slope * level))
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
