@@ -5,22 +5,23 @@ gets an anchor, the least hash of the shorter runs inside it, and an anchor belo
 Equal windows have equal anchors. Hence the owners' windows are the only *reference* needed, later windows need only
 *probe* the one shard that holds their anchor, and text whose anchors no other document has is never moved.
 
-Each shard of the reference is compiled into an automaton. The busiest automata are broadcast, within a fixed budget;
-the others are copied to just the tasks that probe them. Hashes only route: a span is removed on the word of an
-automaton alone. A probe can miss and still occur in a document other than the owner, so the windows that missed go
-through another pass, where each is its own anchor.
+Each shard of the reference is compiled into an automaton. The automata of the busiest shards are broadcast, within a
+fixed budget; beyond it a shard is copied to just the tasks that probe it. Hashes only route: a span is removed on the
+word of an automaton alone. A probe can miss and still occur in a document other than the owner, so the windows that
+missed go through another pass, where each is its own anchor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import count, groupby
+from itertools import accumulate, count, groupby
 from math import ceil
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def repeated_spans(
     min_words: int = 50,
     *,
     shard_words: int = 1 << 15,
-    broadcast_bytes: int = 8 << 20,
+    broadcast_bytes: int = 4 << 20,
     anchor_bits: int = 64,
 ) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``spans`` of each document that repeats passages of documents with smaller ids.
@@ -155,48 +156,50 @@ def _match(routed: DataFrame, min_words: int, shard_words: int, broadcast_bytes:
     """Stream each probe through its shard's automaton. A shard with many probes is served by many tasks."""
     reference_words = routed.where("is_reference").agg(F.sum("words")).first()[0] or 1
     routed = routed.withColumn("shard", F.pmod("home", ceil(reference_words / shard_words)))
-    probes = routed.where("NOT is_reference")
-    demand = store(probes.groupBy("shard").agg(F.sum("words").alias("demand")))
-    automata = store(_automata(routed.where("is_reference"))).join(demand, "shard")
-    busiest = _busiest(automata, broadcast_bytes)
-    everywhere = routed.sparkSession.sparkContext.broadcast(busiest)
+    size = F.expr("sum(octet_length(text)) FILTER (WHERE is_reference) AS size")
+    shards = store(routed.groupBy("shard").agg(size, F.expr("sum(words) FILTER (WHERE NOT is_reference) AS demand")))
+    is_broadcast = F.col("shard").isin(_busiest(shards, broadcast_bytes))
+    busiest, others = routed.where(is_broadcast), routed.where(~is_broadcast)
+    automata = routed.sparkSession.sparkContext.broadcast(_packed_automata(busiest.where("is_reference")))
 
     def match_anywhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch[part] for batch in batches for part in slices_of(batch["text"])):
             for shard, rows in groupby(batch.to_pylist(), itemgetter("shard")):
-                yield from _outcomes(everywhere.value[shard], rows, min_words).to_batches()
+                yield from _outcomes(SuffixAutomaton.from_bytes(automata.value[shard]), rows, min_words).to_batches()
 
-    def match_together(rows: pa.Table, shard: pa.Table) -> pa.Table:
-        return _outcomes(shard["automaton"][0].as_py(), rows.to_pylist(), min_words)
+    def match_together(shard: pa.Table) -> pa.Table:
+        is_reference = pc.field("is_reference")
+        return _outcomes(_automaton(shard.filter(is_reference)), shard.filter(~is_reference).to_pylist(), min_words)
 
-    is_broadcast, schema = F.col("shard").isin(list(busiest)), f"{_PASSAGE_TYPES}, end bigint, text string"
     tasks = F.ceil(F.col("demand") / (_PROBES_PER_TASK * shard_words))
-    scattered = probes.where(~is_broadcast).join(demand, "shard").withColumn("task", F.pmod(F.hash(*_PASSAGE), tasks))
-    copied = automata.where(~is_broadcast).withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    met = scattered.groupBy("shard", "task").cogroup(copied.select("shard", "task", "automaton").groupBy("shard", "task"))
-    in_place = probes.where(is_broadcast).sortWithinPartitions("shard")
-    return in_place.mapInArrow(match_anywhere, schema).union(met.applyInArrow(match_together, schema))
+    to_all, to_one = F.sequence(F.lit(0), tasks - 1), F.array(F.pmod(F.hash(*_PASSAGE), tasks))
+    task = F.explode(F.when(F.col("is_reference"), to_all).otherwise(to_one))
+    dealt = others.join(shards, "shard").withColumn("task", task).groupBy("shard", "task")
+    schema = f"{_PASSAGE_TYPES}, end bigint, text string"
+    in_place = busiest.where("NOT is_reference").sortWithinPartitions("shard")
+    return in_place.mapInArrow(match_anywhere, schema).union(dealt.applyInArrow(match_together, schema))
 
 
-def _automata(references: DataFrame) -> DataFrame:
-    def compile_shard(shard: pa.Table) -> pa.Table:
-        packed = SuffixAutomaton.of(text.split() for text in shard["text"].cast(pa.binary()).to_pylist()).to_bytes()
-        return pa.table({"shard": shard["shard"][:1], "automaton": [packed], "size": [len(packed)]})
+def _busiest(shards: DataFrame, budget: int) -> list[int]:
+    """The shards with the most words to stream, as far as their texts fit into ``budget`` bytes."""
+    top = shards.orderBy(F.desc("demand"), "shard").take(_MOST_BROADCAST_SHARDS)
+    return [row.shard for row, spent in zip(top, accumulate(row.size for row in top)) if spent <= budget]
+
 
-    shards = references.select("shard", "text").groupBy("shard")
-    return shards.applyInArrow(compile_shard, "shard bigint, automaton binary, size bigint")
+def _automaton(shard: pa.Table) -> SuffixAutomaton:
+    return SuffixAutomaton.of(text.split() for text in shard["text"].cast(pa.binary()).to_pylist())
 
 
-def _busiest(automata: DataFrame, budget: int) -> dict[int, bytes]:
-    """The automata with the most words to stream, as far as they fit into ``budget`` bytes."""
-    top = automata.orderBy(F.desc("demand"), "shard").select("shard", "size").take(_MOST_BROADCAST_SHARDS)
-    chosen = [row.shard for row, spent in zip(top, np.cumsum([row.size for row in top])) if spent <= budget]
-    return dict(automata.where(F.col("shard").isin(chosen)).select("shard", "automaton").collect())
+def _packed_automata(references: DataFrame) -> dict[int, bytes]:
+    def compile_shard(shard: pa.Table) -> pa.Table:
+        return pa.table({"shard": shard["shard"][:1], "automaton": [_automaton(shard).to_bytes()]})
+
+    return dict(references.groupBy("shard").applyInArrow(compile_shard, "shard bigint, automaton binary").collect())
 
 
-def _outcomes(packed: bytes, probes: Iterable[dict], min_words: int) -> pa.Table:
+def _outcomes(automaton: SuffixAutomaton, probes: Iterable[dict], min_words: int) -> pa.Table:
     """Split the probes into runs of windows that matched, without ``text``, and runs that missed, with it."""
-    automaton, outcomes = SuffixAutomaton.from_bytes(packed), []
+    outcomes = []
     for probe in probes:
         words, first = probe["text"].encode().split(), 0
         lengths = list(automaton.matching_statistics(words))[min_words - 1 :]
