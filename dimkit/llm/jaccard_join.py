@@ -28,13 +28,13 @@ from dimkit.sources.storage import materialize
 _MARGIN_PERCENT = 10
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, strip_sets: int = 256) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, strip_sets: int = 512) -> DataFrame:
     """Link the documents whose ``shingle_set`` has ``100 * intersection >= min_percent * union``.
 
     Gives one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to),
     ``n_links`` (how many other rows it is linked with), ``kept`` and ``row_hash``. One row of each component is kept,
     the one with the least id. A null id ranks last. Repeated rows are linked with each other. Null texts and texts
-    without words are linked with nothing. ``strip_sets`` sets the size of a tile and has no bearing on the result.
+    without words are linked with nothing. ``strip_sets`` bounds the size of a tile and has no bearing on the result.
     """
     if shingle_words < 1 or strip_sets < 1 or not 1 <= min_percent <= 100:
         raise ValueError("shingle_words and strip_sets must be positive, and min_percent from 1 to 100")

@@ -25,6 +25,7 @@ from dimkit.operators.joins import join_on_id
 _SHINGLES_PER_PLACE = 2048
 _SIGNATURE_BITS_PER_SHINGLE = 2
 _NARROWEST_BAND = 1.05
+_FEWEST_PLACES = 32
 
 
 def link_in_tiles(sets: DataFrame, blocks: DataFrame, min_percent: int, strip_sets: int) -> DataFrame:
@@ -45,16 +46,19 @@ def link_in_tiles(sets: DataFrame, blocks: DataFrame, min_percent: int, strip_se
                 roots[np.isin(roots, met)] = met.min()
         return pa.table({"node": nodes, "root": roots, "partners": partners}).filter(partners > 0)
 
-    seats = _seats(blocks, min_percent, strip_sets).join(sets.select("node", "copies", "shingles"), "node")
+    # Wide strips copy the sets less often, but none should outweigh a partition's share of all sets.
+    share = blocks.count() // int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = min(strip_sets, max(share, _FEWEST_PLACES))
+    seats = _seats(blocks, min_percent, places).join(sets.select("node", "copies", "shingles"), "node")
     return seats.groupBy("block", "rows", "columns").applyInArrow(link, "node bigint, root bigint, partners bigint")
 
 
-def _seats(blocks: DataFrame, min_percent: int, strip_sets: int) -> DataFrame:
+def _seats(blocks: DataFrame, min_percent: int, places: int) -> DataFrame:
     """A row for each set in each of its tiles. A tile is a ``block`` and two strips, ``rows`` and ``columns``."""
     band_width = log(max(100 / min_percent, _NARROWEST_BAND)) * (1 + 1e-9)
     members = blocks.withColumn("block", F.explode("blocks")).withColumn("band", F.floor(F.log("size") / band_width))
-    places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
-    bands = members.groupBy("block", "band").agg(F.ceil(places / strip_sets).alias("strips"), F.count("*").alias("sets"))
+    strips = F.ceil(F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE)) / places)
+    bands = members.groupBy("block", "band").agg(strips.alias("strips"), F.count("*").alias("sets"))
     layouts = bands.groupBy("block").agg(
         F.map_from_entries(F.collect_list(F.struct("band", "strips"))).alias("strips"), F.sum("sets").alias("sets")
     )
@@ -85,7 +89,8 @@ def _similar_sets(tile: pa.Table, min_percent: int) -> Iterator[tuple[int, np.nd
         return others[100 * (both - differences) >= min_percent * (both + differences)]
 
     for one, others in _pairs(tile):
-        others = similar(one, others, np.bitwise_count(signatures[others] ^ signatures[one]).sum(axis=1, dtype=np.int64))
+        differing_bits = np.bitwise_count(signatures[others] ^ signatures[one]).sum(axis=1, dtype=np.int64)
+        others = similar(one, others, differing_bits)
         if len(others):
             remainders = remainders or _apart_from_majority(shingles, sizes)
             yield one, similar(one, others, _exact_differences(*remainders, one, others))
