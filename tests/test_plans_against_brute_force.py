@@ -109,15 +109,16 @@ def test_landed_load(spark, data_dir):
         if feed.trimmed:
             by_arrival = [row for file in originals.values() for row in parsed(file, feed) if row[0] and not row[-1]]
             latest[feed] = {row[0].strip(" "): latest[feed][row[0]] for row in by_arrival}
-        expected.append((feed.curated_table, len(latest[feed]), len(latest[feed]), 0))
+        expected.append((feed.curated_table, len(latest[feed]), len(latest[feed]), 0, 0))
     for feed, dimension in [(BROKERS, DIM_BROKER), (LISTINGS, DIM_PROPERTY)]:
         stored = read_rows(data_dir, f"stored_{dimension.table}")
         merged = brute_force.merged_by_delivery(stored, latest[feed].values(), feed, dimension)
         closed = sum(row[-2] == "today" for row in merged)
-        expected.append((dimension.table, len(merged), len(merged) - len(stored), closed))
+        expected.append((dimension.table, len(merged), len(merged) - len(stored), closed, 0))
     written = {row["transaction_id"]: row["updated_date"] for row in read_rows(data_dir, "stored_fact_sales")}
     newer = [key for key, row in latest[TRANSACTIONS].items() if row["landed_at"] >= written.get(key, row["landed_at"])]
-    expected.append(("fact_sales", len({*written, *newer}), len(newer), 0))
+    added, updated = len(newer - written.keys()), len(newer & written.keys())
+    expected.append(("fact_sales", len(written) + added, added, 0, updated))
     assert_same_rows(warehouse.warehouse_landed_load(spark, data_dir).collect(), expected)
 
 
