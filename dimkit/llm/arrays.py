@@ -26,11 +26,13 @@ def slices_of(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts, len(values)]))
 
 
-def applied_in_slices(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
+def applied_in_slices(
+    function: Callable[[pa.Array], pa.Array], values: Column, result_type: str, size: int = SLICE_BYTES
+) -> Column:
     """``function`` as an Arrow UDF. Spark cuts batches by rows, so it is called on ``slices_of`` each."""
 
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in slices_of(batch)])
+        return pa.concat_arrays([function(batch[part]) for part in slices_of(batch, size)])
 
     return F.arrow_udf(in_slices, result_type)(values)
 

@@ -36,9 +36,12 @@ _LEARNING_STEPS = 400
 _LEARNING_RATE = 0.1
 _STRETCH_BYTES = 256
 _READING_RATE = 0.05
+# The text's own mixer hears the refined sum and these predictors, as log odds in one byte each.
+_HEARD = [0, 1, 3]
+_ODDS_STEP = 1 / 8
 # Sized so that the arrays in hand stay in the processor's cache.
 _GRAMS_AT_ONCE = 2048
-_TEXTS_AT_ONCE = 12
+_TEXTS_AT_ONCE = 16
 
 # Counts are kept per half byte, in a binary tree whose node n has the children 2n and 2n + 1.
 _PATHS = (np.arange(16, 32) >> np.arange(4, -1, -1)[:, None]).astype(np.int64)
@@ -62,13 +65,10 @@ class Mixer(NamedTuple):
         return mixed, cells, mixed + np.sign(mixed) * self.corrections.take(cells)
 
 
-def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of ``texts`` with A-Z lower-cased, and how many each has: one per byte and one for its end."""
-    data, offsets = bytes_of(pc.ascii_lower(texts), before=_EDGE * 7, after=_EDGE)
-    inside = np.ones(len(data) - 7, bool)
-    inside[ranges(offsets[1:-1] - 7, np.full(len(texts) - 1, 7))] = False
-    grams = np.ndarray(len(inside), ">i8", data, strides=(1,)) & (256 ** (max(ORDERS) + 1) - 1)
-    return grams[inside], np.diff(offsets) - 7
+def grams_of(texts: pa.Array) -> np.ndarray:
+    """The grams of ``texts`` with A-Z lower-cased: one per byte, and one for the end of each text."""
+    grams, starts, lengths = _framed_grams(texts)
+    return np.delete(grams, ranges((starts + lengths)[:-1], np.diff(starts) - lengths[:-1]))
 
 
 def contexts_of(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,16 +108,22 @@ def learn_mixer(trees: np.ndarray, grams: np.ndarray, occurrences: np.ndarray) -
 
 def code_lengths(trees: np.ndarray, mixer: Mixer, texts: pa.Array) -> np.ndarray:
     """The bits that the model needs for each text and its end."""
-    grams, lengths = grams_of(texts)
-    encoded = pa.array(grams).dictionary_encode()
-    inputs = _reading_inputs(trees, mixer, encoded.dictionary.to_numpy())
-    rows, starts = np.append(encoded.indices.to_numpy(), np.int32(len(inputs) - 1)), np.cumsum(lengths) - lengths
+    grams, starts, lengths = _framed_grams(texts)
+    grams = pa.array(grams).dictionary_encode()
+    inputs, rows = _reading_inputs(trees, mixer, grams.dictionary.to_numpy()), grams.indices.to_numpy()
     bits, by_length = np.zeros(len(texts)), np.argsort(-lengths)
     for group in np.array_split(by_length, ceil(len(texts) / _TEXTS_AT_ONCE)):
         bits[group] = _read(inputs, rows, starts[group], lengths[group]) / log(2)
     return bits
 
 
+def _framed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The grams, where those of each text start, and how many it has. Between two texts lie a few that mean nothing."""
+    data, offsets = bytes_of(pc.ascii_lower(texts), before=_EDGE * 7, after=_EDGE)
+    grams = np.ndarray(len(data) - 7, ">i8", data, strides=(1,)) & (256 ** (max(ORDERS) + 1) - 1)
+    return grams, offsets[:-1], np.diff(offsets) - 7
+
+
 def _predict(trees: np.ndarray, grams: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The log odds by predictor, bit and gram, and the gates by bit and gram."""
     contexts, halves = contexts_of(grams, len(trees).bit_length() - 1)
@@ -131,25 +137,27 @@ def _predict(trees: np.ndarray, grams: np.ndarray, left_out: int = 0) -> tuple[n
 
 
 def _reading_inputs(trees: np.ndarray, mixer: Mixer, grams: np.ndarray) -> np.ndarray:
-    """For each gram the refined and the predictors' log odds of its 8 bits. A last row costs nothing and pads texts."""
-    inputs = np.zeros((len(grams) + 1, 8 * (1 + len(ORDERS))), np.float32)
-    inputs[-1, :8] = 100 * _CERTAINTY
+    """For each gram, the refined log odds of its 8 bits and then those of the predictors that are ``_HEARD``."""
+    parts = []
     for start in range(0, len(grams), _GRAMS_AT_ONCE):
-        part = slice(start, min(start + _GRAMS_AT_ONCE, len(grams)))
-        odds, gates = _predict(trees, grams[part])
-        inputs[part, :8], inputs[part, 8:] = mixer.mix(odds, gates)[2].T, odds.reshape(8 * len(ORDERS), -1).T
-    return inputs
+        odds, gates = _predict(trees, grams[start : start + _GRAMS_AT_ONCE])
+        heard = np.concatenate([mixer.mix(odds, gates)[2], *odds[_HEARD]])
+        parts.append(np.rint(heard / _ODDS_STEP).clip(-127, 127).astype(np.int8).T.copy())
+    return np.concatenate(parts)
 
 
 def _read(inputs: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Read some texts side by side, longest first, each with weights of its own. Gives their costs in nats."""
-    own_bit = np.tile(np.eye(8, dtype=np.float32), (1 + len(ORDERS), 1))
+    own_bit = np.tile(np.eye(8, dtype=np.float32), (1 + len(_HEARD), 1)) * _ODDS_STEP
     weights = np.repeat(np.eye(len(own_bit), 8, dtype=np.float32)[None], len(starts), axis=0)
     squares, nats = np.full_like(weights, 1000), np.zeros(len(starts))
+    places = starts[:, None] + np.arange(_STRETCH_BYTES)
     for done in range(0, lengths[0], _STRETCH_BYTES):
-        going, places = np.count_nonzero(lengths > done), done + np.arange(_STRETCH_BYTES)
-        odds = inputs.take(rows[np.where(places < lengths[:going, None], starts[:going, None] + places, -1)], axis=0)
-        surprise = 1 + np.exp(-np.clip(odds @ weights[:going], -_CERTAINTY, _CERTAINTY))
+        going = np.count_nonzero(lengths > done)
+        odds = inputs.take(rows.take(places[:going] + done, mode="clip"), axis=0).astype(np.float32)
+        surprise = 1 + np.exp(np.clip(odds @ (weights[:going] * -_ODDS_STEP), -_CERTAINTY, _CERTAINTY))
+        for ending in range(np.count_nonzero(lengths >= done + _STRETCH_BYTES), going):
+            surprise[ending, lengths[ending] - done :] = 1
         nats[:going] += np.log(surprise).reshape(going, -1).sum(axis=1)
         _descend(weights[:going], squares[:going], odds.swapaxes(1, 2) @ (1 - 1 / surprise) * own_bit, _READING_RATE)
     return nats

@@ -56,17 +56,17 @@ def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def bits_of(texts: pa.Array) -> pa.Array:
         return pa.array(code_lengths(model.trees.value, model.mixer, texts))
 
+    # Each distinct gram of a slice is looked up once, so larger slices save work.
+    coded = docs.withColumn("score", applied_in_slices(bits_of, F.col("text"), "double", 4 * SLICE_BYTES))
     bits = F.col("score")
-    return docs.withColumn("score", applied_in_slices(bits_of, F.col("text"), "double")).withColumns(
-        {"score": -bits * log10(2), "bits_per_byte": bits / (F.octet_length(whole_text()) + 1)}
-    )
+    return coded.withColumns({"score": -bits * log10(2), "bits_per_byte": bits / (F.octet_length(whole_text()) + 1)})
 
 
 def _gram_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch["text"] for batch in batches):
             for part in slices_of(texts, 2 * SLICE_BYTES):
-                yield pa.record_batch(list(np.unique_counts(grams_of(texts[part])[0])), ["gram", "occurrences"])
+                yield pa.record_batch(list(np.unique_counts(grams_of(texts[part]))), ["gram", "occurrences"])
 
     counted = docs.select("text").mapInArrow(count, "gram bigint, occurrences bigint")
     return counted.groupBy("gram").agg(F.sum("occurrences").alias("occurrences"))
