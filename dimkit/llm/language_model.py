@@ -7,8 +7,9 @@ weights are averaged. The model has a fixed greatest size and is broadcast; scor
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, log10
 
 import numpy as np
@@ -28,9 +29,23 @@ _CONTEXTS_PER_BLOCK = 1 << 12
 
 @dataclass(frozen=True)
 class LanguageModel:
-    trees: Broadcast[np.ndarray]
+    table: Broadcast[bytes]
     mixer: Mixer
 
+    @property
+    def trees(self) -> np.ndarray:
+        return np.frombuffer(self.table.value, np.uint16).reshape(-1, 32)
+
+
+@dataclass(frozen=True)
+class _Deflated:
+    """Pickles an array compressed and unpickles as its bytes, since Spark keeps broadcasts on disk as they are."""
+
+    array: np.ndarray
+
+    def __reduce__(self) -> tuple:
+        return zlib.decompress, (zlib.compress(self.array, 1), zlib.MAX_WBITS, self.array.nbytes)
+
 
 def train_language_model(docs: DataFrame, max_table_bits: int = 20) -> LanguageModel:
     """Learn from every row of ``docs``; a repeated row counts each time, and a null text as an empty one.
@@ -42,8 +57,9 @@ def train_language_model(docs: DataFrame, max_table_bits: int = 20) -> LanguageM
     with workspace(spark, "grams") as store:
         grams = store(_gram_counts(docs))
         distinct = grams.count()
-        trees = spark.sparkContext.broadcast(_trees(grams, min(max_table_bits, (16 * distinct + 1).bit_length())))
-        return LanguageModel(trees, _mixer(grams, distinct, trees) if distinct else Mixer.untrained())
+        trees = _trees(grams, min(max_table_bits, (16 * distinct + 1).bit_length()))
+        model = LanguageModel(spark.sparkContext.broadcast(_Deflated(trees)), Mixer.untrained())
+        return replace(model, mixer=_mixer(grams, distinct, model)) if distinct else model
 
 
 def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -54,7 +70,7 @@ def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def bits_of(texts: pa.Array) -> pa.Array:
-        return pa.array(code_lengths(model.trees.value, model.mixer, texts))
+        return pa.array(code_lengths(model.trees, model.mixer, texts))
 
     # Each distinct gram of a slice is looked up once, so larger slices save work.
     coded = docs.withColumn("score", applied_in_slices(bits_of, F.col("text"), "double", 4 * SLICE_BYTES))
@@ -95,10 +111,10 @@ def _trees(grams: DataFrame, table_bits: int) -> np.ndarray:
     return trees.reshape(-1, 32)
 
 
-def _mixer(grams: DataFrame, distinct: int, trees: Broadcast[np.ndarray]) -> Mixer:
+def _mixer(grams: DataFrame, distinct: int, model: LanguageModel) -> Mixer:
     def learn(share: pa.Table) -> pa.Table:
         share = share.sort_by("order")
-        mixer = learn_mixer(trees.value, share["gram"].to_numpy(), share["occurrences"].to_numpy())
+        mixer = learn_mixer(model.trees, share["gram"].to_numpy(), share["occurrences"].to_numpy())
         values = np.append(*mixer)
         return pa.table({"place": np.arange(len(values)), "value": values})
 
@@ -106,5 +122,5 @@ def _mixer(grams: DataFrame, distinct: int, trees: Broadcast[np.ndarray]) -> Mix
     shares = shuffled.withColumn("learner", F.pmod("order", ceil(distinct / _GRAMS_PER_LEARNER))).groupBy("learner")
     means = shares.applyInArrow(learn, "place bigint, value float").groupBy("place").avg("value")
     values = np.array([value for _, value in sorted(means.collect())], np.float32)
-    weights = Mixer.untrained().weights
+    weights = model.mixer.weights
     return Mixer(values[: weights.size].reshape(weights.shape), values[weights.size :])

@@ -24,7 +24,7 @@ def model(spark, texts):
 
 
 def bits(model, texts):
-    return code_lengths(model.trees.value, model.mixer, pa.array(texts, pa.string()))
+    return code_lengths(model.trees, model.mixer, pa.array(texts, pa.string()))
 
 
 def test_unseen_prose_is_far_likelier_than_its_shuffled_letters(model, texts):
@@ -60,7 +60,7 @@ def test_a_score_depends_on_its_own_text_alone(spark, model, texts):
 
 def test_training_does_not_depend_on_the_partitioning(spark, model, texts):
     again = train_language_model(documents(spark, [*ODD_ROWS, *enumerate(texts[30:])], partitions=1))
-    assert np.array_equal(again.trees.value, model.trees.value)
+    assert np.array_equal(again.trees, model.trees)
     assert np.array_equal(again.mixer.weights, model.mixer.weights)
 
 
