@@ -32,11 +32,19 @@ def applied_in_slices(
     """``function`` as an Arrow UDF. Spark cuts batches by rows, so it is called on ``slices_of`` each."""
 
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(batch[part]) for part in slices_of(batch, size)])
+        result = pa.concat_arrays([function(batch[part]) for part in slices_of(batch, size)])
+        release_memory()
+        return result
 
     return F.arrow_udf(in_slices, result_type)(values)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would keep it from the stages to come."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bytes_of(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of ``texts`` end to end, each framed as given, and the offsets of their bounds."""
     framed = pc.binary_join_element_wise(before, texts.cast(pa.binary()).fill_null(b""), after, b"")

@@ -17,7 +17,7 @@ import pandas as pd
 from dimkit.llm.arrays import GOLDEN
 
 _NEVER = np.iinfo(np.int32).max
-_CACHE_BITS = 21
+_CACHE_BITS = 20
 
 
 class MergeJunctions:

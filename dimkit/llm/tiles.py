@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.llm.arrays import offsets_of, ranges
+from dimkit.llm.arrays import SLICE_BYTES, offsets_of, ranges, release_memory
 from dimkit.operators.joins import join_on_id
 
 # A set takes up one more place in its strip for every so many shingles.
@@ -44,6 +44,8 @@ def link_in_tiles(sets: DataFrame, blocks: DataFrame, min_percent: int, strip_se
             if (roots[others] != roots[one]).any():
                 met = np.append(roots[others], roots[one])
                 roots[np.isin(roots, met)] = met.min()
+        if tile.nbytes > SLICE_BYTES:
+            release_memory()
         return pa.table({"node": nodes, "root": roots, "partners": partners}).filter(partners > 0)
 
     # Wide strips copy the sets less often, but none should outweigh a partition's share of all sets.

@@ -11,13 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.llm.arrays import applied_in_slices
+from dimkit.llm.arrays import SLICE_BYTES, applied_in_slices
 from dimkit.llm.columns import whole_text
 from dimkit.llm.piece_model import PieceModel
 from dimkit.llm.piece_transducer import PieceTransducer
+from dimkit.llm.workspace import limit_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+# A lattice takes some forty times the memory of its text.
+_LATTICE_BYTES = SLICE_BYTES // 4
+
 
 def load_transducer(model_path: str | None = None) -> PieceTransducer:
     """Compile a model file, by default the ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names."""
@@ -37,7 +41,8 @@ def encode(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
         ids = transducer.encode(texts)
         return pa.StructArray.from_arrays([ids, pc.equal(transducer.decode(ids), texts)], ["ids", "same"])
 
-    encoded = applied_in_slices(there_and_back, whole_text(), "struct<ids: array<int>, same: boolean>")
+    limit_batches(docs.sparkSession)
+    encoded = applied_in_slices(there_and_back, whole_text(), "struct<ids: array<int>, same: boolean>", _LATTICE_BYTES)
     both = F.col("token_ids")
     return docs.withColumn("token_ids", encoded).withColumns(
         {"token_ids": both["ids"], "n_tokens": F.size(both["ids"]).cast("bigint"), "round_trip": both["same"]}
@@ -46,6 +51,7 @@ def encode(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
 
 def decode(encoded: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """Add the ``text`` that each row's ``token_ids`` stand for. Null gives an empty text, and no id is an error."""
+    limit_batches(encoded.sparkSession)
     return encoded.withColumn("text", applied_in_slices(transducer.decode, F.col("token_ids"), "string"))
 
 

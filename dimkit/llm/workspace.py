@@ -14,6 +14,16 @@ from dimkit.sources.storage import create_parquet, scratch_space
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time from now on, unless the session has a limit of its own.
+
+    The usual ten thousand documents would be held several times over, on both sides and outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 @contextmanager
@@ -23,6 +33,7 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     A lost executor costs only the current pass. Nothing needs the shuffle files of a pass once its table is written,
     so they are freed at once, and the disks have to hold the largest pass instead of all of them.
     """
+    limit_batches(spark)
     numbers = count()
     with scratch_space(spark, label) as folder, settings(spark, _FREE_SHUFFLES):
         yield lambda rows: create_parquet(rows, f"{folder}/{next(numbers)}")
