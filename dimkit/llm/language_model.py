@@ -73,7 +73,7 @@ def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.array(code_lengths(model.trees, model.mixer, texts))
 
     # Each distinct gram of a slice is looked up once, so larger slices save work.
-    coded = docs.withColumn("score", applied_in_slices(bits_of, F.col("text"), "double", 4 * SLICE_BYTES))
+    coded = docs.withColumn("score", applied_in_slices(bits_of, F.col("text"), "double", 2 * SLICE_BYTES))
     bits = F.col("score")
     return coded.withColumns({"score": -bits * log10(2), "bits_per_byte": bits / (F.octet_length(whole_text()) + 1)})
 

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimkit.llm.arrays import SLICE_BYTES, applied_in_slices, offsets_of, slices_of, word_hashes
+from dimkit.llm.columns import named
 from dimkit.llm.decisions import packed
+from dimkit.llm.workspace import workspace
 from dimkit.sources.storage import materialize
 
 _END_TOKEN = 0
@@ -29,7 +31,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (batch["text"] for batch in batches):
-            for part in slices_of(texts, 4 * SLICE_BYTES):
+            for part in slices_of(texts, 2 * SLICE_BYTES):
                 yield pa.record_batch(list(np.unique_counts(_tokens(texts[part])[0])), ["token", "count"])
 
     counted = docs.select("text").mapInArrow(count, "token bigint, count bigint")
@@ -50,9 +52,6 @@ def with_unigram_scores(
     common = gains.where(is_common).select("token", "gain").toArrow()
     lookup = docs.sparkSession.sparkContext.broadcast(pd.Series(common["gain"].to_numpy(), common["token"].to_numpy()))
     rows = packed(docs.withColumn("text", _common_part(lookup)), {"number": F.monotonically_increasing_id()})
-    rows = materialize(rows, "tokens")
-    rare = rows.select("number", F.explode("doc.text.others").alias("token")).join(gains.where(~is_common), "token")
-    found = rare.groupBy("number").agg(F.count("*").alias("known"), F.sum("gain").alias("gain"))
     unseen = log10(smoothing / (total + smoothing * (distinct + 1)))
     scores = {
         "n_tokens": F.col("doc.text.tokens"),
@@ -61,7 +60,11 @@ def with_unigram_scores(
         "base_score": F.col("doc.text.tokens") * unseen + F.col("doc.text.gain") + F.coalesce("gain", F.lit(0.0)),
     }
     kept = [F.col("doc")[name].alias(name) for name in docs.drop("text", *scores).columns]
-    return rows.join(found, "number", "left").select(*kept, *(score.alias(name) for name, score in scores.items()))
+    with workspace(docs.sparkSession, "tokens") as store:
+        rows = store(rows)
+        rare = rows.select("number", F.explode("doc.text.others").alias("token")).join(gains.where(~is_common), "token")
+        found = rare.groupBy("number").agg(F.count("*").alias("known"), F.sum("gain").alias("gain"))
+        return materialize(rows.join(found, "number", "left").select(*kept, *named(scores)), "scores")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
