@@ -13,9 +13,9 @@ from typing import NamedTuple
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Field numbers and values of the file format's protocol buffer messages.
-_PIECE, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECE, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _SPELLING, _SCORE, _KIND = 1, 2, 3
-_ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
+_ALGORITHM, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _ADDS_SPACE, _TRIMS_SPACES, _MARKS_SPACES = 2, 3, 4, 5
 _UNIGRAM, _BPE = 1, 2
 
@@ -43,6 +43,7 @@ class PieceModel:
 
     pieces: tuple[Piece, ...]
     merges: bool
+    character_map: bytes
     adds_space: bool
     trims_spaces: bool
 
@@ -50,22 +51,22 @@ class PieceModel:
     def from_bytes(cls, content: bytes) -> PieceModel:
         """Raises ``ValueError`` for a model that needs a feature which the transducer lacks."""
         model = list(_fields(content))
-        trainer, normaliser = (dict(_fields(dict(model).get(part, b""))) for part in (_TRAINER, _NORMALISER))
+        parts = (dict(model).get(part, b"") for part in (_TRAINER, _NORMALISER, _DENORMALISER))
+        trainer, normaliser, denormaliser = (dict(_fields(part)) for part in parts)
         unknown = trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode())
         pieces = tuple(_piece(dict(_fields(value)), unknown) for number, value in model if number == _PIECE)
         algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
         obstacles = {
             "an algorithm other than BPE or unigram": algorithm not in (_UNIGRAM, _BPE),
-            "no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "unmarked spaces": not normaliser.get(_MARKS_SPACES, True),
-            "a character map": normaliser.get(_CHARACTER_MAP),
+            "a character map for decoding": denormaliser.get(_CHARACTER_MAP),
             "user-defined or unused pieces": any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces),
         }
         if found := [obstacle for obstacle, present in obstacles.items() if present]:
             raise ValueError(f"cannot compile a model with {', '.join(found)}")
         adds_space, trims_spaces = (bool(normaliser.get(flag, True)) for flag in (_ADDS_SPACE, _TRIMS_SPACES))
-        return cls(pieces, algorithm == _BPE, adds_space, trims_spaces)
+        return cls(pieces, algorithm == _BPE, normaliser.get(_CHARACTER_MAP, b""), adds_space, trims_spaces)
 
 
 def _piece(fields: dict[int, int | bytes], unknown: bytes) -> Piece:

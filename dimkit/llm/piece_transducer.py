@@ -1,10 +1,11 @@
 """A SentencePiece model compiled to a weighted transducer from bytes to piece ids.
 
-It is a cascade. The normaliser is a few deterministic rewrites. The pieces form a tree of byte arcs, and from each
-state that spells a piece an arc leads back to the root with its id and weight. Byte fallback covers the characters
-that have no piece. Composing an input with these gives a lattice, and its encoding is the shortest path in the tropical
-semiring, where weights add up along a path and the least sum wins. A unigram piece weighs its negative log
-probability. A BPE piece weighs 1, or infinity after a piece that merging would not have left beside it.
+It is a cascade, which starts with the ``piece_normaliser``. The pieces form a tree of byte arcs, and from each state
+that spells a piece an arc leads back to the root with its id and weight. Byte fallback covers the characters that have
+no piece; a model without it gives one unknown piece for each run of them. Composing an input with these gives a
+lattice, and its encoding is the shortest path in the tropical semiring, where weights add up along a path and the
+least sum wins. A unigram piece weighs its negative log probability. A BPE piece weighs 1, or infinity after a piece
+that merging would not have left beside it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ import pyarrow.compute as pc
 
 from dimkit.llm.arrays import binaries, bytes_of, offsets_of, ranges
 from dimkit.llm.merge_junctions import MergeJunctions
-from dimkit.llm.piece_model import SPACE_MARK, Kind, PieceModel
+from dimkit.llm.piece_model import Kind, PieceModel
+from dimkit.llm.piece_normaliser import PieceNormaliser
+
+# In a unigram model, a character without a piece scores this much lower than the least likely piece.
+_UNKNOWN_PENALTY = 10.0
 
 
 class PieceTransducer:
@@ -27,10 +32,16 @@ class PieceTransducer:
     def __init__(self, model: PieceModel):
         pieces = model.pieces
         ids = {piece.surface.decode(): number for number, piece in enumerate(pieces) if piece.kind is Kind.NORMAL}
-        scores = np.array([piece.score for piece in pieces])
-        self._rewrites = _rewrites(model)
+        by_byte = {piece.surface[0]: number for number, piece in enumerate(pieces) if piece.kind is Kind.BYTE}
+        # A byte that has no piece goes through the lattice under an id beyond the model's.
+        self._size = len(pieces)
+        self._fallback = np.array([by_byte.get(byte, self._size + byte) for byte in range(256)], np.int32)
+        scores = np.pad([piece.score for piece in pieces], (0, 256))
+        opens_character = np.arange(256) >> 6 != 0b10
+        scores[self._fallback] = opens_character * (scores[list(ids.values())].min() - _UNKNOWN_PENALTY)
+        self._normaliser = PieceNormaliser(model)
         self._junctions = MergeJunctions(ids, scores) if model.merges else None
-        self._weights = np.ones(len(pieces)) if model.merges else -scores
+        self._weights = np.ones(len(scores)) if model.merges else -scores
         arcs, outputs = {}, {}
         self._within_piece = np.zeros(1 << 16, bool)
         for number in self._junctions.reachable if self._junctions else ids.values():
@@ -42,8 +53,6 @@ class PieceTransducer:
         self._arcs = pd.Index(list(arcs), dtype=np.int64)
         self._outputs = np.array([outputs.get(state, -1) for state in range(len(arcs) + 1)], np.int32)
         self._is_character = np.isin(range(len(pieces)), [number for text, number in ids.items() if len(text) == 1])
-        by_byte = sorted((piece.surface, number) for number, piece in enumerate(pieces) if piece.kind is Kind.BYTE)
-        self._fallback = np.array([number for _, number in by_byte], np.int32)
         self._unknown = [piece.kind for piece in pieces].index(Kind.UNKNOWN)
         added = b" " if model.adds_space or model.trims_spaces else b""
         openings = [piece.surface.removeprefix(added if piece.kind is Kind.NORMAL else b"") for piece in pieces]
@@ -51,26 +60,26 @@ class PieceTransducer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The lattice falls apart wherever no piece spans two bytes, so each distinct segment is solved only once."""
-        for pattern, replacement in self._rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        data, offsets = bytes_of(texts)
+        data, offsets = bytes_of(self._normaliser(texts))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._within_piece[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = binaries(data, cuts).dictionary_encode()
         paths = self._shortest_paths(*bytes_of(segments.dictionary)).take(segments.indices)
-        return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, offsets)), paths.values)
+        bounds, ids = paths.offsets.take(np.searchsorted(cuts, offsets)), paths.values
+        if self._fallback.max() >= self._size:
+            bounds, ids = self._with_unknowns(bounds.to_numpy(), ids.to_numpy())
+        return pa.ListArray.from_arrays(bounds, ids)
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         """Ids that the model lacks read as the unknown piece, and each byte that is not valid UTF-8 as U+FFFD."""
-        size = len(self._weights)
         ids = encoded.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
+        ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown)
         offsets = offsets_of(encoded.value_lengths().fill_null(0).to_numpy())
         visible = np.append(np.flatnonzero(pc.binary_length(self._surfaces).to_numpy()[ids]), len(ids))
         opening = visible[np.searchsorted(visible, offsets[:-1])]
-        ids[opening[opening < offsets[1:]]] += size
+        ids[opening[opening < offsets[1:]]] += self._size
         data, bounds = bytes_of(self._surfaces.take(ids))
         texts = binaries(data, bounds[offsets])
         try:
@@ -79,6 +88,13 @@ class PieceTransducer:
             mend = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
             return pa.array([text.decode(errors="surrogateescape").translate(mend) for text in texts.to_pylist()])
 
+    def _with_unknowns(self, bounds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Turn each text's runs of bytes without a piece into one unknown piece each."""
+        lacking = ids >= self._size
+        continues = np.append(lacking & np.roll(lacking, 1), False)
+        continues[bounds] = False
+        return offsets_of(~continues)[bounds], np.where(lacking, self._unknown, ids)[~continues[:-1]]
+
     def _compose(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
         """The lattice's arcs as start, end and piece. ``room`` is how many bytes each position has in its segment."""
         starts = np.flatnonzero(room).astype(np.int32)
@@ -123,11 +139,3 @@ class PieceTransducer:
             nodes = before[nodes]
             nodes = nodes[column[nodes] > 0]
         return pa.ListArray.from_arrays(offsets_of(on_path)[offsets_of(lengths + 1)], last[on_path])
-
-
-def _rewrites(model: PieceModel) -> list[tuple[str, str]]:
-    """The normaliser. Pieces are compiled with plain spaces, so it is their mark in a text that has to change."""
-    rules = [(SPACE_MARK, " ")]
-    if model.trims_spaces:
-        rules = [("^ +", ""), (" {2,}", " "), *rules, (" +$", "")]
-    return [*rules, ("(?s)^.", r" \0")] if model.adds_space else rules

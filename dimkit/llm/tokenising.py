@@ -33,8 +33,9 @@ def load_transducer(model_path: str | None = None) -> PieceTransducer:
 def encode(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``, which tells whether the ids decode to the very same text.
 
-    They do unless the normaliser changed it; every SentencePiece model reads U+2581 as a space. Null and empty texts
-    have no tokens. The spelling of a control piece in a text is ordinary text. Ids play no part; repeated rows stay.
+    They do unless the normaliser changed it, or a model without byte fallback met a character that it lacks; every
+    SentencePiece model reads U+2581 as a space. Null and empty texts have no tokens. The spelling of a control piece
+    in a text is ordinary text. Ids play no part; repeated rows stay.
     """
 
     def there_and_back(texts: pa.Array) -> pa.Array:
@@ -50,7 +51,7 @@ def encode(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
 
 
 def decode(encoded: DataFrame, transducer: PieceTransducer) -> DataFrame:
-    """Add the ``text`` that each row's ``token_ids`` stand for. Null gives an empty text, and no id is an error."""
+    """Add the ``text`` that each row's ``token_ids`` stand for. Null gives an empty text; bad ids read as unknown."""
     limit_batches(encoded.sparkSession)
     return encoded.withColumn("text", applied_in_slices(transducer.decode, F.col("token_ids"), "string"))
 

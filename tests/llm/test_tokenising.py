@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from dimkit.llm.piece_model import PieceModel
@@ -16,7 +16,19 @@ from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 from tests.support import final_plan, read_rows
 
 FRAGMENTS = [*" \n\r\taeinst.;)=-_0▁梦é😀\x00", "  ", " " * 9, "the", "tion", "<s>", "<0x41>"]
+# Characters that the standard character maps widen, join, blank or delete.
+FRAGMENTS += [*"AÉｶﾞﬁ㍿¨\u0301\u0323\u0302\u1100\u1161\u11a8\xa0\u200b\x01"]
 TEXTS = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=50).map("".join)), min_size=1)
+VARIANTS = [
+    "as it is",
+    "trimming spaces",
+    "without a first space",
+    "as a unigram model",
+    "folding case",
+    "without byte fallback",
+    "as a unigram model, in NFKC, trimming spaces, without byte fallback",
+    "as a unigram model, lacking letters",
+]
 
 
 @pytest.fixture(scope="module")
@@ -24,17 +36,26 @@ def model_bytes():
     return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
 
 
-@pytest.fixture(scope="module", params=["as it is", "trimming spaces", "without a first space", "as a unigram model"])
+@pytest.fixture(scope="module", params=VARIANTS)
 def both(request, model_bytes):
     """The transducer and the SentencePiece library, on the same model."""
-    model = ModelProto.FromString(model_bytes)
-    model.normalizer_spec.remove_extra_whitespaces = request.param == "trimming spaces"
-    model.normalizer_spec.add_dummy_prefix = request.param != "without a first space"
-    if request.param == "as a unigram model":
+    model, traits = ModelProto.FromString(model_bytes), request.param.split(", ")
+    model.normalizer_spec.remove_extra_whitespaces = "trimming spaces" in traits
+    model.normalizer_spec.add_dummy_prefix = "without a first space" not in traits
+    for trait, rule in {"in NFKC": "nmt_nfkc", "folding case": "nmt_nfkc_cf"}.items():
+        if trait in traits:
+            standard = ModelProto.FromString(SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+            model.normalizer_spec.precompiled_charsmap = standard.normalizer_spec.precompiled_charsmap
+    if "without byte fallback" in traits:
+        model.trainer_spec.byte_fallback = False
+        del model.pieces[3:259]
+    if "as a unigram model" in traits:
         model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
         rng = random.Random(0)
         for piece in model.pieces:
             piece.score = -rng.randrange(64, 1024) / 64
+            if "lacking letters" in traits and piece.piece in ("e", "t", "é"):
+                piece.piece += "-gone"
     content = model.SerializeToString()
     return PieceTransducer(PieceModel.from_bytes(content)), SentencePieceProcessor(model_proto=content)
 
@@ -72,13 +93,14 @@ def test_a_text_that_the_normaliser_changes_is_flagged_in_one_pass(spark):
     assert not encoded.first().round_trip
 
 
-def test_no_id_is_an_error(spark):
+def test_ids_that_the_model_lacks_read_as_unknown(spark):
     odd = spark.createDataFrame(pa.table({"token_ids": pa.array([None, [], [None], [-5], [32000], [258]])}))
     assert [row.text for row in decode(odd, load_transducer()).collect()] == ["", "", " ⁇ ", " ⁇ ", " ⁇ ", "�"]
 
 
-def test_a_model_without_byte_fallback_is_refused(model_bytes):
+def test_a_model_that_cannot_be_compiled_is_refused(model_bytes):
     model = ModelProto.FromString(model_bytes)
-    model.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="no byte fallback"):
+    model.trainer_spec.treat_whitespace_as_suffix = True
+    model.denormalizer_spec.precompiled_charsmap = b"rules"
+    with pytest.raises(ValueError, match="spaces as suffixes, a character map for decoding"):
         PieceModel.from_bytes(model.SerializeToString())
