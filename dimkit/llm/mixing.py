@@ -7,8 +7,8 @@ thus gets the counts that a global shuffle would give it, though only counts wer
 source is a range of draws that no other shard has, and a permutation turns draws into blocks. Last, each shard
 shuffles its own documents. All randomness is hashed from a seed, so reruns and retried tasks agree.
 
-The table with one row per source is handled in one task: sources are collections or sites, some thousands at most.
-Nothing else is ever grouped by source alone, so one source may hold any share of the corpus.
+No task holds all sources or all documents of one, so there may be as many sources as web sites, and one of them may
+hold any share of the corpus.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from dimkit.llm.columns import WORD, named, row_identity, whole_text
 from dimkit.llm.decisions import join_null_safe, packed
 from dimkit.llm.splitting_tree import deal_blocks
+from dimkit.operators.keys import dense_keys
 from dimkit.sources.storage import materialize
 
 _BLOCKS_PER_SHARD = 256
@@ -94,9 +95,10 @@ def plan_mix(
     targets = _targets(sizes, weights, total_share, max_epochs)
     sources = materialize(targets.withColumn("quota", F.ceil(F.col("target") / block_words)), "sources")
     documents = materialize(join_null_safe(sizes, sources, ["source"]), "documents")
-    all_blocks = sources.agg(F.sum("quota")).first()[0] or 0
-    shards = shards or max(_FEWEST_SHARDS, ceil(all_blocks / _BLOCKS_PER_SHARD))
-    dealt = deal_blocks(sources.select("source_number", "quota"), all_blocks, shards, seed)
+    if shards is None:
+        all_blocks = sources.agg(F.sum("quota")).first()[0] or 0
+        shards = max(_FEWEST_SHARDS, ceil(all_blocks / _BLOCKS_PER_SHARD))
+    dealt = deal_blocks(sources.select("source_number", "quota"), shards, seed)
     placements = _cut_into_blocks(documents, max_epochs, block_words).join(dealt, ["source_number", "block"])
     shuffle_key = F.xxhash64("order", "offset", "epoch").alias("shuffle_key")
     return MixPlan(
@@ -106,10 +108,13 @@ def plan_mix(
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
-    if not isinstance(weights, Mapping):
-        return F.lit([float(weight) for weight in weights])[F.col("source_number") % len(weights)]
-    given = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items())
-    return F.coalesce(*given, F.lit(0.0))
+    """A source's weight as a decimal, since sums of those do not depend on their order."""
+    if isinstance(weights, Mapping):
+        given = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items())
+        weight = F.coalesce(*given, F.lit(0.0))
+    else:
+        weight = F.lit([float(weight) for weight in weights])[F.col("source_number") % len(weights)]
+    return weight.cast("decimal(36,18)")
 
 
 def _targets(
@@ -117,19 +122,20 @@ def _targets(
 ) -> DataFrame:
     """Each source's ``target``: its weight times one common level, or its limit if that is less.
 
-    Sources reach their limits in the order of limit over weight. Supposing that all before some source are at their
-    limits gives a level that is never too high, and right for the first source that is not. So the highest counts.
+    Each pass shares out what the sources at their limits leave. That raises the level, until no more sources reach
+    theirs. It is Newton's method on a concave function, so a few sums over the sources do.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    numbered = sources.withColumn("source_number", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("unnamed", F.isnull("source"))
+    numbered = dense_keys(sources, "source_number", ["unnamed", "source"], after=-1).drop("unnamed")
     weight, limit = _weight(weights), F.col("source_size") * float(max_epochs)
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source_number")
-    spent = F.coalesce(F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    open_weight = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
-    budget = F.sum("source_size").over(everything) * float(total_share)
-    levelled = numbered.withColumn("level", F.coalesce(F.try_divide(budget - spent, open_weight), F.lit(0.0)))
-    return levelled.withColumn("target", F.least(limit, weight * F.max("level").over(everything))).drop("level")
+    budget, level = F.sum("source_size") * float(total_share), 0.0
+    while True:
+        is_full = weight * level > limit
+        spent, open_weight = F.zeroifnull(F.sum(F.when(is_full, limit))), F.sum(F.when(~is_full, weight))
+        next_level = numbered.agg(F.try_divide(budget - spent, open_weight)).first()[0] or 0.0
+        if next_level <= level:
+            return numbered.withColumn("target", F.least(limit, weight * level))
+        level = next_level
 
 
 def _with_offsets(documents: DataFrame) -> DataFrame:

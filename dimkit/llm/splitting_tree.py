@@ -1,7 +1,8 @@
 """Dealing the blocks of several sources to equal shards by a tree of multivariate hypergeometric draws.
 
 A node of the tree is one row: the shards ``low`` up to ``high``, and for each source that has blocks there a share,
-which is ``count`` consecutive draws from ``first`` on.
+which is ``count`` consecutive draws from ``first`` on. So that rows stay small, a tree takes a bounded number of
+sources, and further ones go down trees of their own to the same shards.
 """
 
 from __future__ import annotations
@@ -19,17 +20,18 @@ _REACH = 10
 _PRIME = 2**61 - 31
 
 
-def deal_blocks(quotas: DataFrame, all_blocks: int, shards: int, seed: int) -> DataFrame:
+def deal_blocks(quotas: DataFrame, shards: int, seed: int, tree_sources: int = 512) -> DataFrame:
     """The ``shard`` of every ``block`` below the ``quota`` of each ``source_number``.
 
-    ``all_blocks`` is the sum of the quotas. The shards' sizes differ by one block at most.
+    The shards' sizes differ by at most one block for each tree of ``tree_sources`` sources.
     """
     whole = F.struct("source_number", "quota", F.lit(0).cast("bigint").alias("first"), F.col("quota").alias("count"))
-    root = quotas.where("quota > 0").agg(F.sort_array(F.collect_list(whole)).alias("shares"))
-    nodes = root.select(F.lit(0).alias("low"), F.lit(shards).alias("high"), "shares")
+    trees = quotas.where("quota > 0").groupBy(F.floor(F.col("source_number") / tree_sources).alias("tree"))
+    roots = trees.agg(F.sum("quota").alias("blocks"), F.sort_array(F.collect_list(whole)).alias("shares"))
+    nodes = _spread(roots.withColumns({"low": F.lit(0), "high": F.lit(shards)}))
     levels = (shards - 1).bit_length()
     for level in range(1, levels + 1):
-        nodes = _split(nodes, all_blocks, shards, seed)
+        nodes = _split(nodes, shards, seed)
         if level % _LEVELS_PER_JOB == 0 or level == levels:
             nodes = _spread(materialize(nodes, "tree"))
     shares = nodes.select(F.col("low").alias("shard"), F.inline("shares"))
@@ -61,14 +63,19 @@ def hypergeometric(population: Column, marked: Column, drawn: Column, key: Colum
     return F.aggregate(F.sequence(lowest, highest), start, step, lambda state: state["best"]["outcome"])
 
 
-def _split(nodes: DataFrame, all_blocks: int, shards: int, seed: int) -> DataFrame:
+def _split(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
     """Replace each node by those of its two halves that get blocks. A single shard goes whole to its right half."""
     low, high, shares, left = F.col("low"), F.col("high"), F.col("shares"), F.col("left")
     middle = F.shiftright(low + high, 1)
-    each, extra = divmod(all_blocks, shards)
+    # A tree's places go round the shards, from one of its own on, so that no shard gets all trees' spare blocks.
+    first_place = F.pmod(F.xxhash64(F.lit(seed), "tree"), shards)
 
     def room(end: Column) -> Column:
-        return (end - low).cast("bigint") * each + F.least(end, F.lit(extra)) - F.least(low, F.lit(extra))
+        def places_below(place: Column) -> Column:
+            turns = F.call_function("div", place, F.lit(shards))
+            return turns * (end - low) + F.least(F.greatest(place % shards, low), end)
+
+        return places_below(first_place + F.col("blocks")) - places_below(first_place)
 
     def half(start: Column, end: Column, parts: Column) -> Column:
         filled = F.filter(parts, lambda share: share["count"] > 0)
@@ -77,12 +84,12 @@ def _split(nodes: DataFrame, all_blocks: int, shards: int, seed: int) -> DataFra
     def rest(share: Column, count: Column) -> Column:
         return share.withField("first", share["first"] + count).withField("count", share["count"] - count)
 
-    counts = _multivariate(shares["count"], room(high), room(middle), F.xxhash64(F.lit(seed), low, high))
+    counts = _multivariate(shares["count"], room(high), room(middle), F.xxhash64(F.lit(seed), "tree", low, high))
     halves = F.array(
         half(low, middle, F.zip_with(shares, left, lambda share, count: share.withField("count", count))),
         half(middle, high, F.zip_with(shares, left, rest)),
     )
-    return nodes.withColumn("left", counts).select(F.inline_outer(halves)).where(F.size("shares") > 0)
+    return nodes.withColumn("left", counts).select("tree", "blocks", F.inline_outer(halves)).where(F.size("shares") > 0)
 
 
 def _multivariate(counts: Column, population: Column, drawn: Column, key: Column) -> Column:
@@ -102,7 +109,7 @@ def _multivariate(counts: Column, population: Column, drawn: Column, key: Column
 
 def _spread(nodes: DataFrame) -> DataFrame:
     """Nodes are small but much work, so Spark must not merge their partitions by size."""
-    return nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "low")
+    return nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tree", "low")
 
 
 def _permuted_draw(seed: int) -> Column:

@@ -58,11 +58,31 @@ def test_the_mix_holds_each_row_as_often_as_planned_with_sources_interleaved(spa
 
 def test_every_block_is_dealt_once_to_shards_of_equal_size(spark):
     quotas = [(0, 1000), (1, 0), (2, 1), (3, 256)]
-    dealt = deal_blocks(table_of(spark, "source_number int, quota bigint", quotas), 1257, shards=11, seed=1).collect()
+    dealt = deal_blocks(table_of(spark, "source_number int, quota bigint", quotas), shards=11, seed=1).collect()
     assert sorted(row[:2] for row in dealt) == [(source, block) for source, quota in quotas for block in range(quota)]
     assert set(Counter(row.shard for row in dealt).values()) == {114, 115}
 
 
+def test_many_sources_go_down_several_trees_that_fill_the_shards_evenly(spark):
+    quotas = [(source, source % 4) for source in range(600)]
+    table = table_of(spark, "source_number bigint, quota bigint", quotas)
+    dealt = deal_blocks(table, shards=7, seed=1, tree_sources=5).collect()
+    assert sorted(row[:2] for row in dealt) == [(source, block) for source, quota in quotas for block in range(quota)]
+    for tree in grouped(dealt, lambda row: row.source_number // 5).values():
+        sizes = [sum(row.shard == shard for row in tree) for shard in range(7)]
+        assert max(sizes) - min(sizes) <= 1
+    assert list(Counter(row.shard for row in dealt).values()) == pytest.approx([900 / 7] * 7, abs=15)
+
+
+def test_thousands_of_sources_get_their_targets(spark, uncoalesced, nothing_is_small):
+    rng = random.Random(3)
+    rows = [(number, "word " * int(rng.paretovariate(1.2)), f"site {number}") for number in range(3000)]
+    usage = plan_mix(documents(spark, rows), (5, 2, 1), 1.5, shards=4).usage().collect()
+    targets = targets_by_resharing({source: len(words_in(text)) for _, text, source in rows})
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert all(abs(row.taken - row.target) <= row.size / 2 for row in usage)
+
+
 def test_draws_follow_the_hypergeometric_distribution(spark):
     population, marked, drawn = (F.lit(number).cast("bigint") for number in (30, 12, 21))
     found = dict(spark.range(20_000).groupBy(hypergeometric(population, marked, drawn, F.col("id"))).count().collect())
