@@ -24,7 +24,7 @@ def warehouse_first_load(spark: SparkSession, data_dir: str, run_time: datetime
     The three feeds are curated, both dimensions are created from them, and the sales are looked up in those.
     """
     data, zones = Dataset(spark, data_dir), _scratch_zones(spark)
-    side_by_side(spark, *(partial(write_feed, data.records(feed), feed, f"{zones.raw}/{feed.name}") for feed in FEEDS))
+    _send_feeds(data, zones)
     load_warehouse(spark, zones, run_time, multi_line=True)
     return fact_table(spark, zones.table_path(FACT_TABLE)).read()
 
@@ -33,11 +33,13 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str, run_time: date
     """What each of the six jobs does to its table when the stored warehouse is loaded again.
 
     Curated tables are replaced, the dimensions gain and close versions, and the existing fact table is left alone.
-    Check these counts for surprises before the real run.
+    The feeds are read as CSV and JSON files, so an empty CSV field counts as null. Check these counts for surprises
+    before the real run.
     """
-    zones = _scratch_zones(spark, raw=data_dir)
-    _branch_star_schema(Dataset(spark, data_dir), zones)
-    return load_report(spark, zones, load_warehouse(spark, zones, run_time)).drop("updated_rows")
+    data, zones = Dataset(spark, data_dir), _scratch_zones(spark)
+    _send_feeds(data, zones)
+    _branch_star_schema(data, zones)
+    return load_report(spark, zones, load_warehouse(spark, zones, run_time, multi_line=True)).drop("updated_rows")
 
 
 def warehouse_landed_load(spark: SparkSession, data_dir: str, run_date: date = date(2025, 10, 1)) -> DataFrame:
@@ -66,12 +68,18 @@ def warehouse_delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_table(spark, zones.table_path(FACT_TABLE)).read_or_empty(FACT_LAYOUT)
 
 
+def _send_feeds(data: Dataset, zones: Zones) -> None:
+    """Put the archived records in the raw zone, in their senders' formats."""
+    writes = (partial(write_feed, data.records(feed), feed, f"{zones.raw}/{feed.name}") for feed in FEEDS)
+    side_by_side(data.spark, *writes)
+
+
 def _branch_star_schema(data: Dataset, zones: Zones) -> None:
     for dimension in DIMENSIONS:
         data.branch_dimension(dimension, zones.analytics)
     data.branch_facts(zones.analytics)
 
 
-def _scratch_zones(spark: SparkSession, raw: str | None = None) -> Zones:
+def _scratch_zones(spark: SparkSession) -> Zones:
     work = scratch_folder(spark, "warehouse")
-    return Zones(raw or f"{work}/raw", f"{work}/curated", f"{work}/analytics")
+    return Zones(f"{work}/raw", f"{work}/curated", f"{work}/analytics")

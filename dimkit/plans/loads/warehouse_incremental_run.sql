@@ -1,9 +1,9 @@
 -- What warehouse_incremental_run returns, in DuckDB's SQL.
 WITH brokers AS (
     SELECT load_date, trim(broker_id, ' ') AS broker_id,
-           trim(broker_name, ' ') AS broker_name, trim(company_name, ' ') AS company_name
+           trim(nullif(broker_name, ''), ' ') AS broker_name, trim(nullif(company_name, ''), ' ') AS company_name
     FROM raw_brokers r
-    WHERE r.broker_id IS NOT NULL
+    WHERE r.broker_id <> ''
     QUALIFY row_number() OVER (PARTITION BY trim(r.broker_id, ' ') ORDER BY load_date DESC, row_id DESC) = 1
 ), listings AS (
     SELECT load_date, propertyid AS property_id, brokerid AS broker_id, propertytype AS property_type,
@@ -12,11 +12,7 @@ WITH brokers AS (
     WHERE propertyid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY propertyid ORDER BY load_date DESC, row_id DESC) = 1
 ), transactions AS (
-    SELECT load_date, transaction_id, property_id,
-           saleprice AS sale_price, saledate AS sale_date, taxamount AS tax_amount
-    FROM raw_transactions
-    WHERE transaction_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY load_date DESC, row_id DESC) = 1
+    SELECT DISTINCT transaction_id FROM raw_transactions WHERE transaction_id <> ''
 ), broker_changes AS (
     SELECT count(c.broker_id) AS closed
     FROM brokers b LEFT JOIN stored_dim_broker c ON c.broker_id = b.broker_id AND c.is_current = 'Y'

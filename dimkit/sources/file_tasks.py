@@ -18,6 +18,7 @@ from dimkit.sources import storage
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_COMPARED_BYTES = 1 << 20
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -41,7 +42,8 @@ def move_files(moves: DataFrame, root: str) -> None:
         if target.is_file:
             # An object store moves by copying first, so a stop can leave the same file in both places.
             with folder.open_input_file(source.path) as old, folder.open_input_file(target.path) as new:
-                if old.read() != new.read():
+                blocks = range(0, max(source.size, target.size), _COMPARED_BYTES)
+                if any(old.read(_COMPARED_BYTES) != new.read(_COMPARED_BYTES) for _ in blocks):
                     raise FileExistsError(target.path)
         folder.move(source.path, target.path)
 

@@ -1,11 +1,13 @@
 """Whole loads, stopped and restarted, and the command line. All people and firms here are made up."""
 
 import json
+from contextlib import nullcontext
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PythonException
 
 from dimkit import cli
 from dimkit.jobs import raw_zone
@@ -14,8 +16,9 @@ from dimkit.jobs.warehouse import Zones, catch_up, load_landed_files, load_wareh
 from dimkit.model import DIMENSIONS, FEEDS
 from dimkit.plans import named_plans
 from dimkit.sources.dataset import Dataset
+from dimkit.sources.file_tasks import move_files
 from tests.odd_data import DELIVERIES, odd_tables
-from tests.support import read_rows, rows_of, run_with_stops, write_dataset, write_text
+from tests.support import read_rows, rows_of, run_with_stops, table_of, write_dataset, write_text
 
 RUN_TIME = datetime(2025, 9, 15)
 
@@ -38,6 +41,25 @@ def test_a_restarted_load_gives_the_same_warehouse(spark, odd_data, tmp_path):
     assert not any(load_warehouse(spark, stopped, RUN_TIME).values())
 
 
+def test_an_incremental_run_reads_empty_csv_fields_as_null(spark, tmp_path):
+    day, still_open = DELIVERIES[0], (date(2024, 1, 1), date(9999, 12, 31), "Y")
+    data_dir = write_dataset(
+        tmp_path,
+        stored_dim_broker=[(1, "B1", "Ann", "Acme", *still_open), (2, "B2", "Bo", "Acme", *still_open)],
+        raw_brokers=[(1, "B1", "Ann", "", day), (2, "B2", "Bo", " ", day), (3, "", "Cy", "Acme", day)],
+        raw_listings=[(1, *[""] * 7, day)],
+        raw_transactions=[(1, "", "P1", "100", "01/01/2025", "5", day), (2, "T1", "", "", "", "", day)],
+    )
+    assert sorted(named_plans()["warehouse_incremental_run"](spark, data_dir).collect()) == [
+        ("curated_brokers", 2, 2, 0),
+        ("curated_properties", 1, 1, 0),
+        ("curated_transactions", 1, 1, 0),
+        ("dim_broker", 3, 1, 1),
+        ("dim_property", 1, 1, 0),
+        ("fact_sales", 0, 0, 0),
+    ]
+
+
 def test_a_restarted_catch_up_gives_the_same_warehouse(spark, odd_data, tmp_path):
     smooth, stopped = zones_in(tmp_path / "smooth", odd_data), zones_in(tmp_path / "stopped", odd_data)
     assert catch_up(spark, smooth) == DELIVERIES
@@ -67,6 +89,15 @@ def test_a_late_delivery_is_refused_or_loaded_in_its_place(spark, odd_data, tmp_
     assert star_schema(spark, late) == star_schema(spark, in_order)
 
 
+@pytest.mark.parametrize("ending", ["same", "sane", "same and more"])
+def test_a_stopped_move_is_finished_only_if_both_files_are_equal_to_the_end(spark, tmp_path, ending):
+    source = write_text(tmp_path / "waiting.txt", "x" * 3_000_000 + "same")
+    write_text(tmp_path / "filed.txt", "x" * 3_000_000 + ending)
+    with nullcontext() if ending == "same" else pytest.raises(PythonException, match="FileExistsError"):
+        move_files(table_of(spark, "source string, path string", [("waiting.txt", "filed.txt")]), str(tmp_path))
+    assert Path(source).exists() == (ending != "same") and (tmp_path / "filed.txt").read_text().endswith(ending)
+
+
 def filed(folder):
     """Zone and bytes of each file in a raw zone, by id."""
     paths = list(Path(folder).glob("*/feed=*/*.txt"))
