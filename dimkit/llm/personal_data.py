@@ -9,6 +9,16 @@ each term ``t`` of such a text is weighed against each of its entities ``e`` by
 This is the share of the entity's information that the term reveals (Sánchez and Batet, "C-sanitized: A privacy
 model for document redaction and sanitization", 2016). A term that reveals too much is replaced by a more general
 form, or removed if that form still reveals too much.
+
+Most entities stand in one text, where by plain counts every word that happens to be unique would reveal them fully.
+So where a term meets an entity in a single text, one of those documents counts only as far as the term's other
+documents have an entity of that kind too. With ``n`` for numbers of documents:
+
+    P(e | t) = (n(e, t) - 1 + (n(kind, t) - 1 + P(e)) / n(t)) / n(t)
+
+Terms are also weighed against each group ``g`` that an entity belongs to, which are its kind and its mail domain:
+
+    P(g | t) = (n(g, t) - 1 + P(g)) / n(t)
 """
 
 from __future__ import annotations
@@ -21,6 +31,7 @@ from pyspark.sql import functions as F
 from dimkit.llm.columns import bind, whole_text
 from dimkit.llm.decisions import with_findings
 from dimkit.llm.identifiers import IDENTIFIERS
+from dimkit.llm.workspace import Store, workspace
 from dimkit.operators.joins import join_on_id
 from dimkit.operators.key_filter import possibly_among
 from dimkit.sources.storage import materialize
@@ -39,7 +50,6 @@ def first_letters(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.9,
-    min_texts: int = 2,
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
     """Add ``spans`` and ``sanitised_text`` to every row.
@@ -47,8 +57,8 @@ def sanitise(
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the ``replacement`` for it. Spans
     are ordered by kind as in ``KINDS``, then by start. Entities of different kinds may overlap; all they cover is
     masked. Terms are runs of letters and digits, compared in lower case. A term gets a span where it shares a text
-    with an entity of which it reveals more than ``max_disclosure``, provided that they meet in at least ``min_texts``
-    different texts: one meeting is no evidence. ``generalise`` maps a term to a broader one, or to null.
+    with an entity and reveals more than ``max_disclosure`` of it, of its mail domain or of its kind. A term that only
+    one document has cannot be told from chance, and stays. ``generalise`` maps a term to a broader one, or to null.
 
     Texts without an entity, null and empty ones among them, get no spans and stay as they are (null becomes empty).
     Ids play no part. Repeated rows each count as a document, but as one text.
@@ -56,9 +66,12 @@ def sanitise(
     text = whole_text()
     has_entity = F.when(text.rlike("[0-9@]"), F.array_max(F.array(*(kind.occurs_in(text) for kind in IDENTIFIERS))))
     copies = docs.where(has_entity).groupBy("text").agg(F.count("*").alias("copies"))
-    exposed = materialize(copies.withColumn("digest", F.sha2("text", 256)), "exposed")
+    identity = {"digest": F.sha2("text", 256), "number": F.monotonically_increasing_id()}
+    exposed = materialize(copies.withColumns(identity), "exposed")
     entities = materialize(_entities(exposed), "entities")
-    replacements = _revealing_terms(docs, exposed, entities, max_disclosure, min_texts, generalise)
+    with workspace(docs.sparkSession, "terms") as store:
+        risky = materialize(_revealing_terms(docs, exposed, entities, max_disclosure, generalise, store), "risky")
+    replacements = _replacements(risky, generalise)
     masks = entities.withColumn("replacement", F.concat(F.lit("<"), F.upper("kind"), F.lit(">")))
     layout = ["digest", "kind", "start", "end", "replacement"]
     spans = masks.select(*layout).unionByName(_term_spans(exposed, replacements).select(*layout))
@@ -110,36 +123,65 @@ def _forms(generalise: Callable[[Column], Column]) -> Column:
     return F.explode_outer(both).alias("term")
 
 
+def _subjects(exposed: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each ``subject`` of the text with that ``number``: its entities and their groups, with their document counts."""
+
+    def subject(name: Column, is_group: bool) -> Column:
+        return F.struct(name.alias("subject"), F.lit(is_group).alias("is_group"))
+
+    domain = F.regexp_substr("entity", F.lit("@.+"))
+    each = F.array(subject(F.col("entity"), False), subject(domain, True), subject(F.col("kind"), True))
+    numbered = entities.join(exposed.select("digest", "number"), "digest")
+    mentions = numbered.select("number", "copies", "kind", F.inline(each)).dropna(subset="subject").distinct()
+    known = mentions.groupBy("subject").agg(F.sum("copies").alias("with_subject"), F.count("*").alias("texts"))
+    # Entities of one kind that only one text has all weigh the same, and their own domains no more. One stands for all.
+    is_lone = (F.col("texts") == 1) & (F.col("subject") != F.col("kind"))
+    merged = {
+        "subject": F.when(is_lone, F.concat_ws("#", "kind", "number")).otherwise(F.col("subject")),
+        "is_group": F.col("is_group") & ~is_lone,
+    }
+    return join_on_id(mentions, known, "subject", "inner").withColumns(merged).drop("texts").distinct()
+
+
 def _revealing_terms(
     docs: DataFrame,
     exposed: DataFrame,
     entities: DataFrame,
     max_disclosure: float,
-    min_texts: int,
     generalise: Callable[[Column], Column],
+    store: Store,
 ) -> DataFrame:
-    """The ``replacement`` of each ``term`` that reveals an entity of the text with that ``digest``."""
-    corpus_size = float(docs.count())
+    """Each ``term`` that reveals one of the ``_subjects`` of the text with that ``digest``."""
+    prior = F.col("with_subject") / float(docs.count())
 
     def reveals(together: Column) -> Column:
-        information = F.log(corpus_size / F.col("with_entity"))
+        information = -F.log(prior)
         return F.log(together / F.col("with_term")) + information > max_disclosure * information
 
-    mentions = entities.select("digest", "copies", "entity").distinct()
-    known = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
-    recurring = join_on_id(mentions, known.where(F.col("texts") >= min_texts).drop("texts"), "entity", "inner")
-    recurring = materialize(recurring, "recurring")
-    nearby = materialize(exposed.join(recurring, "digest", "left_semi").select("digest", _forms(generalise)), "nearby")
+    subjects = store(_subjects(exposed, entities))
+    nearby = store(exposed.select("number", _forms(generalise)))
     everywhere = possibly_among(docs.select(_forms(generalise)), nearby, ["term"])
     counted = join_on_id(nearby, everywhere.groupBy("term").agg(F.count("*").alias("with_term")), "term", "inner")
-    # Most terms are too common to reveal the entity even if they came with every mention of it.
-    meetings = materialize(counted.join(recurring, "digest").where(reveals(F.col("with_entity"))), "meetings")
-    pairs = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(
+    # Most terms are too common to reveal the subject even if they came with every mention of it.
+    meetings = store(store(counted).join(subjects, "number").where(reveals(F.col("with_subject"))))
+    pairs = meetings.groupBy("subject", "term", "kind", "is_group", "with_subject", "with_term").agg(
         F.sum("copies").alias("together"), F.count("*").alias("texts")
     )
-    telling = pairs.where((F.col("texts") >= min_texts) & reveals(F.col("together"))).select("entity", "term")
-    risky = join_on_id(meetings, telling, ["entity", "term"], "left_semi").select("digest", "term").distinct()
-    risky = materialize(risky, "risky")
+    # Smoothing only lowers a count, and a term that reveals an entity may still need the count of its kind.
+    is_kind = F.col("subject") == F.col("kind")
+    pairs = store(pairs.where(is_kind | reveals(F.col("together"))))
+    kinds = pairs.where(is_kind).select("term", "kind", F.col("together").alias("with_kind"))
+    backed_off = (F.col("with_kind") - 1 + prior) / F.col("with_term")
+    credit = F.when(F.col("is_group"), prior).when(F.col("texts") == 1, backed_off).otherwise(1)
+    candidates = join_on_id(pairs.where(reveals(F.col("together"))), kinds, ["term", "kind"], "inner")
+    telling = store(candidates.where(reveals(F.col("together") - 1 + credit)).select("term", "subject"))
+    key = ["term", "subject"]
+    risky = join_on_id(possibly_among(meetings, telling, key), telling, key, "left_semi").select("number", "term")
+    return risky.distinct().join(exposed.select("number", "digest"), "number").select("digest", "term")
+
+
+def _replacements(risky: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
+    """The ``replacement`` of each risky ``term``: its general form, or nothing if that is risky in the text too."""
     still_risky = risky.select("digest", F.col("term").alias("general"), F.lit("").alias("nothing"))
     generalised = risky.withColumn("general", generalise(F.col("term")))
     return generalised.join(still_risky, ["digest", "general"], "left").select(

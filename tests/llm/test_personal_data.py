@@ -56,6 +56,18 @@ def test_terms_that_give_an_identifier_away_are_generalised_or_removed(spark):
     assert sanitised == dict(rows) | {
         201: "write to  qui* 😀 <EMAIL>",
         202: "<EMAIL>: the qui* office, ",
-        203: "Xanthe met <EMAIL> once",
+        203: "  <EMAIL> ",
         204: rows[-1][1].replace("1.2.3.4", "<IP>"),
     }
+
+
+def test_terms_are_weighed_beside_identifiers_that_stand_in_one_text(spark):
+    expected = {"write to the office": "write to the office"}
+    expected["write to Xanthe bo@home.example"] = "write to  <EMAIL>"
+    expected["write to the fluke cy@home.example"] = "write to the fluke <EMAIL>"
+    expected |= {f"write to p{number}@home.example": "write to <EMAIL>" for number in range(20)}
+    expected |= {f"the Quillon office p{number}@firm.example": "the  office <EMAIL>" for number in range(3)}
+    expected |= {f"the Zorblat office 10.0.0.{number}": "the  office <IP>" for number in range(6)}
+    texts = [*expected, *["write to the office"] * 300, *["write to Xanthe bo@home.example"] * 2]
+    result = sanitise(documents(spark, list(enumerate(texts)))).select("text", "sanitised_text").collect()
+    assert sorted(map(tuple, result)) == sorted((text, expected[text]) for text in texts)
