@@ -1,6 +1,6 @@
 """A byte-level language model that predicts one bit at a time by logistic mixing (Mahoney, 2005).
 
-* A *predictor* hashes the last 1 to 5 bytes and looks up how often each bit followed them in training.
+* A *predictor* takes the last 1 to 5 bytes and looks up how often each bit followed them in training.
 * The *mixer* adds the predictors' log odds with weights that a gate picks, by the bit's place in its byte and by how
   well the contexts are known. An adaptive map then refines the sum. Both are learnt online, by gradient descent.
 * While a text is read, a second mixer of its own goes on learning: each stretch is first predicted and paid for, and
@@ -12,14 +12,16 @@ Every step treats the two bits alike, so the probabilities of all texts add up t
 
 from __future__ import annotations
 
+from copy import copy
 from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dimkit.llm.arrays import GOLDEN, bytes_of, ranges
+from dimkit.llm.arrays import bytes_of, ranges
 
 ORDERS = (1, 2, 3, 4, 5)
 
@@ -46,6 +48,40 @@ _TEXTS_AT_ONCE = 16
 # Counts are kept per half byte, in a binary tree whose node n has the children 2n and 2n + 1.
 _PATHS = (np.arange(16, 32) >> np.arange(4, -1, -1)[:, None]).astype(np.int64)
 
+# How a context and its tree are stored and sent.
+ENTRY = np.dtype([("context", "<i8"), ("tree", "<u2", 32)])
+
+
+class Trees:
+    """The count trees of some distinct contexts. Others are looked up in ``rest``, or else have never occurred."""
+
+    def __init__(self, entries: np.ndarray):
+        self.contexts = pd.Index(entries["context"].copy())
+        # Unknown contexts get the row -1, which stays empty.
+        self.counts = np.zeros((len(entries) + 1, 32), np.uint16)
+        self.counts[:-1] = entries["tree"]
+        self.rest: Trees | None = None
+
+    def with_entries(self, entries: pa.Array) -> Trees:
+        """These trees and those in ``entries``, which are the bytes of one ``ENTRY`` each and may repeat."""
+        records = bytes_of(entries)[0].view(ENTRY) if len(entries) else np.zeros(0, ENTRY)
+        both = copy(self)
+        both.rest = Trees(records[np.unique(records["context"], return_index=True)[1]])
+        return both
+
+    def rows_of(self, contexts: np.ndarray) -> np.ndarray:
+        return self.contexts.get_indexer(contexts.ravel()).reshape(contexts.shape)
+
+    def along(self, contexts: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        """The counts on the way from each context's root to its half byte, along a new axis before the last."""
+        rows = self.rows_of(contexts)
+        counts = self.counts.ravel().take(32 * rows[..., None, :] + np.moveaxis(_PATHS[:, halves], 0, -2))
+        if self.rest:
+            missed = np.nonzero(rows < 0)
+            found = self.rest.along(contexts[missed], np.broadcast_to(halves, rows.shape)[missed])
+            counts.swapaxes(-1, -2)[missed] = found.T
+        return counts
+
 
 class Mixer(NamedTuple):
     """For each gate, the ``weights`` of the predictors, and the ``corrections`` for each whole number of log odds."""
@@ -71,13 +107,25 @@ def grams_of(texts: pa.Array) -> np.ndarray:
     return np.delete(grams, ranges((starts + lengths)[:-1], np.diff(starts) - lengths[:-1]))
 
 
-def contexts_of(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed contexts by predictor, half byte and gram, and the half bytes that followed them."""
-    orders = np.array(ORDERS)[:, None, None]
+def contexts_of(grams: np.ndarray, orders: tuple[int, ...] = ORDERS) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts by predictor, half byte and gram, each packed whole, and the half bytes that followed them."""
+    order = np.array(orders)[:, None, None]
     half = np.arange(2)[:, None]
-    known = (grams & (256 ** (orders + 1) - 1)) >> (8 - 4 * half)
-    hashed = (known << 4 | (2 * orders + half)).view(np.uint64) * GOLDEN >> (64 - table_bits)
-    return hashed.view(np.int64), grams >> (4 - 4 * half) & 15
+    known = (grams & (256 ** (order + 1) - 1)) >> (8 - 4 * half)
+    return known << 4 | (2 * order + half), grams >> (4 - 4 * half) & 15
+
+
+def missing_contexts(trees: Trees, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``grams`` that need a context which ``trees`` lack, and those contexts.
+
+    ``trees`` must hold all contexts from some frequency on. None of a gram's is rarer than its longest, so most grams
+    are settled by that one.
+    """
+    longest = contexts_of(grams, (max(ORDERS),))[0][0, 1]
+    places = np.flatnonzero(trees.rows_of(longest) < 0)
+    contexts = contexts_of(grams[places])[0]
+    missed = trees.rows_of(contexts) < 0
+    return np.broadcast_to(places, contexts.shape)[missed], contexts[missed]
 
 
 def count_trees(leaves: np.ndarray) -> np.ndarray:
@@ -89,7 +137,7 @@ def count_trees(leaves: np.ndarray) -> np.ndarray:
     return trees
 
 
-def learn_mixer(trees: np.ndarray, grams: np.ndarray, occurrences: np.ndarray) -> Mixer:
+def learn_mixer(trees: Trees, grams: np.ndarray, occurrences: np.ndarray) -> Mixer:
     """Learn online from ``grams`` in random order. Each is predicted as if it had occurred once less in training."""
     mixer, shares = Mixer.untrained(), occurrences / occurrences.mean()
     seen = Mixer(np.full_like(mixer.weights, 10), np.full_like(mixer.corrections, 100))
@@ -106,7 +154,7 @@ def learn_mixer(trees: np.ndarray, grams: np.ndarray, occurrences: np.ndarray) -
     return mixer
 
 
-def code_lengths(trees: np.ndarray, mixer: Mixer, texts: pa.Array) -> np.ndarray:
+def code_lengths(trees: Trees, mixer: Mixer, texts: pa.Array) -> np.ndarray:
     """The bits that the model needs for each text and its end."""
     grams, starts, lengths = _framed_grams(texts)
     grams = pa.array(grams).dictionary_encode()
@@ -124,10 +172,9 @@ def _framed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams, offsets[:-1], np.diff(offsets) - 7
 
 
-def _predict(trees: np.ndarray, grams: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def _predict(trees: Trees, grams: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The log odds by predictor, bit and gram, and the gates by bit and gram."""
-    contexts, halves = contexts_of(grams, len(trees).bit_length() - 1)
-    counts = trees.ravel().take(32 * contexts[:, :, None] + _PATHS[:, halves].swapaxes(0, 1))
+    counts = trees.along(*contexts_of(grams))
     if left_out:
         counts = np.maximum(counts, left_out) - left_out
     either, same = counts[:, :, :-1], counts[:, :, 1:]
@@ -136,7 +183,7 @@ def _predict(trees: np.ndarray, grams: np.ndarray, left_out: int = 0) -> tuple[n
     return odds.reshape(len(ORDERS), 8, -1), 8 * confidence.reshape(8, -1) + np.arange(8)[:, None]
 
 
-def _reading_inputs(trees: np.ndarray, mixer: Mixer, grams: np.ndarray) -> np.ndarray:
+def _reading_inputs(trees: Trees, mixer: Mixer, grams: np.ndarray) -> np.ndarray:
     """For each gram, the refined log odds of its 8 bits and then those of the predictors that are ``_HEARD``."""
     parts = []
     for start in range(0, len(grams), _GRAMS_AT_ONCE):

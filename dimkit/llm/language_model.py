@@ -2,7 +2,10 @@
 
 The predictors' counts add up, so they are gathered from every training text by two pre-aggregated shuffles and do not
 depend on the partitioning. The mixer is learnt online on disjoint shares of all distinct grams, and the learners'
-weights are averaged. The model has a fixed greatest size and is broadcast; scoring needs no shuffle.
+weights are averaged.
+
+Every context has counts of its own, in a table as large as the corpus makes it. Only the common contexts, whose number
+has a bound, are broadcast. The others are joined to the texts and learners that need them.
 """
 
 from __future__ import annotations
@@ -18,48 +21,71 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimkit.llm.arrays import SLICE_BYTES, applied_in_slices, slices_of
+from dimkit.llm.arrays import SLICE_BYTES, binaries, offsets_of, release_memory, slices_of
 from dimkit.llm.columns import whole_text
-from dimkit.llm.context_mixing import Mixer, code_lengths, contexts_of, count_trees, grams_of, learn_mixer
-from dimkit.llm.workspace import workspace
+from dimkit.llm.context_mixing import (
+    ENTRY,
+    Mixer,
+    Trees,
+    code_lengths,
+    contexts_of,
+    count_trees,
+    grams_of,
+    learn_mixer,
+    missing_contexts,
+)
+from dimkit.llm.decisions import with_findings
+from dimkit.llm.workspace import Store, workspace
+from dimkit.operators.joins import join_on_id
+from dimkit.sources.storage import materialize
 
 _GRAMS_PER_LEARNER = 1 << 19
-_CONTEXTS_PER_BLOCK = 1 << 12
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    table: Broadcast[bytes]
+    """The trees of the ``common`` contexts, and a table with the ``entry`` of each ``rare`` one."""
+
+    common: Broadcast[Trees]
+    rare: DataFrame
     mixer: Mixer
 
     @property
-    def trees(self) -> np.ndarray:
-        return np.frombuffer(self.table.value, np.uint16).reshape(-1, 32)
+    def trees(self) -> Trees:
+        return self.common.value
 
 
 @dataclass(frozen=True)
 class _Deflated:
-    """Pickles an array compressed and unpickles as its bytes, since Spark keeps broadcasts on disk as they are."""
+    """Pickles entries compressed and unpickles as their ``Trees``, since Spark keeps broadcasts on disk as they are."""
 
-    array: np.ndarray
+    entries: np.ndarray
 
     def __reduce__(self) -> tuple:
-        return zlib.decompress, (zlib.compress(self.array, 1), zlib.MAX_WBITS, self.array.nbytes)
+        return _inflated, (zlib.compress(self.entries, 1),)
+
 
+def _inflated(entries: bytes) -> Trees:
+    return Trees(np.frombuffer(zlib.decompress(entries), ENTRY))
 
-def train_language_model(docs: DataFrame, max_table_bits: int = 20) -> LanguageModel:
+
+def train_language_model(docs: DataFrame, most_broadcast: int = 1 << 19) -> LanguageModel:
     """Learn from every row of ``docs``; a repeated row counts each time, and a null text as an empty one.
 
-    The hash table grows with the corpus up to ``2**max_table_bits`` contexts of 64 bytes, and contexts that collide
-    share their counts. Without any rows the model starts each text from even odds for every bit.
+    At most ``most_broadcast`` contexts are broadcast, which bears on speed and memory but not on any score. Without
+    any rows the model starts each text from even odds for every bit.
     """
     spark = docs.sparkSession
     with workspace(spark, "grams") as store:
         grams = store(_gram_counts(docs))
         distinct = grams.count()
-        trees = _trees(grams, min(max_table_bits, (16 * distinct + 1).bit_length()))
-        model = LanguageModel(spark.sparkContext.broadcast(_Deflated(trees)), Mixer.untrained())
-        return replace(model, mixer=_mixer(grams, distinct, model)) if distinct else model
+        entries = materialize(_entries(grams), "contexts")
+        is_common = F.col("magnitude") > _greatest_rare_magnitude(entries, most_broadcast)
+        chunks = entries.where(is_common).select("entry").toArrow()["entry"].chunks
+        common = np.frombuffer(b"".join(b"".join(chunk.to_pylist()) for chunk in chunks), np.uint8)
+        rare = entries.where(~is_common).select("context", "entry")
+        model = LanguageModel(spark.sparkContext.broadcast(_Deflated(common)), rare, Mixer.untrained())
+        return replace(model, mixer=_mixer(grams, distinct, model, store)) if distinct else model
 
 
 def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -68,14 +94,33 @@ def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The end of a text is predicted too and counts as a byte, so null and empty texts have finite scores. Ids play no
     part, and repeated rows stay.
     """
+    common, mixer = model.common, model.mixer
 
-    def bits_of(texts: pa.Array) -> pa.Array:
-        return pa.array(code_lengths(model.trees, model.mixer, texts))
-
-    # Each distinct gram of a slice is looked up once, so larger slices save work.
-    coded = docs.withColumn("score", applied_in_slices(bits_of, F.col("text"), "double", 2 * SLICE_BYTES))
+    def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch[part] for part in slices_of(batch["text"], SLICE_BYTES // 8)):
+                places, contexts = missing_contexts(common.value, grams_of(rows["text"]))
+                owners = np.searchsorted(offsets_of(rows["grams"].to_numpy()), places, side="right") - 1
+                yield pa.record_batch([rows["text_hash"].to_numpy()[owners], contexts], ["text_hash", "context"])
+
+    def bits_of(texts: pa.Array, entries: pa.Array) -> pa.Array:
+        bits = np.zeros(len(texts))
+        # Each distinct gram of a slice is looked up once, so larger slices save work.
+        for part in slices_of(texts, 2 * SLICE_BYTES):
+            bits[part] = code_lengths(common.value.with_entries(entries[part].flatten()), mixer, texts[part])
+        release_memory()
+        return pa.array(bits)
+
+    # Texts whose hashes collide are merely sent each other's entries too.
+    text_hash, length = F.xxhash64(whole_text()), F.octet_length(whole_text()) + 1
+    with workspace(docs.sparkSession, "contexts"):
+        texts = docs.select("text", text_hash.alias("text_hash"), length.alias("grams"))
+        found = join_on_id(texts.mapInArrow(needs, "text_hash bigint, context bigint"), model.rare, "context", "inner")
+        entries = found.groupBy("text_hash").agg(F.collect_set("entry").alias("score"))
+        supplied = with_findings(docs, entries, {"text_hash": text_hash})
+    coded = supplied.withColumn("score", F.arrow_udf(bits_of, "double")("text", "score"))
     bits = F.col("score")
-    return coded.withColumns({"score": -bits * log10(2), "bits_per_byte": bits / (F.octet_length(whole_text()) + 1)})
+    return coded.withColumns({"score": -bits * log10(2), "bits_per_byte": bits / length})
 
 
 def _gram_counts(docs: DataFrame) -> DataFrame:
@@ -88,39 +133,60 @@ def _gram_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("gram").agg(F.sum("occurrences").alias("occurrences"))
 
 
-def _trees(grams: DataFrame, table_bits: int) -> np.ndarray:
-    """The count trees of all hashed contexts, put together in blocks by the executors."""
+def _entries(grams: DataFrame) -> DataFrame:
+    """Each ``context``, its ``entry``, and its ``magnitude``: the bit length of its number of occurrences."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contexts, halves = contexts_of(batch["gram"].to_numpy(), table_bits)
+            contexts, halves = contexts_of(batch["gram"].to_numpy())
             leaves, which = np.unique_inverse((16 * contexts + halves).ravel())
             counts = np.bincount(which, np.broadcast_to(batch["occurrences"], contexts.shape).ravel())
-            yield pa.record_batch([leaves, counts], ["leaf", "count"])
+            yield pa.record_batch([leaves >> 4, leaves & 15, counts], ["context", "half", "count"])
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contexts, *columns = (column.to_numpy() for column in batch.columns)
+            leaves, entries = np.column_stack(columns), np.empty(len(batch), ENTRY)
+            entries["context"], entries["tree"] = contexts, count_trees(leaves)
+            packed = binaries(entries.view(np.uint8), ENTRY.itemsize * np.arange(len(batch) + 1))
+            magnitudes = np.frexp(leaves.sum(axis=1))[1]
+            yield pa.record_batch([contexts, packed, magnitudes], ["context", "entry", "magnitude"])
+
+    sums = (F.sum(F.when(F.col("half") == half, F.col("count")).otherwise(0)).alias(f"n{half}") for half in range(16))
+    counted = grams.mapInArrow(spread, "context bigint, half bigint, count double").groupBy("context").agg(*sums)
+    return counted.mapInArrow(assemble, "context bigint, entry binary, magnitude int")
 
-    def assemble(block: pa.Table) -> pa.Table:
-        leaves = np.bincount(block["leaf"].to_numpy() % (16 * per_block), block["count"], 16 * per_block)
-        return pa.table({"block": block["block"][:1], "trees": [count_trees(leaves.reshape(-1, 16)).tobytes()]})
 
-    per_block = min(_CONTEXTS_PER_BLOCK, 1 << table_bits)
-    leaves = grams.mapInArrow(spread, "leaf bigint, count double").groupBy("leaf").agg(F.sum("count").alias("count"))
-    blocks = leaves.withColumn("block", F.floor(F.col("leaf") / (16 * per_block))).groupBy("block")
-    trees = np.zeros(((1 << table_bits) // per_block, 32 * per_block), np.uint16)
-    for row in blocks.applyInArrow(assemble, "block bigint, trees binary").collect():
-        trees[row.block] = np.frombuffer(row.trees, np.uint16)
-    return trees.reshape(-1, 32)
+def _greatest_rare_magnitude(entries: DataFrame, most_broadcast: int) -> int:
+    """The least magnitude that at most ``most_broadcast`` contexts exceed."""
+    room = most_broadcast
+    for magnitude, contexts in sorted(entries.groupBy("magnitude").count().collect(), reverse=True):
+        room -= contexts
+        if room < 0:
+            return magnitude
+    return 0
 
 
-def _mixer(grams: DataFrame, distinct: int, model: LanguageModel) -> Mixer:
-    def learn(share: pa.Table) -> pa.Table:
+def _mixer(grams: DataFrame, distinct: int, model: LanguageModel, store: Store) -> Mixer:
+    common = model.common
+
+    def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, contexts = missing_contexts(common.value, batch["gram"].to_numpy())
+            yield pa.record_batch([batch["learner"].to_numpy()[places], contexts], ["learner", "context"])
+
+    def learn(share: pa.Table, rare: pa.Table) -> pa.Table:
         share = share.sort_by("order")
-        mixer = learn_mixer(model.trees, share["gram"].to_numpy(), share["occurrences"].to_numpy())
-        values = np.append(*mixer)
+        trees = common.value.with_entries(rare["entry"].combine_chunks())
+        values = np.append(*learn_mixer(trees, share["gram"].to_numpy(), share["occurrences"].to_numpy()))
         return pa.table({"place": np.arange(len(values)), "value": values})
 
     shuffled = grams.withColumn("order", F.xxhash64("gram"))
-    shares = shuffled.withColumn("learner", F.pmod("order", ceil(distinct / _GRAMS_PER_LEARNER))).groupBy("learner")
-    means = shares.applyInArrow(learn, "place bigint, value float").groupBy("place").avg("value")
+    shares = shuffled.withColumn("learner", F.pmod("order", ceil(distinct / _GRAMS_PER_LEARNER)))
+    needed = shares.mapInArrow(needs, "learner bigint, context bigint").distinct()
+    found = store(join_on_id(needed, model.rare, "context", "inner").select("learner", "entry"))
+    supplied = shares.groupBy("learner").cogroup(found.groupBy("learner"))
+    means = supplied.applyInArrow(learn, "place bigint, value float").groupBy("place").avg("value")
     values = np.array([value for _, value in sorted(means.collect())], np.float32)
     weights = model.mixer.weights
     return Mixer(values[: weights.size].reshape(weights.shape), values[weights.size :])

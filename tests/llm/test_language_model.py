@@ -1,12 +1,12 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from math import isfinite, log10
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from dimkit.llm.context_mixing import code_lengths
+from dimkit.llm.context_mixing import ENTRY, code_lengths
 from dimkit.llm.language_model import train_language_model, with_model_scores
 from dimkit.llm.unigram_model import count_tokens, with_unigram_scores
 from tests.llm.corpora import ODD_ROWS, documents, lowered, prose, with_clashing_columns, words_in
@@ -60,10 +60,33 @@ def test_a_score_depends_on_its_own_text_alone(spark, model, texts):
 
 def test_training_does_not_depend_on_the_partitioning(spark, model, texts):
     again = train_language_model(documents(spark, [*ODD_ROWS, *enumerate(texts[30:])], partitions=1))
-    assert np.array_equal(again.trees, model.trees)
+    assert sorted(again.trees.contexts) == sorted(model.trees.contexts)
+    rows = again.trees.rows_of(model.trees.contexts.to_numpy())
+    assert np.array_equal(again.trees.counts[rows], model.trees.counts[:-1])
     assert np.array_equal(again.mixer.weights, model.mixer.weights)
 
 
+def test_every_context_keeps_its_own_counts_whatever_is_broadcast(spark, model, texts):
+    rows = [*enumerate(texts[30:]), *ODD_ROWS]
+    framed = [b"\xff" * 5 + lowered(text).encode() + b"\xff" for _, text in rows]
+    expected = defaultdict(lambda: [0] * 16)
+    for gram, count in Counter(data[at : at + 6] for data in framed for at in range(len(data) - 5)).items():
+        high, low = divmod(gram[5], 16)
+        for start in range(5):
+            expected[gram[start:5], None][high] += count
+            expected[gram[start:5], high][low] += count
+    split = train_language_model(documents(spark, rows), most_broadcast=500)
+    rare = np.frombuffer(b"".join(split.rare.toArrow()["entry"].to_pylist()), ENTRY)["tree"]
+    assert 0 < len(split.trees.contexts) <= 500
+    assert sorted(np.concatenate([split.trees.counts[:-1], rare])[:, 16:].tolist()) == sorted(expected.values())
+    assert np.array_equal(split.mixer.weights, model.mixer.weights)
+
+    scored = with_model_scores(documents(spark, [*enumerate(texts[20:40]), *ODD_ROWS]), split).collect()
+    assert len(scored) == 20 + len(ODD_ROWS)
+    whole = bits(model, [row.text for row in scored])
+    assert [row.score for row in scored] == pytest.approx(-whole * log10(2), rel=1e-6)
+
+
 def test_an_untrained_model_pays_eight_bits_a_byte(spark):
     assert bits(train_language_model(documents(spark, [])), ["abc", None]) == pytest.approx([32, 8])
 
