@@ -38,9 +38,6 @@ _LEARNING_STEPS = 400
 _LEARNING_RATE = 0.1
 _STRETCH_BYTES = 256
 _READING_RATE = 0.05
-# The text's own mixer hears the refined sum and these predictors, as log odds in one byte each.
-_HEARD = [0, 1, 3]
-_ODDS_STEP = 1 / 8
 # Sized so that the arrays in hand stay in the processor's cache.
 _GRAMS_AT_ONCE = 2048
 _TEXTS_AT_ONCE = 16
@@ -184,25 +181,24 @@ def _predict(trees: Trees, grams: np.ndarray, left_out: int = 0) -> tuple[np.nda
 
 
 def _reading_inputs(trees: Trees, mixer: Mixer, grams: np.ndarray) -> np.ndarray:
-    """For each gram, the refined log odds of its 8 bits and then those of the predictors that are ``_HEARD``."""
-    parts = []
+    """For each gram, the refined log odds of its 8 bits and then those of every predictor."""
+    inputs = np.empty((len(grams), 8 * (1 + len(ORDERS))), np.float32)
     for start in range(0, len(grams), _GRAMS_AT_ONCE):
         odds, gates = _predict(trees, grams[start : start + _GRAMS_AT_ONCE])
-        heard = np.concatenate([mixer.mix(odds, gates)[2], *odds[_HEARD]])
-        parts.append(np.rint(heard / _ODDS_STEP).clip(-127, 127).astype(np.int8).T.copy())
-    return np.concatenate(parts)
+        inputs[start : start + _GRAMS_AT_ONCE] = np.concatenate([mixer.mix(odds, gates)[2], *odds]).T
+    return inputs
 
 
 def _read(inputs: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Read some texts side by side, longest first, each with weights of its own. Gives their costs in nats."""
-    own_bit = np.tile(np.eye(8, dtype=np.float32), (1 + len(_HEARD), 1)) * _ODDS_STEP
+    own_bit = np.tile(np.eye(8, dtype=np.float32), (1 + len(ORDERS), 1))
     weights = np.repeat(np.eye(len(own_bit), 8, dtype=np.float32)[None], len(starts), axis=0)
     squares, nats = np.full_like(weights, 1000), np.zeros(len(starts))
     places = starts[:, None] + np.arange(_STRETCH_BYTES)
     for done in range(0, lengths[0], _STRETCH_BYTES):
         going = np.count_nonzero(lengths > done)
-        odds = inputs.take(rows.take(places[:going] + done, mode="clip"), axis=0).astype(np.float32)
-        surprise = 1 + np.exp(np.clip(odds @ (weights[:going] * -_ODDS_STEP), -_CERTAINTY, _CERTAINTY))
+        odds = inputs.take(rows.take(places[:going] + done, mode="clip"), axis=0)
+        surprise = 1 + np.exp(np.clip(odds @ -weights[:going], -_CERTAINTY, _CERTAINTY))
         for ending in range(np.count_nonzero(lengths >= done + _STRETCH_BYTES), going):
             surprise[ending, lengths[ending] - done :] = 1
         nats[:going] += np.log(surprise).reshape(going, -1).sum(axis=1)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dimkit.llm.context_mixing import ENTRY, code_lengths
+from dimkit.llm.context_mixing import ENTRY, _predict, _reading_inputs, code_lengths, grams_of
 from dimkit.llm.language_model import train_language_model, with_model_scores
 from dimkit.llm.unigram_model import count_tokens, with_unigram_scores
 from tests.llm.corpora import ODD_ROWS, documents, lowered, prose, with_clashing_columns, words_in
@@ -41,6 +41,13 @@ def test_the_model_adapts_while_it_reads(model):
     assert whole / 8000 < 0.85 * first_stretch / 250
 
 
+def test_the_mixer_of_a_text_hears_every_predictor_unrounded(model, texts):
+    grams = grams_of(pa.array([texts[0][:300]]))
+    odds, gates = _predict(model.trees, grams)
+    refined, *heard = _reading_inputs(model.trees, model.mixer, grams).T.reshape(-1, 8, len(grams))
+    assert np.array_equal(heard, odds) and np.array_equal(refined, model.mixer.mix(odds, gates)[2])
+
+
 def test_probabilities_add_up_to_at_most_one(spark):
     rng = random.Random(8)
     short = train_language_model(documents(spark, [(n, "".join(rng.choices("ab", k=n % 3))) for n in range(3000)]))
