@@ -6,12 +6,13 @@ closures over plain values and need only pyarrow on the executors. Each row's ``
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from urllib.parse import quote
+from collections.abc import Callable, Mapping
+from os.path import commonprefix
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, SubTreeFileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector, FileSystem, SubTreeFileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dimkit.sources import storage
@@ -50,6 +51,26 @@ def move_files(moves: DataFrame, root: str) -> None:
     _create_each(moves.select("source", "path"), root, move)
 
 
+def movable_files(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the files directly inside ``folder``; none if only Hadoop can reach its file system."""
+    try:
+        filesystem, base = FileSystem.from_uri(_arrow_uri(storage.qualified(spark, folder)))
+        return {entry.base_name for entry in filesystem.get_file_info(FileSelector(base)) if entry.is_file}
+    except (pa.ArrowException, OSError):
+        return set()
+
+
+def move_between(spark: SparkSession, source: str, target: str, new_names: Mapping[str, str]) -> None:
+    """``move_files`` from the folder ``source`` to their ``new_names`` in ``target``, on the same file system."""
+    folders = [storage.qualified(spark, folder).rstrip("/") + "/" for folder in (source, target)]
+    if len({urlsplit(_arrow_uri(folder))[:2] for folder in folders}) > 1:
+        raise ValueError(f"{source} and {target} are on different file systems")
+    root = commonprefix(folders).rpartition("/")[0] + "/"
+    old_folder, new_folder = (folder.removeprefix(root) for folder in folders)
+    moves = [(old_folder + old, new_folder + new) for old, new in new_names.items()]
+    move_files(storage.small_table(spark, moves, {"source": "string", "path": "string"}), root)
+
+
 def with_sizes(files: DataFrame, root: str) -> DataFrame:
     """Add the ``size_bytes`` of the file at each row's ``path``, null if there is none."""
 

@@ -47,7 +47,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+    # Fetched as one text, since asking entry by entry costs several calls to the JVM each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from dimkit.sources import storage
+from dimkit.sources.file_tasks import movable_files, move_between
 
 _TAKEN = "taken"
 _SEPARATOR = "~"
+# Up to so many files are moved sooner one by one than by a Spark job.
+_FEW_FILES = 100
 
 
 @contextmanager
@@ -24,10 +27,13 @@ def arrivals(spark: SparkSession, landing_path: str, processed_path: str) -> Ite
     """
     taken, now = f"{landing_path}/{_TAKEN}", time.time_ns()
     storage.make_folder(spark, taken)
-    for name in storage.list_names(spark, landing_path):
-        if name != _TAKEN and not name.startswith(("_", ".")) and not name.endswith("._COPYING_"):
-            storage.move(spark, f"{landing_path}/{name}", f"{taken}/{now}{_SEPARATOR}{name}")
+    landed = {name: f"{now}{_SEPARATOR}{name}" for name in storage.list_names(spark, landing_path) if _has_landed(name)}
+    files = movable_files(spark, landing_path) if len(landed) > _FEW_FILES else set()
+    _move_in_tasks(spark, landing_path, taken, {name: landed[name] for name in landed if name in files}, files)
+    for name in sorted(landed.keys() - files):
+        storage.move(spark, f"{landing_path}/{name}", f"{taken}/{landed[name]}")
     yield taken
+    _archive_many_files(spark, taken, processed_path)
     for stamped in storage.list_names(spark, taken):
         target = f"{processed_path}/{name_as_sent(stamped)}"
         if storage.is_folder(spark, target):
@@ -39,3 +45,33 @@ def arrivals(spark: SparkSession, landing_path: str, processed_path: str) -> Ite
 
 def name_as_sent(stamped: str) -> str:
     return stamped.split(_SEPARATOR, 1)[-1]
+
+
+def _has_landed(name: str) -> bool:
+    return name != _TAKEN and not name.startswith(("_", ".")) and not name.endswith("._COPYING_")
+
+
+def _archive_many_files(spark: SparkSession, taken: str, processed_path: str) -> None:
+    """If there are many files, archive them side by side. Folders, and files that share a name with one, stay."""
+    waiting = storage.list_names(spark, taken)
+    if len(waiting) <= _FEW_FILES or not (files := movable_files(spark, taken)):
+        return
+    in_use = set(storage.list_names(spark, processed_path))
+    folders, new_names = in_use - movable_files(spark, processed_path), {}
+    for stamped in waiting:
+        name = name_as_sent(stamped)
+        if stamped not in files:
+            folders.add(name)
+        elif name not in folders:
+            new_names[stamped] = stamped if name in in_use else name
+            in_use.add(name)
+    _move_in_tasks(spark, taken, processed_path, new_names, files)
+
+
+def _move_in_tasks(
+    spark: SparkSession, source: str, target: str, new_names: Mapping[str, str], files: Collection[str]
+) -> None:
+    """Move some of the ``files`` in ``source``, with the checksums that Hadoop keeps beside them on local disks."""
+    checksums = {f".{old}.crc": f".{new}.crc" for old, new in new_names.items() if f".{old}.crc" in files}
+    if new_names:
+        move_between(spark, source, target, {**new_names, **checksums})

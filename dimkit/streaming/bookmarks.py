@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkit.model import Feed
+from dimkit.session import settings
 from dimkit.sources import storage
 from dimkit.sources.sent_files import SentFile, file_listing, read_files
 from dimkit.sources.versioned_table import Progress, VersionedTable
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -76,7 +79,9 @@ def process_available(
         handle(Batch(session, session.sparkContext.getLocalProperty("sql.streaming.queryId"), number, files, first_id))
 
     writer = reduce(DataFrame.union, map(listing, landing)).writeStream.foreachBatch(on_batch)
-    writer.option("checkpointLocation", bookmark_path).trigger(availableNow=True).start().awaitTermination()
+    # Whenever a batch's files are opened by name, Spark would start a task for each just to learn its size.
+    with settings(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
+        writer.option("checkpointLocation", bookmark_path).trigger(availableNow=True).start().awaitTermination()
 
 
 def _reserve_ids(spark: SparkSession, folder: str, number: int, needed: int) -> int:

@@ -13,6 +13,7 @@ from dimkit.model import BROKERS, DIM_BROKER
 from dimkit.operators.curation import keyed_records
 from dimkit.operators.dedupe import latest_per_key
 from dimkit.operators.scd2 import changes_in_sequence
+from dimkit.session import settings
 from dimkit.sources.landed_files import read_csv_files
 from dimkit.sources.sent_files import SentFile
 from dimkit.sources.storage import create_parquet, scratch_space, small_table
@@ -20,6 +21,8 @@ from dimkit.streaming.arrivals import arrivals, name_as_sent
 from dimkit.streaming.bookmarks import Batch, process_available
 
 _RECEIPT = re.compile(r"at(-?\d+)_id(-?\d+)_")
+# Spark counts every file as 4 MB or more, which would make a task of every 32 files however short they are.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 def receipted_name(landed_at: Column, file_id: Column, name: Column) -> Column:
@@ -54,7 +57,7 @@ def load_broker_files(
                 changes = changes_in_sequence(table.read_or_empty(DIM_BROKER.layout), lines, DIM_BROKER)
                 table.upsert(changes, {**batch.progress, "files": end}, distinct=True)
 
-    with arrivals(spark, landing_path, processed_path) as taken:
+    with arrivals(spark, landing_path, processed_path) as taken, settings(spark, _MANY_SMALL_FILES):
         process_available(spark, {BROKERS: taken}, bookmark_path, merge)
 
 

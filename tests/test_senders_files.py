@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -14,9 +15,11 @@ from dimkit.jobs.progress import LateDelivery
 from dimkit.jobs.warehouse import Zones, catch_up, load_report, load_warehouse
 from dimkit.model import BROKERS, DIM_PROPERTY, LISTINGS, OPEN_END, TRANSACTIONS
 from dimkit.session import settings
+from dimkit.sources import storage
 from dimkit.sources.feeds import read_feed
 from dimkit.sources.sent_files import UnsoundFile
 from dimkit.sources.versioned_table import read_table
+from dimkit.streaming.bookmarks import process_available
 from dimkit.streaming.file_loads import load_broker_files
 from dimkit.streaming.ingest import ingest_deliveries
 from dimkit.streaming.listings import alert_price_changes
@@ -156,3 +159,32 @@ def test_plain_broker_files_create_the_dimension_and_may_reuse_a_name(spark, tmp
     versions = read_table(spark, paths[-1]).sort("broker_key").select("company_name", "end_date")
     assert versions.collect() == [("Elm", MARCH), ("Oak", OPEN_END)]
     assert len(list(Path(paths[1]).glob("*.csv"))) == 2
+
+
+def test_many_broker_files_are_not_moved_one_by_one(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("landing 100%", "processed", "bookmark", "dimension")]
+    for number in range(120):
+        send(f"{paths[0]}/{number}.csv", f"broker_id,company_name\nB{number},Elm\n")
+    storage.publish_text(spark, f"{paths[0]}/with checksum.csv", "broker_id,company_name\nB120,Elm\n")
+    for path in (f"{paths[0]}/_hidden", f"{paths[1]}/0.csv", f"{paths[1]}/1.csv/in a folder"):
+        send(path, "earlier")
+    with patch.object(storage, "move", wraps=storage.move) as move:
+        load_broker_files(spark, *paths)
+    assert move.call_count < 10
+    assert rows_of(read_table(spark, paths[-1]), "broker_id") == {(f"B{number}",): 1 for number in range(121)}
+    assert [path.name for path in Path(paths[0]).rglob("*") if path.is_file()] == ["_hidden"]
+    assert sum(path.is_file() for path in Path(paths[1]).rglob("[!.]*")) == 123
+    assert Path(paths[1], "0.csv").read_text() == "earlier" and Path(paths[1], "2.csv").is_file()
+
+
+def test_a_stream_starts_no_task_per_file(spark, tmp_path):
+    files, tracker, tasks = 40 + 4 * spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker(), []
+    for number in range(files):
+        send(tmp_path / f"landing/{number}.csv", f"broker_id\nB{number}\n")
+
+    def count_tasks(batch):
+        for job in tracker.getJobIdsForGroup(batch.spark.sparkContext.getLocalProperty("spark.jobGroup.id")):
+            tasks.extend(tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds)
+
+    process_available(spark, {BROKERS: str(tmp_path / "landing")}, str(tmp_path / "bookmark"), count_tasks)
+    assert 0 < max(tasks) < files / 2
