@@ -28,13 +28,13 @@ from dimkit.operators.scd2 import (
 from dimkit.operators.sizes import for_few_files
 from dimkit.operators.versions import current_rows
 from dimkit.sources.feeds import read_feed
-from dimkit.sources.storage import scratch_space
+from dimkit.sources.storage import create_parquet, scratch_space
 from dimkit.sources.versioned_table import Commit, Progress, VersionedTable, read_table
 
 
-def dimension_table(spark: SparkSession, dimension: Dimension, path: str) -> VersionedTable:
+def dimension_table(spark: SparkSession, dimension: Dimension, path: str, *, read_whole: bool = True) -> VersionedTable:
     """Open a dimension. It may be absent, but anything unreadable at ``path`` raises ``UnreadableTable``."""
-    return VersionedTable(spark, path, dimension.surrogate)
+    return VersionedTable(spark, path, dimension.surrogate, read_whole=read_whole)
 
 
 def load_dimension(
@@ -71,21 +71,34 @@ def merge_batch(
 ) -> Commit | None:
     """Upsert the versions that ``batch``, with one row per member, closes and opens."""
     versions = after = None
-    if table.exists:
-        versions, after = table.read(), highest_key(table.stored_rows(), dimension.surrogate)
     with scratch_space(table.spark, "merge") as scratch:
+        if table.exists:
+            versions = current_rows_for(table, dimension, batch, scratch)
+            after = highest_key(table.stored_rows(), dimension.surrogate)
         changes = merge_changes(
             versions, batch, dimension, run_date, null_safe=null_safe, dense=dense, after=after, scratch=scratch
         )
         return table.upsert(changes, progress, distinct=True)
 
 
+def current_rows_for(
+    table: VersionedTable, dimension: Dimension, batch: DataFrame, scratch: str, columns: Collection[str] = ("*",)
+) -> DataFrame:
+    """At least the current rows of the members in ``batch``. If finding them shuffles, they are kept in ``scratch``."""
+    current = current_rows(table.rows_sharing(dimension.key, batch)).select(*columns)
+    return create_parquet(current, f"{scratch}/current") if table.needs_folding else current
+
+
 def merge_deliveries(
     table: VersionedTable, dimension: Dimension, feed: Feed, records: DataFrame, *, null_safe: bool = False
 ) -> None:
-    """Merge each delivery in ``records`` on its own date, unless the table holds just these records of it."""
+    """Merge each delivery in ``records`` on its own date, unless the table holds just these records of it.
+
+    A table that is not opened to be ``read_whole`` is folded only once, at the end.
+    """
     for delivery, batch, progress in pending_batches(table, feed, records, lambda new: latest_per_delivery(new, feed)):
         merge_batch(table, dimension, batch, delivery, progress, null_safe=null_safe)
+    table.fold()
 
 
 def replay_dimension(
@@ -98,7 +111,7 @@ def replay_dimension(
     null_safe: bool = False,
 ) -> Commit | None:
     """Bring a dimension up to date with one merge and one commit for each delivery that it lacks."""
-    table = dimension_table(spark, dimension, dimension_path)
+    table = dimension_table(spark, dimension, dimension_path, read_whole=False)
     before = table.head
     merge_deliveries(table, dimension, feed, read_feed(spark, feed, input_path), null_safe=null_safe)
     return None if table.head is before else table.head

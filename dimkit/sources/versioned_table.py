@@ -8,8 +8,8 @@ table's layers::
 
 Readers start from the newest JSON file, so a stopped write is invisible and nothing is ever overwritten.
 An upsert writes only the rows it changes; reading lets them hide older rows with the same key. Once those keys
-are too many to broadcast, the layers are folded into one, so reading never shuffles. Each table takes one writer at
-a time.
+are too many to broadcast, the layers are folded into one, so that reading needs no shuffle. A job that upserts many
+times in a row folds once, at its end. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimkit.model import Layout, ddl, quoted
 from dimkit.operators.dedupe import latest_per_key
 from dimkit.operators.joins import narrowed_to
-from dimkit.operators.key_filter import split_by_keys
+from dimkit.operators.key_filter import possibly_among, split_by_keys
 from dimkit.operators.sizes import fits_broadcast
 from dimkit.sources import storage
 
@@ -64,7 +64,7 @@ class VersionedTable:
 
     The handle sees the commit that was newest when it was opened, and its own commits. Committing after
     another writer has done so raises ``FileExistsError``. A table that is never ``read_whole``, but only through
-    ``rows_for``, is spared the folding.
+    ``rows_for``, is spared the folding. So is one that is opened like that for a run of upserts, until ``fold``.
     """
 
     def __init__(
@@ -87,6 +87,11 @@ class VersionedTable:
     def progress(self) -> Progress:
         return self.head.progress if self.head else {}
 
+    @property
+    def needs_folding(self) -> bool:
+        """Whether the upserted keys are too many to broadcast, so that reading the table takes a shuffle."""
+        return len(self._layers) > 1 and not fits_broadcast(self._upserted(self._layers, self.head.layout))
+
     def history(self, after: int = 0) -> list[Commit]:
         """The commits numbered above ``after``, oldest first."""
         return [self.commit(number) for number in self._commit_numbers() if number > after]
@@ -118,6 +123,22 @@ class VersionedTable:
         found = narrowed_to(self._scan(commit.layers, commit.layout | {_WRITTEN_BY: "int"}), batch, self.key)
         return (latest_per_key(found, [self.key], [_WRITTEN_BY]) if commit.layers[1:] else found).drop(_WRITTEN_BY)
 
+    def rows_sharing(self, column: str, batch: DataFrame) -> DataFrame:
+        """At least those rows of ``read()`` whose ``column``, which no upsert changes, has a value in ``batch``.
+
+        A large table's other rows are dropped during the scan, before anything is shuffled.
+        """
+        head = self._required_head()
+        if fits_broadcast(self.stored_rows()):
+            return self.read()
+        if self.needs_folding:
+            scans = (self._scan(part, head.layout | {_WRITTEN_BY: "int"}) for part in (head.layers, head.layers[1:]))
+            rows, upserted = (narrowed_to(scan, batch, column) for scan in scans)
+            found = self._unhidden(rows, upserted.select(self.key, _WRITTEN_BY))
+        else:
+            found = narrowed_to(self.read(), batch, column)
+        return found.select(*map(quoted, head.layout))
+
     def stored_rows(self) -> DataFrame:
         """All rows of all layers, hidden ones included. A plain scan, for when those do no harm."""
         head = self._required_head()
@@ -211,6 +232,10 @@ class VersionedTable:
         self._visible(head.layers[len(kept) :], head.layout).write.parquet(self._layer_path(layer))
         return self._publish("compact", head.layout, [*kept, layer])
 
+    def fold(self) -> Commit | None:
+        """Compact the table if it ``needs_folding``."""
+        return self.compact() if self.needs_folding else None
+
     def restore(self, number: int) -> Commit:
         """Commit the content and the progress of an earlier commit again. No rows are written."""
         return self._advance(replace(self.commit(number), number=self._next_number, action="restore", notes={}))
@@ -230,7 +255,7 @@ class VersionedTable:
 
     def _compact_if_due(self) -> None:
         layers = self._layers
-        if self.read_whole and layers[1:] and not fits_broadcast(self._upserted(layers, self.head.layout)):
+        if self.read_whole and self.needs_folding:
             self.compact()
         elif len(layers) > self.max_layers:
             first, *upserted = (storage.size_in_bytes(self.spark, self._layer_path(layer)) for layer in layers)
@@ -278,7 +303,7 @@ class VersionedTable:
         return self._scan(layers, {self.key: self.head.layout[self.key]})
 
     def _upserted(self, layers: Sequence[str], layout: Layout) -> DataFrame:
-        return self._scan(layers[1:], {self.key: layout[self.key], _WRITTEN_BY: "int"}).toDF("_key", "_number")
+        return self._scan(layers[1:], {self.key: layout[self.key], _WRITTEN_BY: "int"})
 
     def _visible(self, layers: Sequence[str], layout: Layout) -> DataFrame:
         """The rows that no later layer hides. Only keys decide that, so readers' filters reach every scan."""
@@ -286,13 +311,26 @@ class VersionedTable:
         if not self.key or len(layers) < 2:
             return rows
         upserted = self._upserted(layers, layout)
-        hidden = F.expr(f"{quoted(self.key)} = _key AND coalesce({_WRITTEN_BY}, 0) < _number")
         if fits_broadcast(upserted):
-            return rows.join(F.broadcast(upserted), hidden, "left_anti")
-        # The last layer, and the rows whose keys were surely never upserted, stay out of the shuffle.
+            return self._unhidden(rows, F.broadcast(upserted))
+        if layers[2:]:
+            first = possibly_among(self._scan(layers[:1], dict(upserted.dtypes)), upserted, [self.key])
+            upserted = self._rewritten(first.union(upserted))
+        # The last layer, and the rows whose keys were surely not written again, stay out of the shuffle.
         earlier, last = (self._scan(part, dict(rows.dtypes)) for part in (layers[:-1], layers[-1:]))
-        contested, others = split_by_keys(earlier, self._keys(layers[1:]), [self.key])
-        return contested.join(upserted, hidden, "left_anti").union(others).union(last)
+        contested, others = split_by_keys(earlier, upserted, [self.key])
+        return self._unhidden(contested, upserted).union(others).union(last)
+
+    def _unhidden(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
+        """The ``rows`` whose key is not in ``upserted`` with the number of a later commit."""
+        hidden = F.expr(f"{quoted(self.key)} = _key AND coalesce({_WRITTEN_BY}, 0) < _number")
+        return rows.join(upserted.toDF("_key", "_number"), hidden, "left_anti")
+
+    def _rewritten(self, keys: DataFrame) -> DataFrame:
+        """Those of ``keys`` that several commits wrote, each with the number of the last."""
+        last = F.max(_WRITTEN_BY).over(Window.partitionBy(self.key))
+        numbered = keys.where(F.isnotnull(self.key)).withColumn("_last", last)
+        return numbered.where(f"coalesce({_WRITTEN_BY}, 0) < _last").select(self.key, "_last")
 
     def _write(self, rows: DataFrame) -> str:
         layer = self._new_layer()

@@ -40,7 +40,7 @@ def merge_dimension_stream(
     """
 
     def merge(batch: Batch) -> None:
-        table = batch.table(dimension_path, dimension.surrogate)
+        table = batch.table(dimension_path, dimension.surrogate, read_whole=False)
         merge_deliveries(table, dimension, feed, batch.records(feed), null_safe=null_safe)
 
     process_available(spark, {feed: landing_path}, bookmark_path, merge)

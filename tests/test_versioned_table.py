@@ -195,3 +195,15 @@ def test_a_table_without_a_key_keeps_every_row(spark, path):
     assert rows_of(log.read()) == {("a", 1): 2}
     with pytest.raises(ValueError, match="no key"):
         log.upsert(rows(spark, a=2))
+
+
+@pytest.mark.parametrize("read_whole", [False, True])
+def test_rows_are_narrowed_by_another_column_and_hidden_ones_stay_hidden(spark, path, nothing_is_small, read_whole):
+    table = VersionedTable(spark, path, "id", read_whole=read_whole)
+    for value, ids in enumerate([range(500), (10, 20, 500), (11, 20, 500, 501)]):
+        table.upsert(table_of(spark, "id bigint, member bigint, value bigint", [(n, n // 2, value) for n in ids]))
+    found = table.rows_sharing("member", table_of(spark, "member bigint", [(5,), (10,), (250,), (None,)]))
+    rewritten = {10: 1, 11: 2, 20: 2, 500: 2, 501: 2}
+    assert content(found) == rewritten | {21: 0}
+    assert bool(table.fold()) != read_whole and len(table.head.layers) == 1
+    assert content(table.read()) == dict.fromkeys(range(500), 0) | rewritten
