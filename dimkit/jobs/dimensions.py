@@ -47,13 +47,15 @@ def load_dimension(
     null_safe: bool = False,
     dense: bool = False,
     delivery: date | None = None,
+    fold: bool = True,
 ) -> Commit | None:
     """Create a dimension from a curated table, or merge that table into the existing one.
 
     With ``null_safe``, filling or clearing an attribute counts as a change. ``dense`` gives new versions
     gap-free keys. Naming the batch's ``delivery`` records it, and raises ``LateDelivery`` if a later one is loaded.
+    Without ``fold``, a large table is not rewritten; call its ``fold`` after the last of several loads.
     """
-    table = dimension_table(spark, dimension, dimension_path)
+    table = dimension_table(spark, dimension, dimension_path, read_whole=fold)
     batch, progress = spark.read.parquet(curated_path), progress_after(table, delivery)
     run_date = run_date or delivery or in_utc().date()
     return merge_batch(table, dimension, batch, run_date, progress, null_safe=null_safe, dense=dense)

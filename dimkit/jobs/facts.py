@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 
 from dimkit.functions.dates import in_utc, month_label, time_literal
 from dimkit.functions.parsing import parse_sale_date, sale_values
+from dimkit.jobs.dimensions import current_rows_for
 from dimkit.jobs.progress import progress_after
-from dimkit.model import FACT_KEY, FACT_LAYOUT, TRANSACTIONS
+from dimkit.model import DIM_PROPERTY, FACT_KEY, FACT_LAYOUT, TRANSACTIONS
 from dimkit.operators.dedupe import drop_stale, latest_per_key
 from dimkit.operators.joins import look_up
 from dimkit.operators.lookups import look_up_current, look_up_on_sale_date, mend_property_ids, property_directory
 from dimkit.operators.sizes import for_few_files
 from dimkit.sources import storage
 from dimkit.sources.storage import replace_parquet
-from dimkit.sources.versioned_table import Commit, Progress, VersionedTable, read_table
+from dimkit.sources.versioned_table import Commit, Progress, VersionedTable, is_versioned, read_table
 
 
-def fact_table(spark: SparkSession, path: str) -> VersionedTable:
+def fact_table(spark: SparkSession, path: str, *, read_whole: bool = True) -> VersionedTable:
     """Open the fact table. It may be absent, but anything unreadable at ``path`` raises ``UnreadableTable``."""
-    return VersionedTable(spark, path, FACT_KEY)
+    return VersionedTable(spark, path, FACT_KEY, read_whole=read_whole)
 
 
 def load_facts(
@@ -72,15 +73,28 @@ def upsert_sales(
     mend_ids: bool = False,
 ) -> Commit | None:
     """Look up curated ``sales``, one row per transaction, and commit those that are new or no older than the stored."""
-    properties = read_table(table.spark, property_path)
-    directory = property_directory(properties, read_table(table.spark, broker_path))
-    facts = look_up_current(mend_property_ids(sales, properties) if mend_ids else sales, directory, origin=sales)
-    if keep_source_key:
-        facts = facts.withColumn("property_id", F.col("source_property_id"))
-    facts = facts.select(*FACT_LAYOUT)
-    if table.exists:
-        facts = drop_stale(facts, table.read(), FACT_KEY, ["updated_date"], origin=sales)
-    return table.upsert(facts, progress, distinct=True)
+    spark = table.spark
+    with storage.scratch_space(spark, "lookup") as scratch:
+        if mend_ids or not is_versioned(spark, property_path):
+            properties = read_table(spark, property_path)
+        else:
+            columns = [DIM_PROPERTY.surrogate, DIM_PROPERTY.key, "broker_id", "is_current"]
+            sold = sales.select(F.col(DIM_PROPERTY.key).cast("string"))
+            properties = current_rows_for(VersionedTable(spark, property_path), DIM_PROPERTY, sold, scratch, columns)
+        directory = property_directory(properties, read_table(spark, broker_path))
+        facts = look_up_current(mend_property_ids(sales, properties) if mend_ids else sales, directory, origin=sales)
+        if keep_source_key:
+            facts = facts.withColumn("property_id", F.col("source_property_id"))
+        facts = facts.select(*FACT_LAYOUT)
+        if table.exists and _holds_as_recent(table, sales):
+            facts = drop_stale(facts, table.read(), FACT_KEY, ["updated_date"], origin=sales)
+        return table.upsert(facts, progress, distinct=True)
+
+
+def _holds_as_recent(table: VersionedTable, sales: DataFrame) -> bool:
+    """Whether any stored fact is as recent as the oldest of ``sales``. If not, none of them can be stale."""
+    oldest = sales.agg(F.min("updated_date")).scalar()
+    return table.stored_rows().where(F.col("updated_date") >= oldest).count() > 0
 
 
 def backfill_brokers(

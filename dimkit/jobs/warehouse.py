@@ -126,7 +126,7 @@ def catch_up(
     feed had sent, so a feed or file that lands afterwards has its delivery loaded again. Data for a date before the
     latest one loaded raises ``LateDelivery``. With ``reload_after_late`` the tables are instead taken back to before
     it and all deliveries from there on are loaded again, which gives their versions new surrogate keys and undoes any
-    repairs made since.
+    repairs made since. Large property and fact tables are rewritten once, after the last delivery.
     """
     available = _available(spark, zones, multi_line)
 
@@ -140,7 +140,8 @@ def catch_up(
     for day in days:
         start = datetime.combine(day, time.min)
         curate_one = partial(_curate_raw, spark, zones, start, day, dated_sales=True, multi_line=multi_line)
-        _run_jobs(spark, zones, curate_one, day, day, available[day], null_safe=True, upsert_facts=True)
+        _run_jobs(spark, zones, curate_one, day, day, available[day], null_safe=True, upsert_facts=True, fold=False)
+    side_by_side(spark, *(VersionedTable(spark, zones.table_path(table)).fold for table in STAR_TABLES))
     return days
 
 
@@ -206,15 +207,20 @@ def _run_jobs(
     *,
     null_safe: bool,
     upsert_facts: bool,
+    fold: bool = True,
 ) -> Commits:
-    """Curate the feeds side by side, then load the dimensions side by side, and then the facts."""
-    facts = fact_table(spark, zones.table_path(FACT_TABLE))
+    """Curate the feeds side by side, then load the dimensions side by side, and then the facts.
+
+    Without ``fold`` only the brokers are folded, since every load of facts reads them whole.
+    """
+    facts = fact_table(spark, zones.table_path(FACT_TABLE), read_whole=fold)
     progress = progress_after(facts, delivery, marks)
 
     def load_one(feed: Feed) -> tuple[str, Commit | None]:
         dimension = DIMENSION_OF[feed]
         paths = zones.curated_path(feed), zones.table_path(dimension.table)
-        commit = load_dimension(spark, dimension, *paths, run_date, null_safe=null_safe, delivery=delivery)
+        folded = fold or dimension is DIM_BROKER
+        commit = load_dimension(spark, dimension, *paths, run_date, null_safe=null_safe, delivery=delivery, fold=folded)
         return dimension.table, commit
 
     side_by_side(spark, *(partial(curate_one, feed) for feed in FEEDS))

@@ -1,7 +1,10 @@
 """A backlog of deliveries must not cost one rewrite of the table each. All records here are made up."""
 
 from datetime import date
+from unittest.mock import patch
 
+from dimkit.jobs import facts
+from dimkit.jobs.warehouse import Zones, catch_up
 from dimkit.model import DIM_PROPERTY, LISTINGS
 from dimkit.sources.versioned_table import VersionedTable, read_table
 from dimkit.streaming.tables import merge_dimension_stream
@@ -23,3 +26,17 @@ def test_a_large_dimension_is_rewritten_once_for_a_streamed_backlog(spark, tmp_p
     assert actions(spark, dimension) == FOLDED_ONCE
     versions = rows_of(read_table(spark, dimension), "start_date", "price", "is_current")
     assert versions == dict.fromkeys(zip(DAYS, "121", "NNY"), 1)
+
+
+def test_catching_up_rewrites_large_tables_once_and_joins_no_older_facts(spark, tmp_path, nothing_is_small):
+    zones = Zones(*(str(tmp_path / name) for name in ("raw", "curated", "analytics")))
+    for n, day in enumerate(DAYS):
+        write_text(f"{zones.raw}/broker/load_date={day}/a.csv", f"broker_id\nB{n}\n")
+        write_text(f"{zones.raw}/listing/load_date={day}/a.json", f'{{"propertyId": "P1", "brokerId": "B{n}"}}')
+        write_text(f"{zones.raw}/transaction/load_date={day}/a.csv", f"Transaction_ID,Property_ID\nT{n},P1\nT,P1\n")
+    with patch.object(facts, "drop_stale", wraps=facts.drop_stale) as drop_stale:
+        assert catch_up(spark, zones) == DAYS
+    assert not drop_stale.called
+    assert [actions(spark, zones.table_path(table)) for table in ("dim_property", "fact_sales")] == [FOLDED_ONCE] * 2
+    sales = rows_of(read_table(spark, zones.table_path("fact_sales")), "transaction_id", "broker_id")
+    assert sales == dict.fromkeys([("T0", "B0"), ("T1", "B1"), ("T2", "B2"), ("T", "B2")], 1)
