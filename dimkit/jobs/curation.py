@@ -10,6 +10,7 @@ from dimkit.functions.dates import in_utc, midnight, time_literal
 from dimkit.functions.parsing import listing_values, sale_values
 from dimkit.model import ARRIVAL, LISTINGS, TRANSACTIONS, Feed
 from dimkit.operators.curation import curate, latest_records, with_types
+from dimkit.operators.dedupe import distinct_rows
 from dimkit.operators.validation import with_reasons
 from dimkit.session import side_by_side
 from dimkit.sources.feeds import read_delivery, read_feed
@@ -57,7 +58,7 @@ def quarantine_transactions(spark: SparkSession, input_path: str, clean_path: st
 
     The input is read and checked once, so a file that lands meanwhile is in neither table. Returns the quarantine.
     """
-    records = with_reasons(read_feed(spark, TRANSACTIONS, input_path)).distinct()
+    records = with_reasons(distinct_rows(read_feed(spark, TRANSACTIONS, input_path)))
     with scratch_space(spark, "checked") as scratch:
         checked = create_parquet(records, f"{scratch}/records")
         _, quarantine = side_by_side(

@@ -7,6 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimkit.model import quoted
+from dimkit.operators.sizes import input_bytes
+
+# About how many times its size in a compressed file a row takes up in a hash table.
+_GROWTH_IN_MEMORY = 32
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``rows.distinct()`` for rows of which few repeat, in tasks whose memory does not grow with the input.
+
+    Spark would hold all rows of a file split in a hash table before the shuffle, and a fixed share of all rows after
+    it. Here they are first dealt out to so many tasks that each holds about ``spark.sql.files.maxPartitionBytes``.
+    """
+    spark = rows.sparkSession
+    tasks = _GROWTH_IN_MEMORY * input_bytes(rows) // spark._jconf.filesMaxPartitionBytes() + 1
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *map(quoted, rows.columns)).distinct()
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row by ``order`` of each key.

@@ -14,8 +14,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     query, threshold = rows._jdf.queryExecution(), rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     # If the inputs fit whole, there is no need to have the optimizer work out which columns are read.
-    whole_inputs = sum(map(_estimate, _items(query.analyzed().collectLeaves())))
-    return whole_inputs <= threshold or _added_estimate(query.optimizedPlan()) <= threshold
+    return input_bytes(rows) <= threshold or _added_estimate(query.optimizedPlan()) <= threshold
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that ``rows`` come from."""
+    return sum(map(_estimate, _items(rows._jdf.queryExecution().analyzed().collectLeaves())))
 
 
 def for_few_files(rows: DataFrame, key: str) -> DataFrame:

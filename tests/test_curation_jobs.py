@@ -2,14 +2,18 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
+from unittest.mock import patch
 
+from dimkit.jobs import curation
 from dimkit.jobs.curation import curate_feed, quarantine_transactions
 from dimkit.jobs.latest_state import commit_report, upsert_deliveries
 from dimkit.model import BROKERS, LISTINGS, TRANSACTIONS
 from dimkit.operators.curation import latest_records
+from dimkit.session import settings
 from dimkit.sources.dataset import Dataset
 from dimkit.sources.versioned_table import VersionedTable
-from tests.support import rows_of, run_with_stops, write_parquet, write_text
+from tests.support import final_plan, rows_of, run_with_stops, write_parquet, write_text
 
 RUN_TIME = datetime(2025, 9, 15, 6, 30)
 
@@ -74,6 +78,18 @@ def test_every_record_is_either_clean_or_in_quarantine(spark, small_data, tmp_pa
     assert both == rows_of(data.records(TRANSACTIONS).distinct())
 
 
+def test_validation_deals_records_out_by_their_volume_before_it_holds_any(spark, tmp_path):
+    sales = [(n, f"T{n}", "P1", "100", "01/01/2025", str(5 + n % 2), date(2025, 2, 1)) for n in range(2000)]
+    source = write_parquet(tmp_path / "raw_transactions.parquet", TRANSACTIONS.archive_layout, sales + sales[:500])
+    one_split = {"spark.sql.files.maxPartitionBytes": str(Path(source).stat().st_size)}
+    with settings(spark, one_split), patch.object(curation, "create_parquet", wraps=curation.create_parquet) as write:
+        rejected = quarantine_transactions(spark, source, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    assert rows_of(rejected, "row_id", "reasons") == {(n, "tax_mismatch"): 1 for n in range(1, 2000, 2)}
+    checked = write.call_args.args[0]
+    assert "Aggregate" not in final_plan(checked).partition("- Exchange")[2]
+    assert max(rows_of(checked.selectExpr("spark_partition_id()")).values()) < 100
+
+
 def test_latest_state_table_survives_stops_and_repeats(spark, odd_data, tmp_path):
     data, path = Dataset(spark, odd_data), str(tmp_path / "latest")
     assert run_with_stops(lambda: upsert_deliveries(spark, LISTINGS, data.feed_path(LISTINGS), path)) == 3
