@@ -18,6 +18,44 @@ SLICE_BYTES = 2 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+class KeyIndex:
+    """Numbers up to ``capacity`` distinct 64-bit keys as they are added. Unlike a pandas index, it can be added to."""
+
+    _KEYS_AT_ONCE = 1 << 16
+
+    def __init__(self, capacity: int):
+        self.size, self._keys = 0, np.zeros(capacity + 1, np.int64)
+        self._bits = (3 * capacity + 1).bit_length()
+        self._numbers = np.full(1 << self._bits, -1, np.int32)
+
+    def add(self, keys: np.ndarray) -> None:
+        numbers, slots = self.size + np.arange(len(keys)), self._slots(keys)
+        self._keys[numbers] = keys
+        self.size += len(keys)
+        while len(numbers):
+            free = self._numbers[slots] < 0
+            self._numbers[slots[free]] = numbers[free]
+            waiting = self._numbers[slots] != numbers
+            numbers, slots = numbers[waiting], slots[waiting] - 1
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or -1 if it was never added."""
+        numbers = np.empty(len(keys), np.int64)
+        for start in range(0, len(keys), self._KEYS_AT_ONCE):
+            wanted, found = (each[start : start + self._KEYS_AT_ONCE] for each in (keys, numbers))
+            slots = self._slots(wanted)
+            found[:] = self._numbers.take(slots)
+            others = np.flatnonzero((self._keys.take(found) != wanted) & (found >= 0))
+            while len(others):
+                slots[others] -= 1
+                found[others] = met = self._numbers.take(slots[others])
+                others = others[(self._keys.take(met) != wanted[others]) & (met >= 0)]
+        return numbers
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN >> (64 - self._bits)).view(np.int64)
+
+
 def slices_of(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array of texts or lists into consecutive parts of about ``size`` bytes or elements."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dimkit.llm.arrays import bytes_of, ranges
+from dimkit.llm.arrays import KeyIndex, bytes_of, ranges
 
 ORDERS = (1, 2, 3, 4, 5)
 
@@ -54,6 +54,8 @@ class Trees:
 
     def __init__(self, entries: np.ndarray):
         self.contexts = pd.Index(entries["context"].copy())
+        self._index = KeyIndex(len(entries))
+        self._index.add(self.contexts.to_numpy())
         # Unknown contexts get the row -1, which stays empty.
         self.counts = np.zeros((len(entries) + 1, 32), np.uint16)
         self.counts[:-1] = entries["tree"]
@@ -67,7 +69,7 @@ class Trees:
         return both
 
     def rows_of(self, contexts: np.ndarray) -> np.ndarray:
-        return self.contexts.get_indexer(contexts.ravel()).reshape(contexts.shape)
+        return self._index.find(contexts.ravel()).reshape(contexts.shape)
 
     def along(self, contexts: np.ndarray, halves: np.ndarray) -> np.ndarray:
         """The counts on the way from each context's root to its half byte, along a new axis before the last."""
@@ -98,15 +100,41 @@ class Mixer(NamedTuple):
         return mixed, cells, mixed + np.sign(mixed) * self.corrections.take(cells)
 
 
+class GramMemo:
+    """Keeps what one model predicts for the first ``capacity`` grams it meets, which take in the frequent ones.
+
+    Other grams are predicted anew for every batch of texts, so the capacity bears on speed but on no score.
+    """
+
+    def __init__(self, capacity: int = 600_000):
+        self.capacity = capacity
+        self._known: KeyIndex | None = None
+        self._inputs = np.empty((0, 8 * (1 + len(ORDERS))), np.float32)
+
+    def inputs_for(self, trees: Trees, mixer: Mixer, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A table of ``_reading_inputs``, valid until the next call, and the row of each gram in it."""
+        known = self._known = self._known or KeyIndex(self.capacity)
+        rows = known.find(grams)
+        unknown = np.flatnonzero(rows < 0)
+        codes, new = pd.factorize(grams[unknown])
+        rows[unknown], end = known.size + codes, known.size + len(new)
+        if end > len(self._inputs):
+            kept, self._inputs = self._inputs, np.empty((self.capacity + len(new), self._inputs.shape[1]), np.float32)
+            self._inputs[: known.size] = kept[: known.size]
+        _reading_inputs(trees, mixer, new, self._inputs[known.size : end])
+        known.add(new[: self.capacity - known.size])
+        return self._inputs, rows
+
+
 def grams_of(texts: pa.Array) -> np.ndarray:
     """The grams of ``texts`` with A-Z lower-cased: one per byte, and one for the end of each text."""
     grams, starts, lengths = _framed_grams(texts)
-    return np.delete(grams, ranges((starts + lengths)[:-1], np.diff(starts) - lengths[:-1]))
+    return np.delete(grams, _gaps(starts, lengths))
 
 
-def contexts_of(grams: np.ndarray, orders: tuple[int, ...] = ORDERS) -> tuple[np.ndarray, np.ndarray]:
+def contexts_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The contexts by predictor, half byte and gram, each packed whole, and the half bytes that followed them."""
-    order = np.array(orders)[:, None, None]
+    order = np.array(ORDERS)[:, None, None]
     half = np.arange(2)[:, None]
     known = (grams & (256 ** (order + 1) - 1)) >> (8 - 4 * half)
     return known << 4 | (2 * order + half), grams >> (4 - 4 * half) & 15
@@ -118,7 +146,8 @@ def missing_contexts(trees: Trees, grams: np.ndarray) -> tuple[np.ndarray, np.nd
     ``trees`` must hold all contexts from some frequency on. None of a gram's is rarer than its longest, so most grams
     are settled by that one.
     """
-    longest = contexts_of(grams, (max(ORDERS),))[0][0, 1]
+    # Packed as in ``contexts_of``: the last half byte makes way for the number of the predictor and of that half.
+    longest = grams & ~15 | 2 * max(ORDERS) + 1
     places = np.flatnonzero(trees.rows_of(longest) < 0)
     contexts = contexts_of(grams[places])[0]
     missed = trees.rows_of(contexts) < 0
@@ -151,11 +180,12 @@ def learn_mixer(trees: Trees, grams: np.ndarray, occurrences: np.ndarray) -> Mix
     return mixer
 
 
-def code_lengths(trees: Trees, mixer: Mixer, texts: pa.Array) -> np.ndarray:
-    """The bits that the model needs for each text and its end."""
+def code_lengths(trees: Trees, mixer: Mixer, texts: pa.Array, memo: GramMemo | None = None) -> np.ndarray:
+    """The bits that the model needs for each text and its end. A ``memo`` saves work in later calls."""
     grams, starts, lengths = _framed_grams(texts)
-    grams = pa.array(grams).dictionary_encode()
-    inputs, rows = _reading_inputs(trees, mixer, grams.dictionary.to_numpy()), grams.indices.to_numpy()
+    # The trees need not hold the contexts of what lies between the texts, so that must not reach the memo.
+    grams[_gaps(starts, lengths)] = grams[0]
+    inputs, rows = (memo or GramMemo(0)).inputs_for(trees, mixer, grams)
     bits, by_length = np.zeros(len(texts)), np.argsort(-lengths)
     for group in np.array_split(by_length, ceil(len(texts) / _TEXTS_AT_ONCE)):
         bits[group] = _read(inputs, rows, starts[group], lengths[group]) / log(2)
@@ -169,6 +199,11 @@ def _framed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams, offsets[:-1], np.diff(offsets) - 7
 
 
+def _gaps(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of the framed grams that belong to no text."""
+    return ranges((starts + lengths)[:-1], np.diff(starts) - lengths[:-1])
+
+
 def _predict(trees: Trees, grams: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The log odds by predictor, bit and gram, and the gates by bit and gram."""
     counts = trees.along(*contexts_of(grams))
@@ -180,9 +215,9 @@ def _predict(trees: Trees, grams: np.ndarray, left_out: int = 0) -> tuple[np.nda
     return odds.reshape(len(ORDERS), 8, -1), 8 * confidence.reshape(8, -1) + np.arange(8)[:, None]
 
 
-def _reading_inputs(trees: Trees, mixer: Mixer, grams: np.ndarray) -> np.ndarray:
+def _reading_inputs(trees: Trees, mixer: Mixer, grams: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """For each gram, the refined log odds of its 8 bits and then those of every predictor."""
-    inputs = np.empty((len(grams), 8 * (1 + len(ORDERS))), np.float32)
+    inputs = np.empty((len(grams), 8 * (1 + len(ORDERS))), np.float32) if out is None else out
     for start in range(0, len(grams), _GRAMS_AT_ONCE):
         odds, gates = _predict(trees, grams[start : start + _GRAMS_AT_ONCE])
         inputs[start : start + _GRAMS_AT_ONCE] = np.concatenate([mixer.mix(odds, gates)[2], *odds]).T

@@ -25,6 +25,7 @@ from dimkit.llm.arrays import SLICE_BYTES, binaries, offsets_of, release_memory,
 from dimkit.llm.columns import whole_text
 from dimkit.llm.context_mixing import (
     ENTRY,
+    GramMemo,
     Mixer,
     Trees,
     code_lengths,
@@ -95,6 +96,8 @@ def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     part, and repeated rows stay.
     """
     common, mixer = model.common, model.mixer
+    # Sent empty. Each worker fills a copy of its own, and drops it when it turns to other work.
+    memo = docs.sparkSession.sparkContext.broadcast(GramMemo())
 
     def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +110,8 @@ def with_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
         bits = np.zeros(len(texts))
         # Each distinct gram of a slice is looked up once, so larger slices save work.
         for part in slices_of(texts, 2 * SLICE_BYTES):
-            bits[part] = code_lengths(common.value.with_entries(entries[part].flatten()), mixer, texts[part])
+            trees = common.value.with_entries(entries[part].flatten())
+            bits[part] = code_lengths(trees, mixer, texts[part], memo.value)
         release_memory()
         return pa.array(bits)
 

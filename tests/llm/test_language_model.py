@@ -1,12 +1,13 @@
 import random
 from collections import Counter, defaultdict
 from math import isfinite, log10
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from dimkit.llm.context_mixing import ENTRY, _predict, _reading_inputs, code_lengths, grams_of
+from dimkit.llm.context_mixing import ENTRY, GramMemo, Trees, _predict, _reading_inputs, code_lengths, grams_of
 from dimkit.llm.language_model import train_language_model, with_model_scores
 from dimkit.llm.unigram_model import count_tokens, with_unigram_scores
 from tests.llm.corpora import ODD_ROWS, documents, lowered, prose, with_clashing_columns, words_in
@@ -48,6 +49,22 @@ def test_the_mixer_of_a_text_hears_every_predictor_unrounded(model, texts):
     assert np.array_equal(heard, odds) and np.array_equal(refined, model.mixer.mix(odds, gates)[2])
 
 
+@pytest.mark.parametrize("capacity", [100, 100_000])
+def test_remembered_grams_are_not_predicted_again_and_change_no_score(model, texts, capacity):
+    memo = GramMemo(capacity)
+    for batch in (texts[:1], [*texts[:20], "", None], texts[10:15]):
+        expected = bits(model, batch)
+        with patch("dimkit.llm.context_mixing._predict", wraps=_predict) as predict:
+            assert np.array_equal(code_lengths(model.trees, model.mixer, pa.array(batch), memo), expected)
+    assert predict.called == (capacity == 100)
+
+
+def test_the_frame_between_texts_is_not_remembered_as_an_empty_text(model):
+    memo = GramMemo()
+    code_lengths(Trees(np.zeros(0, ENTRY)), model.mixer, pa.array(["a", "b"]), memo)
+    assert code_lengths(model.trees, model.mixer, pa.array([""]), memo) == bits(model, [""])
+
+
 def test_probabilities_add_up_to_at_most_one(spark):
     rng = random.Random(8)
     short = train_language_model(documents(spark, [(n, "".join(rng.choices("ab", k=n % 3))) for n in range(3000)]))
